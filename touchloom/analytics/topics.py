@@ -31,9 +31,12 @@ def find_topics(
     marked = HashingTF(inputCol="words", outputCol="marks", numFeatures=_FEATURES, binary=True)
     scaled = Normalizer(inputCol="marks", outputCol="features")
     vectors, size = checkpoint_measured(
-        scaled.transform(marked.transform(texts)).drop("marks"), texts=F.count("*")
+        scaled.transform(marked.transform(texts)).drop("marks"),
+        texts=F.count("*"),
+        differ=F.min(F.xxhash64("features")) < F.max(F.xxhash64("features")),
     )
-    if size["texts"] < 2:
+    # K-means fails unless there are at least two different points.
+    if not size["differ"]:
         assigned = vectors.withColumn("topic_no", F.lit(0))
     else:
         kmeans = KMeans(k=topics, maxIter=iterations, seed=seed, predictionCol="topic_no")

@@ -23,22 +23,23 @@ def parse_json_object(text: Column, keys: Sequence[str] = ()) -> Column:
     """A struct with the top-level ``keys`` as text, or null unless the text is one JSON object.
 
     ``from_json`` stops after the first value and ignores whatever follows. So the text is parsed
-    as the first of two list elements; the second holds the text's hash, and is only reached if
-    nothing stands in between.
+    as the middle of a list of three, between two seals. A seal holds the text's hash, which the
+    text cannot forge, and the second is only found in its place if nothing trails the object.
     """
-    seal = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    mark = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), mark, F.lit('"}'))
+    framed = F.concat(F.lit('{"list":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     fields = ", ".join(f"{key}: string" for key in (*keys, "_seal"))
     parsed = F.from_json(
         framed,
-        f"pair array<struct<{fields}>>, damaged string",
+        f"list array<struct<{fields}>>, damaged string",
         {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": "damaged"},
     )
 
-    def first_if_sealed(frame: Column) -> Column:
-        pair = frame["pair"]
-        sealed = (F.size(pair) == 2) & (F.get(pair, 1)["_seal"] == seal)
-        return F.when(frame["damaged"].isNull() & sealed, F.get(pair, 0))
+    def middle_if_sealed(frame: Column) -> Column:
+        first, middle, last = (F.get(frame["list"], position) for position in range(3))
+        sealed = (first["_seal"] == mark) & (last["_seal"] == first["_seal"])
+        return F.when(frame["damaged"].isNull() & sealed, middle)
 
     # Binding the parse to a lambda variable evaluates it once, however often it is consulted.
-    return F.transform(F.array(parsed), first_if_sealed)[0]
+    return F.transform(F.array(parsed), middle_if_sealed)[0]

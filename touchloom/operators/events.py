@@ -31,10 +31,10 @@ def decode(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     (not exactly one JSON object) or 'no_id'.
     """
     keys = list(dict.fromkeys([*keys, "customerId"]))
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
+    text, record = F.col("_text"), F.col("_record")
+    texts = events.withColumn("_text", F.try_validate_utf8(F.col("payload").cast("string")))
     # A generator keeps later filters from being pushed down as further parses of the payload.
-    parsed = events.withColumn("_record", F.explode_outer(F.array(parse_json_object(text, keys))))
-    record = F.col("_record")
+    parsed = texts.withColumn("_record", F.explode_outer(F.array(parse_json_object(text, keys))))
     reason = (
         F.when(record["customerId"].isNotNull(), None)
         .when(record.isNotNull(), "no_id")
