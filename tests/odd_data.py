@@ -14,7 +14,7 @@ from touchloom.sources.dataset import TABLES
 
 HOT_ID = "7c1e4b52-9a30-4d6f-8e21-5b0d3fa6c901"
 IDS = [f"c{number}" for number in range(14)] + ["", "7", "C1", "o'1"]
-NAMES = [None, "", " ", "Ada", "ada", "Ada ", " Ada", "Zoë", "Zoë", "O'Brivane Trading", "{name}"]
+NAMES = [None, "", " ", "Ada", "ada", "Ada ", " Ada", "Zoë", "Zoe\u0308", "O'Brivane Trading", "{name}"]
 TEXTS = [
     None,
     "",
@@ -26,8 +26,8 @@ TEXTS = [
     "<p>Order is <b>late</b></p>",
     "a<x\ny>b <<urgent>> 1 < 2 and 3 > 2 <open",
     "Tea &amp; cake &#8217; p{margin:0} {{a:b}} {none}",
-    'quote " backslash \\ null \x00 separator   end',
-    "￮ wide",
+    'quote " backslash \\ null \x00 separator \u2028 end',
+    "\uffee wide",
     "\U0001f600 посылка задерживается 1234",
     " ".join(f"word{number}" for number in range(31)),
 ]

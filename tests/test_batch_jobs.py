@@ -77,10 +77,11 @@ def test_incremental_ingest_publishes_each_change_once(spark, stream, tmp_path):
         activity("edited", ada, "edit", version=2),
         activity("unlinked", None, "unlinked", version=2),
     ]
-    with stopping_before("/published/"):
-        run("two")
-    assert run("two") == {"edited": "changed", "unlinked": "withdrawn"}
+    for stage in ("/stream/", "/receipts/"):
+        with stopping_before(stage):
+            run("two")
     assert run("three") == {}
+    assert run("two") == {"edited": "changed", "unlinked": "withdrawn"}
     descriptions = sorted(event["description"] for event in published(stream))
     assert descriptions == ["edit", "edited", "same", "unlinked"]
 

@@ -22,12 +22,15 @@ from tests.support import (
 from touchloom import schemas
 from touchloom.models import CallPolicy
 from touchloom.models.offline import OFFLINE_CHAT, OFFLINE_IMAGE, UNRELIABLE_CHAT, opening_words
+from touchloom.plans import summaries
 from touchloom.plans.end_to_end import activities_to_feedback
 from touchloom.plans.enrich import enrich
+from touchloom.plans.refresh import CurrentSummaries
 from touchloom.plans.summaries import Summarizer
 from touchloom.plans.upkeep import refresh_images
 from touchloom.queries import enrichment, enrichment_sql
 from touchloom.sources.streams import FolderStream
+from touchloom.sources.tables import read_table
 
 
 @pytest.fixture
@@ -83,8 +86,8 @@ def test_enrichment_calls_once_per_name_and_sets_failures_aside(
         }
     ]
     drawn = [(r["prompt"], r["size"]) for r in images.take() if r["attempt"] == 1]
-    summaries = ["", "Order is late Refund issued", "Thanks"]
-    assert sorted(drawn) == [(summary, "1024x1024") for summary in summaries]
+    prompts = ["", "Order is late Refund issued", "Thanks"]
+    assert sorted(drawn) == [(prompt, "1024x1024") for prompt in prompts]
     events = [json.loads(row["payload"]) for row in records(stream.read())]
     assert {tuple(published) for published in events} == {schemas.FEEDBACK_KEYS}
     assert bag(events) == bag(report.feedback, "customer", "customerid", "generatedtext", "imageurl")
@@ -115,7 +118,7 @@ def test_answers_of_finished_tasks_outlive_a_job_that_dies(spark, tmp_path, chat
     def dying_client(request):
         if request.customer_id == "c0":
             deadline = time.monotonic() + 60
-            while len(list(tmp_path.glob("work/chat_answers/*/part-*"))) < 3:
+            while len(list(tmp_path.glob("work/chat_answers/*/*/part-*"))) < 3:
                 assert time.monotonic() < deadline
                 time.sleep(0.05)
             raise SystemExit("killed")
@@ -123,14 +126,23 @@ def test_answers_of_finished_tasks_outlive_a_job_that_dies(spark, tmp_path, chat
 
     rows = touchpoints(spark, *((f"c{n}", f"name{n}", "text") for n in range(40)))
     chat = replace(OFFLINE_CHAT, policy=CallPolicy(tasks=4))
-    dying = Summarizer(spark, f"{tmp_path}/work", replace(chat, connect=lambda: dying_client))
+    dying = Summarizer(replace(chat, connect=lambda: dying_client), f"{tmp_path}/work")
     with pytest.raises(Exception, match="killed"):
-        dying.summarize_all(rows, "run")
-    finished = Summarizer(spark, f"{tmp_path}/work", chats.wrap(chat)).summarize_all(rows, "run")
+        dying.summarize(rows, "run")
+    finished = Summarizer(chats.wrap(chat), f"{tmp_path}/work").summarize(rows, "run")
     assert bag(finished, "outcome") == {("ok",): 40}
     assert 1 <= len(chats.take()) < 20
 
 
+def test_waves_keep_tasks_short_and_ask_for_everything_once(spark, tmp_path, chats):
+    rows = touchpoints(spark, *((f"c{n:02d}", f"name{n}", "text") for n in range(40)))
+    chat = replace(OFFLINE_CHAT, policy=CallPolicy(tasks=2, calls_per_task=5))
+    found = Summarizer(chats.wrap(chat), f"{tmp_path}/work").summarize(rows, "run")
+    assert bag(found, "outcome") == {("ok",): 40}
+    assert asked_ids(chats) == [f"c{n:02d}" for n in range(40)]
+    assert len(list(tmp_path.glob("work/chat_answers/*/*/part-*"))) == 8
+
+
 @pytest.mark.parametrize("name", ["enrich_customers", "enrich_customers_as_coded"])
 def test_a_small_input_limit_changes_the_calls_but_not_the_result(spark, odd_folder, chats, name):
     chat = chats.wrap(replace(OFFLINE_CHAT, max_input_chars=9000, max_tokens=400))
@@ -144,25 +156,26 @@ def test_a_small_input_limit_changes_the_calls_but_not_the_result(spark, odd_fol
 def test_a_history_fails_as_a_whole_if_one_of_its_pieces_does(spark, tmp_path, chats):
     rows = touchpoints(spark, *((i, i, f"{i}{n}") for i in "ab" for n in range(4)))
     chat = chats.wrap(replace(OFFLINE_CHAT, max_input_chars=12), lambda r: "a3" in r.history)
-    found = Summarizer(spark, str(tmp_path), chat).summarize_all(rows, "run")
+    found = Summarizer(chat, str(tmp_path)).summarize(rows, "run")
     expected = [("a", "error", None), ("b", "ok", "b0 b1 b2 b3")]
     assert bag(found, "regarding", "outcome", "generatedtext") == bag(expected)
 
 
 def test_only_missing_answers_are_asked_for_again(spark, tmp_path, chats):
     rows = touchpoints(spark, *((f"c{n}", f"name{n}", "text") for n in range(5)))
-    summarizer = Summarizer(spark, f"{tmp_path}/work", chats.wrap(UNRELIABLE_CHAT))
-    with stopping_before("/accepted/"):
-        summarizer.summarize_all(rows, "run")
+    summarizer = Summarizer(chats.wrap(UNRELIABLE_CHAT), f"{tmp_path}/work")
+    with stopping_before("/summaries/"):
+        summaries.summarize_names(rows, summarizer, "run")
     assert asked_ids(chats) == ["c0"] * 3 + ["c1"] + ["c2"] * 2 + ["c3"] * 3 + ["c4"]
 
-    summarizer.summarize_all(rows, "run")
+    summaries.summarize_names(rows, summarizer, "run")
     assert asked_ids(chats) == ["c0"] * 3
-    accepted, rejected = summarizer.accepted.read(), summarizer.rejected.read()
+    accepted = read_table(spark, f"{tmp_path}/work/accepted", summaries.ACCEPTED_SUMMARY)
+    rejected = read_table(spark, f"{tmp_path}/work/rejected", summaries.REJECTED_NAME)
     assert bag(accepted, "customerid", "attempts") == bag([("c2", 2), ("c3", 3), ("c4", 1)])
     assert bag(rejected, "customerid", "outcome") == bag([("c0", "error"), ("c1", "no_choice")])
 
-    summarizer.summarize_all(rows, "next")
+    summaries.summarize_names(rows, summarizer, "next")
     assert asked_ids(chats) == ["c0"] * 3 + ["c1"]
 
 
@@ -174,23 +187,23 @@ def test_resuming_pays_only_for_names_without_a_usable_call(spark, tmp_path, con
 
     saved = [call(1, "Ada", 200, "Old"), call(2, "Ada", 200, "New"), call(3, "Ada", 429, "No")]
     saved += [call(4, "Sam", 200, ""), call(5, None, 200, "Nameless"), call(6, "Gone", 200, "x")]
-    summarizer = Summarizer(spark, f"{tmp_path}/work", chats.wrap(OFFLINE_CHAT))
+    summarizer = Summarizer(chats.wrap(OFFLINE_CHAT), f"{tmp_path}/work")
     expected = [("Ada", 2, "New"), (None, 5, "Nameless")]
     expected += [("Sam", None, "Zip broke"), ("Kim", None, "Thanks")]
     for run_id, calls in [("run", ["c5", "c6"]), ("next", [])]:
-        found = summarizer.resume(contacts, frame(spark, saved, schemas.CHAT_CALL), run_id)
+        found = summaries.resume(contacts, frame(spark, saved, schemas.CHAT_CALL), summarizer, run_id)
         assert bag(found, "regarding", "call_id", "generatedtext") == bag(expected)
         assert asked_ids(chats) == calls
 
 
 def test_levels_go_on_from_the_last_finished_one(spark, tmp_path, chats):
     rows = touchpoints(spark, *(("c1", "Ada", f"w{n}") for n in range(5)), ("c2", "Sam", None))
-    summarizer = Summarizer(spark, f"{tmp_path}/work", chats.wrap(OFFLINE_CHAT))
+    summarizer = Summarizer(chats.wrap(OFFLINE_CHAT), f"{tmp_path}/work")
     with stopping_before("-run.2"):
-        summarizer.summarize_in_levels(rows, "run", fan_in=2)
+        summaries.summarize_in_levels(rows, summarizer, "run", fan_in=2)
     assert len(chats.take()) == 4 + 2
 
-    levels = summarizer.summarize_in_levels(rows.limit(0), "run", fan_in=2)
+    levels = summaries.summarize_in_levels(rows.limit(0), summarizer, "run", fan_in=2)
     assert len(chats.take()) == 1
     assert bag(levels.where("is_final"), "customer", "level", "generatedtext") == bag(
         [("Ada", 3, "w0 w1 w2 w3 w4"), ("Sam", 1, "")]
@@ -198,19 +211,20 @@ def test_levels_go_on_from_the_last_finished_one(spark, tmp_path, chats):
 
 
 def test_refresh_asks_only_for_names_with_new_events(spark, tmp_path, contacts, chats):
-    def summarizer(**faults):
-        return Summarizer(spark, f"{tmp_path}/work", chats.wrap(OFFLINE_CHAT, **faults))
+    def current(**faults):
+        chat = chats.wrap(OFFLINE_CHAT, **faults)
+        return CurrentSummaries(contacts, Summarizer(chat, f"{tmp_path}/work"))
 
     ada = event(1, 0, {"customerId": "c4", "regarding": "Ada", "description": "Again"})
     lee = event(2, 0, {"customerId": "c8", "regarding": "Lee", "description": "Hello"})
     events = frame(spark, [ada, ada, lee, event(3, 0, {"regarding": "Sam"})], schemas.EVENT)
-    summarizer().initialize(contacts, "start")
+    current().initialize("start")
     chats.take()
 
-    summarizer(fails=lambda request: request.customer_id == "c8").refresh(contacts, events, "one")
+    current(fails=lambda request: request.customer_id == "c8").refresh(events, "one")
     assert asked_ids(chats) == ["c4", "c8", "c8", "c8"]
     for run_id, calls in [("two", ["c8"]), ("three", [])]:
-        table = summarizer().refresh(contacts, events, run_id)
+        table = current().refresh(events, run_id)
         assert asked_ids(chats) == calls
         assert bag(table) == bag(
             [

@@ -52,6 +52,7 @@ def test_strip_tags_deletes_the_shortest_runs_within_lines(spark, texts):
         stripped = text.strip_tags(value)
         return F.struct(stripped, text.count_stripped_tags(value, stripped))
 
+    texts = texts + [value.ljust(text.LONG_TEXT_BYTES + 1) for value in texts]
     found = [tuple(row.values()) for row in evaluate(spark, stripped_and_count, texts)]
     assert found == [re.subn(r"<[^>\n]*>", "", value) for value in texts]
 

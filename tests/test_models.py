@@ -126,7 +126,7 @@ def test_a_hosted_model_runs_on_executors_with_threads(spark, tmp_path):
     endpoint = hosted.Endpoint("https://chat.invalid", "small", open_url=open_url)
     chat = hosted.hosted_chat(endpoint, CallPolicy(tasks=2, threads=3, calls_per_minute=60_000))
     rows = touchpoints(spark, *((f"c{n}", f"name{n}", f"text{n}") for n in range(20)))
-    found = Summarizer(spark, str(tmp_path), chat).summarize_all(rows, "run")
+    found = Summarizer(chat, str(tmp_path)).summarize(rows, "run")
     expected = [(f"name{n}", f"TEXT{n}") for n in range(20)]
     assert bag(found, "regarding", "generatedtext") == bag(expected)
 

@@ -135,7 +135,7 @@ def test_a_copy_with_the_wrong_count_is_never_published(spark, database, tmp_pat
     monkeypatch.setattr(Warehouse, "count", lambda *_: 1)
     with pytest.raises(IncompleteCopyError):
         copy_touchpoints(spark, database[0], "CONTACTS", str(tmp_path), "run")
-    assert Table(spark, str(tmp_path), schemas.TOUCHPOINT).loads() == []
+    assert not any(Table(spark, str(tmp_path), schemas.TOUCHPOINT).loads())
 
 
 def test_a_login_stays_out_of_logs():

@@ -31,8 +31,7 @@ def stale_customers(touchpoint_events: DataFrame, feedback_events: DataFrame) ->
 
 def feedback_at_request_time(requests: DataFrame, feedback_events: DataFrame) -> DataFrame:
     """Each request with the newest feedback published for its id by then, and that one's age."""
-    # A redelivered event cannot change which event is nearest, so copies need not be dropped.
-    published = accepted(decode(feedback_events, ["GeneratedText"]))
+    published = valid_events(feedback_events, ["GeneratedText"])
     matched = match_as_of(once_per_request(requests), "requested_at", published, "customerid")
     return matched.select(
         "request_id",

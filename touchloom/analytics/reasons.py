@@ -38,7 +38,7 @@ def train(examples: DataFrame) -> PipelineModel:
     stages = [
         StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
-        NaiveBayes(smoothing=0.05),
+        NaiveBayes(smoothing=0.05, rawPredictionCol="", predictionCol=""),
     ]
     return Pipeline(stages=stages).fit(examples)
 
@@ -46,17 +46,20 @@ def train(examples: DataFrame) -> PipelineModel:
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``predicted_category`` and ``confidence`` to rows with ``words``."""
     categories = F.lit(list(model.stages[0].labelsArray[0]))
-    return (
-        PipelineModel(model.stages[1:])
-        .transform(rows)
-        .select(
-            *rows.columns,
-            F.get(categories, F.col("prediction").cast("int")).alias("predicted_category"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
-        )
+    scored = PipelineModel(model.stages[1:]).transform(rows)
+    confidence = F.array_max("chances")
+    likeliest = F.element_at(categories, F.array_position("chances", confidence).cast("int"))
+    return scored.withColumn("chances", vector_to_array("probability")).select(
+        *rows.columns, likeliest.alias("predicted_category"), confidence.alias("confidence")
     )
 
 
+def classify_with_saved_model(activities: DataFrame, model_folder: str) -> DataFrame:
+    """Give every activity a reason with the model that an earlier :func:`classify` saved."""
+    rows = with_words(current_versions(activities)).select(*ACTIVITY_KEY, "words")
+    return predict(PipelineModel.load(model_folder), rows).drop("words")
+
+
 def classify(activities: DataFrame, model_folder: str) -> tuple[DataFrame, float | None]:
     """Train on categorized activities, save the model, and give every activity a reason.
 

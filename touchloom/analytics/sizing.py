@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchloom.functions.clock import utc_date
@@ -28,7 +28,7 @@ def estimate_model_calls(activities: DataFrame) -> DataFrame:
     named = linked(activities).where("regarding IS NOT NULL")
     days = named.groupBy(utc_date("createdon").alias("activity_date")).agg(sketch)
 
-    def names_since(days_back: int):
+    def names_since(days_back: int) -> Column:
         period = Window.orderBy(F.unix_date("activity_date")).rangeBetween(days_back, 0)
         return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(period))
 

@@ -10,6 +10,7 @@ from touchloom.operators.ordered import top_per_group
 from touchloom.session import checkpoint, checkpoint_measured
 
 _FEATURES = 2**14
+_TEXTS_PER_TASK = 20_000
 
 
 def find_topics(
@@ -19,29 +20,32 @@ def find_topics(
 
     K-means runs on unit-length vectors that mark a text's words. Texts without words are left out.
     """
-    words = F.transform(find_words("generatedtext"), lambda word: F.lower(word))
-    texts = (
+    distinct, count = checkpoint_measured(
         feedback.where(F.col("generatedtext").rlike(r"\p{L}"))
         .groupBy("generatedtext")
-        .agg(F.count("*").alias("feedback_rows"))
-        # The seed picks starting points by position, so positions must be the same in every run.
+        .agg(F.count("*").alias("feedback_rows")),
+        texts=F.count("*"),
+    )
+    words = F.transform(find_words("generatedtext"), lambda word: F.lower(word))
+    # The seed picks starting points by position, so positions may depend on the texts alone.
+    texts = (
+        distinct.repartition(count["texts"] // _TEXTS_PER_TASK + 1, "generatedtext")
         .sortWithinPartitions("generatedtext")
         .withColumn("words", F.array_distinct(words))
     )
     marked = HashingTF(inputCol="words", outputCol="marks", numFeatures=_FEATURES, binary=True)
     scaled = Normalizer(inputCol="marks", outputCol="features")
-    vectors, size = checkpoint_measured(
+    vectors, points = checkpoint_measured(
         scaled.transform(marked.transform(texts)).drop("marks"),
-        texts=F.count("*"),
         differ=F.min(F.xxhash64("features")) < F.max(F.xxhash64("features")),
     )
     # K-means fails unless there are at least two different points.
-    if not size["differ"]:
+    if not points["differ"]:
         assigned = vectors.withColumn("topic_no", F.lit(0))
     else:
         kmeans = KMeans(k=topics, maxIter=iterations, seed=seed, predictionCol="topic_no")
         assigned = checkpoint(kmeans.fit(vectors).transform(vectors).drop("features"))
-    one_row_per_topic = _describe(assigned, size["texts"], terms)
+    one_row_per_topic = _describe(assigned, count["texts"], terms)
     return assigned.join(F.broadcast(one_row_per_topic), "topic_no").select(
         "generatedtext", "feedback_rows", "topic_no", "topic_terms"
     )

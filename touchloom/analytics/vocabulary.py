@@ -1,6 +1,6 @@
 """What the texts are made of: telling words, words that back a summary, and leftover markup."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchloom.functions.text import find_words, fingerprint
@@ -45,7 +45,7 @@ def summary_grounding(feedback: DataFrame, touchpoints: DataFrame) -> DataFrame:
     out.
     """
 
-    def distinct_words(text: str):
+    def distinct_words(text: str) -> Column:
         words = find_words(text, MIN_WORD_LENGTH, digits=True)
         return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
 
@@ -64,6 +64,10 @@ def summary_grounding(feedback: DataFrame, touchpoints: DataFrame) -> DataFrame:
         .select("regarding", F.explode(find_words("description", MIN_WORD_LENGTH, digits=True)))
         .select(F.col("regarding").alias("customer"), F.lower("col").alias("word"))
     )
+    # Summaries use far fewer words than customers do; the others need not be shuffled at all.
+    summary_vocabulary = Lookup(claims.select("word").distinct(), ["word"])
+    if summary_vocabulary.is_broadcast:
+        written = summary_vocabulary.join(written, "semi")
     name_and_word = ["customer", "word"]
     claimed = claims.select(*name_and_word).distinct()
     backing = Lookup(written.distinct().join(claimed, name_and_word, "semi"), name_and_word)

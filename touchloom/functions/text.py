@@ -3,9 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A tag runs from '<' to the next '>' on the same line. The second branch consumes a run that is
-# never closed, so a long line full of '<' is scanned once and not once per '<'.
-_TAG_OR_UNCLOSED_RUN = r"<[^>\n]*+>|(<[^>\n]*+)"
+# A tag runs from '<' to the next '>' on the same line.
+_TAG = r"<[^>\n]*+>"
+
+# A search for tags scans an unclosed line once for each '<' in it. In long texts a slower second
+# branch therefore consumes such a line whole, and the replacement puts it back.
+_TAG_OR_UNCLOSED_RUN = rf"{_TAG}|(<[^>\n]*+)"
+LONG_TEXT_BYTES = 4096
 
 # A token is a longest run without space, tab, CR or LF. Summary lengths are counted in these.
 TOKEN = r"[^ \t\r\n]+"
@@ -21,12 +25,18 @@ def strip_tags(html: Column | str) -> Column:
 
     Nothing replaces a tag, and entities, style rules and unclosed tags stay.
     """
-    return F.regexp_replace(or_empty(html), _TAG_OR_UNCLOSED_RUN, "$1")
+    is_long = F.octet_length(html) > LONG_TEXT_BYTES
+    in_linear_time = F.regexp_replace(html, _TAG_OR_UNCLOSED_RUN, "$1")
+    return or_empty(F.when(is_long, in_linear_time).otherwise(F.regexp_replace(html, _TAG, "")))
 
 
 def count_stripped_tags(html: Column | str, stripped: Column | str) -> Column:
     """How many tags :func:`strip_tags` deleted: each took exactly one '>' with it."""
-    return F.regexp_count(or_empty(html), F.lit(">")) - F.regexp_count(stripped, F.lit(">"))
+
+    def closing_brackets(text: Column | str) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(">")))
+
+    return closing_brackets(or_empty(html)) - closing_brackets(stripped)
 
 
 def canonical_id(guid: Column | str) -> Column:

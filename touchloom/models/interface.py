@@ -44,19 +44,22 @@ class CallPolicy:
     """How hard a service may be pressed.
 
     ``tasks`` fixes the number of Spark tasks that call it, each with ``threads`` calls in flight;
-    None keeps the partitions of the input. ``calls_per_minute`` holds for all tasks together,
-    retries included. The wait before a retry starts at ``backoff_seconds`` and doubles.
+    None keeps the partitions of the input. A fixed number of tasks works in waves of about
+    ``calls_per_task`` calls each, which is the most that a lost executor can cost per task.
+    ``calls_per_minute`` holds for all tasks together, retries included. The wait before a retry
+    starts at ``backoff_seconds`` and doubles.
     """
 
     max_attempts: int = 3
     backoff_seconds: float = 1.0
     tasks: int | None = None
     threads: int = 1
+    calls_per_task: int = 1000
     calls_per_minute: float | None = None
 
     def __post_init__(self):
-        if self.max_attempts < 1 or self.threads < 1:
-            raise ValueError("max_attempts and threads must be at least 1")
+        if min(self.max_attempts, self.threads, self.calls_per_task) < 1:
+            raise ValueError("max_attempts, threads and calls_per_task must be at least 1")
         if self.calls_per_minute is not None and not (self.tasks and self.calls_per_minute > 0):
             raise ValueError("A rate limit must be positive and needs a fixed number of tasks")
 

@@ -19,7 +19,7 @@ from touchloom.operators.lookup import Lookup
 from touchloom.operators.ordered import SLICE, look_back, slice_in_order, top_per_group
 from touchloom.operators.packing import pack_in_order
 from touchloom.operators.touchpoints import roll_up
-from touchloom.session import shuffle_partitions
+from touchloom.session import checkpoint, shuffle_partitions
 
 # The longest piece that is comfortable as one value in a Parquet file.
 STORED_PIECE_CHARS = 2_000_000
@@ -113,7 +113,7 @@ def assemble(
     too_long = Lookup(lengths.where(F.col("chars") > max_chars).select(*keys), keys)
     if too_long.row_count == 0:
         return in_one_piece(items)
-    long = too_long.join(items, "semi")
+    long = checkpoint(too_long.join(items, "semi"))
     described = Lookup(long.groupBy(*keys).agg(*measures), keys)
     pieces = described.join(split(long, keys, max_chars, order), "inner")
     return in_one_piece(too_long.join(items, "anti")).unionByName(pieces)

@@ -1,30 +1,17 @@
-"""Batch inference: summaries and pictures from models that are slow, paid for and unreliable.
+"""Batch inference: summaries of histories of any length, and pictures of summaries."""
 
-Spark recomputes a lazy DataFrame for every action, which would pay for every call again. So calls
-only ever happen inside a write, and all later steps read what was written.
-"""
+from dataclasses import replace
+from functools import reduce
 
-import uuid
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import partial, reduce
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchloom.functions.clock import floor_div
-from touchloom.functions.prompts import DEFAULT_WORDING, Wording
-from touchloom.functions.responses import CHAT_TEXT, IMAGE_URL, well_formed
-from touchloom.functions.text import fingerprint
+from touchloom.functions.prompts import Wording
+from touchloom.functions.responses import CHAT_TEXT, IMAGE_URL
 from touchloom.models import ChatModel, ImageModel
-from touchloom.models.caller import Caller, Reply
+from touchloom.operators.answers import OUTCOME_COLUMNS, AnswerLog
 from touchloom.operators.histories import join_in_order
-from touchloom.operators.ordered import first_per_group
-from touchloom.sources import files
-
-OUTCOME_COLUMNS = ("outcome", "attempts", "error")
 
 # The columns in which the pieces and partial summaries of one history differ from each other.
 _PIECE_COLUMNS = {"piece_no", "input_count", "history", "generatedtext", "is_final"}
@@ -33,82 +20,7 @@ _PIECE_COLUMNS = {"piece_no", "input_count", "history", "generatedtext", "is_fin
 _CHARS_PER_TOKEN = 10
 
 
-@dataclass(frozen=True)
-class AnswerLog:
-    """A folder that keeps every answer of a model, so that none is paid for twice.
-
-    A usable answer is reused by any run that sends the same request. An answer without a result
-    is only reused within its own run, and a call that failed is always made again.
-    """
-
-    folder: str
-    run_id: str
-
-    def ask(
-        self, rows: DataFrame, model: ChatModel | ImageModel, result_path: str, subject: Column
-    ) -> DataFrame:
-        """Replace the struct column ``request`` by ``result`` and the outcome of its call.
-
-        ``subject`` tells apart rows whose requests are equal. ``outcome`` is 'ok', 'no_choice' for
-        an answer with nothing at ``result_path``, or 'error'. A null request is an error.
-        """
-        spark = rows.sparkSession
-        carried = rows.drop("request").columns
-        keyed = rows.withColumn("request_key", fingerprint(F.lit(model.name), subject, "request"))
-        pending = self._with_saved_replies(keyed)
-        if model.policy.tasks:
-            pending = pending.repartition(model.policy.tasks, "request_key")
-        replies = pending.mapInArrow(partial(_call, model=model), pending.drop("request").schema)
-
-        response = F.col("reply.response")
-        outcome = F.when(F.col("result").isNotNull(), "ok").when(response.isNull(), "error")
-        answers = replies.withColumn(
-            "result", F.get_json_object(well_formed(response), result_path)
-        ).withColumns({"outcome": outcome.otherwise("no_choice"), "run_id": F.lit(self.run_id)})
-        # With this committer each task's file stays as soon as it is done, even if the job dies.
-        folder = f"{self.folder}/pass-{uuid.uuid4().hex}"
-        answers.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2).parquet(folder)
-        saved = spark.read.schema(answers.schema).parquet(folder)
-        return saved.select(*carried, "result", "outcome", "reply.attempts", "reply.error")
-
-    def _with_saved_replies(self, keyed: DataFrame) -> DataFrame:
-        spark = keyed.sparkSession
-        reply_type = "struct<response: string, attempts: int, error: string>"
-        if not files.exists(spark, self.folder):
-            return keyed.withColumn("reply", F.lit(None).cast(reply_type))
-        reusable = (F.col("outcome") == "ok") | (
-            (F.col("outcome") == "no_choice") & (F.col("run_id") == self.run_id)
-        )
-        schema = f"request_key binary, reply {reply_type}, outcome string, run_id string"
-        saved = spark.read.schema(schema).parquet(self.folder, recursiveFileLookup=True)
-        best = first_per_group(saved.where(reusable), ["request_key"], [F.desc("outcome"), "reply"])
-        joined = keyed.join(best.select("request_key", "reply"), "request_key", "left")
-        return joined.withColumn("request", F.when(F.col("reply").isNull(), F.col("request")))
-
-
-def _call(
-    batches: Iterator[pa.RecordBatch], model: ChatModel | ImageModel
-) -> Iterator[pa.RecordBatch]:
-    """Fill in the ``reply`` of every row that has none yet."""
-    caller = Caller(model)
-
-    def reply_to(request: dict | None, saved: dict | None) -> dict:
-        if saved is not None:
-            return saved
-        reply = caller(request) if request else Reply(None, 0, "A call that it builds on failed")
-        return reply._asdict()
-
-    with ThreadPoolExecutor(model.policy.threads) as pool:
-        each = pool.map if model.policy.threads > 1 else map
-        for batch in batches:
-            replies = list(each(reply_to, batch["request"].to_pylist(), batch["reply"].to_pylist()))
-            rest = batch.drop_columns(["request", "reply"])
-            yield rest.append_column("reply", pa.array(replies, batch["reply"].type))
-
-
-def summarize(
-    pieces: DataFrame, chat: ChatModel, log: AnswerLog, wording: Wording = DEFAULT_WORDING
-) -> DataFrame:
+def summarize(pieces: DataFrame, chat: ChatModel, log: AnswerLog, wording: Wording) -> DataFrame:
     """One row per history, with its ``generatedtext`` and the outcome of its last call.
 
     A history in one piece takes one call. Longer ones are summarized piece by piece, and then
@@ -117,19 +29,23 @@ def summarize(
     """
     fan_in = max(2, chat.max_input_chars // (chat.max_tokens * _CHARS_PER_TOKEN))
     finished = []
-    level = summarize_pieces(pieces, chat, log, wording)
+    level = summarize_pieces(pieces, chat, log, wording, 1)
     while not level.where("piece_no > 0").isEmpty():
         level = mark_final(level, fan_in)
         finished.append(level.where("is_final"))
-        level = summarize_pieces(merge_summaries(level, fan_in), chat, log, wording)
+        merged = merge_summaries(level, fan_in)
+        level = summarize_pieces(merged, chat, log, wording, len(finished) + 1)
     columns = [*_history_columns(level), "generatedtext", *OUTCOME_COLUMNS]
     return reduce(DataFrame.unionByName, (rows.select(*columns) for rows in (*finished, level)))
 
 
 def summarize_pieces(
-    pieces: DataFrame, chat: ChatModel, log: AnswerLog, wording: Wording = DEFAULT_WORDING
+    pieces: DataFrame, chat: ChatModel, log: AnswerLog, wording: Wording, level_no: int
 ) -> DataFrame:
-    """Replace each piece's ``history`` by its ``generatedtext`` and the outcome of the call."""
+    """Replace each piece's ``history`` by its ``generatedtext`` and the outcome of the call.
+
+    Every level has its own part of the log, so that a small one need not search a large one's.
+    """
     request = F.struct(
         wording.instruction("customer").alias("instruction"),
         "history",
@@ -137,7 +53,8 @@ def summarize_pieces(
         F.col("customerid").alias("customer_id"),
     )
     requests = pieces.withColumn("request", F.when(F.col("history").isNotNull(), request))
-    answers = log.ask(requests.drop("history"), chat, CHAT_TEXT, subject=F.col("piece_no"))
+    own_log = replace(log, folder=f"{log.folder}/level-{level_no}")
+    answers = own_log.ask(requests.drop("history"), chat, CHAT_TEXT, subject=F.col("piece_no"))
     return answers.withColumnRenamed("result", "generatedtext")
 
 
@@ -180,13 +97,3 @@ def illustrate(summaries: DataFrame, image: ImageModel, log: AnswerLog) -> DataF
             "outcome": F.when(has_no_address, "no_choice").otherwise(F.col("outcome")),
         }
     ).drop("result")
-
-
-def succeeded(answers: DataFrame) -> DataFrame:
-    """The rows whose call gave a result, without the columns about the call."""
-    return answers.where("outcome = 'ok'").drop(*OUTCOME_COLUMNS)
-
-
-def failed(answers: DataFrame) -> DataFrame:
-    """The rows whose call gave no result."""
-    return answers.where("outcome <> 'ok'")

@@ -85,20 +85,21 @@ def ingest_changes(
 ) -> DataFrame:
     """Publish only what is new or changed in the full exports, and return all differences.
 
-    The differences are saved first and recorded as published last. A run that stops in between
-    therefore loses nothing.
+    Differences are recorded first, then published, then receipted. Whatever a stopped run left
+    without a receipt is published by the next, so nothing is lost in between.
     """
     spark = activities.sparkSession
-    published = KeyedTable(
-        spark, f"{state_folder}/published", f"{_KEY}, {_CONTENT}", crm.ACTIVITY_KEY
-    )
+    record = KeyedTable(spark, f"{state_folder}/record", TOUCHPOINT_CHANGE, crm.ACTIVITY_KEY)
+    receipts = Table(spark, f"{state_folder}/receipts", "events bigint")
+    stands = F.col("change_kind") != "withdrawn"
     now = crm.to_touchpoints(crm.current_versions(activities))
-    changes = Table(spark, f"{state_folder}/changes", TOUCHPOINT_CHANGE).append(
-        crm.touchpoint_changes(published.read(), now), run_id
-    )
-    is_withdrawn = F.col("change_kind") == "withdrawn"
-    fresh = changes.where(~is_withdrawn)
-    stamped = fresh.withColumn("entrytime", format_entry_time(instant_or_now(clock)))
-    stream.publish(encode_touchpoints(stamped), run_id)
-    published.upsert(fresh, run_id, remove=changes.where(is_withdrawn))
-    return changes
+    record.upsert(crm.touchpoint_changes(record.read().where(stands), now), run_id)
+
+    receipted = {load.label for load in receipts.loads()}
+    for load in sorted(record.changes.loads()):
+        if load.kind == "add" and load.label not in receipted:
+            fresh = record.read_upsert(load.label).where(stands)
+            stamped = fresh.withColumn("entrytime", format_entry_time(instant_or_now(clock)))
+            stream.publish(encode_touchpoints(stamped), load.label)
+            receipts.append(fresh.agg(F.count("*").alias("events")), load.label)
+    return record.read_upsert(run_id)

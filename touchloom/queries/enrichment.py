@@ -11,9 +11,11 @@ from touchloom.models import ChatModel, ImageModel
 from touchloom.models.hosted import NotConfiguredError, configured_chat, configured_image
 from touchloom.models.offline import OFFLINE_CHAT, OFFLINE_IMAGE, UNRELIABLE_CHAT
 from touchloom.operators import calls, histories
-from touchloom.plans import end_to_end, upkeep
+from touchloom.operators.answers import succeeded
+from touchloom.plans import end_to_end, summaries, upkeep
 from touchloom.plans.enrich import enrich, illustrate_stored
-from touchloom.plans.summaries import Summarizer
+from touchloom.plans.refresh import CurrentSummaries
+from touchloom.plans.summaries import HistoryBuilder, Summarizer
 from touchloom.queries.defaults import CLOCK, NEXT_RUN_ID, RUN_ID
 from touchloom.session import scratch_folder
 from touchloom.sources.dataset import Dataset
@@ -68,13 +70,9 @@ def summarize_customers(
     spark: SparkSession, folder: str, chat: ChatModel = OFFLINE_CHAT
 ) -> DataFrame:
     """Only the summaries of enrichment: one per name, without pictures or events."""
-    return (
-        _summarize_all(spark, folder, chat)
-        .where("outcome = 'ok'")
-        .select("customerid", "regarding", "generatedtext")
-        .toDF("customerid", "customer", "generated_feedback")
-        .fillna({"customer": ""})
-    )
+    outcomes = _summarizer(spark, chat).summarize(Dataset(spark, folder).touchpoints(), RUN_ID)
+    summary = F.col("generatedtext").alias("generated_feedback")
+    return succeeded(outcomes).select("customerid", "customer", summary)
 
 
 def summarize_with_retries(
@@ -98,17 +96,14 @@ def summarize_long_histories(
 ) -> DataFrame:
     """The summaries of groups of touchpoints, of groups of those, and so on up to one per name."""
     touchpoints = Dataset(spark, folder).touchpoints()
-    return (
-        _summarizer(spark, chat)
-        .summarize_in_levels(touchpoints, RUN_ID, group_size)
-        .select(
-            F.col("customer").alias("regarding"),
-            F.col("level").alias("round_no"),
-            (F.col("piece_no") + 1).alias("group_no"),
-            F.col("input_count").cast("int"),
-            "is_final",
-            "generatedtext",
-        )
+    levels = summaries.summarize_in_levels(touchpoints, _summarizer(spark, chat), RUN_ID, group_size)
+    return levels.select(
+        F.col("customer").alias("regarding"),
+        F.col("level").alias("round_no"),
+        (F.col("piece_no") + 1).alias("group_no"),
+        F.col("input_count").cast("int"),
+        "is_final",
+        "generatedtext",
     )
 
 
@@ -116,17 +111,18 @@ def resume_enrichment(
     spark: SparkSession, folder: str, chat: ChatModel = OFFLINE_CHAT
 ) -> DataFrame:
     """Each name's summary, from its latest usable saved call or else from a new one."""
-    data = Dataset(spark, folder)
-    return _summarizer(spark, chat).resume(data.touchpoints(), data.read("chat_responses"), RUN_ID)
+    data, summarizer = Dataset(spark, folder), _summarizer(spark, chat)
+    return summaries.resume(data.touchpoints(), data.read("chat_responses"), summarizer, RUN_ID)
 
 
 def refresh_changed_customers(
     spark: SparkSession, folder: str, chat: ChatModel = OFFLINE_CHAT
 ) -> DataFrame:
     """The stored summaries after refreshing only the names that have new touchpoint events."""
-    data, summarizer = Dataset(spark, folder), _summarizer(spark, chat)
-    summarizer.initialize(data.touchpoints(), RUN_ID)
-    return summarizer.refresh(data.touchpoints(), data.read("touchpoint_events"), NEXT_RUN_ID)
+    data = Dataset(spark, folder)
+    current = CurrentSummaries(data.touchpoints(), _summarizer(spark, chat))
+    current.initialize(RUN_ID)
+    return current.refresh(data.read("touchpoint_events"), NEXT_RUN_ID)
 
 
 def illustrate_summaries(
@@ -173,7 +169,7 @@ def model_usage_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _enrich(
-    spark: SparkSession, folder: str, chat: ChatModel, image: ImageModel, build: Callable
+    spark: SparkSession, folder: str, chat: ChatModel, image: ImageModel, build: HistoryBuilder
 ) -> DataFrame:
     touchpoints, work = Dataset(spark, folder).touchpoints(), scratch_folder(spark, "enrichment")
     stream = FolderStream(spark, f"{work}/stream")
@@ -181,11 +177,13 @@ def _enrich(
 
 
 def _summarizer(spark: SparkSession, chat: ChatModel) -> Summarizer:
-    return Summarizer(spark, scratch_folder(spark, "summaries"), chat)
+    return Summarizer(chat, scratch_folder(spark, "summaries"))
 
 
 def _summarize_all(spark: SparkSession, folder: str, chat: ChatModel) -> DataFrame:
-    return _summarizer(spark, chat).summarize_all(Dataset(spark, folder).touchpoints(), RUN_ID)
+    touchpoints = Dataset(spark, folder).touchpoints()
+    outcomes = summaries.summarize_names(touchpoints, _summarizer(spark, chat), RUN_ID)
+    return outcomes.select("regarding", "customerid", "outcome", "attempts", "generatedtext", "error")
 
 
 def _hosted_or_dry_run(spark: SparkSession, configured: Callable, stand_in):

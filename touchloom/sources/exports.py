@@ -44,7 +44,7 @@ def watch_exports(
     """Like :func:`read_exports`, as a stream over folders that keep growing."""
     exports = {}
     for channel, location in locations.items():
-        if files.list_names(spark, location, "[^_.]*"):
+        if any(files.names_descending(spark, location, "[^_.]*")):
             _check_export(spark, location, file_format)
         schema = schemas.EXPORTS[channel]
         exports[channel] = files.watch(spark, location, schema, file_format, max_files)

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -20,10 +20,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted names in a folder that match a glob pattern; none if there is no such folder."""
+def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob pattern; none if there is no such folder.
+
+    Each name is a call into the JVM, so they are only fetched as far as they are consumed.
+    """
     file_system, path = _locate(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in file_system.globStatus(path) or ())
+    return (status.getPath().getName() for status in reversed(file_system.globStatus(path) or ()))
 
 
 def write_atomically(
@@ -67,7 +70,9 @@ def watch(
     max_files: int | None = None,
 ) -> DataFrame:
     """Stream a growing folder, or one file, taking up to ``max_files`` per micro-batch."""
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
+    # By default Spark would skip a new file whose time stamp is over a week behind the newest.
+    reader = spark.readStream.format(file_format).schema(schema)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
     if file_format == "json":
         reader = reader.options(mode="FAILFAST", **JSON_READ_OPTIONS)
     if max_files is not None:

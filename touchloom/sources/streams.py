@@ -58,7 +58,7 @@ class FolderStream:
 
     def _next_event_id(self) -> int:
         table = Table(self.spark, self.folder, schemas.EVENT)
-        for load in reversed(table.loads()):
+        for load in table.loads():
             greatest = table.read_load(load.label).agg(F.max("event_id")).first()[0]
             if greatest is not None:
                 return greatest + 1

@@ -6,7 +6,7 @@ writes to a table at a time, while any number may read it.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,8 +17,7 @@ from touchloom.sources import files
 
 Check = Callable[[DataFrame], None]
 
-_LABEL = r"[A-Za-z0-9_.-]+"
-_LOAD_FOLDER = re.compile(rf"load=(\d{{10}})-(add|all)-({_LABEL})")
+_CHANGES = "changes"
 
 
 class Load(NamedTuple):
@@ -41,31 +40,45 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
 
-    def loads(self) -> list[Load]:
-        """All finished loads, oldest first."""
-        found = map(_LOAD_FOLDER.fullmatch, files.list_names(self.spark, self.folder, "load=*"))
-        return [Load(int(m[1]), m[2], m[3], f"{self.folder}/{m[0]}") for m in found if m]
+    def loads(self, labelled: str = "*") -> Iterator[Load]:
+        """The finished loads, newest first."""
+        names = files.names_descending(self.spark, self.folder, f"load={'?' * 10}-???-{labelled}")
+        for name in names:
+            number, kind, label = name.removeprefix("load=").split("-", 2)
+            yield Load(int(number), kind, label, f"{self.folder}/{name}")
 
     def live_loads(self) -> list[Load]:
         """The loads that make up the table now. The others are left for a retention policy."""
-        loads = self.loads()
-        start = max((load.number for load in loads if load.kind == "all"), default=0)
-        return [load for load in loads if load.number >= start]
+        live = []
+        for load in self.loads():
+            live.append(load)
+            if load.kind == "all":
+                break
+        return live
 
     def has(self, label: str) -> bool:
         """Whether a load with this label has finished."""
-        return any(load.label == label for load in self.loads())
+        return self._find(label) is not None
 
     def read(self) -> DataFrame:
         """The whole table; empty before the first load."""
-        return self._scan(self.live_loads()).drop("load")
+        return self.scan(self.live_loads()).drop("load")
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that were written under a label."""
-        loads = [load for load in self.loads() if load.label == label]
-        if not loads:
+        load = self._find(label)
+        if load is None:
             raise KeyError(f"{self.folder} has no load labelled {label!r}")
-        return self._scan(loads).drop("load")
+        return self.scan([load]).drop("load")
+
+    def scan(self, loads: Sequence[Load]) -> DataFrame:
+        """The rows of some loads, with a column ``load`` that sorts in the order of writing."""
+        schema = StructType([*self.schema.fields]).add("load", "string")
+        if not loads:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*(load.folder for load in loads)).select(*schema.names)
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add rows once per label, and return them as stored."""
@@ -78,34 +91,25 @@ class Table:
         """
         return self._write(rows, "all", label, check)
 
+    def _find(self, label: str) -> Load | None:
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
+            raise ValueError(f"A label takes only letters, digits, '_', '.' and '-': {label!r}")
+        return next(self.loads(label), None)
+
     def _write(
         self, rows: DataFrame, kind: str, label: str, check: Check | None = None
     ) -> DataFrame:
         def check_staged(staging: str) -> None:
-            check(self.spark.read.schema(self.schema).parquet(f"{staging}/*"))
+            if check:
+                check(self.spark.read.schema(self.schema).parquet(f"{staging}/*"))
 
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"A label takes only letters, digits, '_', '.' and '-': {label!r}")
-        loads = self.loads()
-        load = next((load for load in loads if load.label == label), None)
-        if load is None:
-            number = loads[-1].number + 1 if loads else 0
-            load = Load(number, kind, label, f"{self.folder}/load={number:010d}-{kind}-{label}")
-            rows = rows.select(*self.schema.names).to(self.schema)
-            if self.partition_by:
-                # A rebalance merges small partitions into few files and splits oversized ones.
-                rows = rows.hint("rebalance", *self.partition_by)
-            writer = rows.write.format("parquet").partitionBy(*self.partition_by)
-            files.write_atomically(self.spark, writer, load.folder, check_staged if check else None)
-        return self._scan([load]).drop("load")
-
-    def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        schema = StructType([*self.schema.fields]).add("load", "string")
-        if not loads:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*(load.folder for load in loads)).select(*schema.names)
+        if not self.has(label):
+            number = next((newest.number + 1 for newest in self.loads()), 0)
+            folder = f"{self.folder}/load={number:010d}-{kind}-{label}"
+            conforming = rows.select(*self.schema.names).to(self.schema)
+            writer = conforming.write.format("parquet").partitionBy(*self.partition_by)
+            files.write_atomically(self.spark, writer, folder, check_staged)
+        return self.read_load(label)
 
 
 class KeyedTable:
@@ -125,7 +129,7 @@ class KeyedTable:
         newest: Sequence[str] = (),
         max_loads: int = 32,
     ):
-        self.changes = Table(spark, folder, f"{schema}, removed boolean")
+        self.changes = Table(spark, f"{folder}/{_CHANGES}", f"{schema}, removed boolean")
         self.keys = list(keys)
         self.newest = list(newest)
         self.max_loads = max_loads
@@ -137,13 +141,17 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         loads = self.changes.live_loads()
-        rows = self.changes._scan(loads)
+        rows = self.changes.scan(loads)
         if len(loads) > 1:
             precedence = (F.desc_nulls_last(name) for name in (*self.newest, "load"))
             place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*precedence))
             rows = rows.withColumn("_place", place).where("_place = 1")
         return rows.where("NOT removed").drop("_place", "load", "removed")
 
+    def read_upsert(self, label: str) -> DataFrame:
+        """The rows that were upserted under a label, whether or not they are still current."""
+        return self.changes.read_load(label).where("NOT removed").drop("removed")
+
     def upsert(self, rows: DataFrame, label: str, remove: DataFrame | None = None) -> None:
         """Insert or replace rows, and delete the keys in ``remove``, once per label.
 
@@ -160,5 +168,7 @@ class KeyedTable:
 
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read a :class:`Table` or plain Parquet with a declared schema. A missing path is an error."""
+    if files.exists(spark, f"{location}/{_CHANGES}"):
+        raise ValueError(f"{location} is a keyed table, which only KeyedTable reads correctly")
     table = Table(spark, location, schema)
-    return table.read() if table.loads() else spark.read.schema(schema).parquet(location)
+    return table.read() if any(table.loads()) else spark.read.schema(schema).parquet(location)

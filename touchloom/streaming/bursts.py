@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from touchloom.functions.clock import microseconds, microseconds_between, time_slot, utc_date
 from touchloom.functions.prompts import DEFAULT_WORDING, Wording
 from touchloom.models import ChatModel
+from touchloom.operators.answers import AnswerLog
 from touchloom.operators.events import EVENT_ORDER, valid_events
 from touchloom.operators.histories import assemble
-from touchloom.operators.inference import AnswerLog, summarize
+from touchloom.operators.inference import summarize
 from touchloom.operators.lookup import Lookup
 from touchloom.session import checkpoint
 from touchloom.sources.tables import KeyedTable
@@ -122,7 +123,7 @@ class BurstSummaries:
             {"slot": time_slot("enqueued_at", self.gap), "item": self.wording.item("description")}
         )
         details = {"burst_end": F.max("enqueued_at"), "customer": F.max("regarding")}
-        items = owners.join(events, "inner")
+        items = owners.join(events, "inner").select(*_BURST_KEY, *EVENT_ORDER, "regarding", "item")
         pieces = assemble(items, _BURST_KEY, details, self.chat.max_input_chars, EVENT_ORDER)
         log = AnswerLog(f"{self.folder}/chat_answers", label)
         self.table.upsert(summarize(pieces, self.chat, log, self.wording), label)

@@ -13,6 +13,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -48,9 +49,9 @@ class StreamJob:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch.persist()
         try:
-            # State only advances if the batch is read in full, even when all tables have it already.
-            batch.write.format("noop").mode("append").save()
             self.store(batch, f"{query_id}.{batch_id}")
+            # State only advances if the batch is computed, even when all tables had it already.
+            batch.count()
         finally:
             batch.unpersist()
 

@@ -22,7 +22,8 @@ class Journal:
     def record(self, events: DataFrame, label: str) -> DataFrame:
         """Add a micro-batch once, and return it as stored."""
         dated = events.withColumns({"batch": F.lit(label), "day": utc_date("enqueued_at")})
-        return self._table.append(dated, label)
+        # Ranges give each task few days to write, and still spread a batch that is all one day.
+        return self._table.append(dated.repartitionByRange("day", "event_id"), label)
 
     def on_days_of(self, wanted: Lookup) -> DataFrame:
         """The events of the days that occur in ``wanted``; other days' files are not opened."""
