@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import odd_data
-from tests.support import settings
-from touchloom.operators.lookup import BROADCAST_BYTES
+from tests.support import AS_ON_A_CLUSTER, settings
 from touchloom.session import build_session
 
 
@@ -15,7 +14,8 @@ from touchloom.session import build_session
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is run again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -29,13 +29,7 @@ def spark():
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small inputs take the paths of large ones: many slices, and nothing broadcast."""
-    large = {
-        BROADCAST_BYTES: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield
 
 

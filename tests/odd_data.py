@@ -14,7 +14,8 @@ from touchloom.sources.dataset import TABLES
 
 HOT_ID = "7c1e4b52-9a30-4d6f-8e21-5b0d3fa6c901"
 IDS = [f"c{number}" for number in range(14)] + ["", "7", "C1", "o'1"]
-NAMES = [None, "", " ", "Ada", "ada", "Ada ", " Ada", "Zoë", "Zoe\u0308", "O'Brivane Trading", "{name}"]
+NAMES = [None, "", " ", "Ada", "ada", "Ada ", " Ada", "Zoë", "Zoe\u0308", "{name}"]
+NAMES += ["O'Brivane Trading"]
 TEXTS = [
     None,
     "",
@@ -101,6 +102,7 @@ def tables() -> dict[str, list]:
                         subject=pick([None, "", "Refund"]),
                         parentactivityid=pick([None, "gone", *(f"a{n}" for n in range(20))]),
                         torecipients=pick([None, [], [None, "a@mail.invalid"]]),
+                        directioncode=pick([None, False, False, True, True]),
                         category=pick([None, "refund", "delivery"]),
                     )
                 )
@@ -157,7 +159,11 @@ def tables() -> dict[str, list]:
             }
         ),
         "feedback_events": stream(
-            lambda name: {"Customer": name, "GeneratedText": pick(TEXTS[:3]), "imageUrl": pick(URLS)}
+            lambda name: {
+                "Customer": name,
+                "GeneratedText": pick(TEXTS[:3]),
+                "imageUrl": pick(URLS),
+            }
         ),
         "activity_touchpoints": with_copies([touchpoint(TEXTS) for _ in range(220)])
         + [touchpoint(LONG_TEXTS) for _ in range(6)] * 2

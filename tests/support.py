@@ -16,11 +16,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from touchloom import schemas
+from touchloom.operators.lookup import BROADCAST_BYTES
 from touchloom.sources import files
 from touchloom.sources.dataset import TABLES
 
 START = datetime(2024, 2, 1, tzinfo=UTC)
 
+# Settings that make small inputs take the paths of large ones: many slices, and salted lookups.
+AS_ON_A_CLUSTER = {
+    BROADCAST_BYTES: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)

@@ -128,7 +128,8 @@ def test_single_batch_audit_counts_sent_and_dropped_apart(data):
 def test_json_outputs_write_every_key(data, tmp_path):
     assert serve.export_list(data.feedback(), f"{tmp_path}/list") == data.feedback().count()
     assert {tuple(row) for row in json_lines(tmp_path / "list")} == {schemas.FEEDBACK_KEYS}
-    answers = serve.answer_requests(data.read("feedback_requests"), data.feedback(), f"{tmp_path}/a")
+    requests = data.read("feedback_requests")
+    answers = serve.answer_requests(requests, data.feedback(), f"{tmp_path}/a")
     assert bag(json_lines(tmp_path / "a")) == bag(answers)
 
 

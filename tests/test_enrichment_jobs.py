@@ -5,6 +5,7 @@ import time
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import (
     CallRecorder,
@@ -90,10 +91,10 @@ def test_enrichment_calls_once_per_name_and_sets_failures_aside(
     assert sorted(drawn) == [(prompt, "1024x1024") for prompt in prompts]
     events = [json.loads(row["payload"]) for row in records(stream.read())]
     assert {tuple(published) for published in events} == {schemas.FEEDBACK_KEYS}
-    assert bag(events) == bag(report.feedback, "customer", "customerid", "generatedtext", "imageurl")
+    assert bag(events) == bag(report.feedback.drop("regarding", "history_chars"))
 
 
-def test_a_stopped_enrichment_repeats_no_call_and_no_event(spark, tmp_path, contacts, chats, images):
+def test_a_restart_repeats_no_call_and_no_event(spark, tmp_path, contacts, chats, images):
     stream = FolderStream(spark, f"{tmp_path}/stream")
     models = chats.wrap(OFFLINE_CHAT), images.wrap(OFFLINE_IMAGE)
 
@@ -134,6 +135,17 @@ def test_answers_of_finished_tasks_outlive_a_job_that_dies(spark, tmp_path, chat
     assert 1 <= len(chats.take()) < 20
 
 
+def test_tasks_that_are_lost_and_run_again_double_nothing(spark, odd_folder):
+    def client_of_a_doomed_task(request):
+        if TaskContext.get().attemptNumber() == 0:
+            raise SystemExit("lost")
+        return opening_words(request)
+
+    chat = replace(OFFLINE_CHAT, connect=lambda: client_of_a_doomed_task, max_input_chars=20_000)
+    found = enrichment.enrich_customers(spark, odd_folder, chat)
+    assert bag(found) == bag(run_sql(enrichment_sql.ENRICH_CUSTOMERS, odd_folder))
+
+
 def test_waves_keep_tasks_short_and_ask_for_everything_once(spark, tmp_path, chats):
     rows = touchpoints(spark, *((f"c{n:02d}", f"name{n}", "text") for n in range(40)))
     chat = replace(OFFLINE_CHAT, policy=CallPolicy(tasks=2, calls_per_task=5))
@@ -190,8 +202,9 @@ def test_resuming_pays_only_for_names_without_a_usable_call(spark, tmp_path, con
     summarizer = Summarizer(chats.wrap(OFFLINE_CHAT), f"{tmp_path}/work")
     expected = [("Ada", 2, "New"), (None, 5, "Nameless")]
     expected += [("Sam", None, "Zip broke"), ("Kim", None, "Thanks")]
+    chat_calls = frame(spark, saved, schemas.CHAT_CALL)
     for run_id, calls in [("run", ["c5", "c6"]), ("next", [])]:
-        found = summaries.resume(contacts, frame(spark, saved, schemas.CHAT_CALL), summarizer, run_id)
+        found = summaries.resume(contacts, chat_calls, summarizer, run_id)
         assert bag(found, "regarding", "call_id", "generatedtext") == bag(expected)
         assert asked_ids(chats) == calls
 

@@ -7,7 +7,6 @@ from datetime import timedelta
 import numpy as np
 import pytest
 import regex
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import activities, activity, bag, frame, records, run_sql
@@ -87,18 +86,19 @@ def test_contact_reasons_beat_the_commonest_category_on_held_out_rows(
     assert (bag(again), no_accuracy) == (bag(predictions), 0)
 
     texts = ["I want a refund", '<style>p{a:b}</style><p\nclass="login">I want a refund&nbsp;</p>']
-    emails = activities(spark, *(activity("a", None, text) for text in texts))
-    later = reasons.predict(PipelineModel.load(f"{tmp_path}/model"), reasons.with_words(emails))
+    emails = activities(spark, *(activity(f"a{n}", None, text) for n, text in enumerate(texts)))
+    later = reasons.classify_with_saved_model(emails, f"{tmp_path}/model")
     [(category, confidence)] = bag(later, "predicted_category", "confidence")
     assert category == "refund"
     assert 0 < confidence <= 1
 
 
-@pytest.mark.parametrize(("category", "prediction"), [("login", ("login", 1)), (None, (None, None))])
-def test_contact_reasons_with_one_category_or_none(spark, tmp_path, category, prediction):
+@pytest.mark.parametrize(("category", "confidence"), [("login", 1), ("", 1), (None, None)])
+def test_contact_reasons_with_one_category_or_none(spark, tmp_path, category, confidence):
     task = activity("a9", None, None, channel="task", category=category)
-    found, accuracy = reasons.classify(activities(spark, task, activity("e", None)), f"{tmp_path}/m")
-    assert bag(found, "predicted_category", "confidence") == {prediction: 2}
+    rows = activities(spark, task, activity("e", None))
+    found, accuracy = reasons.classify(rows, f"{tmp_path}/model")
+    assert bag(found, "predicted_category", "confidence") == {(category, confidence): 2}
     assert accuracy is None
 
 

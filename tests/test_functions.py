@@ -200,7 +200,8 @@ def test_validation_agrees_with_a_strict_parser(spark, scrap_lists):
         return "no_id" if value.get("customerId") is None else None
 
     payloads = ["".join(scraps).encode() for scraps in scrap_lists]
-    assert [row["reject_reason"] for row in decoded(spark, payloads)] == list(map(verdict, payloads))
+    found = [row["reject_reason"] for row in decoded(spark, payloads)]
+    assert found == list(map(verdict, payloads))
 
 
 @few_large_examples

@@ -111,11 +111,14 @@ def test_packing_in_slices_equals_packing_in_one_go(spark, as_on_a_cluster, limi
     expected, open_batches = [], defaultdict(lambda: (0, 0))
     for key, place, size in rows:
         number, fill = open_batches[key]
-        if size <= limit:
-            open_batches[key] = (number, fill + size) if fill + size <= limit else (number + 1, size)
+        if fill + size <= limit:
+            open_batches[key] = number, fill + size
+        elif size <= limit:
+            open_batches[key] = number + 1, size
         expected.append((key, place, size, open_batches[key][0] if size <= limit else None))
 
-    sliced = slice_in_order(frame(spark, rows, "key string, place int, size int"), ["key"], ["place"])
+    sized = frame(spark, rows, "key string, place int, size int")
+    sliced = slice_in_order(sized, ["key"], ["place"])
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
         assert bag(pack_in_order(sliced, ["key"], "size", limit)) == bag(expected)
 

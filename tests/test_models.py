@@ -97,10 +97,11 @@ def test_hosted_chat_sends_history_as_user_content(monkeypatch):
 
 
 def test_hosted_image_asks_for_one_picture_of_the_given_size():
-    echo = hosted.Endpoint(
-        "https://image.invalid", "painter", open_url=lambda request, timeout: io.BytesIO(request.data)
-    )
-    model = hosted.hosted_image(echo, CallPolicy())
+    def echo(request, timeout):
+        return io.BytesIO(request.data)
+
+    endpoint = hosted.Endpoint("https://image.invalid", "painter", open_url=echo)
+    model = hosted.hosted_image(endpoint, CallPolicy())
     body = json.loads(Caller(model)({"prompt": "A kettle", "size": model.size}).response)
     assert (body["prompt"], body["size"], body["n"]) == ("A kettle", "1024x1024", 1)
 

@@ -1,10 +1,11 @@
 """Every query that has a statement in plain SQL returns exactly that statement's rows."""
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import bag, run_sql
+from tests.support import AS_ON_A_CLUSTER, bag, run_sql, settings
 from touchloom.queries.catalog import all_queries
 
 QUERIES = all_queries()
@@ -15,27 +16,49 @@ STATEMENTS = {
 WITH_SQL = [name for name, statement in STATEMENTS.items() if statement]
 
 
-def assert_matches(spark, name: str, folder: str) -> int:
-    result, expected = QUERIES[name](spark, folder), run_sql(STATEMENTS[name], folder)
-    assert result.columns == expected.column_names
+@pytest.fixture(scope="class")
+def folder(request) -> str:
+    return request.getfixturevalue(request.cls.data)
+
+
+@pytest.fixture(scope="class")
+def results(request, spark, folder) -> dict[str, Future]:
+    """Run a class's selected queries side by side; alone, each would leave most cores idle."""
+    selected = (item for item in request.session.items if item.cls is request.cls)
+    names = [item.callspec.params["name"] for item in selected]
+
+    def run(name: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    with settings(spark, request.cls.settings), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+def assert_matches(results: dict[str, Future], name: str, folder: str) -> int:
+    result, expected = results[name].result(), run_sql(STATEMENTS[name], folder)
+    assert result.column_names == expected.column_names
     assert bag(result) == bag(expected)
     return expected.num_rows
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, sample_folder, name):
-    assert assert_matches(spark, name, sample_folder) > 0
+class TestOnSampleData:
+    data, settings = "sample_folder", {}
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_rows(self, results, folder, name):
+        assert assert_matches(results, name, folder) > 0
+
 
+class TestOnOddRowsWithSaltingAndSlicing(TestOnSampleData):
+    data, settings = "odd_folder", AS_ON_A_CLUSTER
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_with_salting_and_slicing(spark, odd_folder, name):
-    assert assert_matches(spark, name, odd_folder) > 0
 
+class TestOnEmptyTables:
+    data, settings = "empty_folder", {}
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_folder, name):
-    if STATEMENTS[name]:
-        assert_matches(spark, name, empty_folder)
-    else:
-        assert QUERIES[name](spark, empty_folder).isEmpty()
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_rows(self, results, folder, name):
+        if STATEMENTS[name]:
+            assert_matches(results, name, folder)
+        else:
+            assert results[name].result().num_rows == 0

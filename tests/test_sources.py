@@ -62,6 +62,8 @@ def test_the_newest_row_wins_also_after_loads_are_folded(spark, tmp_path):
     table.upsert(frame(spark, [("z", 9)], PAIR), "1")
     assert bag(table.read()) == bag([("x", 5), (None, 1), ("y", 3)])
     assert len(table.changes.live_loads()) == 2
+    with pytest.raises(ValueError, match="keyed table"):
+        read_table(spark, str(tmp_path), PAIR)
 
 
 def test_a_removed_key_can_come_back(spark, tmp_path):
@@ -118,14 +120,15 @@ def database(spark, odd_folder):
     """An embedded database, inside the test's own JVM, that holds odd and very long touchpoints."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     extremes = [(None,) * 5, ("", "pad  ", " ", "", "é😀" * 600_000)]
-    rows = Dataset(spark, odd_folder).touchpoints().union(frame(spark, extremes, schemas.TOUCHPOINT))
+    odd = Dataset(spark, odd_folder).touchpoints()
+    rows = odd.union(frame(spark, extremes, schemas.TOUCHPOINT))
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
     rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", "CONTACTS")
     return Warehouse(url), bag(rows)
 
 
 @pytest.mark.parametrize(("readers", "split_by"), [(1, None), (5, None), (3, "-LENGTH(subject)")])
-def test_readers_share_a_table_without_loss_or_overlap(spark, database, tmp_path, readers, split_by):
+def test_readers_neither_lose_nor_share_rows(spark, database, tmp_path, readers, split_by):
     warehouse, expected = database
     copy = copy_touchpoints(spark, warehouse, "CONTACTS", str(tmp_path), "run", readers, split_by)
     assert bag(copy) == expected

@@ -2,6 +2,7 @@
 
 import json
 import re
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
@@ -95,13 +96,14 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_stored_again(spark,
 
     deliver(1, 2)
     with pytest.raises(Exception, match="power cut"):
-        type(job)(job.stream, job.folder, store_and_die, job.result).drain()
+        replace(job, store=store_and_die).drain()
     deliver(2, 3)
     assert bag(job.drain(), "event_id") == bag([(1,), (2,), (3,)])
 
 
 def test_republished_touchpoints_pass_once(spark, feed, sample_folder):
-    restarted = feed.run(lambda: landing.land_first_copies(feed.inbox.watch(TOUCHPOINTS), feed.work))
+    events = feed.inbox.watch(TOUCHPOINTS)
+    restarted = feed.run(lambda: landing.land_first_copies(events, feed.work))
     in_one_go = streams.stream_drop_republished(spark, sample_folder)
     for passed, folder in [(restarted, feed.source), (in_one_go, sample_folder)]:
         valid = run_sql(streams_sql.LAND_TOUCHPOINTS, folder)
@@ -132,8 +134,8 @@ def test_volume(feed):
 
 
 def test_hit_rate(spark, feed):
-    feedback = Dataset(spark, feed.source).feedback()
-    table = feed.run(lambda: monitors.track_hit_rate(feed.inbox.watch(REQUESTS), feedback, feed.work))
+    requests, feedback = feed.inbox.watch(REQUESTS), Dataset(spark, feed.source).feedback()
+    table = feed.run(lambda: monitors.track_hit_rate(requests, feedback, feed.work))
     assert bag(table) == feed.expect(streams_sql.STREAM_REQUEST_HIT_RATE)
 
 

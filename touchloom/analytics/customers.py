@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchloom import schemas
 from touchloom.functions.clock import whole_seconds_between
 from touchloom.functions.text import strip_tags
-from touchloom.operators.activities import ACTIVITY_KEY, current_versions, linked, with_customer
+from touchloom.operators.activities import ACTIVITY_KEY, current_emails, current_versions, linked
 from touchloom.operators.feedback import served
 from touchloom.operators.graph import climb_to_roots
 from touchloom.operators.lookup import Lookup
@@ -14,7 +14,7 @@ from touchloom.operators.ordered import look_back, slice_in_order
 
 
 def overview(activities: DataFrame, feedback: DataFrame) -> DataFrame:
-    """Per customer id: latest name, contacts by channel, first and last contact, served feedback."""
+    """Per customer: latest name, contacts by channel, first and last contact, served feedback."""
     dated_name = F.when(F.col("regarding").isNotNull(), F.struct("createdon", "regarding"))
     contacts = (
         linked(current_versions(activities))
@@ -64,8 +64,7 @@ def email_threads(emails: DataFrame) -> DataFrame:
 
     Emails whose parents run in a circle belong to no thread and keep only their own link.
     """
-    current = with_customer(current_versions(emails.withColumn("channel", F.lit("email"))))
-    nodes = current.select("activityid", "parentactivityid", "customerid")
+    nodes = current_emails(emails).select("activityid", "parentactivityid", "customerid")
     paths = climb_to_roots(nodes.toDF("node", "parent", "value"))
     sizes = paths.where("root IS NOT NULL").groupBy("root").agg(F.count("*").alias("thread_size"))
     return (

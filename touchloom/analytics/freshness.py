@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchloom.functions.clock import whole_seconds_between
+from touchloom.functions.clock import utc_date, whole_seconds_between
+from touchloom.functions.responses import url_expiry
+from touchloom.functions.text import or_empty
 from touchloom.operators.events import EVENT_ORDER, accepted, decode, valid_events
-from touchloom.operators.feedback import once_per_request
+from touchloom.operators.feedback import once_per_request, served
 from touchloom.operators.lookup import Lookup
 from touchloom.operators.ordered import look_back, match_as_of, slice_in_order
 from touchloom.session import checkpoint
@@ -29,6 +31,25 @@ def stale_customers(touchpoint_events: DataFrame, feedback_events: DataFrame) ->
     )
 
 
+def broken_images_served(requests: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Per UTC day, the answered lookups whose picture was missing or had expired by their time."""
+    pictures = served(feedback).select(
+        "customerid",
+        (or_empty("imageurl") == "").alias("is_missing"),
+        url_expiry("imageurl").alias("expiry"),
+    )
+    return (
+        Lookup(pictures, ["customerid"])
+        .join(once_per_request(requests), "inner")
+        .groupBy(utc_date("requested_at").alias("request_date"))
+        .agg(
+            F.count("*").alias("answered"),
+            F.count_if("is_missing").alias("no_image"),
+            F.count_if(F.col("expiry") <= F.unix_seconds("requested_at")).alias("expired_image"),
+        )
+    )
+
+
 def feedback_at_request_time(requests: DataFrame, feedback_events: DataFrame) -> DataFrame:
     """Each request with the newest feedback published for its id by then, and that one's age."""
     published = valid_events(feedback_events, ["GeneratedText"])

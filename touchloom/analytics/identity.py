@@ -1,8 +1,9 @@
-"""What goes wrong when customers are told apart by name: merged, entangled and uncovered ids."""
+"""What goes wrong when customers are told apart by name: merged, split and uncovered ids."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchloom.functions.clock import parse_entry_time
 from touchloom.operators.graph import connected_components, merge_priority
 from touchloom.operators.lookup import Lookup
 from touchloom.session import checkpoint
@@ -46,6 +47,29 @@ def namesakes(touchpoints: DataFrame) -> DataFrame:
     )
 
 
+def renames(touchpoints: DataFrame) -> DataFrame:
+    """Each name of every id that has several, whose history grouping by name therefore splits.
+
+    ``is_latest`` marks the name that was seen last, the greatest one on a tie.
+    """
+    pairs = checkpoint(
+        touchpoints.where(_has_real_name())
+        .withColumn("entry", parse_entry_time(F.col("entrytime")))
+        .groupBy("customerid", "regarding")
+        .agg(
+            F.count("*").alias("touchpoints"),
+            F.min("entry").alias("first_entry"),
+            F.max("entry").alias("last_entry"),
+        )
+    )
+    ids = pairs.groupBy("customerid").agg(
+        F.count("*").alias("names"),
+        F.max(F.struct("last_entry", "regarding"))["regarding"].alias("latest"),
+    )
+    renamed = Lookup(ids.where("names > 1"), ["customerid"]).join(pairs, "inner")
+    return renamed.withColumn("is_latest", F.col("regarding") == F.col("latest")).drop("latest")
+
+
 def entangled_sets(touchpoints: DataFrame) -> DataFrame:
     """For each id, the set of ids that shared names tie it to, over any number of steps.
 

@@ -31,14 +31,14 @@ def with_words(activities: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> PipelineModel:
-    """Fit naive Bayes to rows with ``words`` and a ``category``.
+    """Fit complement naive Bayes, which is fair to rare categories, to ``words`` and ``category``.
 
     It takes one pass and only adds up counts, so a rerun gives exactly the same model.
     """
     stages = [
         StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
-        NaiveBayes(smoothing=0.05, rawPredictionCol="", predictionCol=""),
+        NaiveBayes(modelType="complement", smoothing=0.1, rawPredictionCol="", predictionCol=""),
     ]
     return Pipeline(stages=stages).fit(examples)
 

@@ -1,7 +1,7 @@
 """Grouping summaries into topics without labels."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,12 +52,17 @@ def find_topics(
 
 
 def _describe(assigned: DataFrame, text_count: int, terms: int) -> DataFrame:
-    """Each topic's words whose share of its texts lies furthest above their share of all texts."""
+    """Each topic's words whose share of its texts lies furthest above their share of all texts.
+
+    Stop words only fill up a topic that has too few others.
+    """
     sizes = assigned.groupBy("topic_no").agg(F.count("*").alias("texts"))
-    usage = assigned.select("topic_no", F.explode("words").alias("word")).groupBy("topic_no", "word")
+    words = assigned.select("topic_no", F.explode("words").alias("word"))
+    usage = words.groupBy("topic_no", "word").count().join(F.broadcast(sizes), "topic_no")
     everywhere = F.sum("count").over(Window.partitionBy("word"))
-    lift = F.col("count") / F.col("texts") - everywhere / F.lit(text_count)
-    scored = usage.count().join(F.broadcast(sizes), "topic_no").withColumn("lift", lift)
-    best = top_per_group(scored, ["topic_no"], [F.desc("lift"), "word"], terms, "place")
+    scored = usage.withColumn("lift", F.col("count") / F.col("texts") - everywhere / text_count)
+    is_stop_word = F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
+    order = [is_stop_word, F.desc("lift"), "word"]
+    best = top_per_group(scored, ["topic_no"], order, terms, "place")
     ranked_words = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return best.groupBy("topic_no").agg(ranked_words.alias("topic_terms"))

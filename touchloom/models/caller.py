@@ -22,8 +22,9 @@ class Caller:
     def __init__(self, model: ChatModel | ImageModel):
         self._client = model.connect()
         self._request_type = model.request_type
-        self._policy = policy = model.policy
-        self._spacing = 60 * policy.tasks / policy.calls_per_minute if policy.calls_per_minute else 0
+        self._policy = model.policy
+        rate = model.policy.calls_per_minute
+        self._spacing = 60 * model.policy.tasks / rate if rate else 0
         # Tasks start together; a random phase keeps their calls from arriving together.
         self._next_turn = time.monotonic() + random.uniform(0, self._spacing)
         self._lock = threading.Lock()

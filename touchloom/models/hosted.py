@@ -54,7 +54,8 @@ class Endpoint:
 
         def post(body: dict) -> str:
             content = json.dumps({"model": self.model, **body}).encode()
-            request = urllib.request.Request(self.url, content, {"Content-Type": "application/json"})
+            request = urllib.request.Request(self.url, content)
+            request.add_header("Content-Type", "application/json")
             for name, value in credentials.items():
                 request.add_unredirected_header(name, value)
             try:

@@ -63,6 +63,11 @@ def current_versions(activities: DataFrame) -> DataFrame:
     return first_per_group(activities, ACTIVITY_KEY, [F.desc("versionnumber")])
 
 
+def current_emails(emails: DataFrame) -> DataFrame:
+    """The current version of each email in the email export, with its customer."""
+    return with_customer(current_versions(emails.withColumn("channel", F.lit("email"))))
+
+
 def touchpoint_changes(before: DataFrame, now: DataFrame) -> DataFrame:
     """The activities whose touchpoint is 'new', 'changed' or 'withdrawn' between two states.
 

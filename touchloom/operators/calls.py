@@ -3,22 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchloom.functions.clock import utc_date
-from touchloom.functions.responses import (
-    CHAT_FINISH_REASON,
-    CHAT_TEXT,
-    HTTP_OK,
-    HTTP_TOO_MANY_REQUESTS,
-    IMAGE_URL,
-    token_usage,
-    well_formed,
-)
+from touchloom.functions.responses import CHAT_TEXT, HTTP_OK, IMAGE_URL, well_formed
 from touchloom.operators.ordered import first_per_group
 
+CALL_ORDER = ("called_at", "call_id")
+
 _RESULT_PATHS = {"chat": CHAT_TEXT, "image": IMAGE_URL}
 
 
-def _with_body(calls: DataFrame) -> DataFrame:
+def with_body(calls: DataFrame) -> DataFrame:
     """Add ``body``: the response of a call that succeeded, if it is one JSON object."""
     body = F.when(F.col("http_status") == HTTP_OK, well_formed(F.col("response")))
     return calls.withColumn("body", body)
@@ -39,7 +32,7 @@ def call_results(calls: DataFrame, model_kind: str) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        _with_body(calls)
+        with_body(calls)
         .withColumn("result_text", result)
         .withColumns({"model_kind": F.lit(model_kind), "outcome": outcome})
         .drop("response", "body")
@@ -50,7 +43,7 @@ def call_results(calls: DataFrame, model_kind: str) -> DataFrame:
 def latest_results(calls: DataFrame, model_kind: str, key: str) -> DataFrame:
     """The latest call with a result for each value of ``key``."""
     usable = call_results(calls, model_kind).where("outcome = 'ok'")
-    return first_per_group(usable, [key], [F.desc("called_at"), F.desc("call_id")])
+    return first_per_group(usable, [key], [F.desc(name) for name in CALL_ORDER])
 
 
 def assemble_feedback(chat_calls: DataFrame, image_calls: DataFrame) -> DataFrame:
@@ -70,30 +63,3 @@ def assemble_feedback(chat_calls: DataFrame, image_calls: DataFrame) -> DataFram
         .when(F.col("imageurl").isNull(), "no_image")
     )
     return summaries.join(pictures, "call_id", "left").withColumn("reject_reason", reason)
-
-
-def daily_usage(chat_calls: DataFrame, image_calls: DataFrame) -> DataFrame:
-    """Calls, failures and tokens per UTC day and kind of model."""
-    common = ["call_id", utc_date("called_at").alias("call_date"), "http_status"]
-    chats = _with_body(chat_calls).withColumn("usage", token_usage(F.col("body")))
-    calls = chats.select(
-        *common,
-        F.lit("chat").alias("model_kind"),
-        "usage.*",
-        (F.get_json_object("body", CHAT_FINISH_REASON) == "length").alias("hit_token_cap"),
-    ).unionByName(
-        image_calls.select(*common, F.lit("image").alias("model_kind")), allowMissingColumns=True
-    )
-    status = F.col("http_status")
-    return (
-        calls.dropDuplicates(["model_kind", "call_id"])
-        .groupBy("call_date", "model_kind")
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_if(~status.eqNullSafe(HTTP_OK)).alias("failed"),
-            F.count_if(status == HTTP_TOO_MANY_REQUESTS).alias("throttled"),
-            F.zeroifnull(F.sum("prompt_tokens")).alias("prompt_tokens"),
-            F.zeroifnull(F.sum("completion_tokens")).alias("completion_tokens"),
-            F.count_if("hit_token_cap").alias("hit_token_cap"),
-        )
-    )

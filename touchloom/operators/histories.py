@@ -7,6 +7,7 @@ text. Nearly every customer has exactly one piece.
 
 import hashlib
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,8 @@ from touchloom.session import checkpoint, shuffle_partitions
 # The longest piece that is comfortable as one value in a Parquet file.
 STORED_PIECE_CHARS = 2_000_000
 
+_PROMPT_FACTS = ["regarding", "item_count", "prompt_chars"]
+
 
 def histories_by_name(
     touchpoints: DataFrame, max_chars: int, wording: Wording = DEFAULT_WORDING
@@ -204,28 +207,20 @@ def prompt_checksums(prompts: DataFrame) -> DataFrame:
         F.concat(head, "history").cast("binary").alias("text"),
         "is_whole",
     )
-    described = ["regarding", "item_count", "prompt_chars"]
-    whole = pieces.where("is_whole").select(*described, F.md5("text").alias("prompt_md5"))
-
-    def hash_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def finish(first: pa.RecordBatch, digest) -> pa.RecordBatch:
-            return first.append_column("prompt_md5", pa.array([digest.hexdigest()]))
-
-        current = None
-        for batch in batches:
-            for row, piece_no in enumerate(batch["piece_no"].to_pylist()):
-                if piece_no == 0:
-                    if current:
-                        yield finish(*current)
-                    current = batch.select(described).take([row]), hashlib.md5(usedforsecurity=False)
-                current[1].update(batch["text"][row].as_buffer())
-        if current:
-            yield finish(*current)
-
+    whole = pieces.where("is_whole").select(*_PROMPT_FACTS, F.md5("text").alias("prompt_md5"))
     streamed = (
         pieces.where("NOT is_whole")
         .repartition("regarding")
         .sortWithinPartitions("regarding", "piece_no")
-        .mapInArrow(hash_in_order, whole.schema)
+        .mapInArrow(_hash_in_order, whole.schema)
     )
     return whole.unionByName(streamed)
+
+
+def _hash_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+    for _, prompt in groupby(pieces, key=lambda piece: piece["regarding"][0].as_py()):
+        digest = hashlib.md5(usedforsecurity=False)
+        for piece in prompt:
+            digest.update(piece["text"][0].as_buffer())
+        yield piece.select(_PROMPT_FACTS).append_column("prompt_md5", [digest.hexdigest()])

@@ -11,7 +11,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 from touchloom.session import checkpoint_measured, shuffle_partitions
 
 BROADCAST_BYTES = "spark.touchloom.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _FIELD_OVERHEAD_BYTES = 16
 
 # A key is split until no share of it exceeds this part of an average task's rows.

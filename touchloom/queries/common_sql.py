@@ -3,6 +3,7 @@
 ITEM = "'Email:' || chr(10) || coalesce(description, '') || chr(10)"
 PLAIN_DESCRIPTION = r"regexp_replace(coalesce(description, ''), '<[^>\n]*>', '', 'g')"
 IMAGE_URL = "'https://images.invalid/1024x1024/' || md5(generatedtext) || '.png'"
+IMAGE_EXPIRY = "try_cast(regexp_extract(imageurl, '[?&]expires=([0-9]+)$', 1) AS HUGEINT)"
 SERVING_ORDER = "generatedtext NULLS LAST, imageurl NULLS LAST, customer NULLS LAST"
 WORD_COUNT = r"len(regexp_extract_all(coalesce(generatedtext, ''), '[^ \t\r\n]+'))"
 
@@ -46,7 +47,7 @@ def utc_date(instant: str) -> str:
 
 def whole_seconds(start: str, end: str) -> str:
     """The completed seconds between two timestamps."""
-    return f"(epoch_us({end}) - epoch_us({start})) // 1000000"
+    return f"floor((epoch_us({end}) - epoch_us({start})) / 1000000)::BIGINT"
 
 
 def opening_words(history: str) -> str:

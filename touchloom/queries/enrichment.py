@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchloom.analytics import usage
 from touchloom.models import ChatModel, ImageModel
 from touchloom.models.hosted import NotConfiguredError, configured_chat, configured_image
 from touchloom.models.offline import OFFLINE_CHAT, OFFLINE_IMAGE, UNRELIABLE_CHAT
@@ -95,8 +96,8 @@ def summarize_long_histories(
     spark: SparkSession, folder: str, chat: ChatModel = OFFLINE_CHAT, group_size: int = 20
 ) -> DataFrame:
     """The summaries of groups of touchpoints, of groups of those, and so on up to one per name."""
-    touchpoints = Dataset(spark, folder).touchpoints()
-    levels = summaries.summarize_in_levels(touchpoints, _summarizer(spark, chat), RUN_ID, group_size)
+    touchpoints, summarizer = Dataset(spark, folder).touchpoints(), _summarizer(spark, chat)
+    levels = summaries.summarize_in_levels(touchpoints, summarizer, RUN_ID, group_size)
     return levels.select(
         F.col("customer").alias("regarding"),
         F.col("level").alias("round_no"),
@@ -165,7 +166,18 @@ def first_model_results(spark: SparkSession, folder: str) -> DataFrame:
 def model_usage_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's model calls, failures and tokens, to watch cost and rate limits."""
     data = Dataset(spark, folder)
-    return calls.daily_usage(data.read("chat_responses"), data.read("image_responses"))
+    return usage.daily_usage(data.read("chat_responses"), data.read("image_responses"))
+
+
+def model_rate_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's busiest minute in calls and in tokens, for choosing a rate limit."""
+    data = Dataset(spark, folder)
+    return usage.rate_peaks(data.read("chat_responses"), data.read("image_responses"))
+
+
+def model_retry_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of fruitless chat calls per customer, for choosing the number of attempts."""
+    return usage.retry_chains(Dataset(spark, folder).read("chat_responses"))
 
 
 def _enrich(
@@ -183,7 +195,9 @@ def _summarizer(spark: SparkSession, chat: ChatModel) -> Summarizer:
 def _summarize_all(spark: SparkSession, folder: str, chat: ChatModel) -> DataFrame:
     touchpoints = Dataset(spark, folder).touchpoints()
     outcomes = summaries.summarize_names(touchpoints, _summarizer(spark, chat), RUN_ID)
-    return outcomes.select("regarding", "customerid", "outcome", "attempts", "generatedtext", "error")
+    return outcomes.select(
+        "regarding", "customerid", "outcome", "attempts", "generatedtext", "error"
+    )
 
 
 def _hosted_or_dry_run(spark: SparkSession, configured: Callable, stand_in):

@@ -2,6 +2,7 @@
 
 from touchloom.queries.common_sql import (
     CHAT_RESULTS,
+    IMAGE_EXPIRY,
     IMAGE_RESULTS,
     IMAGE_URL,
     ITEM,
@@ -9,6 +10,7 @@ from touchloom.queries.common_sql import (
     histories_by_name,
     opening_words,
     utc_date,
+    whole_seconds,
 )
 from touchloom.queries.histories_sql import CUSTOMER_ROLLUP
 from touchloom.queries.ingest_sql import INGEST_ACTIVITIES
@@ -110,9 +112,7 @@ SELECT customer, customerid, generatedtext, if(refreshed, {IMAGE_URL}, imageurl)
        refreshed
 FROM (
     SELECT *, coalesce(generatedtext <> '' AND (
-        coalesce(imageurl, '') = ''
-        OR try_cast(regexp_extract(imageurl, '[?&]expires=([0-9]+)$', 1) AS HUGEINT)
-           <= epoch(TIMESTAMP '2024-02-26 14:37:59')
+        coalesce(imageurl, '') = '' OR {IMAGE_EXPIRY} <= epoch(TIMESTAMP '2024-02-26 14:37:59')
     ), false) AS refreshed
     FROM generated_text
 )
@@ -135,16 +135,47 @@ FROM {_CALLS}
 
 def _tokens(name: str) -> str:
     is_integer = f"json_type(chat, '$.usage.{name}') IN ('BIGINT', 'UBIGINT')"
-    return f"coalesce(sum(if({is_integer}, chat ->> '$.usage.{name}', NULL)::BIGINT), 0)::BIGINT"
+    return f"if({is_integer}, chat ->> '$.usage.{name}', '0')::BIGINT AS {name}"
 
 
+_METERED_CALLS = f"""(
+    SELECT *, {_tokens("prompt_tokens")}, {_tokens("completion_tokens")}
+    FROM (SELECT *, if(model_kind = 'chat', body, NULL) AS chat FROM {_CALLS})
+)"""
+
 MODEL_USAGE_DAILY = f"""
 SELECT {utc_date("called_at")} AS call_date, model_kind, count(*) AS calls,
        count(*) FILTER (http_status IS DISTINCT FROM 200) AS failed,
        count(*) FILTER (http_status = 429) AS throttled,
-       {_tokens("prompt_tokens")} AS prompt_tokens,
-       {_tokens("completion_tokens")} AS completion_tokens,
+       sum(prompt_tokens)::BIGINT AS prompt_tokens,
+       sum(completion_tokens)::BIGINT AS completion_tokens,
        count(*) FILTER ((chat ->> '$.choices[0].finish_reason') = 'length') AS hit_token_cap
-FROM (SELECT *, if(model_kind = 'chat', body, NULL) AS chat FROM {_CALLS})
+FROM {_METERED_CALLS} GROUP BY call_date, model_kind
+"""
+
+MODEL_RATE_PEAKS = f"""
+SELECT call_date, model_kind, max(calls) AS peak_calls, max(tokens)::BIGINT AS peak_tokens
+FROM (
+    SELECT {utc_date("called_at")} AS call_date, model_kind, count(*) OVER stretch AS calls,
+           sum(prompt_tokens + completion_tokens) OVER stretch AS tokens
+    FROM {_METERED_CALLS}
+    WINDOW stretch AS (
+        PARTITION BY model_kind ORDER BY floor(epoch(called_at)) RANGE 59 PRECEDING
+    )
+)
 GROUP BY call_date, model_kind
 """
+
+MODEL_RETRY_CHAINS = f"""
+SELECT customerid, first(call_id ORDER BY called_at, call_id) AS first_call_id,
+       min(called_at) AS started_at, count(*) - count(result_text) AS fruitless_calls,
+       count(result_text) > 0 AS is_answered,
+       {whole_seconds("min(called_at)", "max(called_at)")} AS lasted_seconds
+FROM (
+    SELECT *, count(result_text) OVER (
+        PARTITION BY customerid ORDER BY called_at DESC, call_id DESC
+    ) AS answers_to_come
+    FROM {CHAT_RESULTS}
+)
+GROUP BY customerid, answers_to_come HAVING fruitless_calls > 0
+"""

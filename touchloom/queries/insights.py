@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchloom.analytics import audits, customers, identity, reasons, sizing, topics, vocabulary
+from touchloom.analytics import (
+    audits,
+    customers,
+    identity,
+    reasons,
+    service,
+    sizing,
+    topics,
+    vocabulary,
+)
 from touchloom.session import scratch_folder
 from touchloom.sources.dataset import Dataset
 
@@ -23,6 +32,21 @@ def email_threads(spark: SparkSession, folder: str) -> DataFrame:
     return customers.email_threads(Dataset(spark, folder).read("crm_emails"))
 
 
+def email_response_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each incoming email waited for its first reply, and which have none."""
+    return service.response_times(Dataset(spark, folder).read("crm_emails"))
+
+
+def repeat_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week and reason, the contacts of customers who came back about it within seven days."""
+    return service.repeat_contacts(Dataset(spark, folder).activities())
+
+
+def renamed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids whose history is split over several names, and when each name was in use."""
+    return identity.renames(Dataset(spark, folder).touchpoints())
+
+
 def namesake_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that grouping by name merges, and whose id their text is served under."""
     return identity.namesakes(Dataset(spark, folder).touchpoints())
@@ -69,8 +93,9 @@ def approx_model_calls(spark: SparkSession, folder: str) -> DataFrame:
 def approx_payload_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Percentiles of event and history sizes, for choosing batch limits and prompt budgets."""
     data = Dataset(spark, folder)
-    touchpoint_events, feedback_events = data.read("touchpoint_events"), data.read("feedback_events")
-    return sizing.size_percentiles(touchpoint_events, feedback_events, data.touchpoints())
+    return sizing.size_percentiles(
+        data.read("touchpoint_events"), data.read("feedback_events"), data.touchpoints()
+    )
 
 
 def heavy_customer_names(spark: SparkSession, folder: str) -> DataFrame:

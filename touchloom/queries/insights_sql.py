@@ -2,9 +2,11 @@
 
 from touchloom.queries.common_sql import (
     CURRENT_ACTIVITIES,
+    ENTRY_TIME,
     PLAIN_DESCRIPTION,
     SERVED,
     TOUCHPOINT_EVENTS,
+    utc_date,
     whole_seconds,
 )
 
@@ -53,6 +55,37 @@ SELECT activityid, thread_id, reply_depth,
 FROM emails LEFT JOIN threads USING (activityid)
 """
 
+EMAIL_RESPONSE_TIMES = f"""
+WITH emails AS (SELECT * FROM {CURRENT_ACTIVITIES} WHERE channel = 'email')
+SELECT e.activityid, e.customerid, e.createdon AS received_at, r.activityid AS reply_id,
+       r.createdon AS replied_at, {whole_seconds("e.createdon", "r.createdon")} AS response_seconds
+FROM emails e LEFT JOIN emails r ON r.parentactivityid = e.activityid AND r.directioncode
+WHERE NOT e.directioncode
+QUALIFY row_number() OVER (PARTITION BY e.activityid ORDER BY r.createdon, r.activityid) = 1
+"""
+
+REPEAT_CONTACTS = f"""
+SELECT date_trunc('week', {utc_date("createdon")})::DATE AS week_start, category,
+       count(*) AS contacts,
+       count(*) FILTER (createdon <= previous + INTERVAL 168 HOUR) AS repeats,
+       repeats / contacts AS repeat_rate
+FROM (
+    SELECT *, lag(createdon) OVER (PARTITION BY customerid, category ORDER BY createdon) AS previous
+    FROM {CURRENT_ACTIVITIES} WHERE customerid IS NOT NULL AND category IS NOT NULL
+)
+GROUP BY week_start, category
+"""
+
+RENAMED_CUSTOMERS = f"""
+SELECT customerid, regarding, count(*) AS touchpoints, min(entry) AS first_entry,
+       max(entry) AS last_entry, count(*) OVER (PARTITION BY customerid) AS names,
+       row_number() OVER (
+           PARTITION BY customerid ORDER BY max(entry) DESC NULLS LAST, regarding DESC
+       ) = 1 AS is_latest
+FROM (SELECT *, {ENTRY_TIME} AS entry FROM activity_touchpoints WHERE regarding <> '')
+GROUP BY customerid, regarding QUALIFY names > 1
+"""
+
 NAMESAKE_AUDIT = """
 SELECT regarding, customerid, count(*) AS touchpoints,
        count(*) / sum(count(*)) OVER same_name AS name_share,

@@ -74,6 +74,12 @@ def stale_feedback(spark: SparkSession, folder: str) -> DataFrame:
     return freshness.stale_customers(data.read("touchpoint_events"), data.read("feedback_events"))
 
 
+def broken_images_served(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's lookups that got a missing or expired picture, for timing the image refresh."""
+    data = Dataset(spark, folder)
+    return freshness.broken_images_served(data.read("feedback_requests"), data.feedback())
+
+
 def feedback_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of the stored feedback that is too long, incomplete, copied or never served."""
     return audits.check_feedback_rules(Dataset(spark, folder).feedback())

@@ -2,11 +2,13 @@
 
 from touchloom.queries.common_sql import (
     FEEDBACK_EVENTS,
+    IMAGE_EXPIRY,
     REQUESTS,
     SERVED,
     SERVING_ORDER,
     TOUCHPOINT_EVENTS,
     WORD_COUNT,
+    utc_date,
     whole_seconds,
 )
 
@@ -84,6 +86,13 @@ WHERE last_feedback_at IS NULL OR enqueued_at > last_feedback_at
 GROUP BY customerid, last_feedback_at
 """
 
+BROKEN_IMAGES_SERVED = f"""
+SELECT {utc_date("requested_at")} AS request_date, count(*) AS answered,
+       count(*) FILTER (coalesce(imageurl, '') = '') AS no_image,
+       count(*) FILTER ({IMAGE_EXPIRY} <= epoch(requested_at)) AS expired_image
+FROM {REQUESTS} JOIN {SERVED} USING (customerid) GROUP BY request_date
+"""
+
 FEEDBACK_RULE_AUDIT = f"""
 SELECT count(*) AS feedback_rows, count(DISTINCT customerid) AS customers,
        count(*) FILTER (customerid IS NULL) AS no_id,

@@ -98,7 +98,7 @@ class BurstSummaries:
         bursts = changed.groupBy("customerid", F.col("start").alias("burst_start")).agg(
             F.max("burst_end").alias("burst_end"), F.sum("touchpoints").alias("touchpoints")
         )
-        waiting = dict.fromkeys(["generatedtext", "outcome", "error"], F.lit(None).cast("string"))
+        waiting = dict.fromkeys(["generatedtext", "outcome", "error"], F.lit(None))
         swallowed = changed.where("NOT is_new AND burst_start <> start")
         self.table.upsert(bursts.withColumns(waiting), label, remove=swallowed)
 

@@ -1,5 +1,6 @@
 """Running a stream into tables exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_DEFAULTS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _defaults(self.stream.sparkSession, STATE_DEFAULTS):
+        with _DEFAULTS_LOCK, _defaults(self.stream.sparkSession, STATE_DEFAULTS):
             return writer.foreachBatch(self._process).start()
 
     def drain(self) -> DataFrame:
