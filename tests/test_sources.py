@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import START, bag, frame, stopping_before
 from touchloom import schemas
-from touchloom.plans.upkeep import IncompleteCopyError, copy_touchpoints
+from touchloom.plans.upkeep import IncompleteCopyError, copy_from_warehouse
 from touchloom.session import scratch_folder, shared_folder
 from touchloom.sources import streams
 from touchloom.sources.dataset import Dataset
@@ -130,14 +130,14 @@ def database(spark, odd_folder):
 @pytest.mark.parametrize(("readers", "split_by"), [(1, None), (5, None), (3, "-LENGTH(subject)")])
 def test_readers_neither_lose_nor_share_rows(spark, database, tmp_path, readers, split_by):
     warehouse, expected = database
-    copy = copy_touchpoints(spark, warehouse, "CONTACTS", str(tmp_path), "run", readers, split_by)
+    copy = copy_from_warehouse(spark, warehouse, "CONTACTS", str(tmp_path), "run", readers, split_by)
     assert bag(copy) == expected
 
 
 def test_a_copy_with_the_wrong_count_is_never_published(spark, database, tmp_path, monkeypatch):
     monkeypatch.setattr(Warehouse, "count", lambda *_: 1)
     with pytest.raises(IncompleteCopyError):
-        copy_touchpoints(spark, database[0], "CONTACTS", str(tmp_path), "run")
+        copy_from_warehouse(spark, database[0], "CONTACTS", str(tmp_path), "run")
     assert not any(Table(spark, str(tmp_path), schemas.TOUCHPOINT).loads())
 
 

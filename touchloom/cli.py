@@ -36,6 +36,8 @@ HISTORIES = {
     "repeated": histories.repeated_histories,
 }
 
+RECORDS = {"touchpoints": schemas.TOUCHPOINT, "feedback": schemas.FEEDBACK}
+
 _MODEL_HELP = "'hosted' (see the spark.touchloom.* settings), 'offline', or module:attribute"
 _OPTIONS = {
     "emails": {"help": "location of the email export"},
@@ -57,7 +59,8 @@ _OPTIONS = {
     "history": {"choices": list(HISTORIES), "help": "what the chat model reads"},
     "customer_id": {"help": "the id to look up"},
     "url": {"help": "JDBC address of the database"},
-    "table": {"help": "name of the touchpoint table in the database"},
+    "table": {"help": "name of the table in the database"},
+    "holds": {"choices": list(RECORDS), "help": "what that table holds"},
     "user": {"help": "database user"},
     "password_variable": {"help": "environment variable that holds the database password"},
     "readers": {"type": int, "help": "number of parallel connections"},
@@ -166,13 +169,24 @@ def refresh_images(spark, feedback, output, folder, run_id, image, clock=None):
 
 
 def copy_warehouse(
-    spark, url, table, output, run_id, user=None, password_variable=None, readers=8, split_by=None
+    spark,
+    url,
+    table,
+    output,
+    run_id,
+    holds="touchpoints",
+    user=None,
+    password_variable=None,
+    readers=8,
+    split_by=None,
 ):
-    """Copy the touchpoint table out of a SQL database."""
+    """Copy the touchpoint or feedback table out of a SQL database."""
     login = {"user": user} if user else {}
     if password_variable:
         login["password"] = os.environ[password_variable]
-    upkeep.copy_touchpoints(spark, Warehouse(url, login), table, output, run_id, readers, split_by)
+    upkeep.copy_from_warehouse(
+        spark, Warehouse(url, login), table, output, run_id, readers, split_by, RECORDS[holds]
+    )
 
 
 def query(spark, name, data, output=None):

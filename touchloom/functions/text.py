@@ -63,5 +63,9 @@ def cut_into_slices(text: Column, max_chars: int) -> Column:
 
 
 def fingerprint(*columns: Column | str) -> Column:
-    """A 32-byte stand-in for a tuple of long values. Null and '' get different ones."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    """A 32-byte stand-in for a tuple of texts or numbers. Null and '' get different ones."""
+    framed = (
+        F.coalesce(F.concat(F.octet_length(value), F.lit(":"), value), F.lit("-"))
+        for value in columns
+    )
+    return F.unhex(F.sha2(F.concat(*framed), 256))

@@ -6,13 +6,13 @@ ever happen inside a write, and all later steps read what was written.
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchloom.functions.responses import well_formed
@@ -43,20 +43,27 @@ class AnswerLog:
     run_id: str
 
     def ask(
-        self, rows: DataFrame, model: ChatModel | ImageModel, result_path: str, subject: Column
+        self,
+        rows: DataFrame,
+        model: ChatModel | ImageModel,
+        result_path: str,
+        distinct_by: Sequence[str],
     ) -> DataFrame:
         """Replace the struct column ``request`` by ``result`` and the outcome of its call.
 
-        ``subject`` tells apart rows whose requests are equal. ``outcome`` is 'ok', 'no_choice' for
-        an answer with nothing at ``result_path``, or 'error'. A null request is an error.
+        The columns ``distinct_by`` tell apart rows whose requests are equal. ``outcome`` is 'ok',
+        'no_choice' for an answer with nothing at ``result_path``, or 'error', also if the request
+        is null.
         """
-        keyed = rows.withColumn("request_key", fingerprint(F.lit(model.name), subject, "request"))
+        fields = (f"request.{name}" for name in rows.schema["request"].dataType.names)
+        key = fingerprint(F.lit(model.name), *distinct_by, *fields)
         response = F.col("reply.response")
         result = F.get_json_object(well_formed(response), result_path)
         outcome = F.when(F.col("result").isNotNull(), "ok").when(response.isNull(), "error")
 
+        pending = self._with_saved_replies(rows.withColumn("request_key", key))
         folder = f"{self.folder}/pass-{uuid.uuid4().hex}"
-        for wave in _waves(self._with_saved_replies(keyed), model.policy):
+        for wave in _waves(pending, model.policy):
             replies = wave.mapInArrow(partial(_call, model=model), wave.drop("request").schema)
             answers = replies.withColumn("result", result).withColumns(
                 {"outcome": outcome.otherwise("no_choice"), "run_id": F.lit(self.run_id)}

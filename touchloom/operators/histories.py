@@ -22,6 +22,9 @@ from touchloom.operators.packing import pack_in_order
 from touchloom.operators.touchpoints import roll_up
 from touchloom.session import checkpoint, shuffle_partitions
 
+# The columns of a touchpoint that histories are built from.
+HISTORY_INPUT = ("regarding", "customerid", "description")
+
 # The longest piece that is comfortable as one value in a Parquet file.
 STORED_PIECE_CHARS = 2_000_000
 
@@ -100,6 +103,7 @@ def assemble(
     Every piece carries its group's ``details``, which are aggregates, and ``touchpoints``,
     ``item_count`` and ``history_chars``. Groups are measured first: those that fit one piece are
     collected in a single shuffle, and only the others take the longer way through :func:`split`.
+    ``items`` is read up to three times, so checkpoint it if it is costly.
     """
     measures = [
         *(detail.alias(name) for name, detail in details.items()),

@@ -54,7 +54,7 @@ def summarize_pieces(
     )
     requests = pieces.withColumn("request", F.when(F.col("history").isNotNull(), request))
     own_log = replace(log, folder=f"{log.folder}/level-{level_no}")
-    answers = own_log.ask(requests.drop("history"), chat, CHAT_TEXT, subject=F.col("piece_no"))
+    answers = own_log.ask(requests.drop("history"), chat, CHAT_TEXT, distinct_by=["piece_no"])
     return answers.withColumnRenamed("result", "generatedtext")
 
 
@@ -88,8 +88,8 @@ def _history_columns(pieces: DataFrame) -> list[str]:
 def illustrate(summaries: DataFrame, image: ImageModel, log: AnswerLog) -> DataFrame:
     """Ask for one picture of each row's ``generatedtext``, adding ``imageurl`` and the outcome."""
     request = F.struct(F.col("generatedtext").alias("prompt"), F.lit(image.size).alias("size"))
-    subject = F.struct(*summaries.columns)
-    answers = log.ask(summaries.withColumn("request", request), image, IMAGE_URL, subject)
+    requests = summaries.withColumn("request", request)
+    answers = log.ask(requests, image, IMAGE_URL, distinct_by=summaries.columns)
     has_no_address = F.col("result") == ""
     return answers.withColumns(
         {

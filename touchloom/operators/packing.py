@@ -10,12 +10,13 @@ decides at which of the slice's first few rows a new batch opens:
 """
 
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,8 +55,12 @@ def pack_in_order(sliced: DataFrame, keys: Sequence[str], size: str, limit: int)
     )
 
 
-def _values(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
-    return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
+def _runs(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    """Each stretch of rows of one group: the group, and a NumPy view of each named column."""
+    runs = pc.run_end_encode(batch["_group"])
+    columns = [batch[name].to_numpy() for name in names]
+    for group, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.tolist()])):
+        yield group, *(column[start:end] for column in columns)
 
 
 def _as_batch(rows: list[dict]) -> pa.RecordBatch:
@@ -63,9 +68,9 @@ def _as_batch(rows: list[dict]) -> pa.RecordBatch:
     return batch.set_column(0, SLICE, batch[SLICE].cast(pa.int32()))
 
 
-def _endings(sizes: Iterable[int], limit: int) -> dict:
+def _endings(sizes: np.ndarray, limit: int) -> dict:
     """For each row that could open the slice's first new batch: batches opened and final fill."""
-    offsets = np.cumsum([0, *(size for size in sizes if 0 < size <= limit)])
+    offsets = np.append(0, np.cumsum(sizes[(sizes > 0) & (sizes <= limit)], dtype=np.int64))
     next_start = (np.searchsorted(offsets, offsets + limit, side="right") - 1).tolist()
     end, offsets = len(offsets) - 1, offsets.tolist()
     opened, fills = [0] * (end + 1), [0] * (end + 1)
@@ -86,32 +91,32 @@ def _tabulate_endings(
     batches: Iterator[pa.RecordBatch], size: str, limit: int
 ) -> Iterator[pa.RecordBatch]:
     """Tabulate a slice's first and last group; no other can reach into another slice."""
-    rows = (row for batch in batches for row in _values(batch, SLICE, "_group", size))
+    runs = (run for batch in batches for run in _runs(batch, SLICE, size))
     outer_groups = []
-    for (slice_no, group), members in groupby(rows, key=lambda row: row[:2]):
-        outer_groups[1:] = [(slice_no, group, [member[2] for member in members])]
-    for slice_no, group, sizes in outer_groups:
-        yield _as_batch([{SLICE: slice_no, "_group": group, **_endings(sizes, limit)}])
+    for _, runs_of_group in groupby(runs, key=lambda run: run[0]):
+        outer_groups[1:] = [list(runs_of_group)]
+    for runs_of_group in outer_groups:
+        group, slice_numbers, _ = runs_of_group[0]
+        sizes = np.concatenate([sizes for _, _, sizes in runs_of_group])
+        yield _as_batch([{SLICE: slice_numbers[0], "_group": group, **_endings(sizes, limit)}])
 
 
 def _chain_slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Walk through each group's slices and report the state in which the later ones start."""
-    current, number, fill, starts = None, 0, 0, []
-    for batch in batches:
-        for slice_no, group, total, offsets, opened, fills in _values(batch, *batch.schema.names):
-            if group == current:
-                starts.append(
-                    {SLICE: slice_no, "_group": group, "_first_batch": number, "_first_fill": fill}
-                )
-            else:
-                current, number, fill = group, 0, 0
-            if fill + total <= limit:
-                fill += total
+    tables = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    for group, slices in groupby(tables, key=lambda table: table["_group"]):
+        number, fill, starts = 0, 0, []
+        for table in slices:
+            starts.append(
+                {SLICE: table[SLICE], "_group": group, "_first_batch": number, "_first_fill": fill}
+            )
+            if fill + table["total"] <= limit:
+                fill += table["total"]
             else:
-                opener = bisect_right(offsets, limit - fill) - 1
-                number, fill = number + int(opened[opener]), int(fills[opener])
-    if starts:
-        yield _as_batch(starts)
+                opener = bisect_right(table["offsets"], limit - fill) - 1
+                number, fill = number + table["opened"][opener], table["fills"][opener]
+        if starts[1:]:
+            yield _as_batch(starts[1:])
 
 
 def _number_rows(
@@ -121,14 +126,13 @@ def _number_rows(
     current, number, fill = None, 0, 0
     for batch in batches:
         numbers = []
-        for group, weight, *start in _values(batch, "_group", size, "_first_batch", "_first_fill"):
+        for group, sizes, *start in _runs(batch, size, "_first_batch", "_first_fill"):
             if group != current:
-                current, (number, fill) = group, start
-            if weight > limit:
-                numbers.append(None)
-                continue
-            if fill + weight > limit:
-                number, fill = number + 1, 0
-            fill += weight
-            numbers.append(number)
+                current, number, fill = group, int(start[0][0]), int(start[1][0])
+            for weight in sizes.tolist():
+                if fill + weight <= limit:
+                    fill += weight
+                elif weight <= limit:
+                    number, fill = number + 1, weight
+                numbers.append(number if weight <= limit else None)
         yield batch.select(columns).append_column("batch_no", pa.array(numbers, pa.int64()))

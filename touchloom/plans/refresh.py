@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from touchloom.operators.answers import succeeded
 from touchloom.operators.events import valid_events
+from touchloom.operators.histories import HISTORY_INPUT
 from touchloom.operators.lookup import Lookup
 from touchloom.plans.summaries import Summarizer
+from touchloom.session import checkpoint
 from touchloom.sources.tables import KeyedTable, Table
 
 logger = logging.getLogger(__name__)
@@ -72,6 +74,7 @@ class CurrentSummaries:
         logger.info("Refresh %s: %d names have new touchpoints", run_id, behind.row_count)
         if behind.row_count:
             everything = added.unionByName(self.touchpoints, allowMissingColumns=True)
-            summaries = self.summarizer.summarize(behind.join(everything, "semi"), run_id)
+            theirs = checkpoint(behind.join(everything.select(*HISTORY_INPUT), "semi"))
+            summaries = self.summarizer.summarize(theirs, run_id)
             self._table.upsert(behind.join(succeeded(summaries), "inner"), run_id)
         return self.read()

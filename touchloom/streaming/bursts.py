@@ -124,6 +124,7 @@ class BurstSummaries:
         )
         details = {"burst_end": F.max("enqueued_at"), "customer": F.max("regarding")}
         items = owners.join(events, "inner").select(*_BURST_KEY, *EVENT_ORDER, "regarding", "item")
-        pieces = assemble(items, _BURST_KEY, details, self.chat.max_input_chars, EVENT_ORDER)
+        max_chars = self.chat.max_input_chars
+        pieces = assemble(checkpoint(items), _BURST_KEY, details, max_chars, EVENT_ORDER)
         log = AnswerLog(f"{self.folder}/chat_answers", label)
         self.table.upsert(summarize(pieces, self.chat, log, self.wording), label)

@@ -10,6 +10,7 @@ from touchloom.functions.clock import microseconds, microseconds_between, whole_
 from touchloom.operators.events import accepted, decode
 from touchloom.operators.lookup import Lookup
 from touchloom.operators.ordered import match_as_of
+from touchloom.session import checkpoint
 from touchloom.sources.tables import KeyedTable
 from touchloom.streaming.job import StreamJob
 from touchloom.streaming.journal import Journal
@@ -35,13 +36,8 @@ def track_feedback_delay(
 
     def store(batch: DataFrame, label: str) -> None:
         affected = _affected_days(journal.record(batch, label), patience)
-        events = affected.join(journal.on_days_of(affected), "semi").select(
-            "customerid",
-            "is_feedback",
-            "event_id",
-            "enqueued_at",
-            (F.col("batch") == label).alias("is_new"),
-        )
+        past = affected.join(journal.on_days_of(affected), "semi")
+        events = checkpoint(past.withColumn("is_new", F.col("batch") == label).drop("batch", "day"))
         touchpoints, feedback = events.where("NOT is_feedback"), events.where("is_feedback")
         nearest = match_as_of(touchpoints, "enqueued_at", feedback, "customerid", forward=True)
         in_time = microseconds_between("enqueued_at", "match.enqueued_at") <= microseconds(patience)
