@@ -165,12 +165,19 @@ def test_a_small_input_limit_changes_the_calls_but_not_the_result(spark, odd_fol
     assert max(map(len, first_hand)) <= 9000
 
 
+def test_a_long_history_fails_in_the_same_way_as_a_short_one(spark, odd_folder):
+    chat = replace(UNRELIABLE_CHAT, max_input_chars=9000)
+    found = enrichment.summarize_with_retries(spark, odd_folder, chat)
+    assert bag(found) == bag(run_sql(enrichment_sql.SUMMARIZE_WITH_RETRIES, odd_folder))
+
+
 def test_a_history_fails_as_a_whole_if_one_of_its_pieces_does(spark, tmp_path, chats):
     rows = touchpoints(spark, *((i, i, f"{i}{n}") for i in "ab" for n in range(4)))
     chat = chats.wrap(replace(OFFLINE_CHAT, max_input_chars=12), lambda r: "a3" in r.history)
     found = Summarizer(chat, str(tmp_path)).summarize(rows, "run")
-    expected = [("a", "error", None), ("b", "ok", "b0 b1 b2 b3")]
-    assert bag(found, "regarding", "outcome", "generatedtext") == bag(expected)
+    assert bag(found, "regarding", "generatedtext", "outcome", "attempts", "error") == bag(
+        [("a", None, "error", 3, "ConnectionError: no route"), ("b", "b0 b1 b2 b3", "ok", 1, None)]
+    )
 
 
 def test_only_missing_answers_are_asked_for_again(spark, tmp_path, chats):

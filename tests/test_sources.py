@@ -13,7 +13,7 @@ from touchloom.plans.upkeep import IncompleteCopyError, copy_from_warehouse
 from touchloom.session import scratch_folder, shared_folder
 from touchloom.sources import streams
 from touchloom.sources.dataset import Dataset
-from touchloom.sources.exports import FORMATS, MissingColumnError, read_exports, watch_exports
+from touchloom.sources.exports import FORMATS, read_exports, watch_exports
 from touchloom.sources.tables import KeyedTable, Table, read_table
 from touchloom.sources.warehouse import Warehouse
 
@@ -27,6 +27,8 @@ def test_a_label_is_written_once_and_a_replacement_hides_what_came_before(spark,
     for label, rows in [("a", [("x", 1)]), ("a", [("y", 1)]), ("none", []), ("b", [("x", None)])]:
         table.append(frame(spark, rows, PAIR), label)
     assert bag(table.read()) == bag([("x", 1), ("x", None)])
+    table.append(frame(spark, [], PAIR), "none-again")
+    assert bag(read_table(spark, table.folder, PAIR)) == bag(table.read())
 
     before = table.read()
     table.replace(table.read().where("version = 1"), "c")
@@ -49,7 +51,9 @@ def test_a_label_cannot_leave_the_table(spark, tmp_path):
         Table(spark, str(tmp_path), PAIR).append(frame(spark, [], PAIR), "../elsewhere")
 
 
-def test_a_missing_table_is_an_error(spark, tmp_path):
+def test_a_missing_or_wrong_table_is_an_error(spark, odd_folder, tmp_path):
+    with pytest.raises(schemas.MissingColumnError, match="generatedtext"):
+        read_table(spark, Dataset(spark, odd_folder).location("chat_responses"), schemas.FEEDBACK)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_table(spark, f"{tmp_path}/nothing", PAIR)
 
@@ -111,7 +115,7 @@ def test_exports_may_have_more_columns_but_not_fewer(spark, odd_folder, tmp_path
     wide = read_exports(spark, {"task": f"{tmp_path}/wide"}, file_format)
     assert bag(wide.drop("channel")) == bag(tasks)
     for read in (read_exports, watch_exports):
-        with pytest.raises(MissingColumnError, match="description"):
+        with pytest.raises(schemas.MissingColumnError, match="description"):
             read(spark, {"task": f"{tmp_path}/narrow"}, file_format)
 
 

@@ -14,7 +14,7 @@ from touchloom.operators.answers import OUTCOME_COLUMNS, AnswerLog
 from touchloom.operators.histories import join_in_order
 
 # The columns in which the pieces and partial summaries of one history differ from each other.
-_PIECE_COLUMNS = {"piece_no", "input_count", "history", "generatedtext", "is_final"}
+_PIECE_COLUMNS = {"piece_no", "input_count", "history", "failure", "generatedtext", "is_final"}
 
 # No token of a model's answer is expected to be longer than this many characters on average.
 _CHARS_PER_TOKEN = 10
@@ -55,6 +55,9 @@ def summarize_pieces(
     requests = pieces.withColumn("request", F.when(F.col("history").isNotNull(), request))
     own_log = replace(log, folder=f"{log.folder}/level-{level_no}")
     answers = own_log.ask(requests.drop("history"), chat, CHAT_TEXT, distinct_by=["piece_no"])
+    if "failure" in pieces.columns:
+        inherited = {name: F.coalesce(f"failure.{name}", name) for name in OUTCOME_COLUMNS}
+        answers = answers.withColumns(inherited).drop("failure")
     return answers.withColumnRenamed("result", "generatedtext")
 
 
@@ -67,16 +70,19 @@ def mark_final(level: DataFrame, fan_in: int) -> DataFrame:
 def merge_summaries(level: DataFrame, fan_in: int) -> DataFrame:
     """Join each ``fan_in`` partial summaries into a piece of the next level.
 
-    A piece that would lack a summary gets no text, so that its history fails as a whole.
+    A piece that would lack a summary gets no text but the ``failure`` of that call, so that its
+    history fails as a whole and for the true reason.
     """
-    complete = F.count("generatedtext") == F.count("*")
+    failure = F.min(F.when(F.col("outcome") != "ok", F.struct(*OUTCOME_COLUMNS)))
+    joined = join_in_order("generatedtext", ["position"], "\n")
     return (
         level.where("NOT is_final")
         .withColumnRenamed("piece_no", "position")
         .groupBy(*_history_columns(level), floor_div(F.col("position"), fan_in).alias("piece_no"))
         .agg(
             F.count("*").alias("input_count"),
-            F.when(complete, join_in_order("generatedtext", ["position"], "\n")).alias("history"),
+            F.when(failure.isNull(), joined).alias("history"),
+            failure.alias("failure"),
         )
     )
 

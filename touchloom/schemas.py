@@ -1,5 +1,7 @@
 """Declared schemas of the records that flow through the system."""
 
+from collections.abc import Iterable
+
 # JSON keys of the two kinds of event, in the order in which they are written. The matching table
 # columns are the same words in lower case.
 TOUCHPOINT_KEYS = ("entryTime", "customerId", "regarding", "subject", "description")
@@ -46,3 +48,15 @@ IMAGE_CALL = (
 )
 
 FEEDBACK_REQUEST = "request_id bigint, requested_at timestamp, customerid string"
+
+
+class MissingColumnError(ValueError):
+    """An input lacks a column that the job cannot do without."""
+
+
+def require_columns(source: str, columns: Iterable[str], required: Iterable[str]) -> None:
+    """Raise unless ``columns`` has all the ``required`` names, in whatever case."""
+    present = {name.lower() for name in columns}
+    missing = [name for name in required if name.lower() not in present]
+    if missing:
+        raise MissingColumnError(f"{source} lacks: {', '.join(missing)}")

@@ -13,10 +13,6 @@ FORMATS = ("parquet", "orc", "json")
 REQUIRED_COLUMNS = ("subject", "regardingobjectid", "description")
 
 
-class MissingColumnError(ValueError):
-    """An export lacks a column without which no touchpoint can be made."""
-
-
 def read_exports(
     spark: SparkSession, locations: Mapping[str, str], file_format: str = "parquet"
 ) -> DataFrame:
@@ -54,7 +50,7 @@ def watch_exports(
 def unite_channels(exports: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of all exports with their ``channel``; columns that an export lacks are null."""
     for channel, export in exports.items():
-        _require_columns(channel, export.columns)
+        schemas.require_columns(f"The {channel} export", export.columns, REQUIRED_COLUMNS)
     tagged = (rows.select(F.lit(name).alias("channel"), "*") for name, rows in exports.items())
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
@@ -63,22 +59,13 @@ def _check_export(spark: SparkSession, location: str, file_format: str) -> None:
     """Look at the files themselves, as a declared schema reads a missing column as all null."""
     if file_format not in FORMATS:
         raise ValueError(f"Exports come in one of {FORMATS}, not {file_format!r}")
-    if file_format != "json":
-        _require_columns(location, spark.read.format(file_format).load(location).columns)
-        return
-    # JSON has no header. Each search ends at the first line with the key, so this is no full scan.
-    lines = spark.read.text(location).select(F.json_object_keys("value").alias("keys"))
-    if not lines.isEmpty():
-        found = [
-            name
-            for name in REQUIRED_COLUMNS
-            if not lines.where(F.array_contains("keys", name)).isEmpty()
-        ]
-        _require_columns(location, found)
-
-
-def _require_columns(export: str, columns: list[str]) -> None:
-    present = {name.lower() for name in columns}
-    missing = [name for name in REQUIRED_COLUMNS if name not in present]
-    if missing:
-        raise MissingColumnError(f"The export {export} lacks: {', '.join(missing)}")
+    if file_format == "json":
+        # JSON has no header. A search ends at the first line with the key, so it is no full scan.
+        lines = spark.read.text(location).select(F.json_object_keys("value").alias("keys"))
+        if lines.isEmpty():
+            return
+        with_key = {name: lines.where(F.array_contains("keys", name)) for name in REQUIRED_COLUMNS}
+        columns = [name for name, found in with_key.items() if not found.isEmpty()]
+    else:
+        columns = spark.read.format(file_format).load(location).columns
+    schemas.require_columns(location, columns, REQUIRED_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchloom.schemas import require_columns
 from touchloom.sources import files
 
 Check = Callable[[DataFrame], None]
@@ -167,8 +168,16 @@ class KeyedTable:
 
 
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Read a :class:`Table` or plain Parquet with a declared schema. A missing path is an error."""
+    """Read a :class:`Table` or plain Parquet with a declared schema.
+
+    A location that holds no such table is an error; it does not read as empty or all null.
+    """
     if files.exists(spark, f"{location}/{_CHANGES}"):
         raise ValueError(f"{location} is a keyed table, which only KeyedTable reads correctly")
     table = Table(spark, location, schema)
-    return table.read() if any(table.loads()) else spark.read.schema(schema).parquet(location)
+    has_loads = any(table.loads())
+    rows = table.read() if has_loads else spark.read.schema(schema).parquet(location)
+    # The loads of an empty partitioned table hold no file whose columns could be checked.
+    if not (has_loads and rows.isEmpty()):
+        require_columns(location, spark.read.parquet(location).columns, table.schema.names)
+    return rows
