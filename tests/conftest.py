@@ -4,11 +4,15 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
-from tests import odd_data
+from tests import odd_data, support
 from tests.support import AS_ON_A_CLUSTER, settings
 from touchloom.session import build_session
 
+# Some helpers run inside model clients, on executors that cannot import the tests.
+cloudpickle.register_pickle_by_value(support)
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -150,6 +151,12 @@ class CallRecorder:
         return [json.loads(path.read_text()) for path in new]
 
 
+def saved_per_task(folder: Path) -> list[int]:
+    """How many chat answers each task that had any has saved under ``folder/work``."""
+    parts = folder.glob("work/chat_answers/*/*/part-*")
+    return [rows for part in parts if (rows := pq.read_metadata(part).num_rows)]
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

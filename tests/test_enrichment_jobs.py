@@ -17,6 +17,7 @@ from tests.support import (
     frame,
     records,
     run_sql,
+    saved_per_task,
     stopping_before,
     touchpoints,
 )
@@ -119,7 +120,7 @@ def test_answers_of_finished_tasks_outlive_a_job_that_dies(spark, tmp_path, chat
     def dying_client(request):
         if request.customer_id == "c0":
             deadline = time.monotonic() + 60
-            while len(list(tmp_path.glob("work/chat_answers/*/*/part-*"))) < 3:
+            while len(saved_per_task(tmp_path)) < 3:
                 assert time.monotonic() < deadline
                 time.sleep(0.05)
             raise SystemExit("killed")
@@ -152,7 +153,7 @@ def test_waves_keep_tasks_short_and_ask_for_everything_once(spark, tmp_path, cha
     found = Summarizer(chats.wrap(chat), f"{tmp_path}/work").summarize(rows, "run")
     assert bag(found, "outcome") == {("ok",): 40}
     assert asked_ids(chats) == [f"c{n:02d}" for n in range(40)]
-    assert len(list(tmp_path.glob("work/chat_answers/*/*/part-*"))) == 8
+    assert len(saved_per_task(tmp_path)) == 8
 
 
 @pytest.mark.parametrize("name", ["enrich_customers", "enrich_customers_as_coded"])

@@ -6,11 +6,11 @@ import urllib.error
 
 import pytest
 
-from tests.support import bag, settings, touchpoints
+from tests.support import bag, run_sql, settings, touchpoints
 from touchloom.models import CallPolicy, ChatModel, ModelError, caller, hosted
 from touchloom.models.caller import Caller
 from touchloom.plans.summaries import Summarizer
-from touchloom.queries import enrichment
+from touchloom.queries import enrichment, enrichment_sql
 
 REQUEST = {"instruction": "Sum up.", "history": "Late", "max_tokens": 100, "customer_id": "c1"}
 
@@ -70,6 +70,13 @@ def test_each_task_keeps_to_its_share_of_the_rate_limit(time):
     assert 60 <= time.now <= 62
 
 
+def test_long_histories_use_up_the_token_limit_sooner(time):
+    call = calling(["{}"], tasks=2, calls_per_minute=6000, tokens_per_minute=20_000)
+    for _ in range(11):
+        call(REQUEST | {"history": "four" * 900})
+    assert 60 <= time.now <= 67
+
+
 def test_a_rate_limit_needs_a_known_number_of_tasks():
     with pytest.raises(ValueError, match="number of tasks"):
         CallPolicy(calls_per_minute=60)
@@ -142,8 +149,18 @@ def test_hosted_models_come_from_session_settings(spark):
 
 
 @pytest.mark.parametrize(
-    "query", [enrichment.summarize_with_hosted_model, enrichment.illustrate_with_hosted_model]
+    ("query", "statement"),
+    [
+        (enrichment.summarize_with_hosted_model, enrichment_sql.ENRICH_CUSTOMERS),
+        (enrichment.illustrate_with_hosted_model, enrichment_sql.ILLUSTRATE_SUMMARIES),
+    ],
+    ids=["chat", "image"],
 )
-def test_a_dry_run_says_that_it_is_one(spark, odd_folder, caplog, query):
-    assert set(bag(query(spark, odd_folder), "model", "outcome")) == {("offline-stand-in", "ok")}
+def test_a_dry_run_covers_every_row_and_says_that_it_is_one(
+    spark, odd_folder, caplog, query, statement
+):
+    found, expected = query(spark, odd_folder), run_sql(statement, odd_folder)
+    shared = [name for name in found.columns if name in expected.column_names]
+    assert bag(found, *shared) == bag(expected.select(shared))
+    assert set(bag(found, "model", "outcome")) == {("offline-stand-in", "ok")}
     assert "Dry run" in caplog.text

@@ -133,8 +133,8 @@ def database(spark, odd_folder):
 
 @pytest.mark.parametrize(("readers", "split_by"), [(1, None), (5, None), (3, "-LENGTH(subject)")])
 def test_readers_neither_lose_nor_share_rows(spark, database, tmp_path, readers, split_by):
-    warehouse, expected = database
-    copy = copy_from_warehouse(spark, warehouse, "CONTACTS", str(tmp_path), "run", readers, split_by)
+    source, expected = database
+    copy = copy_from_warehouse(spark, source, "CONTACTS", str(tmp_path), "run", readers, split_by)
     assert bag(copy) == expected
 
 

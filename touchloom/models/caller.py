@@ -7,6 +7,9 @@ from typing import NamedTuple
 
 from touchloom.models.interface import ChatModel, ImageModel
 
+# The rule of thumb by which services estimate a request's tokens for their rate limits.
+_CHARS_PER_TOKEN = 4
+
 
 class Reply(NamedTuple):
     """The body of the answer, or else the last error, and the number of tries it took."""
@@ -23,16 +26,14 @@ class Caller:
         self._client = model.connect()
         self._request_type = model.request_type
         self._policy = model.policy
-        rate = model.policy.calls_per_minute
-        self._spacing = 60 * model.policy.tasks / rate if rate else 0
-        # Tasks start together; a random phase keeps their calls from arriving together.
-        self._next_turn = time.monotonic() + random.uniform(0, self._spacing)
+        self._next_turn = None
         self._lock = threading.Lock()
 
     def __call__(self, fields: dict) -> Reply:
         """Send one request until it is answered or the attempts are used up."""
+        spacing = self._spacing(fields)
         for attempt in range(1, self._policy.max_attempts + 1):
-            self._wait_for_turn()
+            self._wait_for_turn(spacing)
             try:
                 request = self._request_type(**fields, attempt=attempt)
                 return Reply(self._client(request), attempt, None)
@@ -42,11 +43,21 @@ class Caller:
                 backoff = self._policy.backoff_seconds * 2 ** (attempt - 1)
                 time.sleep(getattr(error, "retry_after", None) or backoff * random.uniform(0.5, 1))
 
-    def _wait_for_turn(self) -> None:
-        if not self._spacing:
+    def _spacing(self, fields: dict) -> float:
+        """The seconds of this task's share of the rate limits that a request uses up."""
+        chars = sum(len(value) for value in fields.values() if isinstance(value, str))
+        tokens = chars / _CHARS_PER_TOKEN + fields.get("max_tokens", 0)
+        minutes = max(1 / self._policy.calls_per_minute, tokens / self._policy.tokens_per_minute)
+        return 60 * minutes * (self._policy.tasks or 1)
+
+    def _wait_for_turn(self, spacing: float) -> None:
+        if not spacing:
             return
         with self._lock:
             now = time.monotonic()
+            if self._next_turn is None:
+                # Tasks start together; a random phase keeps their calls from arriving together.
+                self._next_turn = now + random.uniform(0, spacing)
             turn = max(now, self._next_turn)
-            self._next_turn = turn + self._spacing
+            self._next_turn = turn + spacing
         time.sleep(turn - now)

@@ -138,5 +138,6 @@ def _configured(spark: SparkSession, kind: str) -> tuple[Endpoint, CallPolicy]:
         tasks=int(setting("tasks", "8")),
         threads=int(setting("threads", "4")),
         calls_per_minute=float(setting("callsPerMinute", "600")),
+        tokens_per_minute=float(setting("tokensPerMinute", "inf")),
     )
     return endpoint, policy

@@ -4,6 +4,7 @@ A client is a callable that takes a request and returns the JSON body of the ans
 model's ``connect`` builds one client per Spark task, so clients themselves need not be picklable.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
@@ -46,8 +47,8 @@ class CallPolicy:
     ``tasks`` fixes the number of Spark tasks that call it, each with ``threads`` calls in flight;
     None keeps the partitions of the input. A fixed number of tasks works in waves of about
     ``calls_per_task`` calls each, which is the most that a lost executor can cost per task.
-    ``calls_per_minute`` holds for all tasks together, retries included. The wait before a retry
-    starts at ``backoff_seconds`` and doubles.
+    ``calls_per_minute`` and ``tokens_per_minute`` hold for all tasks together, retries included.
+    The wait before a retry starts at ``backoff_seconds`` and doubles.
     """
 
     max_attempts: int = 3
@@ -55,12 +56,14 @@ class CallPolicy:
     tasks: int | None = None
     threads: int = 1
     calls_per_task: int = 1000
-    calls_per_minute: float | None = None
+    calls_per_minute: float = math.inf
+    tokens_per_minute: float = math.inf
 
     def __post_init__(self):
         if min(self.max_attempts, self.threads, self.calls_per_task) < 1:
             raise ValueError("max_attempts, threads and calls_per_task must be at least 1")
-        if self.calls_per_minute is not None and not (self.tasks and self.calls_per_minute > 0):
+        limit = min(self.calls_per_minute, self.tokens_per_minute)
+        if limit <= 0 or (limit < math.inf and not self.tasks):
             raise ValueError("A rate limit must be positive and needs a fixed number of tasks")
 
 

@@ -36,7 +36,8 @@ class AnswerLog:
     """A folder that keeps every answer of a model.
 
     A usable answer is reused by any run that sends the same request. An answer without a result
-    is only reused within its own run, and a call that failed is always made again.
+    is only reused within its own run, and a call that failed is always made again. Every pass
+    also writes the answers that it reused, so those of earlier full runs may be expired.
     """
 
     folder: str
@@ -107,10 +108,13 @@ def _waves(pending: DataFrame, policy: CallPolicy) -> Iterator[DataFrame]:
     # Sorted by lot, the stored requests let each wave skip nearly all that is not its own.
     drawn = pending.select(F.pmod(F.xxhash64("request_key"), F.lit(lots)).alias("_lot"), "*")
     stored, size = spill_measured(drawn.sortWithinPartitions("_lot"), calls=F.count("request"))
-    waves = max(1, math.ceil(size["calls"] / (policy.tasks * policy.calls_per_task)))
+    # Rows that need no call are not held back by the number of tasks.
+    yield stored.where("request IS NULL").drop("_lot")
+    requests = stored.where("request IS NOT NULL")
+    waves = math.ceil(size["calls"] / (policy.tasks * policy.calls_per_task))
     for wave in range(waves):
         own = F.col("_lot").between(lots * wave // waves, lots * (wave + 1) // waves - 1)
-        yield stored.where(own).drop("_lot").repartition(policy.tasks, "request_key")
+        yield requests.where(own).drop("_lot").repartition(policy.tasks, "request_key")
 
 
 def _call(

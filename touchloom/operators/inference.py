@@ -16,8 +16,8 @@ from touchloom.operators.histories import join_in_order
 # The columns in which the pieces and partial summaries of one history differ from each other.
 _PIECE_COLUMNS = {"piece_no", "input_count", "history", "failure", "generatedtext", "is_final"}
 
-# No token of a model's answer is expected to be longer than this many characters on average.
-_CHARS_PER_TOKEN = 10
+# A generous bound on the average length of the tokens in a model's answer.
+_MAX_CHARS_PER_TOKEN = 10
 
 
 def summarize(pieces: DataFrame, chat: ChatModel, log: AnswerLog, wording: Wording) -> DataFrame:
@@ -27,7 +27,7 @@ def summarize(pieces: DataFrame, chat: ChatModel, log: AnswerLog, wording: Wordi
     their summaries in groups until one is left, so the model reads all of the text and no call
     gets more than it can take.
     """
-    fan_in = max(2, chat.max_input_chars // (chat.max_tokens * _CHARS_PER_TOKEN))
+    fan_in = max(2, chat.max_input_chars // (chat.max_tokens * _MAX_CHARS_PER_TOKEN))
     finished = []
     level = summarize_pieces(pieces, chat, log, wording, 1)
     while not level.where("piece_no > 0").isEmpty():
