@@ -3,9 +3,10 @@
 import hashlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, records, touchpoints
+from tests.support import bag, records, settings, touchpoints
 from touchloom.functions.prompts import Wording
 from touchloom.operators import histories
 from touchloom.operators.touchpoints import pair_with_history, roll_up
@@ -116,3 +117,15 @@ def test_prompts_in_several_pieces_have_the_checksum_of_the_whole(spark, odd_fol
         expected.append((name, len(items), len(prompt), hashlib.md5(prompt.encode()).hexdigest()))
     assert set(bag(prompts, "is_whole")) == {(True,), (False,)}
     assert bag(histories.prompt_checksums(prompts)) == bag(expected)
+
+
+def test_a_flood_of_copies_is_stored_in_row_groups_that_a_reader_can_hold(spark, tmp_path):
+    flood = spark.range(6000).selectExpr(
+        "'c1' AS customerid", "'Guest' AS regarding", "repeat('Thanks. ', 4000) AS description"
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        store_prompts(flood, str(tmp_path), "run")
+    footers = [pq.read_metadata(part) for part in tmp_path.glob("*/part-*")]
+    sizes = [f.row_group(n).total_byte_size for f in footers for n in range(f.num_row_groups)]
+    assert sum(sizes) > 192_000_000
+    assert max(sizes) < 100_000_000

@@ -49,7 +49,7 @@ def test_lookup_spreads_a_hot_key(spark, skewed, as_on_a_cluster):
     assert largest_share(joined.where("key = 'hot'"), F.col("task")) < 0.4
 
 
-def test_even_identical_rows_are_cut_into_slices(spark, as_on_a_cluster):
+def test_even_identical_rows_are_cut_into_slices(spark):
     copies = spark.range(0, 4000, numPartitions=16).select(F.least("id", F.lit(0)).alias("key"))
     sliced = slice_in_order(copies.withColumn("text", F.lit("same")), ["key"], ["text"])
     assert largest_share(sliced, F.col(SLICE)) <= 0.25
@@ -68,6 +68,8 @@ def test_look_back_equals_a_window_over_the_whole_group(skewed, as_on_a_cluster)
         F.last(value, True).over(before),
     )
     assert bag(found, "place", "rows", "sum", "last") == bag(expected)
+    placed = records(found.withColumn("task", F.spark_partition_id()))
+    assert all(row["task"] == row[SLICE] for row in placed)
 
 
 @pytest.mark.parametrize("forward", [False, True])

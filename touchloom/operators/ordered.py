@@ -7,10 +7,10 @@ slice is handed the little that it has to know about those before it.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchloom.session import checkpoint
+from touchloom.session import checkpoint, shuffle_partitions
 
 SLICE = "_slice"
 
@@ -21,9 +21,11 @@ def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     Rows that tie are told apart by their input partition, so that even a flood of identical rows
     is spread. Range bounds come from a sample; the checkpoint fixes them for all later passes.
     """
+    # Left to choose, Spark would merge slices by compressed size, in which copies weigh nothing.
+    slices = shuffle_partitions(rows.sparkSession)
     return checkpoint(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
+        .repartitionByRange(slices, *keys, *order, "_origin")
         .sortWithinPartitions(*keys, *order)
         .select(*rows.columns, F.spark_partition_id().alias(SLICE))
     )
@@ -60,7 +62,8 @@ def look_back(
     ).where("slices_before > 0")
 
     earlier_rows = _preceding([*keys, SLICE], order)
-    within_slice = sliced.select(
+    one_task_each = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+    within_slice = one_task_each.select(
         "*",
         place,
         *(F.sum(value).over(earlier_rows).alias(name) for name, value in totals.items()),
@@ -134,5 +137,5 @@ def top_per_group(
     return keep_top(rows, *keys)
 
 
-def _preceding(keys: Sequence[str], order: Sequence[str]):
+def _preceding(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

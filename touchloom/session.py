@@ -19,6 +19,15 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# A reader takes in thousands of a row group's values at once. With texts of megabytes that
+# compress well, only small row groups, measured from their first row, keep that within memory.
+SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(4 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to the cluster."""
@@ -28,7 +37,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,7 +82,7 @@ def spill_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, d
     """
     spark, observation = rows.sparkSession, Observation()
     folder = scratch_folder(spark, "spill")
-    _observed(rows, observation, measures).write.parquet(folder)
+    _observed(rows, observation, measures).write.options(**SMALL_ROW_GROUPS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder), observation.get
 
 

@@ -6,7 +6,7 @@ writes to a table at a time, while any number may read it.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,12 +34,18 @@ class Table:
     """A table whose rows are those of all its live loads."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
+        self.write_options = write_options or {}
 
     def loads(self, labelled: str = "*") -> Iterator[Load]:
         """The finished loads, newest first."""
@@ -109,6 +115,7 @@ class Table:
             folder = f"{self.folder}/load={number:010d}-{kind}-{label}"
             conforming = rows.select(*self.schema.names).to(self.schema)
             writer = conforming.write.format("parquet").partitionBy(*self.partition_by)
+            writer = writer.options(**self.write_options)
             files.write_atomically(self.spark, writer, folder, check_staged)
         return self.read_load(label)
 
