@@ -155,9 +155,21 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert configured in scratch_folder(spark, "a") != scratch_folder(spark, "a")
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    cluster = SimpleNamespace(
-        sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={}
+def session_on(master: str, settings: dict, in_use: str | None = None) -> SimpleNamespace:
+    """Just enough of a session to choose a shared folder for."""
+    folders = [in_use]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
     )
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_the_setting_beats_a_folder_that_was_chosen_earlier():
+    cluster = session_on("yarn", {"spark.checkpoint.dir": "hdfs://nn/shared"}, "file:/tmp/own")
+    assert shared_folder(cluster) == "hdfs://nn/shared"
+
+
+def test_only_a_local_session_falls_back_to_a_temporary_folder():
+    assert "touchloom-" in shared_folder(session_on("local[2]", {}))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session_on("yarn", {}))

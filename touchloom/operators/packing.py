@@ -9,7 +9,6 @@ decides at which of the slice's first few rows a new batch opens:
 3. Each slice numbers its own rows from that state.
 """
 
-from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
@@ -103,22 +102,27 @@ def _tabulate_endings(
 
 def _chain_slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Walk through each group's slices and report the state in which the later ones start."""
-    tables = (row.as_py() for batch in batches for row in batch.to_struct_array())
-    for group, slices in groupby(tables, key=lambda table: table["_group"]):
+    tables = (table for batch in batches for table in batch.to_struct_array())
+    for group, slices in groupby(tables, key=lambda table: table["_group"].as_py()):
         number, fill, starts = 0, 0, []
         for table in slices:
-            starts.append(
-                {SLICE: table[SLICE], "_group": group, "_first_batch": number, "_first_fill": fill}
-            )
-            if fill + table["total"] <= limit:
-                fill += table["total"]
-            else:
-                opener = bisect_right(table["offsets"], limit - fill) - 1
-                number, fill = number + table["opened"][opener], table["fills"][opener]
+            place = {SLICE: table[SLICE].as_py(), "_group": group}
+            starts.append({**place, "_first_batch": number, "_first_fill": fill})
+            opened, fill = _look_up_ending(table, fill, limit)
+            number += opened
         if starts[1:]:
             yield _as_batch(starts[1:])
 
 
+def _look_up_ending(table: pa.StructScalar, fill: int, limit: int) -> tuple[int, int]:
+    """The batches that a slice opens and its final fill, if it starts with ``fill``."""
+    total = table["total"].as_py()
+    if fill + total <= limit:
+        return 0, fill + total
+    opener = np.searchsorted(table["offsets"].values.to_numpy(), limit - fill, side="right") - 1
+    return table["opened"][opener].as_py(), table["fills"][opener].as_py()
+
+
 def _number_rows(
     batches: Iterator[pa.RecordBatch], columns: list[str], size: str, limit: int
 ) -> Iterator[pa.RecordBatch]:
@@ -126,9 +130,10 @@ def _number_rows(
     current, number, fill = None, 0, 0
     for batch in batches:
         numbers = []
-        for group, sizes, *start in _runs(batch, size, "_first_batch", "_first_fill"):
+        runs = _runs(batch, size, "_first_batch", "_first_fill")
+        for group, sizes, first_batch, first_fill in runs:
             if group != current:
-                current, number, fill = group, int(start[0][0]), int(start[1][0])
+                current, number, fill = group, int(first_batch[0]), int(first_fill[0])
             for weight in sizes.tolist():
                 if fill + weight <= limit:
                     fill += weight

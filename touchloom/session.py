@@ -1,8 +1,10 @@
 """Session settings, and intermediate results that survive the loss of an executor."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -47,13 +49,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="touchloom-")
-        context.setCheckpointDir(folder)
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named:
+        if not in_use or posixpath.normpath(urlparse(named).path) not in in_use:
+            context.setCheckpointDir(named)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="touchloom-"))
     return context.getCheckpointDir()
 
 
