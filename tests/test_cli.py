@@ -8,9 +8,11 @@ from pyspark.errors import AnalysisException
 from tests.odd_data import HOT_ID
 from tests.support import bag, run_sql
 from touchloom import cli, schemas
+from touchloom.models.offline import OFFLINE_CHAT
 from touchloom.plans.serve import read_list
-from touchloom.queries import enrichment_sql, histories_sql
+from touchloom.queries import enrichment_sql, events_sql, histories_sql
 from touchloom.sources.dataset import Dataset
+from touchloom.streaming.bursts import BurstSummaries
 
 
 def run(command: str, **options) -> int:
@@ -42,6 +44,31 @@ def test_the_separate_commands_add_up_to_the_whole_system(spark, odd_folder, tmp
     assert (tuple(served), served["Customer"]) == (schemas.FEEDBACK_KEYS, "Guest")
 
 
+def test_recovered_feedback_reaches_the_serving_table(spark, odd_folder, empty_folder, tmp_path):
+    data, stream, serving = Dataset(spark, odd_folder), tmp_path / "stream", tmp_path / "serving"
+    calls = {f"{kind}_calls": data.location(f"{kind}_responses") for kind in ("chat", "image")}
+    run("publish-saved", **calls, stream=stream, folder=tmp_path / "work", run_id="r1")
+    with pytest.raises(FileNotFoundError):
+        run("lookup", feedback=f"current:{serving}", customer_id=HOT_ID)
+
+    nothing = Dataset(spark, empty_folder).location("generated_text")
+    run("keep-current", stream=stream, feedback=nothing, folder=serving)
+    run("export", feedback=f"current:{serving}", output=tmp_path / "list")
+    listed = read_list(spark, f"{tmp_path}/list")
+    recovered = run_sql(events_sql.PUBLISH_SAVED_FEEDBACK, odd_folder)
+    assert bag(listed) < bag(recovered.select(listed.columns))
+    assert bag(listed, "customerid") == dict.fromkeys(bag(recovered.select(["customerid"])), 1)
+
+
+def test_replayed_touchpoints_form_one_burst_per_customer(spark, odd_folder, tmp_path):
+    data, stream = Dataset(spark, odd_folder), tmp_path / "stream"
+    run("replay", touchpoints=data.location("activity_touchpoints"), stream=stream, run_id="r1")
+    run("summarize-bursts", stream=stream, folder=tmp_path / "bursts", chat="offline")
+    bursts = BurstSummaries(spark, f"{tmp_path}/bursts", OFFLINE_CHAT).table.read()
+    expected = data.touchpoints().groupBy("customerid").count()
+    assert bag(bursts.where("outcome = 'ok'"), "customerid", "touchpoints") == bag(expected)
+
+
 def test_not_found_is_a_status_but_a_failed_read_is_an_error(spark, empty_folder, tmp_path, capsys):
     nothing = Dataset(spark, empty_folder).location("generated_text")
     assert run("export", feedback=nothing, output=tmp_path / "list") == cli.NOT_FOUND

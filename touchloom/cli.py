@@ -16,7 +16,7 @@ from touchloom.models.hosted import configured_chat, configured_image
 from touchloom.models.offline import OFFLINE_CHAT, OFFLINE_IMAGE
 from touchloom.operators import histories
 from touchloom.operators.feedback import served_for
-from touchloom.plans import end_to_end, serve, upkeep
+from touchloom.plans import end_to_end, publish, serve, upkeep
 from touchloom.plans import enrich as enrich_jobs
 from touchloom.plans import ingest as ingest_jobs
 from touchloom.queries.catalog import all_queries
@@ -26,6 +26,7 @@ from touchloom.sources.streams import open_stream
 from touchloom.sources.tables import read_table
 from touchloom.sources.warehouse import Warehouse
 from touchloom.streaming import landing
+from touchloom.streaming.bursts import BurstSummaries
 from touchloom.streaming.ingest import ingest_versions
 
 NOT_FOUND = 4
@@ -38,6 +39,7 @@ HISTORIES = {
 
 RECORDS = {"touchpoints": schemas.TOUCHPOINT, "feedback": schemas.FEEDBACK}
 
+_CURRENT = "current:"
 _MODEL_HELP = "'hosted' (see the spark.touchloom.* settings), 'offline', or module:attribute"
 _OPTIONS = {
     "emails": {"help": "location of the email export"},
@@ -46,7 +48,9 @@ _OPTIONS = {
     "file_format": {"choices": exports.FORMATS, "help": "format of the exports"},
     "stream": {"help": "event stream: a folder, or kafka://host:port/topic"},
     "touchpoints": {"help": "location of the touchpoint table"},
-    "feedback": {"help": "location of the feedback table"},
+    "feedback": {"help": f"location of the feedback table, or {_CURRENT}FOLDER of keep-current"},
+    "chat_calls": {"help": "location of the log of chat calls"},
+    "image_calls": {"help": "location of the log of image calls"},
     "requests": {"help": "location of the log of lookups"},
     "folder": {"help": "folder in which the job keeps its tables and progress"},
     "output": {"help": "folder for the result"},
@@ -123,6 +127,20 @@ def land_feedback(spark, stream, folder, every=None, batch_limit=None):
     landing.land_feedback(events, folder).start(every).awaitTermination()
 
 
+def keep_current(spark, stream, feedback, folder, every=None, batch_limit=None):
+    """Keep one current feedback row per customer, starting from a feedback table."""
+    events = open_stream(spark, stream).watch(batch_limit)
+    job = landing.keep_feedback_current(events, _feedback(spark, feedback), folder)
+    job.start(every).awaitTermination()
+
+
+def summarize_bursts(spark, stream, folder, chat, every=None, batch_limit=None):
+    """Summarize each burst of a customer's touchpoints once it goes quiet."""
+    bursts = BurstSummaries(spark, folder, _model(spark, chat, configured_chat, OFFLINE_CHAT))
+    bursts.follow(open_stream(spark, stream).watch(batch_limit)).start(every).awaitTermination()
+    bursts.flush()
+
+
 def export(spark, feedback, output):
     """Write the whole feedback list as JSON files."""
     row_count = serve.export_list(_feedback(spark, feedback), output)
@@ -157,6 +175,23 @@ def run_all(
     )
 
 
+def replay(spark, touchpoints, stream, run_id):
+    """Publish the landed touchpoints as events again."""
+    landed = read_table(spark, touchpoints, schemas.TOUCHPOINT)
+    print(f"{publish.replay_touchpoints(landed, open_stream(spark, stream), run_id)} events")
+
+
+def publish_saved(spark, chat_calls, image_calls, stream, folder, run_id):
+    """Publish the feedback that logged model calls add up to, calling no model."""
+    publish.publish_saved_feedback(
+        read_table(spark, chat_calls, schemas.CHAT_CALL),
+        read_table(spark, image_calls, schemas.IMAGE_CALL),
+        open_stream(spark, stream),
+        f"{folder}/rejected",
+        run_id,
+    )
+
+
 def compact(spark, touchpoints, output, run_id):
     """Fold the copies in the touchpoint table into a typed table laid out by day."""
     upkeep.compact_touchpoints(read_table(spark, touchpoints, schemas.TOUCHPOINT), output, run_id)
@@ -205,10 +240,14 @@ COMMANDS = (
     land_touchpoints,
     enrich,
     land_feedback,
+    keep_current,
+    summarize_bursts,
     export,
     lookup,
     answer,
     run_all,
+    replay,
+    publish_saved,
     compact,
     refresh_images,
     copy_warehouse,
@@ -221,6 +260,11 @@ def _channels(*locations: str) -> dict[str, str]:
 
 
 def _feedback(spark: SparkSession, location: str) -> DataFrame:
+    if location.startswith(_CURRENT):
+        table = landing.current_feedback(spark, location.removeprefix(_CURRENT))
+        if not table.changes.live_loads():
+            raise FileNotFoundError(f"There is no serving table at {location}")
+        return table.read().select(*(key.lower() for key in schemas.FEEDBACK_KEYS))
     return read_table(spark, location, schemas.FEEDBACK)
 
 
