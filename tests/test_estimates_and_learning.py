@@ -143,3 +143,9 @@ def test_topics_are_repeatable_balanced_and_tighter_than_the_whole(spark, sample
 def test_topics_of_a_single_word(spark, texts):
     feedback = frame(spark, [(None, None, text) for text in [*texts, "42"]], schemas.FEEDBACK)
     assert bag(topics.find_topics(feedback)) == bag([(text, 1, 0, ["late"]) for text in texts])
+
+
+def test_fewer_texts_than_topics_get_one_each(spark):
+    texts = ["late parcel", "wrong bill", "broken zip", "late"]
+    found = topics.find_topics(frame(spark, [(None, None, t) for t in texts], schemas.FEEDBACK))
+    assert list(bag(found, "topic_no").values()) == [1] * 4

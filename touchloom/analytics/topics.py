@@ -35,15 +35,14 @@ def find_topics(
     )
     marked = HashingTF(inputCol="words", outputCol="marks", numFeatures=_FEATURES, binary=True)
     scaled = Normalizer(inputCol="marks", outputCol="features")
-    vectors, points = checkpoint_measured(
-        scaled.transform(marked.transform(texts)).drop("marks"),
-        differ=F.min(F.xxhash64("features")) < F.max(F.xxhash64("features")),
-    )
-    # K-means fails unless there are at least two different points.
-    if not points["differ"]:
+    vectors = checkpoint(scaled.transform(marked.transform(texts)).drop("marks"))
+    if count["texts"] == 0:
         assigned = vectors.withColumn("topic_no", F.lit(0))
     else:
-        kmeans = KMeans(k=topics, maxIter=iterations, seed=seed, predictionCol="topic_no")
+        # The default solver fails on fewer distinct points than topics.
+        kmeans = KMeans(
+            k=topics, maxIter=iterations, seed=seed, solver="row", predictionCol="topic_no"
+        )
         assigned = checkpoint(kmeans.fit(vectors).transform(vectors).drop("features"))
     one_row_per_topic = _describe(assigned, count["texts"], terms)
     return assigned.join(F.broadcast(one_row_per_topic), "topic_no").select(
