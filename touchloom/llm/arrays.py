@@ -89,8 +89,10 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
 
-def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
-    """The lists as an Arrow column."""
+def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray | None = None) -> pa.ListArray:
+    """The lists, or the rows of a matrix, as an Arrow column."""
+    if offsets is None:
+        values, offsets = values.ravel(), np.arange(len(values) + 1) * values.shape[1]
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 

@@ -64,7 +64,8 @@ class BytePairCodec:
         self._final = np.array([vocabulary[letter + suffix] for letter in letters])
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
-        self.merges = MergeTable(len(spellings), self._inner.tolist() + self._final.tolist(), merges)
+        alphabet = self._inner.tolist() + self._final.tolist()
+        self.merges = MergeTable(len(spellings), alphabet, merges)
 
     def encode(self, column: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of each text, in consecutive parts of bounded size."""
@@ -98,7 +99,7 @@ class BytePairCodec:
             split.append(pa.array([self._words(chunk) for chunk in own], split[0].type))
         split = pa.concat_arrays(split)
         words = _numbered([split.values])
-        encoded = [self._encode_words(own) for own in Texts.of(words.dictionary).slices(_DISTINCT_BYTES)]
+        encoded = map(self._encode_words, Texts.of(words.dictionary).slices(_DISTINCT_BYTES))
 
         marked = [_SPECIAL_MARK + token.encode() for token in self._special_ids]
         specials = pa.array([[id_] for id_ in self._special_ids.values()], pa.list_(pa.int32()))

@@ -97,7 +97,7 @@ def deal_into_tiles(
     """Copy the entries ``(bucket, id)`` into tiles, so that no task has to hold a whole bucket.
 
     A bucket's probes, and its other entries, are hashed into the given numbers of blocks. There is
-    a ``tile`` for every block of probes alone and with each other block, so a probe meets every
+    a ``tile`` for every block of probes alone and with each other block, so a ``probe`` meets every
     entry of its bucket in exactly one tile. ``side`` is 0 in a tile of one block, else -1 or 1.
     """
     spread = F.xxhash64("bucket", "id")
@@ -110,14 +110,21 @@ def deal_into_tiles(
     )
     tile = F.shiftleft(F.least("_own", "_met"), 32) + F.greatest("_own", "_met")
     side = F.signum(F.col("_own") - F.col("_met")).cast("byte")
-    return copies.select(*entries.columns, tile.alias("tile"), side.alias("side"))
+    return copies.withColumns({"tile": tile, "side": side, "probe": is_probe}).drop("_own", "_met")
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame) -> Lookup:
     """For each ``id`` in the links ``(a, b)``, the smallest id of its ``component``."""
     labels = stage(connected_components(links)).toDF("id", "label")
     smallest = labels.groupBy("label").agg(F.min("id").alias("component"))
-    return Lookup(smallest, ["label"]).join(labels).select("id", "component")
+    return Lookup(labels.join(stage(smallest), "label").select("id", "component"), ["id"])
+
+
+def with_component(rows: DataFrame, member: str, components: Lookup) -> DataFrame:
+    """Set ``component`` to that of the id in ``member``, which without links is the id itself."""
+    rows = rows.withColumn("_member", F.col(member)).drop("component")
+    joined = components.join(rows, on=["_member"])
+    return joined.withColumn("component", F.coalesce("component", "_member")).drop("_member")
 
 
 def distinct_labels(rows: DataFrame, column: str, limit: int) -> list[str]:
@@ -137,5 +144,5 @@ def with_representatives(rows: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("representative"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    joined = Lookup(repeated, ["fingerprint"]).join(rows)
-    return joined.withColumn("representative", F.coalesce("representative", "id")).fillna(1, "copies")
+    joined = Lookup(repeated, ["fingerprint"]).join(rows).fillna(1, "copies")
+    return joined.withColumn("representative", F.coalesce("representative", "id"))

@@ -1,4 +1,4 @@
-"""The forward and backward recursions of a hidden Markov model, over many sequences in lockstep."""
+"""The recursions of hidden Markov models, run over many sequences in lockstep."""
 
 from dataclasses import dataclass
 from itertools import pairwise
@@ -85,3 +85,24 @@ class HiddenMarkovModel:
         counts.transitions[:] += moves * self.transitions
         for state, weights in enumerate(posterior.T):
             counts.emissions[:, state] += np.bincount(symbols, weights, len(self.emissions))
+
+
+def viterbi(
+    start: np.ndarray, transitions: np.ndarray, evidence: np.ndarray, offsets: np.ndarray
+) -> np.ndarray:
+    """The state of each element on its sequence's likeliest path; ties go to the lower state.
+
+    All probabilities are logarithms, and ``evidence`` has those of each element in each state.
+    """
+    order = Lockstep.of(offsets)
+    steps, best = list(pairwise(order.steps)), evidence[order.sources]
+    reach = np.broadcast_to(start, (len(order.sequences), len(start)))
+    for first, stop in steps:
+        best[first:stop] += reach[: stop - first]
+        reach = (best[first:stop, :, None] + transitions).max(axis=1)
+
+    states, later = np.empty(len(evidence), np.int64), np.empty(0, np.int64)
+    for first, stop in reversed(steps):
+        best[first : first + len(later)] += transitions.T[later]
+        states[order.sources[first:stop]] = later = best[first:stop].argmax(axis=1)
+    return states

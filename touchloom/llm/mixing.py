@@ -135,7 +135,7 @@ def fit_mixture(
 
     def classify(column: pa.Array) -> Iterator[pa.Array]:
         for tokens, memberships in map(classifier.memberships, Texts.of(column).slices()):
-            yield struct_of(n_tokens=tokens, membership=_as_lists(memberships))
+            yield struct_of(n_tokens=tokens, membership=to_lists(memberships))
 
     classified = docs.select(batch_function(classify, _MEMBERSHIP)("text").alias("own"))
     table = stage(classified.select("own.*"))
@@ -160,7 +160,8 @@ def fit_mixture(
         pull = whitening @ (wanted - totals - momentum * (totals - before))
         path = replace(path, steps=(*path.steps, (momentum, pull)))
         totals, before = _expected_tokens(table, path, count), totals
-        if min(abs(totals - wanted).max(), 10 * abs(totals - before).max()) <= tolerance * total_tokens:
+        miss, change = abs(totals - wanted).max(), abs(totals - before).max()
+        if min(miss, 10 * change) <= tolerance * total_tokens:
             break
     reports = (dict(zip(domains, tokens.tolist())) for tokens in (available, wanted, totals))
     return Mixture(classifier, path, *reports)
@@ -179,7 +180,7 @@ def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     def rate(column: pa.Array) -> Iterator[pa.Array]:
         for tokens, memberships in map(classifier.memberships, Texts.of(column).slices()):
             rates = path.rates(memberships).astype(np.float64)
-            yield struct_of(n_tokens=tokens, membership=_as_lists(memberships), rate=rates)
+            yield struct_of(n_tokens=tokens, membership=to_lists(memberships), rate=rates)
 
     rated = with_fields(docs, batch_function(rate, f"{_MEMBERSHIP}, rate double")("text"))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / 2.0**53
@@ -198,10 +199,6 @@ def _slots(words: Words, count: int) -> np.ndarray:
     return ((words.hashes >> 32) * count >> 32).view(np.int64)
 
 
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
-
 def _by_domain(weights: Mapping[str, float], domains: list[str]) -> np.ndarray:
     if unknown := sorted(set(weights) - set(domains)):
         raise ValueError(f"The classifier does not know the domains {unknown}")

@@ -3,8 +3,9 @@
 import json
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
+from itertools import groupby
 
 import regex
 import tokenizers
@@ -18,6 +19,7 @@ BYTE_SPELLED_AS = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
 
 # The pattern that a ByteLevel step splits by if the file gives no other.
 _BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_CLASS_OR_ESCAPE = re.compile(r"(?P<class>\[(?:\\.|[^\]\\])+\]|\\[pP]\{\w+\}|\\[sSdDwW])|\\.")
 
 
 def bytes_spelled(token: str) -> bytes:
@@ -35,10 +37,12 @@ class Pretokenizer:
     """
 
     def __init__(self, spec: dict):
-        self._normalizers = [_normalizer(step) for step in _steps(spec["normalizer"], "normalizers")]
-        self._word = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
-        established = "".join(filter(_is_established, map(chr, range(0xD800))))
-        self._recent = re.compile(f"[^{re.escape(established)}]")
+        alphabet = "".join(filter(_is_established, map(chr, range(0xD800))))
+        normalizers = _steps(spec["normalizer"], "normalizers")
+        self._normalizers = [_normalizer(step, alphabet) for step in normalizers]
+        splitters = _steps(spec["pre_tokenizer"], "pretokenizers")
+        self._word = _compile(_word_pattern(splitters), alphabet)
+        self._recent = re.compile(f"[^{_as_ranges(alphabet)}]")
         without_model = {**spec, "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._library = tokenizers.Tokenizer.from_str(json.dumps(without_model))
 
@@ -66,7 +70,26 @@ def _steps(step: dict | None, members: str) -> list[dict]:
     return step.get(members, [step]) if step else []
 
 
-def _normalizer(step: dict) -> Callable[[str], str]:
+def _as_ranges(characters: Iterable[str]) -> str:
+    runs = groupby(enumerate(characters), lambda numbered: ord(numbered[1]) - numbered[0])
+    runs = ([character for _, character in run] for _, run in runs)
+    return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
+
+
+def _compile(pattern: str, alphabet: str) -> re.Pattern:
+    """Spell out the pattern's Unicode classes for ``re``, which is much faster on short texts."""
+
+    def members(found: re.Match) -> str:
+        ranges = _as_ranges(regex.findall(found[0], alphabet)) if found["class"] else None
+        return found[0] if ranges is None else f"[{ranges}]" if ranges else "(?!)"
+
+    compiled = re.compile(_CLASS_OR_ESCAPE.sub(members, pattern))
+    if compiled.groups or compiled.fullmatch(""):
+        raise ValueError("Not supported: a pattern that captures groups or matches nothing")
+    return compiled
+
+
+def _normalizer(step: dict, alphabet: str) -> Callable[[str], str]:
     match step:
         case {"type": "NFC" | "NFD" | "NFKC" | "NFKD" as form}:
             return partial(unicodedata.normalize, form)
@@ -74,7 +97,7 @@ def _normalizer(step: dict) -> Callable[[str], str]:
             # Tokenizers lower each character alone, so there is no final sigma.
             return lambda text: text.replace("Σ", "σ").lower()
         case {"type": "Replace", "pattern": pattern, "content": content}:
-            found = regex.compile(pattern.get("Regex") or regex.escape(pattern["String"]))
+            found = _compile(pattern.get("Regex") or re.escape(pattern["String"]), alphabet)
             return partial(found.sub, content.replace("\\", r"\\"))
     raise ValueError(f"Not supported: the normalizer {step['type']}")
 
