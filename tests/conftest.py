@@ -39,6 +39,8 @@ def as_on_a_cluster(spark):
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -92,10 +92,10 @@ def bag(result: DataFrame | pa.Table | list, *columns: str) -> Counter:
     return Counter(map(frozen, result if isinstance(result, list) else records(result)))
 
 
-def run_sql(statement: str, folder: str) -> pa.Table:
+def run_sql(statement: str, folder: str, tables=TABLES) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in tables:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return connection.sql(statement).to_arrow_table()
 
