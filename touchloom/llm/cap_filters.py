@@ -1,4 +1,4 @@
-"""Spherical-cap filters from a random product code, after Becker, Ducas, Gama and Laarhoven (2016).
+"""Spherical-cap filters from random product codes, after Becker, Ducas, Gama and Laarhoven (2016).
 
 A filter is a direction, and a vector passes it if their inner product is high enough. Near vectors
 tend to pass a common filter. Each direction joins one codeword per block of coordinates, so all the
@@ -7,24 +7,27 @@ filters that a vector passes can be listed without trying the others.
 
 import math
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 
-from touchloom.llm.arrays import ranges
 from touchloom.llm.vectors import unit_rows
 
 SIGN_BITS = 128
 
+# A vector may be unlucky with all the codewords of one code, but hardly with those of many.
+_CODES = 16
 _MIN_WIDTH, _MAX_CODED_WIDTH = 32, 256
-_MIN_CODEWORDS, _MAX_CODEWORDS = 32, 1024
-_TRIAL_PAIRS = 10_000
-_TRIALS_AT_ONCE = 1000
+_MIN_CODEWORDS, _MAX_CODEWORDS = 16, 128
+_TRIAL_PAIRS = 5000
+_TRIALS_AT_ONCE = 500
+_FILTERS_TRIED = 16
 
 
 @dataclass(frozen=True)
 class CapFilters:
-    """``codewords[block, word]`` are vectors in the space of the data. A filter is the sum of one
-    per block, and is passed by the unit vectors whose inner product with it reaches ``height``."""
+    """``codewords[code, block, word]`` are vectors in the space of the data. A filter is the sum of
+    one per block of a code, and unit vectors pass it if their inner product reaches ``height``."""
 
     codewords: np.ndarray
     height: float
@@ -32,22 +35,23 @@ class CapFilters:
     max_flips: int
 
     @classmethod
-    def design(cls, count: int, width: int, cosine: float, recall: float, seed: int) -> "CapFilters":
-        """About as many filters as there are vectors, so that their buckets do not grow with them.
+    def design(cls, count: int, width: int, cosine: float, recall: float, seed: int) -> Self:
+        """About as many filters as there are vectors, so that buckets do not grow with the data.
 
-        The caps are widened until the share ``recall`` of simulated pairs, all at exactly the given
-        cosine, pass a common filter. As the code is random, that holds for any data.
+        The caps are made so wide that the share ``recall`` of simulated pairs, all at exactly the
+        given cosine, pass a common filter. As the codes are random, that holds for any data.
         """
         random, width = np.random.default_rng(seed), max(width, _MIN_WIDTH)
-        blocks = max(2, math.ceil(math.log(max(count, 1), _MAX_CODEWORDS)))
-        words = max(_MIN_CODEWORDS, math.ceil(count ** (1 / blocks)))
+        per_code = max(count / _CODES, 1)
+        blocks = max(2, math.ceil(math.log(per_code, _MAX_CODEWORDS)))
+        words = max(_MIN_CODEWORDS, math.ceil(per_code ** (1 / blocks)))
         per_block = min(width, _MAX_CODED_WIDTH) // blocks
-        axes = np.linalg.qr(random.normal(size=(width, blocks * per_block)))[0].T
-        codewords = unit_rows(random.normal(size=(blocks, words, per_block))) / math.sqrt(blocks)
+        axes = np.linalg.qr(random.normal(size=(_CODES, width, blocks * per_block)))[0].mT
+        codewords = unit_rows(random.normal(size=(_CODES, blocks, words, per_block)))
         flip = math.acos(cosine) / math.pi
         filters = cls(
-            codewords=codewords @ axes.reshape(blocks, per_block, width),
-            height=math.sqrt(2 * blocks * math.log(words) / width),
+            codewords=codewords @ axes.reshape(_CODES, blocks, -1, width) / math.sqrt(blocks),
+            height=math.nan,
             hyperplanes=random.normal(size=(width, SIGN_BITS)),
             max_flips=math.ceil(SIGN_BITS * flip + 4 * math.sqrt(SIGN_BITS * flip * (1 - flip))),
         )
@@ -58,49 +62,45 @@ class CapFilters:
     @property
     def width(self) -> int:
         """The number of components of the vectors that the filters take."""
-        return self.codewords.shape[2]
+        return self.codewords.shape[-1]
 
     def passed(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all filters that each unit vector passes, and the offsets between them."""
-        return _list_decode(units @ self.codewords.transpose(0, 2, 1), self.height)
+        """List decoding: the numbers of all filters that each unit vector passes, and offsets.
+
+        A partial filter is extended by a block's words for which the best words of the remaining
+        blocks could still lift it to the height. So none is a dead end.
+        """
+        scores = self._scores(units)
+        blocks, words = scores.shape[2:]
+        best = scores.max(axis=3)
+        vector, code = np.nonzero(best.sum(axis=2) >= self.height)
+        number, total = code, np.zeros(len(code))
+        for block in range(blocks):
+            totals = total[:, None] + scores[vector, code, block]
+            needed = self.height - best[vector, code, block + 1 :].sum(axis=1, keepdims=True)
+            parent, word = np.nonzero(totals >= needed)
+            vector, code = vector[parent], code[parent]
+            number, total = number[parent] * words + word, totals[parent, word]
+        return number, np.searchsorted(vector, np.arange(len(units) + 1))
 
     def signs(self, units: np.ndarray) -> np.ndarray:
-        """On which side of each hyperplane the vectors lie. Near ones differ in few of these bits."""
+        """On which side of each hyperplane the vectors lie. Near ones differ in few such bits."""
         return np.packbits(units @ self.hyperplanes > 0, axis=1).view(np.int64)
 
+    def _scores(self, units: np.ndarray) -> np.ndarray:
+        flat = units @ self.codewords.reshape(-1, self.width).T
+        return flat.reshape(len(units), *self.codewords.shape[:-1])
+
     def _best_common_heights(self, random: np.random.Generator, cosine: float) -> np.ndarray:
-        """For random pairs at ``cosine``, a height at which both pass one of the best filters."""
+        """For random pairs at ``cosine``, a height at which both pass one of their best filters."""
         first, aside = unit_rows(random.normal(size=(2, _TRIALS_AT_ONCE, self.width)))
         aside = unit_rows(aside - first * (aside * first).sum(axis=1, keepdims=True))
-        pair = np.stack([first, cosine * first + math.sqrt(1 - cosine**2) * aside])
-        totals = np.zeros((2, _TRIALS_AT_ONCE, 1))
-        tried = round(256 ** (1 / len(self.codewords)))
-        for codewords in self.codewords:
-            scores = pair @ codewords.T
-            best = np.argpartition(-scores.sum(axis=0), tried, axis=1)[None, :, :tried]
-            totals = totals[..., None] + np.take_along_axis(scores, best, axis=2)[:, :, None]
-            totals = totals.reshape(2, _TRIALS_AT_ONCE, -1)
-        return totals.min(axis=0).max(axis=1)
-
-
-def _list_decode(scores: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarray]:
-    """All choices of one word per block whose ``scores[block, vector, word]`` add up to ``height``.
-
-    A partial choice is extended by a block's words, best first, for as long as the best words of
-    the remaining blocks could still lift it that high. So none is a dead end.
-    """
-    _, count, words = scores.shape
-    order = np.argsort(-scores, axis=2)
-    scores = np.take_along_axis(scores, order, axis=2)
-    vector, total, number = np.arange(count), np.zeros(count), np.zeros(count, np.int64)
-    for block, own in enumerate(scores):
-        needed = height - total - scores[block + 1 :, :, 0].sum(axis=0)[vector]
-        # Scores lie within ±1, so a stride of 4 strings all vectors' lists into one sorted array.
-        ladder = (4 * np.arange(count)[:, None] - own).ravel()
-        reached = np.searchsorted(ladder, 4 * vector - np.clip(needed, -2, 2), "right")
-        takes = reached - vector * words
-        parent, place = np.repeat(np.arange(len(takes)), takes), ranges(0, takes)
-        vector = vector[parent]
-        total = total[parent] + own[vector, place]
-        number = number[parent] * words + order[block, vector, place]
-    return number, np.searchsorted(vector, np.arange(count + 1))
+        second = cosine * first + math.sqrt(1 - cosine**2) * aside
+        by_block = np.moveaxis(np.stack([self._scores(first), self._scores(second)]), 3, 0)
+        tried = max(2, round(_FILTERS_TRIED ** (1 / len(by_block))))
+        totals = np.zeros((*by_block.shape[1:-1], 1))
+        for scores in by_block:
+            best = np.argpartition(-scores.sum(axis=0), tried)[None, ..., :tried]
+            totals = totals[..., None] + np.take_along_axis(scores, best, axis=-1)[..., None, :]
+            totals = totals.reshape(*totals.shape[:-2], -1)
+        return totals.min(axis=0).max(axis=(1, 2))

@@ -36,7 +36,7 @@ from touchloom.operators.lookup import Lookup
 _CODE = "signs_low long, signs_high long, filters array<long>"
 _SUSPECTS = "bucket long, tile long, ids array<long>, sides array<byte>"
 _FINDINGS = "id long, links long, root long"
-_VECTORS_AT_ONCE = 2048
+_VECTORS_AT_ONCE = 512
 _FILTERS_AT_ONCE = 1024
 
 

@@ -48,11 +48,12 @@ class Pretokenizer:
 
     def words(self, text: str) -> list[str]:
         """The words of a text that holds no special token."""
-        if self._recent.search(text):
-            return self.words_by_library(text)
+        normalized = text
         for normalize in self._normalizers:
-            text = normalize(text)
-        return self._word.findall(text)
+            normalized = normalize(normalized)
+        if self._recent.search(text + normalized):
+            return self.words_by_library(text)
+        return self._word.findall(normalized)
 
     def words_by_library(self, text: str) -> list[str]:
         """The same words, the slow way."""

@@ -100,8 +100,13 @@ def _markers(
 
 
 def _speakers(marked: pd.DataFrame) -> np.ndarray:
+    """A name's place tells nothing if a known name already has the role that it would suggest."""
     known = marked["name"].map(_KNOWN_NAMES).astype(float)
     people = marked.loc[known != Marker.SYSTEM, ["of", "name"]].drop_duplicates()
     people["place"] = people.groupby("of").cumcount()
     place = marked.merge(people, "left", ["of", "name"])["place"].to_numpy(float)
-    return np.where(known.notna(), known, np.minimum(Marker.FIRST_NAME + place, Marker.LATER_NAME))
+    has_user, has_assistant = (
+        marked["of"].isin(marked["of"][known == role]) for role in (Marker.USER, Marker.ASSISTANT)
+    )
+    cases = [known.notna(), (place == 0) & ~has_user, (place == 1) & ~has_assistant]
+    return np.select(cases, [known, Marker.FIRST_NAME, Marker.SECOND_NAME], Marker.LATER_NAME)

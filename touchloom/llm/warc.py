@@ -40,7 +40,10 @@ def read_warc(
         "minPartitions": spark.sparkContext.defaultParallelism,
     }
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
-    return spark.read.format("warc").schema(schema).options(**options).load(path).where(where)
+    records = spark.read.format("warc").schema(schema).options(**options).load(path).where(where)
+    # Spark 4.1 keeps one reader per loaded frame, so a filter pushed by one of its uses would hold
+    # for all of them. No later filter passes a condition that Spark takes to be random.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: int) -> None:

@@ -58,7 +58,7 @@ def read_records(file: BinaryIO) -> Iterator[tuple[Headers, Callable[[], bytes]]
     while size := _stated_member_size(file):
         end, member = file.tell() + size, io.BufferedReader(_Member(file), 512)
         if (headers := _read_headers(member)) is not None:
-            yield headers, partial(_read_exactly, member, int(headers["content-length"]))
+            yield headers, partial(_read_rest, member, int(headers["content-length"]))
         file.seek(end)
 
     stream = gzip.GzipFile(fileobj=file, mode="rb") if _peek(file, 2) == b"\x1f\x8b" else file
@@ -166,6 +166,14 @@ def _read_exactly(stream: BinaryIO, size: int) -> bytes:
     return data
 
 
+def _read_rest(member: BinaryIO, size: int) -> bytes:
+    """A member's block. Inflating it to the end verifies its checksum."""
+    block = _read_exactly(member, size)
+    if member.read() != _END_OF_RECORD:
+        raise ValueError("A record does not end where its length says")
+    return block
+
+
 def _unchunk(body: bytes) -> bytes:
     stream, chunks = io.BytesIO(body), []
     while size := re.fullmatch(rb"([0-9a-fA-F]{1,8})(;.*)?\r?\n", stream.readline()):

@@ -71,6 +71,9 @@ class WarcSource(api.DataSource):
     Whole files are packed into partitions of up to ``maxPartitionBytes``, and of less if there
     would be fewer than ``minPartitions``. To write, ``compressionLevel`` is that of gzip, or 0 for
     plain files, and a new file is begun after ``maxFileBytes``.
+
+    Spark 4.1 applies the filters pushed last to every use of a loaded frame. Load anew for each
+    filter, or read with :func:`touchloom.llm.warc.read_warc`, which guards against that.
     """
 
     @classmethod
