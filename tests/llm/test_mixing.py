@@ -4,12 +4,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support import bag, records
 from touchloom.llm.mixing import assign_rates, draw_mixture, fit_mixture, train_domains
+from touchloom.llm.texts import Texts
 
 CHANCE = random.Random(1)
 LANGUAGES = ["ka"] * 6 + ["lé"] * 3 + ["zы"]
@@ -41,8 +43,13 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, classifier):
     assert mixture.expected == pytest.approx(wanted, rel=1e-3)
     assert tokens_by_domain(rows, "copies") == pytest.approx(wanted, rel=0.15)
     assert all(0 <= row["rate"] <= 4 and abs(row["copies"] - row["rate"]) < 1 for row in rows)
-    own_shares = [dict(row["membership"])[row["lang"]] for row in rows]
-    assert 0.6 < np.median(own_shares) < 0.98
+
+
+def test_a_mixed_text_belongs_to_both_of_its_domains(classifier):
+    first, second = (prose(random.Random(2), 500, lang) for lang in ("ka", "lé"))
+    _, shares = classifier.memberships(Texts.of(pa.array([first, second, f"{first} {second}"])))
+    assert min(shares[0, 0], shares[1, 1]) > 0.9
+    assert shares[2, :2].min() > 0.3
 
 
 def test_targets_out_of_reach_give_the_least_squares_of_a_long_plain_descent(docs, classifier):
