@@ -6,11 +6,14 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import frame, records
+from tests.support import AS_ON_A_CLUSTER, frame, records
+from touchloom.llm.distribute import LINKS_PER_TASK
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 EMBEDDING = "vec_id long, embedding array<double>"
 
+AS_WITH_MANY_LINKS = AS_ON_A_CLUSTER | {LINKS_PER_TASK: 0}
+
 SYLLABLES = {
     "ka": ["ka", "ki", "to", "mu", "ra", "n"],
     "lé": ["lé", "ou", "ai", "ch", "re", "n"],

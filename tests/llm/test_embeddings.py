@@ -6,8 +6,8 @@ from itertools import islice, product
 import numpy as np
 import pytest
 
-from tests.llm.corpus import EMBEDDING, smallest_in_group, with_clashes
-from tests.support import AS_ON_A_CLUSTER, bag, frame, records, settings
+from tests.llm.corpus import AS_WITH_MANY_LINKS, EMBEDDING, smallest_in_group, with_clashes
+from tests.support import bag, frame, records, settings
 from touchloom.llm.cap_filters import CapFilters
 from touchloom.llm.embedding_dedup import near_duplicate_vectors
 from touchloom.llm.multi_index import Grid, build_index
@@ -55,7 +55,7 @@ def test_pairs_at_the_threshold_share_a_filter_and_strangers_rarely_do(count, wi
     assert share_meeting(aside) < 0.15
 
 
-@pytest.mark.parametrize(("block_rows", "values"), [(1024, {}), (40, AS_ON_A_CLUSTER)])
+@pytest.mark.parametrize(("block_rows", "values"), [(1024, {}), (40, AS_WITH_MANY_LINKS)])
 def test_links_and_groups_equal_brute_force(spark, block_rows, values):
     random = np.random.default_rng(3)
     centre, angles = random.normal(size=24), np.arange(10)[:, None] * 0.3

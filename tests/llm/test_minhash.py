@@ -7,8 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, smallest_in_group, with_clashes, words_of
-from tests.support import AS_ON_A_CLUSTER, bag, settings
+from tests.llm.corpus import (
+    AS_WITH_MANY_LINKS,
+    ODD_TEXTS,
+    documents,
+    smallest_in_group,
+    with_clashes,
+    words_of,
+)
+from tests.support import bag, settings
 from touchloom.llm.banding import TensoredBanding
 from touchloom.llm.minhash import drop_near_duplicates, near_duplicates
 
@@ -54,7 +61,7 @@ def troubled_corpus() -> list[tuple[int, str]]:
     return list(zip(chance.sample(range(-50, 10**12), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("block_rows", "values"), [(512, {}), (12, AS_ON_A_CLUSTER)])
+@pytest.mark.parametrize(("block_rows", "values"), [(512, {}), (12, AS_WITH_MANY_LINKS)])
 def test_copies_chains_and_common_passages(spark, block_rows, values):
     rows = troubled_corpus()
     docs = with_clashes(documents(spark, rows), "component", "fingerprint", "kept")

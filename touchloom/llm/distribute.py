@@ -5,16 +5,18 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from touchloom.llm.arrays import from_blobs, run_offsets, to_blobs
+from touchloom.llm.arrays import from_blobs, run_offsets, smallest_linked, to_blobs
 from touchloom.operators.graph import connected_components
 from touchloom.operators.lookup import Lookup
 from touchloom.session import scratch_folder
 
 TILE = ("bucket", "tile")
+LINKS_PER_TASK = "spark.touchloom.linksPerTask"
 
+_DEFAULT_LINKS_PER_TASK = 1_000_000
 _PARTIAL_SUMS = "part long, block long, values binary"
 _BLOCK_VALUES = 16_384
 _FAN_IN = 64
@@ -28,6 +30,23 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def stage_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`stage`, and evaluate the aggregates ``measures`` in the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    return stage(observed), observation.get
+
+
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate by ``key``, for a join back to rows in which that key may be hot.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join itself.
+    Grouping by a wrapped key keeps the join from reusing the aggregate's partitioning.
+    """
+    groups = rows.groupBy(F.struct(key).alias("_key")).agg(*aggregates)
+    return groups.withColumn(key, F.col("_key")[key]).drop("_key")
+
+
 def sum_over_batches(
     rows: DataFrame, size: int, add: Callable[[pa.RecordBatch, np.ndarray], None]
 ) -> np.ndarray:
@@ -114,10 +133,24 @@ def deal_into_tiles(
 
 
 def smallest_reachable(links: DataFrame) -> Lookup:
-    """For each ``id`` in the links ``(a, b)``, the smallest id of its ``component``."""
+    """For each ``id`` in the links ``(a, b)``, the smallest id of its ``component``.
+
+    The links are counted. Up to ``spark.touchloom.linksPerTask`` of them are one task's worth of
+    work. Any larger graph is contracted across the cluster, with the same result.
+    """
+    links, size = stage_measured(links.where("a <> b"), links=F.count("*"))
+    limit = links.sparkSession.conf.get(LINKS_PER_TASK, str(_DEFAULT_LINKS_PER_TASK))
+    if size["links"] <= int(limit):
+        return Lookup(links.coalesce(1).mapInArrow(_contract, "id long, component long"), ["id"])
     labels = stage(connected_components(links)).toDF("id", "label")
-    smallest = labels.groupBy("label").agg(F.min("id").alias("component"))
-    return Lookup(labels.join(stage(smallest), "label").select("id", "component"), ["id"])
+    smallest = per_key(labels, "label", F.min("id").alias("component"))
+    return Lookup(labels.join(smallest, "label").select("id", "component"), ["id"])
+
+
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    ids, (left, right) = np.unique(ends, return_inverse=True)
+    yield pa.record_batch({"id": ids, "component": ids[smallest_linked(len(ids), left, right)]})
 
 
 def with_component(rows: DataFrame, member: str, components: Lookup) -> DataFrame:

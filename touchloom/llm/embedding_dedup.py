@@ -1,7 +1,7 @@
 """Grouping embeddings that point in nearly the same direction.
 
 1. Equal vectors are represented by one of them.
-2. Each vector is listed under all the cap filters that it passes, with a few sign bits in its place.
+2. Each vector is listed under all cap filters that it passes, with a few sign bits in its place.
 3. Within a filter's bucket, the sign bits tell which vectors may have a link at all.
 4. Only those are fetched and compared exactly, by matrix products over tiles of bounded size.
 
@@ -68,12 +68,11 @@ def near_duplicate_vectors(
     vectors = with_representatives(vectors)
     code = batch_function(partial(_encode, filters), _CODE)("vector").alias("code")
     points = vectors.where("id = representative AND vector IS NOT NULL")
-    points = points.select("id", "copies", "vector", code).select("id", "copies", "vector", "code.*")
-    points = stage(points)
+    points = stage(points.select("*", code).select("id", "copies", "vector", "code.*"))
     rows = _suspects(points, filters, block_rows).join(points, "id").drop("signs_low", "signs_high")
     findings = stage(map_groups(rows, TILE, partial(_verify, filters.width, min_cosine), _FINDINGS))
 
-    components = smallest_reachable(findings.select("root", "id").toDF("a", "b"))
+    components = smallest_reachable(findings.select("root", "id").distinct().toDF("a", "b"))
     links = findings.groupBy("id").agg(F.sum("links").alias("links"))
     vectors = Lookup(links, ["id"]).join(vectors, on=["representative"])
     return with_component(vectors, "representative", components).select(
@@ -125,7 +124,8 @@ def _verify(
 ) -> Iterator[pa.RecordBatch]:
     batch = batch.take(np.lexsort((batch["id"].to_numpy(), owners(tiles))))
     ids, copies, buckets, sides = (batch[c].to_numpy() for c in ("id", "copies", "bucket", "side"))
-    vectors, (passed, lists) = rescaled(to_matrix(batch["vector"], width)), from_lists(batch["filters"])
+    vectors = rescaled(to_matrix(batch["vector"], width))
+    passed, lists = from_lists(batch["filters"])
     norms, holders = np.linalg.norm(vectors, axis=1), owners(lists)
     links, roots = np.zeros(len(batch), np.int64), ids.copy()
     for first, stop in pairwise(tiles.tolist()):

@@ -7,8 +7,7 @@
    copies in linear time.
 4. What is still apart within a bucket is compared in full, in tiles of bounded size.
 
-Only the texts of candidates are shingled again, and every link is confirmed on the full sets. Joins
-on keys that may be hot are between staged tables, where adaptive execution splits such keys.
+Only the texts of candidates are shingled again, and every link is confirmed on the full sets.
 """
 
 from dataclasses import dataclass
@@ -21,8 +20,10 @@ from touchloom.llm.distribute import (
     TILE,
     deal_into_tiles,
     map_groups,
+    per_key,
     smallest_reachable,
     stage,
+    stage_measured,
     with_component,
     with_representatives,
 )
@@ -50,12 +51,11 @@ def near_duplicates(
     sketches = stage(_one_per_id(texts, batch_function(banding.sketches, SKETCH)("text")))
     fingerprint = F.when(F.col("size") > 0, F.col("fingerprint"))
     documents = with_representatives(sketches.withColumn("fingerprint", fingerprint))
-    entries = _shared_halves(documents.where("id = representative AND size > 0"))
 
     search = _Search(texts, sketches, banding, block_rows)
+    entries = search.shared_halves(documents.where("id = representative AND size > 0"))
     stars = search.connect(search.tiles_around_first(entries.withColumn("component", F.col("id"))))
-    entries = search.without_loners(stage(with_component(entries, "id", stars)))
-    merged = search.connect(search.tiles_around_largest(entries))
+    merged = search.connect(search.tiles_around_largest(with_component(entries, "id", stars)))
 
     in_stars = with_component(documents, "representative", stars)
     return with_component(in_stars, "component", merged).select(
@@ -92,39 +92,57 @@ class _Search:
     banding: TensoredBanding
     block_rows: int
 
+    def shared_halves(self, sketches: DataFrame) -> DataFrame:
+        """An entry for each half that two sketches have, if its own sketch has another such half.
+
+        It also tells its bucket's ``first`` id, and the number of ``blocks`` that the bucket fills.
+        """
+        halves = stage(sketches.select("id", "size", F.posexplode("halves").alias("slot", "bucket")))
+        ends = F.min("id").alias("first"), F.max("id").alias("last")
+        buckets = per_key(halves, "bucket", *ends, F.ceil(self._load()).alias("blocks"))
+        entries = halves.join(buckets.where("first < last").drop("last"), "bucket")
+        counted = entries.withColumn("shared", F.count("*").over(Window.partitionBy("id")))
+        return stage(counted.where("shared > 1").drop("shared"))
+
     def tiles_around_first(self, entries: DataFrame) -> DataFrame:
         """Tiles in which each bucket's smallest id meets all the others."""
-        buckets = entries.groupBy("bucket").agg(F.min("id").alias("first"), self._load())
-        entries = entries.join(stage(buckets), "bucket")
-        return deal_into_tiles(entries, F.col("id") == F.col("first"), F.lit(1), F.ceil("load"))
+        return deal_into_tiles(entries, F.col("id") == F.col("first"), F.lit(1), F.col("blocks"))
 
     def tiles_around_largest(self, entries: DataFrame) -> DataFrame:
         """Tiles in which all of a bucket meets, except its largest component with itself."""
-        buckets = (
+        mixed, size = stage_measured(
             entries.groupBy("bucket", "component")
-            .agg(self._load())
+            .agg(self._load().alias("load"))
             .groupBy("bucket")
             .agg(
-                F.max_by("component", F.struct("load", "component")).alias("largest"),
+                F.max_by("component", "load").alias("largest"),
                 F.ceil(F.max("load")).alias("inside"),
                 F.ceil(F.sum("load") - F.max("load")).alias("outside"),
             )
+            .where("outside > 0"),
+            crowds=F.count_if(F.col("outside") > 1),
         )
-        entries = entries.join(stage(buckets.where("outside > 0")), "bucket")
+        entries = entries.join(mixed, "bucket")
+        if size["crowds"]:
+            loners = self._loners(entries.where("outside > 1"))
+            entries = loners.join(entries).where("own_shingles IS NULL OR outside = 1")
         is_outside = F.col("component") != F.col("largest")
         return deal_into_tiles(entries, is_outside, F.col("outside"), F.col("inside"))
 
-    def without_loners(self, entries: DataFrame) -> DataFrame:
-        """Thin out the buckets that a common passage has crowded with unlike documents.
+    def connect(self, tiles: DataFrame) -> Lookup:
+        """For each component with a confirmed link in the tiles, the smallest that it reaches."""
+        rows = tiles.select(*TILE, "side", "probe", "slot", "id", "size", "component")
+        rows = rows.join(self.sketches.select("id", "halves", "parity"), "id")
+        proposals = stage(map_groups(rows, TILE, self.banding.propose, PROPOSALS))
+        rows = proposals.join(self._sets(proposals).select("id", "shingles"), "id")
+        return smallest_reachable(map_groups(rows, TILE, self.banding.confirm, LINKS))
+
+    def _loners(self, crowded: DataFrame) -> Lookup:
+        """The documents that a common passage has put into crowded buckets, to no purpose.
 
         A document cannot link within the crowds if too many of its shingles occur nowhere else in
         them. Counting those takes linear time, and loses no link.
         """
-        crowds = entries.groupBy("bucket").agg(F.count_distinct("component").alias("crowd"))
-        crowds = stage(crowds.where(F.col("crowd") > self.block_rows))
-        if crowds.isEmpty():
-            return entries
-        crowded = entries.join(crowds, "bucket", "semi")
         loners = (
             self._sets(crowded)
             .select("id", "size", F.explode("shingles").alias("shingle"))
@@ -132,19 +150,10 @@ class _Search:
             .agg(F.min("id").alias("id"), F.min("size").alias("size"), F.count("*").alias("sets"))
             .where("sets = 1")
             .groupBy("id", "size")
-            .count()
-            .where(~self.banding.reaches(F.col("size") - F.col("count"), F.col("size")))
+            .agg(F.count("*").alias("own_shingles"))
+            .where(~self.banding.reaches(F.col("size") - F.col("own_shingles"), F.col("size")))
         )
-        others = entries.join(crowds, "bucket", "anti")
-        return stage(others.unionByName(crowded.join(loners, "id", "anti")))
-
-    def connect(self, tiles: DataFrame) -> Lookup:
-        """For each component with a confirmed link in the tiles, the smallest that it reaches."""
-        rows = tiles.select(*TILE, "side", "probe", "slot", "id", "size", "component")
-        rows = rows.join(self.sketches.select("id", "halves", "parity"), "id")
-        proposals = stage(map_groups(rows, TILE, self.banding.propose, PROPOSALS))
-        rows = proposals.join(self._sets(proposals).select("id", "shingles"), "id")
-        return smallest_reachable(map_groups(rows, TILE, self.banding.confirm, LINKS))
+        return Lookup(loners.drop("size"), ["id"])
 
     def _sets(self, wanted: DataFrame) -> DataFrame:
         texts = Lookup(wanted.select("id").distinct(), ["id"]).join(self.texts, "semi")
@@ -152,20 +161,10 @@ class _Search:
 
     def _load(self) -> Column:
         """How many blocks the entries fill, by their number or by their shingles."""
-        share = F.greatest(F.lit(1 / self.block_rows), F.col("size") / _BLOCK_SHINGLES)
-        return F.sum(share).alias("load")
+        return F.sum(F.greatest(F.lit(1 / self.block_rows), F.col("size") / _BLOCK_SHINGLES))
 
 
 def _one_per_id(texts: DataFrame, described: Column) -> DataFrame:
     rows = texts.select("id", described.alias("own")).groupBy("id")
     largest = F.max_by("own", F.struct("own.size", "own.fingerprint")).alias("own")
     return rows.agg(largest, F.count("*").alias("n_rows")).select("id", "n_rows", "own.*")
-
-
-def _shared_halves(sketches: DataFrame) -> DataFrame:
-    """An entry for each half that two sketches have, if its own sketch has another such half."""
-    entries = stage(sketches.select("id", "size", F.posexplode("halves").alias("slot", "bucket")))
-    shared = stage(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    entries = entries.join(shared, "bucket", "semi")
-    counted = entries.withColumn("shared", F.count("*").over(Window.partitionBy("id")))
-    return stage(counted.where("shared > 1").drop("shared"))
