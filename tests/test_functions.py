@@ -183,6 +183,16 @@ def test_values_of_any_type_land_as_text(spark):
     assert {(row["reject_reason"], row["subject"]) for row in rows} == {(None, None)}
 
 
+def test_numbers_land_exactly_as_they_are_written(spark):
+    numbers = ["1234567890123456789.1", "1234567890123456789.2", "1e400", "-0", "0.10", "9" * 40]
+    values = [*numbers, '[1.10,"a:2.50,",{"\\"":-1E-400},0,-7]']
+    cases = {f'{{"other":":1.0}}", "customerId": {value} }}'.encode(): value for value in values}
+    cases[b'{"x":0.5,"customerId":"~number~1:2.5"}'] = "~number~1:2.5"
+    invalid = [b"01.5", b"1.", b".5", b"1.5e", b"1.5.5", b"{1.5:2}", b"-", b"1.5 2.5", b"-01"]
+    cases |= {b'{"x":0.5,"customerId":%b}' % value: None for value in invalid}
+    assert {row["payload"]: row["customerid"] for row in decoded(spark, cases)} == cases
+
+
 # Scraps of JSON, glued together at random for the test.
 SCRAPS = ['{"customerId":', '"x"', '{"customerId":"y"}', '"pair":', "null", *'{}[],: 1"\\']
 

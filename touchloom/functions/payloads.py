@@ -1,6 +1,6 @@
 """Strict JSON encoding and decoding of event payloads."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,34 +12,90 @@ JSON_READ_OPTIONS = {
     "maxStringLen": str(2**31 - 1),
 }
 
+# A fraction here is any number that no integer spells: one with a point or an exponent, or -0.
+_MAY_HOLD_FRACTION = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+_UP_TO_NEXT_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?:-?[1-9]\d*+|0)(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*+[,\]}])"
+)
+_MARK = "~number~"
 
-def encode_payload(keys: Sequence[str]) -> Column:
-    """One UTF-8 JSON object on one line, from the columns named like ``keys`` in lower case."""
+
+def encode_payload(keys: Sequence[str], shortest: bool = False) -> Column:
+    """One JSON object on one line, from the columns named like ``keys`` in lower case.
+
+    It is plain ASCII, or with ``shortest`` it is UTF-8 with no escape that JSON can do without.
+    """
     record = F.struct(*(F.col(key.lower()).alias(key) for key in keys))
-    return F.to_json(record, JSON_WRITE_OPTIONS).cast("binary")
+    options = JSON_WRITE_OPTIONS | {"writeNonAsciiCharacterAsCodePoint": str(not shortest)}
+    return F.to_json(record, options).cast("binary")
 
 
 def parse_json_object(text: Column, keys: Sequence[str] = ()) -> Column:
     """A struct with the top-level ``keys`` as text, or null unless the text is one JSON object.
 
-    ``from_json`` stops after the first value and ignores whatever follows. So the text is parsed
-    as the middle of a list of three, between two seals. A seal holds the text's hash, which the
-    text cannot forge, and the second is only found in its place if nothing trails the object.
+    A value that is no string is given as compact JSON, with its numbers exactly as they stand.
+    """
+    if not keys:
+        return _parse_sealed(text, keys)
+
+    def as_written(record: Column) -> Column:
+        values = (_unquote_numbers(record[key], text).alias(key) for key in keys)
+        return F.when(record.isNotNull(), F.struct(*values))
+
+    return _once(_parse_sealed(_quote_numbers(text), keys), as_written)
+
+
+def parse_ignoring_key_case(text: Column, keys: Sequence[str]) -> Column:
+    """Like :func:`parse_json_object`, taking the last key that matches in any ASCII case."""
+    values = F.from_json(_quote_numbers(text), "map<string, string>", JSON_READ_OPTIONS)
+
+    def last_value(entries: Column, key: str) -> Column:
+        matches = F.filter(entries, lambda entry: entry["key"].rlike(rf"(?i)\A{key}\z"))
+        return _unquote_numbers(F.try_element_at(matches, F.lit(-1))["value"], text).alias(key)
+
+    record = _once(F.map_entries(values), lambda own: F.struct(*(last_value(own, k) for k in keys)))
+    return F.when(parse_json_object(text).isNotNull(), record)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Binding a value to a lambda variable evaluates it once, however often it is consulted."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _quote_numbers(text: Column) -> Column:
+    """Spark passes fractions through a double, so make them strings, marked by the text's hash."""
+    quoted = F.concat(F.lit(f'$1"{_MARK}'), F.xxhash64(text), F.lit(':$2"'))
+    exact = F.regexp_replace(text, F.lit(_UP_TO_NEXT_FRACTION), quoted)
+    return F.when(text.rlike(_MAY_HOLD_FRACTION), exact).otherwise(text)
+
+
+def _unquote_numbers(value: Column, text: Column) -> Column:
+    quoted = F.concat(F.lit(f'"?{_MARK}'), F.xxhash64(text), F.lit(r':([-+.eE\d]+)"?'))
+    return F.when(value.contains(_MARK), F.regexp_replace(value, quoted, "$1")).otherwise(value)
+
+
+def _parse_sealed(text: Column, keys: Sequence[str]) -> Column:
+    """``from_json`` stops after the first value and ignores whatever follows.
+
+    So the text is parsed as the middle of a list of three, between two seals. A seal holds the
+    text's hash, which the text cannot forge, and the second is only found in its place if nothing
+    trails the object.
     """
-    mark = F.xxhash64(text).cast("string")
-    seal = F.concat(F.lit('{"_seal":"'), mark, F.lit('"}'))
-    framed = F.concat(F.lit('{"list":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     fields = ", ".join(f"{key}: string" for key in (*keys, "_seal"))
-    parsed = F.from_json(
-        framed,
-        f"list array<struct<{fields}>>, damaged string",
-        {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": "damaged"},
-    )
-
-    def middle_if_sealed(frame: Column) -> Column:
-        first, middle, last = (F.get(frame["list"], position) for position in range(3))
-        sealed = (first["_seal"] == mark) & (last["_seal"] == first["_seal"])
-        return F.when(frame["damaged"].isNull() & sealed, middle)
-
-    # Binding the parse to a lambda variable evaluates it once, however often it is consulted.
-    return F.transform(F.array(parsed), middle_if_sealed)[0]
+    schema = f"list array<struct<{fields}>>, damaged string"
+    options = {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": "damaged"}
+
+    def parse(text: Column) -> Column:
+        mark = F.xxhash64(text).cast("string")
+        seal = F.concat(F.lit('{"_seal":"'), mark, F.lit('"}'))
+        framed = F.concat(F.lit('{"list":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+
+        def middle_if_sealed(frame: Column) -> Column:
+            first, middle, last = (F.get(frame["list"], position) for position in range(3))
+            sealed = (first["_seal"] == mark) & (last["_seal"] == first["_seal"])
+            return F.when(frame["damaged"].isNull() & sealed, middle)
+
+        return _once(F.from_json(framed, schema, options), middle_if_sealed)
+
+    return _once(text, parse)
