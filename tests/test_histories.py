@@ -6,7 +6,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, records, settings, touchpoints
+from tests.support import bag, plan_of, records, settings, touchpoints
 from touchloom.functions.prompts import Wording
 from touchloom.operators import histories
 from touchloom.operators.touchpoints import pair_with_history, roll_up
@@ -105,6 +105,14 @@ def test_repeated_history_is_whole_at_any_piece_length(spark, odd_folder, max_ch
     assert joined(history_repeat_max(spark, odd_folder, max_chars), max_chars) == expected
 
 
+def test_the_blocks_of_a_hot_name_are_generated_by_several_tasks(spark):
+    rows = spark.range(10_000).selectExpr("'c' customerid", "'Guest' regarding", "'x' description")
+    pieces = histories.repeated_histories(rows, len(item("x")))
+    assert plan_of(pieces).partition("Exchange")[0].count("Generate explode(sequence(") == 1
+    per_task = bag(pieces.selectExpr("spark_partition_id()"))
+    assert per_task.total() == 10_000 > 4 * max(per_task.values())
+
+
 def test_prompts_in_several_pieces_have_the_checksum_of_the_whole(spark, odd_folder, tmp_path):
     rows = Dataset(spark, odd_folder).touchpoints()
     wording = Wording("Résumé for {name}:", "Note:")

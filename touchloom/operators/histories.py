@@ -77,10 +77,14 @@ def repeated_histories(
     last_block = F.greatest(floor_div(item_count - 1, per_block), F.lit(0))
     repeats = F.least(per_block, item_count - F.col("block") * per_block).cast("int")
     slices_per_block = floor_div(item_chars - 1, max_chars) + 1
-    # Blocks are spread over the cluster while they are still short, and only then written out.
+    per_range = F.ceil(F.sqrt(last_block + 1))
+    firsts = F.sequence(F.lit(0), last_block, per_range)
+    blocks = F.sequence("first", F.least(F.col("first") + per_range - 1, last_block))
+    # Ranges of blocks are spread over the cluster while they are short, and only then written out.
     return (
-        names.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
-        .repartition(shuffle_partitions(touchpoints.sparkSession), "regarding", "block")
+        names.withColumn("first", F.explode(firsts))
+        .repartition(shuffle_partitions(touchpoints.sparkSession), "regarding", "first")
+        .withColumn("block", F.explode(blocks))
         .select("*", F.posexplode(cut_into_slices(F.repeat("item", repeats), max_chars)))
         .select(
             *names.drop("item").columns,

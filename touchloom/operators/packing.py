@@ -70,19 +70,17 @@ def _as_batch(rows: list[dict]) -> pa.RecordBatch:
 def _endings(sizes: np.ndarray, limit: int) -> dict:
     """For each row that could open the slice's first new batch: batches opened and final fill."""
     offsets = np.append(0, np.cumsum(sizes[(sizes > 0) & (sizes <= limit)], dtype=np.int64))
-    next_start = (np.searchsorted(offsets, offsets + limit, side="right") - 1).tolist()
-    end, offsets = len(offsets) - 1, offsets.tolist()
-    opened, fills = [0] * (end + 1), [0] * (end + 1)
-    for start in reversed(range(end)):
-        following = next_start[start]
-        opened[start] = opened[following] + 1
-        fills[start] = fills[following] if following < end else offsets[end] - offsets[start]
-    reachable = slice(next_start[0] + 1)
+    next_start, end = np.searchsorted(offsets, offsets + limit, side="right") - 1, len(offsets) - 1
+    # Doubling the jumps from batch to batch leads every row to the start of its last batch.
+    last_start, jumps = np.where(next_start < end, next_start, np.arange(end + 1)), next_start < end
+    while (next_start[last_start] < end).any():
+        last_start, jumps = last_start[last_start], np.add(jumps, jumps[last_start], dtype=np.int64)
+    openers = np.arange(next_start[0] + 1)
     return {
         "total": offsets[end],
-        "offsets": offsets[reachable],
-        "opened": opened[reachable],
-        "fills": fills[reachable],
+        "offsets": offsets[openers],
+        "opened": np.where(openers < end, jumps[openers] + 1, 0),
+        "fills": offsets[end] - offsets[last_start[openers]],
     }
 
 
@@ -134,10 +132,17 @@ def _number_rows(
         for group, sizes, first_batch, first_fill in runs:
             if group != current:
                 current, number, fill = group, int(first_batch[0]), int(first_fill[0])
-            for weight in sizes.tolist():
-                if fill + weight <= limit:
-                    fill += weight
-                elif weight <= limit:
-                    number, fill = number + 1, weight
-                numbers.append(number if weight <= limit else None)
-        yield batch.select(columns).append_column("batch_no", pa.array(numbers, pa.int64()))
+            opened, fill = _batches_opened(np.where(sizes <= limit, sizes, 0), fill, limit)
+            numbers.append(number + opened)
+            number = numbers[-1][-1]
+        numbers = pa.array(np.concatenate(numbers), mask=batch[size].to_numpy() > limit)
+        yield batch.select(columns).append_column("batch_no", numbers)
+
+
+def _batches_opened(sizes: np.ndarray, fill: int, limit: int) -> tuple[np.ndarray, int]:
+    """How many batches have been opened by each row, and the final fill. It steps by batches."""
+    offsets = np.cumsum(np.append(fill, sizes), dtype=np.int64)
+    opens, batch_start = np.zeros(len(sizes), np.int64), 0
+    while (row := offsets.searchsorted(batch_start + limit, "right") - 1) < len(sizes):
+        opens[row], batch_start = 1, offsets[row]
+    return np.cumsum(opens), offsets[-1] - batch_start
