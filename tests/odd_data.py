@@ -175,6 +175,9 @@ def tables() -> dict[str, list]:
             lambda: [chance.randrange(40)],
         ),
         "feedback_requests": with_copies([request(number) for number in range(150)]),
+        "erasure_requests": with_copies(
+            [(n, at(n), asked) for n, asked in enumerate([" {C1}", "c1", "c2", "n3", "", "nobody"])]
+        ),
     }
 
 

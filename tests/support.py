@@ -119,6 +119,13 @@ def settings(spark, values: dict):
                 spark.conf.set(name, value)
 
 
+def fields_of(request) -> dict:
+    if isinstance(request, tuple):
+        return request._asdict()
+    names = ("instruction", "history", "max_tokens", "customer_id", "attempt")
+    return {name: getattr(request, name) for name in names}
+
+
 class CallRecorder:
     """Wraps models so that each request that reaches them on an executor leaves a file."""
 
@@ -134,7 +141,7 @@ class CallRecorder:
             client = connect()
 
             def call(request):
-                (folder / uuid.uuid4().hex).write_text(json.dumps(request._asdict()))
+                (folder / uuid.uuid4().hex).write_text(json.dumps(fields_of(request)))
                 if fails(request):
                     raise ConnectionError("no route")
                 return client(request)
@@ -151,9 +158,9 @@ class CallRecorder:
         return [json.loads(path.read_text()) for path in new]
 
 
-def saved_per_task(folder: Path) -> list[int]:
-    """How many chat answers each task that had any has saved under ``folder/work``."""
-    parts = folder.glob("work/chat_answers/*/*/part-*")
+def saved_per_task(folder: Path, kind: str = "chat") -> list[int]:
+    """How many answers each task that had any has saved under ``folder/work``."""
+    parts = folder.glob(f"work/{kind}_answers/*/*/part-*")
     return [rows for part in parts if (rows := pq.read_metadata(part).num_rows)]
 
 

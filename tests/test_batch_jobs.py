@@ -7,13 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import activities, activity, bag, records, stopping_before
+from tests.support import activities, activity, at, bag, event, frame, records, stopping_before
 from touchloom import schemas
+from touchloom.operators.events import decode, quarantined
 from touchloom.plans import ingest, publish, serve, upkeep
-from touchloom.queries.events import replay_touchpoints
+from touchloom.queries.events import repair_quarantined_events, replay_touchpoints
 from touchloom.sources.dataset import Dataset
-from touchloom.sources.streams import FolderStream
+from touchloom.sources.streams import OVERSIZED, FolderStream, LimitedStream
 from touchloom.sources.tables import read_table
+from touchloom.streaming.landing import landed_feedback, quarantine_of
 
 
 @pytest.fixture
@@ -44,6 +46,78 @@ def test_ingest_accounts_for_every_row_and_can_be_repeated(spark, data, stream,
     assert {tuple(event) for event in published(stream)} == {schemas.TOUCHPOINT_KEYS}
 
 
+def test_reports_count_what_was_written_and_not_what_was_offered(spark, stream, tmp_path):
+    rows = [activity(f"a{n}", ("c1", "Ada") if n % 3 else None) for n in range(9)]
+    for export in (rows[:3], rows):
+        report = ingest.ingest(activities(spark, *export), stream, f"{tmp_path}/rejected", "run")
+        assert (report.read["email"], report.published, report.rejected) == (3, 2, 1)
+    assert len(published(stream)) == 2
+
+
+def test_an_event_beyond_the_limit_is_kept_whole_and_counted(spark, stream, tmp_path):
+    fields = dict(zip(schemas.TOUCHPOINT_KEYS, ["2/1/2024 1:00:00 AM", "c", None, None, "é" * 9]))
+    fitting = json.dumps(fields, ensure_ascii=False, separators=(",", ":"))
+    limited = LimitedStream(stream, len(fitting.encode()), f"{tmp_path}/large")
+    export = activities(spark, *(activity("a", ("c", None), "é" * 9 + more) for more in ("", "!")))
+    for _ in range(2):
+        report = ingest.ingest(export, limited, f"{tmp_path}/rejected", "run", at(60))
+        assert (report.read["email"], report.published, report.oversized) == (2, 1, 1)
+    assert bag(stream.read(), "payload") == bag([(fitting.encode(),)])
+    large = fitting.replace('é"', 'é!"').encode()
+    aside = read_table(spark, limited.oversized_folder, OVERSIZED)
+    assert bag(aside) == bag([(large, len(large), "too_large")])
+
+
+def test_repairs_land_once_and_leave_the_rest_in_quarantine(spark, tmp_path):
+    # Damaged payloads, made up for the test.
+    cases = {
+        b'{"CUSTOMERID":"a","customer":1.50}': ("key_case", "a", "1.50"),
+        b'{"customerId":null,"CustomerID":7}': ("key_case", "7", None),
+        b' [ {"customerId":"b","customerid":"c"} ]\n': ("unwrapped", "c", None),
+        b'{"CustomerId":"a","customerid":null,"Customer":"Ada"}': ("unrepaired", None, None),
+        b'[{"customerId":"a"},{"customerId":"b"}]': ("unrepaired", None, None),
+        b'[[{"customerId":"a"}]]': ("unrepaired", None, None),
+        '{"cuſtomerId":"a"}'.encode(): ("unrepaired", None, None),
+        b'{"CUSTOMERID":"a"} tail': ("unrepaired", None, None),
+        b'[{"customerId":"\xff"}]': ("unrepaired", None, None),
+    }
+    events = frame(spark, [event(n, 0, payload) for n, payload in enumerate(cases)], schemas.EVENT)
+    quarantine, table = quarantine_of(spark, str(tmp_path)), landed_feedback(spark, str(tmp_path))
+    quarantine.append(quarantined(decode(events)), "start")
+    with stopping_before("/quarantine/"):
+        publish.repair_quarantine(quarantine, table, schemas.FEEDBACK_KEYS)
+    outcomes = publish.repair_quarantine(quarantine, table, schemas.FEEDBACK_KEYS)
+    found = bag(outcomes, "payload", "outcome", "customerid", "customer")
+    assert found == bag([(payload, *expected) for payload, expected in cases.items()])
+    publish.repair_quarantine(quarantine, table, schemas.FEEDBACK_KEYS)
+    assert bag(table.read(), "event_id") == bag([(0,), (1,), (2,)])
+    assert bag(quarantine.read(), "payload") == bag([(payload,) for payload in cases][3:])
+
+
+def test_repairs_of_the_sample_equal_those_by_a_plain_parser(spark, sample_folder):
+    expected = []
+    for name in schemas.STREAMS:
+        for row in records(Dataset(spark, sample_folder).read(f"{name}_events").distinct()):
+            try:
+                value = json.loads(row["payload"].decode())
+            except ValueError:
+                value = None
+            if isinstance(value, dict) and value.get("customerId") is not None:
+                continue
+            inner = value[0] if isinstance(value, list) and len(value) == 1 else value
+            fields = {k.lower(): v for k, v in inner.items()} if isinstance(inner, dict) else {}
+            if fields.get("customerid") is None:
+                expected.append((name, row["event_id"], "unrepaired", None, None))
+            else:
+                outcome = "key_case" if inner is value else "unwrapped"
+                texts = fields.get("description"), fields.get("generatedtext")
+                expected.append((name, row["event_id"], outcome, *texts))
+    found = repair_quarantined_events(spark, sample_folder)
+    columns = "stream_name", "event_id", "outcome", "description", "generatedtext"
+    assert bag(found, *columns) == bag(expected)
+    assert len(bag(found, "outcome")) > 1
+
+
 def test_triage_puts_each_row_in_one_table(data, tmp_path):
     accepted, rejected = ingest.triage(data.activities(), f"{tmp_path}/a", f"{tmp_path}/r", "run")
     key = "channel", "activityid", "versionnumber"
@@ -147,5 +221,6 @@ def test_compaction_is_laid_out_by_day_and_a_rerun_doubles_nothing(spark, data,
     assert sum(row["copies"] for row in compact) == data.touchpoints().count()
     days = {path.name.removeprefix("entry_date=") for path in tmp_path.glob("*two/entry_date=*")}
     assert len(days) == len({row["entry_date"] for row in compact})
+    assert spark.read.parquet(str(tmp_path)).count() == len(compact)
     assert "2024-01-05" in days
     assert any(row["entry_date"] is None for row in compact)

@@ -1,5 +1,6 @@
 """Jobs that call models: what is asked, what is paid for twice, and what a failure costs."""
 
+import hashlib
 import json
 import time
 from dataclasses import replace
@@ -24,6 +25,7 @@ from tests.support import (
 from touchloom import schemas
 from touchloom.models import CallPolicy
 from touchloom.models.offline import OFFLINE_CHAT, OFFLINE_IMAGE, UNRELIABLE_CHAT, opening_words
+from touchloom.operators import histories, inference
 from touchloom.plans import summaries
 from touchloom.plans.end_to_end import activities_to_feedback
 from touchloom.plans.enrich import enrich
@@ -57,6 +59,11 @@ def contacts(spark):
     )
 
 
+@pytest.fixture
+def short_pieces(monkeypatch):
+    monkeypatch.setattr(inference, "PIECE_CHARS", 9000)
+
+
 def asked_ids(recorder: CallRecorder) -> list[str]:
     return sorted(request["customer_id"] for request in recorder.take())
 
@@ -136,13 +143,13 @@ def test_answers_of_finished_tasks_outlive_a_job_that_dies(spark, tmp_path, chat
     assert 1 <= len(chats.take()) < 20
 
 
-def test_tasks_that_are_lost_and_run_again_double_nothing(spark, odd_folder):
+def test_tasks_that_are_lost_and_run_again_double_nothing(spark, odd_folder, short_pieces):
     def client_of_a_doomed_task(request):
         if TaskContext.get().attemptNumber() == 0:
             raise SystemExit("lost")
         return opening_words(request)
 
-    chat = replace(OFFLINE_CHAT, connect=lambda: client_of_a_doomed_task, max_input_chars=20_000)
+    chat = replace(OFFLINE_CHAT, connect=lambda: client_of_a_doomed_task)
     found = enrichment.enrich_customers(spark, odd_folder, chat)
     assert bag(found) == bag(run_sql(enrichment_sql.ENRICH_CUSTOMERS, odd_folder))
 
@@ -156,25 +163,113 @@ def test_waves_keep_tasks_short_and_ask_for_everything_once(spark, tmp_path, cha
     assert len(saved_per_task(tmp_path)) == 8
 
 
+def test_tasks_are_sized_by_their_calls_under_the_default_policy(spark, tmp_path):
+    rows = spark.range(3500).selectExpr(*(f"string(id) {name}" for name in histories.HISTORY_INPUT))
+    stream = FolderStream(spark, f"{tmp_path}/stream")
+    enrich(rows, stream, f"{tmp_path}/work", "run", OFFLINE_CHAT, OFFLINE_IMAGE)
+    for calls in (saved_per_task(tmp_path, kind) for kind in ("chat", "image")):
+        assert (len(calls), sum(calls)) == (4, 3500)
+        assert max(calls) <= CallPolicy().calls_per_task
+
+
+def test_a_very_long_history_takes_one_call_that_gets_all_of_it(spark, tmp_path):
+    def digest_of_pieces(request):
+        digest, pieces = hashlib.sha256(), 0
+        for pieces, piece in enumerate(request.pieces, 1):
+            digest.update(piece.encode())
+        (tmp_path / f"call-{time.monotonic_ns()}").write_text(str(pieces))
+        return json.dumps({"choices": [{"message": {"content": digest.hexdigest()}}]})
+
+    texts = [f"é{n} " * 2000 for n in range(900)]
+    rows = touchpoints(spark, *(("c1", "Guest", text) for text in texts))
+    chat = replace(OFFLINE_CHAT, connect=lambda: digest_of_pieces)
+    history = "".join(sorted(f"Email:\n{text}\n" for text in texts))
+    expected = (hashlib.sha256(history.encode()).hexdigest(), len(history), 1)
+    for run_id in ("run", "next"):
+        found = Summarizer(chat, f"{tmp_path}/work").summarize(rows, run_id)
+        assert bag(found, "generatedtext", "history_chars", "calls") == bag([expected])
+    assert [call.read_text() for call in tmp_path.glob("call-*")] == ["3"]
+    assert saved_per_task(tmp_path) == [1]
+
+
 @pytest.mark.parametrize("name", ["enrich_customers", "enrich_customers_as_coded"])
-def test_a_small_input_limit_changes_the_calls_but_not_the_result(spark, odd_folder, chats, name):
-    chat = chats.wrap(replace(OFFLINE_CHAT, max_input_chars=9000, max_tokens=400))
-    found = getattr(enrichment, name)(spark, odd_folder, chat)
+def test_short_pieces_change_neither_calls_nor_result(spark, odd_folder, chats, short_pieces, name):
+    found = getattr(enrichment, name)(spark, odd_folder, chats.wrap(OFFLINE_CHAT))
     assert bag(found) == bag(run_sql(getattr(enrichment_sql, name.upper()), odd_folder))
-    first_hand = [r["history"] for r in chats.take() if r["history"].startswith("Email:")]
-    assert len(first_hand) > found.count()
-    assert max(map(len, first_hand)) <= 9000
+    lengths = [(len(request["history"]),) for request in chats.take()]
+    assert bag(lengths) == bag(found, "history_chars")
 
 
-def test_a_long_history_fails_in_the_same_way_as_a_short_one(spark, odd_folder):
-    chat = replace(UNRELIABLE_CHAT, max_input_chars=9000)
-    found = enrichment.summarize_with_retries(spark, odd_folder, chat)
+def test_a_long_history_fails_in_the_same_way_as_a_short_one(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(inference, "PIECE_CHARS", 70)
+    found = enrichment.summarize_with_retries(spark, odd_folder)
     assert bag(found) == bag(run_sql(enrichment_sql.SUMMARIZE_WITH_RETRIES, odd_folder))
 
 
+def test_in_rounds_no_call_exceeds_the_limit_even_if_summaries_are_long(spark, tmp_path, chats):
+    words = [f"{n:03d}" * 10 for n in range(600)]
+    rows = [*(("a", "Ada", word) for word in words), ("b", "Bo", "x" * 9000), ("c", "Cy", "Hi")]
+    chat = chats.wrap(replace(OFFLINE_CHAT, in_rounds_of=4000))
+    found = Summarizer(chat, str(tmp_path)).summarize(touchpoints(spark, *rows), "run")
+    requests = chats.take()
+    assert max(len(request["history"]) for request in requests) <= 4000
+    assert bag(found, "regarding", "generatedtext", "outcome", "calls") == bag(
+        [("Ada", " ".join(words[:30]), "ok", 9), ("Bo", None, "error", 3), ("Cy", "Hi", "ok", 1)]
+    )
+    assert len(requests) == 9 + 3 + 1
+
+
+def test_running_again_pays_for_and_publishes_only_those_set_aside(
+    spark, tmp_path, contacts, chats, images
+):
+    def run(name: str, healthy: bool):
+        chat = chats.wrap(OFFLINE_CHAT, lambda r: not healthy and r.customer_id == "c5")
+        image = images.wrap(OFFLINE_IMAGE, lambda r: not healthy and r.prompt == "Thanks")
+        stream = FolderStream(spark, f"{tmp_path}/{name}/stream")
+        report = enrich(contacts, stream, f"{tmp_path}/{name}/work", "run", chat, image)
+        events = bag(stream.read(), "payload")
+        return report.published, report.set_aside, bag(report.feedback), events
+
+    rebuilt = run("rebuilt", healthy=True)
+    assert run("mended", healthy=False)[:2] == (2, 2)
+    chats.take(), images.take()
+    assert run("mended", healthy=True) == run("mended", healthy=True) == rebuilt
+    assert asked_ids(chats) == ["c5"]
+    assert sorted(request["prompt"] for request in images.take()) == ["Thanks", "Zip broke"]
+
+
+def test_resuming_keeps_a_name_whose_call_fails_and_asks_again(spark, tmp_path, contacts, chats):
+    def resume(**faults):
+        summarizer = Summarizer(chats.wrap(OFFLINE_CHAT, **faults), f"{tmp_path}/work")
+        found = summaries.resume(contacts, frame(spark, [], schemas.CHAT_CALL), summarizer, "run")
+        return {row["regarding"]: row["generatedtext"] for row in records(found)}
+
+    first = resume(fails=lambda request: request.customer_id == "c5")
+    chats.take()
+    assert (len(first), first["Sam"]) == (4, None)
+    assert resume() == first | {"Sam": "Zip broke"}
+    assert asked_ids(chats) == ["c5"]
+
+
+def test_a_name_that_failed_at_the_start_is_made_up_for(spark, tmp_path, contacts, chats):
+    def current(**faults):
+        chat = chats.wrap(OFFLINE_CHAT, **faults)
+        return CurrentSummaries(contacts, Summarizer(chat, f"{tmp_path}/work"))
+
+    start = current(fails=lambda request: request.customer_id in ("c5", "c6")).initialize("start")
+    assert bag(start.where("generatedtext IS NULL"), "regarding") == bag([("Sam",), ("Kim",)])
+    chats.take()
+    sam = event(1, 0, {"customerId": "c5", "regarding": "Sam", "description": "Again"})
+    table = current().refresh(frame(spark, [sam], schemas.EVENT), "one")
+    assert asked_ids(chats) == ["c5", "c6"]
+    assert bag(table.where("regarding IN ('Sam', 'Kim')")) == bag(
+        [("Sam", "updated", 2, "c5", "Again Zip broke"), ("Kim", "kept", 1, "c6", "Thanks")]
+    )
+
+
 def test_a_history_fails_as_a_whole_if_one_of_its_pieces_does(spark, tmp_path, chats):
     rows = touchpoints(spark, *((i, i, f"{i}{n}") for i in "ab" for n in range(4)))
-    chat = chats.wrap(replace(OFFLINE_CHAT, max_input_chars=12), lambda r: "a3" in r.history)
+    chat = chats.wrap(replace(OFFLINE_CHAT, in_rounds_of=12), lambda r: "a3" in r.history)
     found = Summarizer(chat, str(tmp_path)).summarize(rows, "run")
     assert bag(found, "regarding", "generatedtext", "outcome", "attempts", "error") == bag(
         [("a", None, "error", 3, "ConnectionError: no route"), ("b", "b0 b1 b2 b3", "ok", 1, None)]
@@ -269,9 +364,10 @@ def test_image_refresh_keeps_rows_whose_call_fails(spark, tmp_path, images):
     assert sorted(r["prompt"] for r in images.take()) == ["stale"] + ["unlucky"] * 3
     assert bag(first.where("NOT refreshed").drop("refreshed")) == bag(rows[2:])
 
+    before = bag(first.drop("refreshed"))
     second = refresh_images(first, *folders, "two", image)
     assert {request["prompt"] for request in images.take()} == {"unlucky"}
-    assert bag(second.where("NOT refreshed").drop("refreshed")) == bag(first.drop("refreshed"))
+    assert bag(second.where("NOT refreshed").drop("refreshed")) == before
 
 
 def test_the_whole_system_survives_a_stop_at_every_stage(spark, tmp_path, chats, images):

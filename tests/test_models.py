@@ -3,6 +3,8 @@
 import io
 import json
 import urllib.error
+import urllib.request
+import uuid
 
 import pytest
 
@@ -11,8 +13,15 @@ from touchloom.models import CallPolicy, ChatModel, ModelError, caller, hosted
 from touchloom.models.caller import Caller
 from touchloom.plans.summaries import Summarizer
 from touchloom.queries import enrichment, enrichment_sql
+from touchloom.session import WORK_FOLDER
 
-REQUEST = {"instruction": "Sum up.", "history": "Late", "max_tokens": 100, "customer_id": "c1"}
+REQUEST = {
+    "instruction": "Sum up.",
+    "pieces": ["La", "te"],
+    "history_chars": 4,
+    "max_tokens": 100,
+    "customer_id": "c1",
+}
 
 
 class FakeTime:
@@ -73,7 +82,7 @@ def test_each_task_keeps_to_its_share_of_the_rate_limit(time):
 def test_long_histories_use_up_the_token_limit_sooner(time):
     call = calling(["{}"], tasks=2, calls_per_minute=6000, tokens_per_minute=20_000)
     for _ in range(11):
-        call(REQUEST | {"history": "four" * 900})
+        call(REQUEST | {"pieces": ["four"] * 900, "history_chars": 3600})
     assert 60 <= time.now <= 67
 
 
@@ -142,25 +151,83 @@ def test_a_hosted_model_runs_on_executors_with_threads(spark, tmp_path):
 def test_hosted_models_come_from_session_settings(spark):
     with pytest.raises(hosted.NotConfiguredError):
         hosted.configured_chat(spark)
-    values = {"url": "https://chat.invalid", "model": "small", "tasks": 3, "maxInputChars": 9000}
+    values = {"url": "https://chat.invalid", "model": "small", "tasks": 3, "inRoundsOf": 9000}
     with settings(spark, {f"spark.touchloom.chat.{name}": v for name, v in values.items()}):
         chat = hosted.configured_chat(spark)
-    assert (chat.name, chat.policy.tasks, chat.max_input_chars) == ("small", 3, 9000)
+    assert (chat.name, chat.policy.tasks, chat.in_rounds_of) == ("small", 3, 9000)
 
 
-@pytest.mark.parametrize(
-    ("query", "statement"),
+def test_a_history_beyond_memory_is_sent_as_it_is_read(monkeypatch):
+    def echo(request, timeout):
+        assert not isinstance(request.data, bytes)
+        return io.BytesIO(b"".join(request.data))
+
+    monkeypatch.setattr(hosted, "_BUFFERED_CHARS", 3)
+    endpoint = hosted.Endpoint("https://chat.invalid", "small", open_url=echo)
+    pieces = {"pieces": iter(['"é\n', "😀\\"])}
+    body = json.loads(Caller(hosted.hosted_chat(endpoint, CallPolicy()))(REQUEST | pieces).response)
+    assert body["messages"][1] == {"role": "user", "content": '"é\n😀\\'}
+
+
+def test_only_https_addresses_are_fetched():
+    fetch = Caller(hosted.https_fetcher(open_url=lambda address, timeout: io.BytesIO(b"picture")))
+    assert fetch({"address": "https://images.invalid/a.png"}).response == b"picture"
+    assert fetch({"address": "file:///etc/hostname"})[:2] == (None, 1)
+
+
+hosted_queries = pytest.mark.parametrize(
+    ("kind", "query", "statement", "key", "answer"),
     [
-        (enrichment.summarize_with_hosted_model, enrichment_sql.ENRICH_CUSTOMERS),
-        (enrichment.illustrate_with_hosted_model, enrichment_sql.ILLUSTRATE_SUMMARIES),
+        (
+            "chat",
+            enrichment.summarize_with_hosted_model,
+            enrichment_sql.ENRICH_CUSTOMERS,
+            "regarding",
+            "generatedtext",
+        ),
+        (
+            "image",
+            enrichment.illustrate_with_hosted_model,
+            enrichment_sql.ILLUSTRATE_SUMMARIES,
+            "generatedtext",
+            "imageurl",
+        ),
     ],
     ids=["chat", "image"],
 )
-def test_a_dry_run_covers_every_row_and_says_that_it_is_one(
-    spark, odd_folder, caplog, query, statement
+
+
+@hosted_queries
+def test_without_a_service_every_row_says_so(
+    spark, odd_folder, kind, query, statement, key, answer
+):
+    found = query(spark, odd_folder)
+    assert bag(found, key) == bag(run_sql(statement, odd_folder).select([key]))
+    expected = (None, "not_configured", f"spark.touchloom.{kind}.url is not set")
+    assert set(bag(found, answer, "outcome", "error")) == {expected}
+
+
+@hosted_queries
+def test_a_service_is_asked_once_per_row_and_not_again_after_a_restart(
+    spark, odd_folder, tmp_path, monkeypatch, kind, query, statement, key, answer
 ):
-    found, expected = query(spark, odd_folder), run_sql(statement, odd_folder)
-    shared = [name for name in found.columns if name in expected.column_names]
-    assert bag(found, *shared) == bag(expected.select(shared))
-    assert set(bag(found, "model", "outcome")) == {("offline-stand-in", "ok")}
-    assert "Dry run" in caplog.text
+    # The service's answer is made up for the test.
+    wordy = "word " * 31
+    body = json.dumps({"choices": [{"message": {"content": wordy}}], "data": [{"url": wordy}]})
+
+    def open_url(request, timeout):
+        (tmp_path / f"call-{uuid.uuid4().hex}").touch()
+        return io.BytesIO(body.encode())
+
+    monkeypatch.setattr(urllib.request, "in_process", open_url, raising=False)
+    service = {"url": "https://a.invalid", "model": "m", "transport": "urllib.request:in_process"}
+    values = {f"spark.touchloom.{kind}.{name}": value for name, value in service.items()}
+    values |= {f"spark.touchloom.{kind}.callsPerMinute": "inf", WORK_FOLDER: str(tmp_path)}
+    rows = run_sql(statement, odd_folder).num_rows
+    with settings(spark, values):
+        for _ in range(2):
+            found = query(spark, odd_folder)
+            assert bag(found, answer, "outcome", "model") == {(wordy, "ok", "m"): rows}
+            assert len(list(tmp_path.glob("call-*"))) == len(bag(found, key)) == rows
+    assert found.dtypes == query(spark, odd_folder).dtypes
+    assert kind == "image" or set(bag(found, "too_long")) == {(True,)}

@@ -34,6 +34,10 @@ def test_a_payload_is_parsed_once_and_not_shuffled(data):
     assert not any("payload" in line for line in found.splitlines() if "Aggregate" in line)
 
 
+def test_packing_sends_no_payload_to_python(data):
+    assert "payload" not in plan_of(events.pack_batches(data.read("touchpoint_events"), 600))
+
+
 def test_histories_that_fit_take_one_scan_and_one_shuffle(data):
     found = plan_of(histories.histories_by_name(data.touchpoints(), 1_000_000))
     assert (found.count("FileScan"), found.count("Exchange")) == (1, 1)

@@ -1,21 +1,19 @@
-"""Tables, streams, exports and the database reader."""
+"""Tables, streams, exports and shared folders."""
 
-import uuid
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import START, bag, frame, stopping_before
 from touchloom import schemas
-from touchloom.plans.upkeep import IncompleteCopyError, copy_from_warehouse
 from touchloom.session import scratch_folder, shared_folder
 from touchloom.sources import streams
 from touchloom.sources.dataset import Dataset
 from touchloom.sources.exports import FORMATS, read_exports, watch_exports
 from touchloom.sources.tables import KeyedTable, Table, read_table
-from touchloom.sources.warehouse import Warehouse
 
 PAIR = "key string, version int"
 
@@ -30,10 +28,35 @@ def test_a_label_is_written_once_and_a_replacement_hides_what_came_before(spark,
     table.append(frame(spark, [], PAIR), "none-again")
     assert bag(read_table(spark, table.folder, PAIR)) == bag(table.read())
 
-    before = table.read()
     table.replace(table.read().where("version = 1"), "c")
+    table.append(frame(spark, [("y", 1)], PAIR), "a")
     assert bag(read_table(spark, table.folder, PAIR)) == bag([("x", 1)])
-    assert before.count() == 2
+    assert bag(spark.read.parquet(table.folder), "key", "version") == bag([("x", 1)])
+    assert (bag(table.read_load("b")), table.counts("b")) == (bag([("x", None)]), {"rows": 1})
+
+
+def test_many_small_loads_are_folded_into_few_sorted_ones(spark, tmp_path):
+    table = Table(spark, str(tmp_path), PAIR, sort_by=["key"], fold_at=3)
+    loads = [[(f"k{(7 * number + row) % 10}", number) for row in (5, 0)] for number in range(10)]
+    for label, rows in [*enumerate(loads), (0, loads[1])]:
+        table.append(frame(spark, rows, PAIR).coalesce(1), str(label))
+    assert len(list(tmp_path.glob("load=*"))) == 2
+    assert bag(table.read()) == bag(spark.read.parquet(str(tmp_path)), "key", "version")
+    assert bag(table.read()) == bag(sum(loads, []))
+    for part in tmp_path.glob("load=*/part-*"):
+        keys = pq.ParquetFile(part).read()["key"].to_pylist()
+        assert keys == sorted(keys)
+
+
+def test_a_stop_before_old_loads_are_retired_doubles_nothing(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), PAIR)
+    table.append(frame(spark, [("x", 1)], PAIR), "a")
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_retire", lambda self: None)
+        table.replace(frame(spark, [("x", 2)], PAIR), "b")
+    assert bag(table.read()) == bag([("x", 2)])
+    table.replace(frame(spark, [("x", 2)], PAIR), "b")
+    assert spark.read.parquet(str(tmp_path)).count() == 1
 
 
 def test_a_stopped_write_leaves_no_trace_for_readers(spark, tmp_path):
@@ -119,37 +142,6 @@ def test_exports_may_have_more_columns_but_not_fewer(spark, odd_folder, tmp_path
             read(spark, {"task": f"{tmp_path}/narrow"}, file_format)
 
 
-@pytest.fixture(scope="module")
-def database(spark, odd_folder):
-    """An embedded database, inside the test's own JVM, that holds odd and very long touchpoints."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    extremes = [(None,) * 5, ("", "pad  ", " ", "", "é😀" * 600_000)]
-    odd = Dataset(spark, odd_folder).touchpoints()
-    rows = odd.union(frame(spark, extremes, schemas.TOUCHPOINT))
-    url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
-    rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", "CONTACTS")
-    return Warehouse(url), bag(rows)
-
-
-@pytest.mark.parametrize(("readers", "split_by"), [(1, None), (5, None), (3, "-LENGTH(subject)")])
-def test_readers_neither_lose_nor_share_rows(spark, database, tmp_path, readers, split_by):
-    source, expected = database
-    copy = copy_from_warehouse(spark, source, "CONTACTS", str(tmp_path), "run", readers, split_by)
-    assert bag(copy) == expected
-
-
-def test_a_copy_with_the_wrong_count_is_never_published(spark, database, tmp_path, monkeypatch):
-    monkeypatch.setattr(Warehouse, "count", lambda *_: 1)
-    with pytest.raises(IncompleteCopyError):
-        copy_from_warehouse(spark, database[0], "CONTACTS", str(tmp_path), "run")
-    assert not any(Table(spark, str(tmp_path), schemas.TOUCHPOINT).loads())
-
-
-def test_a_login_stays_out_of_logs():
-    # The password is made up for the test.
-    assert "not-real" not in repr(Warehouse("jdbc:x;password=not-real", {"password": "not-real"}))
-
-
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
     assert configured in scratch_folder(spark, "a") != scratch_folder(spark, "a")

@@ -175,6 +175,18 @@ def test_a_late_event_joins_two_bursts_and_an_open_one_waits(spark, feed, tmp_pa
     assert [request["history"] for request in chats.take()] == ["Email:\nongoing\n"]
 
 
+def test_a_burst_whose_call_failed_is_tried_again_by_the_next_batch(spark, feed, tmp_path):
+    def deliver(number: int, is_down: bool):
+        rows = arrow_table([event(number, 0, {"customerId": f"c{number}"})], schemas.EVENT)
+        pq.write_table(rows, f"{feed.inbox.location(TOUCHPOINTS)}/{number}.parquet")
+        chat = CallRecorder(tmp_path).wrap(OFFLINE_CHAT, fails=lambda request: is_down)
+        job = BurstSummaries(spark, feed.work, chat).follow(feed.inbox.watch(TOUCHPOINTS))
+        return bag(job.drain(), "outcome")
+
+    assert deliver(1, is_down=True) == {("error",): 1}
+    assert deliver(2, is_down=False) == {("ok",): 2}
+
+
 def test_each_activity_version_is_published_or_rejected_once(spark, feed):
     stream = FolderStream(spark, f"{feed.work}/stream")
     rejected = feed.run(

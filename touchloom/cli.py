@@ -12,19 +12,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from touchloom import schemas
-from touchloom.models.hosted import configured_chat, configured_image
+from touchloom.models.hosted import configured_chat, configured_image, https_fetcher
 from touchloom.models.offline import OFFLINE_CHAT, OFFLINE_IMAGE
 from touchloom.operators import histories
-from touchloom.operators.feedback import served_for
-from touchloom.plans import end_to_end, publish, serve, upkeep
+from touchloom.plans import end_to_end, erasure, pictures, publish, serve, upkeep
 from touchloom.plans import enrich as enrich_jobs
 from touchloom.plans import ingest as ingest_jobs
 from touchloom.queries.catalog import all_queries
 from touchloom.session import build_session
 from touchloom.sources import exports
-from touchloom.sources.streams import open_stream
+from touchloom.sources.dataset import TABLES
+from touchloom.sources.streams import EventStream, LimitedStream, open_stream
 from touchloom.sources.tables import read_table
-from touchloom.sources.warehouse import Warehouse
+from touchloom.sources.warehouse import SqlTable, Warehouse, configured_table
 from touchloom.streaming import landing
 from touchloom.streaming.bursts import BurstSummaries
 from touchloom.streaming.ingest import ingest_versions
@@ -39,7 +39,8 @@ HISTORIES = {
 
 RECORDS = {"touchpoints": schemas.TOUCHPOINT, "feedback": schemas.FEEDBACK}
 
-_CURRENT = "current:"
+_CURRENT, _SQL = "current:", "sql:"
+_TABLE_HELP = f"a location, or {_SQL}TABLE in the database of spark.touchloom.warehouse.*"
 _MODEL_HELP = "'hosted' (see the spark.touchloom.* settings), 'offline', or module:attribute"
 _OPTIONS = {
     "emails": {"help": "location of the email export"},
@@ -47,11 +48,17 @@ _OPTIONS = {
     "phonecalls": {"help": "location of the phone call export"},
     "file_format": {"choices": exports.FORMATS, "help": "format of the exports"},
     "stream": {"help": "event stream: a folder, or kafka://host:port/topic"},
-    "touchpoints": {"help": "location of the touchpoint table"},
-    "feedback": {"help": f"location of the feedback table, or {_CURRENT}FOLDER of keep-current"},
+    "max_bytes": {"type": int, "help": "largest event to publish; others go to FOLDER/oversized"},
+    "stream_name": {"choices": schemas.STREAMS, "help": "which kind of events FOLDER has landed"},
+    "touchpoints": {"help": f"touchpoint table: {_TABLE_HELP}"},
+    "feedback": {"help": f"feedback table: {_TABLE_HELP}, or {_CURRENT}FOLDER of keep-current"},
+    "into": {"help": f"{_SQL}TABLE to land in instead of FOLDER/table"},
+    "archive": {"help": "folder that keeps the pictures"},
+    "address": {"help": "address under which that folder is served"},
+    "fetcher": {"help": "module:attribute of a Fetcher to use instead of plain HTTPS"},
     "chat_calls": {"help": "location of the log of chat calls"},
     "image_calls": {"help": "location of the log of image calls"},
-    "requests": {"help": "location of the log of lookups"},
+    "requests": {"help": "location of the log of lookups, or of requests for erasure"},
     "folder": {"help": "folder in which the job keeps its tables and progress"},
     "output": {"help": "folder for the result"},
     "run_id": {"help": "name of this run; give the same one again to finish a stopped run"},
@@ -69,36 +76,64 @@ _OPTIONS = {
     "password_variable": {"help": "environment variable that holds the database password"},
     "readers": {"type": int, "help": "number of parallel connections"},
     "split_by": {"help": "integer SQL expression by which readers share the rows"},
+    "ranges_of": {"help": "indexed column of GUIDs of which each reader takes a range instead"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "folder that holds the tables under their usual names"},
 }
 
 
 def ingest(
-    spark, emails, tasks, phonecalls, stream, folder, run_id, file_format="parquet", clock=None
+    spark,
+    emails,
+    tasks,
+    phonecalls,
+    stream,
+    folder,
+    run_id,
+    file_format="parquet",
+    clock=None,
+    max_bytes=None,
 ):
     """Publish a touchpoint event for every linked activity."""
     activities = exports.read_exports(spark, _channels(emails, tasks, phonecalls), file_format)
-    events = open_stream(spark, stream)
+    events = _sink(spark, stream, folder, max_bytes)
     print(ingest_jobs.ingest(activities, events, f"{folder}/rejected", run_id, clock))
 
 
 def ingest_changes(
-    spark, emails, tasks, phonecalls, stream, folder, run_id, file_format="parquet", clock=None
+    spark,
+    emails,
+    tasks,
+    phonecalls,
+    stream,
+    folder,
+    run_id,
+    file_format="parquet",
+    clock=None,
+    max_bytes=None,
 ):
     """Publish only the touchpoints that are new or changed since the last run."""
     activities = exports.read_exports(spark, _channels(emails, tasks, phonecalls), file_format)
-    events = open_stream(spark, stream)
+    events = _sink(spark, stream, folder, max_bytes)
     changes = ingest_jobs.ingest_changes(activities, events, folder, run_id, clock)
     changes.groupBy("change_kind").count().show()
 
 
 def watch_exports(
-    spark, emails, tasks, phonecalls, stream, folder, file_format="parquet", every=None
+    spark,
+    emails,
+    tasks,
+    phonecalls,
+    stream,
+    folder,
+    file_format="parquet",
+    every=None,
+    max_bytes=None,
 ):
     """Publish each new activity version as the exports grow."""
     activities = exports.watch_exports(spark, _channels(emails, tasks, phonecalls), file_format)
-    ingest_versions(activities, open_stream(spark, stream), folder).start(every).awaitTermination()
+    events = _sink(spark, stream, folder, max_bytes)
+    ingest_versions(activities, events, folder).start(every).awaitTermination()
 
 
 def land_touchpoints(spark, stream, folder, every=None, batch_limit=None):
@@ -107,11 +142,13 @@ def land_touchpoints(spark, stream, folder, every=None, batch_limit=None):
     landing.land_touchpoints(events, folder).start(every).awaitTermination()
 
 
-def enrich(spark, touchpoints, stream, folder, run_id, chat, image, history="by-name"):
+def enrich(
+    spark, touchpoints, stream, folder, run_id, chat, image, history="by-name", max_bytes=None
+):
     """Summarize and illustrate every customer, and publish the feedback."""
     report = enrich_jobs.enrich(
-        read_table(spark, touchpoints, schemas.TOUCHPOINT),
-        open_stream(spark, stream),
+        _table(spark, touchpoints, schemas.TOUCHPOINT),
+        _sink(spark, stream, folder, max_bytes),
         folder,
         run_id,
         _model(spark, chat, configured_chat, OFFLINE_CHAT),
@@ -121,10 +158,19 @@ def enrich(spark, touchpoints, stream, folder, run_id, chat, image, history="by-
     print(report)
 
 
-def land_feedback(spark, stream, folder, every=None, batch_limit=None):
-    """Append the feedback stream to FOLDER/table, exactly once."""
+def land_feedback(spark, stream, folder, every=None, batch_limit=None, into=None):
+    """Append the feedback stream to FOLDER/table, or to a database's table, exactly once."""
     events = open_stream(spark, stream).watch(batch_limit)
-    landing.land_feedback(events, folder).start(every).awaitTermination()
+    table = configured_table(spark, into.removeprefix(_SQL), schemas.FEEDBACK) if into else None
+    landing.land_feedback(events, folder, table).start(every).awaitTermination()
+
+
+def repair(spark, folder, stream_name):
+    """Land the events in FOLDER/quarantine whose only faults are key case or a list around them."""
+    landed, keys = landing.LANDINGS[stream_name]
+    quarantine = landing.quarantine_of(spark, folder)
+    outcomes = publish.repair_quarantine(quarantine, landed(spark, folder), keys)
+    outcomes.groupBy("outcome").count().show()
 
 
 def keep_current(spark, stream, feedback, folder, every=None, batch_limit=None):
@@ -150,7 +196,11 @@ def export(spark, feedback, output):
 
 def lookup(spark, feedback, customer_id):
     """Print the feedback row served for one customer id."""
-    row = served_for(_feedback(spark, feedback), customer_id).first()
+    if feedback.startswith(_SQL):
+        table = configured_table(spark, feedback.removeprefix(_SQL), schemas.FEEDBACK)
+    else:
+        table = _feedback(spark, feedback)
+    row = serve.look_up(table, customer_id).first()
     print(json.dumps(dict(zip(schemas.FEEDBACK_KEYS, row))) if row else "not found")
     return 0 if row else NOT_FOUND
 
@@ -175,18 +225,19 @@ def run_all(
     )
 
 
-def replay(spark, touchpoints, stream, run_id):
+def replay(spark, touchpoints, stream, run_id, folder=None, max_bytes=None):
     """Publish the landed touchpoints as events again."""
-    landed = read_table(spark, touchpoints, schemas.TOUCHPOINT)
-    print(f"{publish.replay_touchpoints(landed, open_stream(spark, stream), run_id)} events")
+    landed = _table(spark, touchpoints, schemas.TOUCHPOINT)
+    events = _sink(spark, stream, folder, max_bytes)
+    print(f"{publish.replay_touchpoints(landed, events, run_id)} events")
 
 
-def publish_saved(spark, chat_calls, image_calls, stream, folder, run_id):
+def publish_saved(spark, chat_calls, image_calls, stream, folder, run_id, max_bytes=None):
     """Publish the feedback that logged model calls add up to, calling no model."""
     publish.publish_saved_feedback(
         read_table(spark, chat_calls, schemas.CHAT_CALL),
         read_table(spark, image_calls, schemas.IMAGE_CALL),
-        open_stream(spark, stream),
+        _sink(spark, stream, folder, max_bytes),
         f"{folder}/rejected",
         run_id,
     )
@@ -194,7 +245,7 @@ def publish_saved(spark, chat_calls, image_calls, stream, folder, run_id):
 
 def compact(spark, touchpoints, output, run_id):
     """Fold the copies in the touchpoint table into a typed table laid out by day."""
-    upkeep.compact_touchpoints(read_table(spark, touchpoints, schemas.TOUCHPOINT), output, run_id)
+    upkeep.compact_touchpoints(_table(spark, touchpoints, schemas.TOUCHPOINT), output, run_id)
 
 
 def refresh_images(spark, feedback, output, folder, run_id, image, clock=None):
@@ -203,6 +254,23 @@ def refresh_images(spark, feedback, output, folder, run_id, image, clock=None):
     upkeep.refresh_images(_feedback(spark, feedback), output, folder, run_id, model, clock)
 
 
+def archive_images(spark, feedback, output, folder, run_id, archive, address, fetcher=None):
+    """Store the pictures for good, and point the feedback at the stored copies."""
+    client = pkgutil.resolve_name(fetcher) if fetcher else https_fetcher()
+    store, rows = pictures.Archive(archive, address), _feedback(spark, feedback)
+    rows = pictures.archive_images(rows, output, folder, run_id, store, client)
+    rows.groupBy("outcome").count().show()
+
+
+def erase(spark, requests, touchpoints, feedback, chat_calls, image_calls, output, chat):
+    """Write the four tables to OUTPUT without the requested customers and their words."""
+    locations = zip(erasure.PERSONAL_TABLES, (touchpoints, feedback, chat_calls, image_calls))
+    tables = {name: _table(spark, location, TABLES[name]) for name, location in locations}
+    model = _model(spark, chat, configured_chat, OFFLINE_CHAT)
+    wanted = read_table(spark, requests, schemas.ERASURE_REQUEST)
+    print(erasure.erase_customers(wanted, tables, output, model))
+
+
 def copy_warehouse(
     spark,
     url,
@@ -214,14 +282,15 @@ def copy_warehouse(
     password_variable=None,
     readers=8,
     split_by=None,
+    ranges_of=None,
 ):
     """Copy the touchpoint or feedback table out of a SQL database."""
     login = {"user": user} if user else {}
     if password_variable:
         login["password"] = os.environ[password_variable]
-    upkeep.copy_from_warehouse(
-        spark, Warehouse(url, login), table, output, run_id, readers, split_by, RECORDS[holds]
-    )
+    warehouse = Warehouse(url, login)
+    source = SqlTable(spark, warehouse, table, RECORDS[holds], readers, split_by, ranges_of)
+    upkeep.copy_from_warehouse(source, output, run_id)
 
 
 def query(spark, name, data, output=None):
@@ -240,6 +309,7 @@ COMMANDS = (
     land_touchpoints,
     enrich,
     land_feedback,
+    repair,
     keep_current,
     summarize_bursts,
     export,
@@ -250,6 +320,8 @@ COMMANDS = (
     publish_saved,
     compact,
     refresh_images,
+    archive_images,
+    erase,
     copy_warehouse,
     query,
 )
@@ -259,13 +331,27 @@ def _channels(*locations: str) -> dict[str, str]:
     return dict(zip(schemas.CHANNELS, locations, strict=True))
 
 
+def _sink(spark: SparkSession, stream: str, folder: str | None, limit: int | None) -> EventStream:
+    if limit is None:
+        return open_stream(spark, stream)
+    if not folder:
+        raise ValueError("--max-bytes needs a --folder for the oversized events")
+    return LimitedStream(open_stream(spark, stream), limit, f"{folder}/oversized")
+
+
+def _table(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    if location.startswith(_SQL):
+        return configured_table(spark, location.removeprefix(_SQL), schema).read()
+    return read_table(spark, location, schema)
+
+
 def _feedback(spark: SparkSession, location: str) -> DataFrame:
     if location.startswith(_CURRENT):
         table = landing.current_feedback(spark, location.removeprefix(_CURRENT))
         if not table.changes.live_loads():
             raise FileNotFoundError(f"There is no serving table at {location}")
         return table.read().select(*(key.lower() for key in schemas.FEEDBACK_KEYS))
-    return read_table(spark, location, schemas.FEEDBACK)
+    return _table(spark, location, schemas.FEEDBACK)
 
 
 def _model(spark: SparkSession, choice: str, hosted: Callable, offline):

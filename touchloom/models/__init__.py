@@ -4,9 +4,20 @@ from touchloom.models.interface import (
     CallPolicy,
     ChatModel,
     ChatRequest,
+    Fetcher,
+    FetchRequest,
     ImageModel,
     ImageRequest,
     ModelError,
 )
 
-__all__ = ["CallPolicy", "ChatModel", "ChatRequest", "ImageModel", "ImageRequest", "ModelError"]
+__all__ = [
+    "CallPolicy",
+    "ChatModel",
+    "ChatRequest",
+    "FetchRequest",
+    "Fetcher",
+    "ImageModel",
+    "ImageRequest",
+    "ModelError",
+]

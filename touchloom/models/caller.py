@@ -3,16 +3,20 @@
 import random
 import threading
 import time
+from itertools import count
 from typing import NamedTuple
 
-from touchloom.models.interface import ChatModel, ImageModel
+from touchloom.models.interface import Service
 
 # The rule of thumb by which services estimate a request's tokens for their rate limits.
 _CHARS_PER_TOKEN = 4
 
 
 class Reply(NamedTuple):
-    """The body of the answer, or else the last error, and the number of tries it took."""
+    """The body of the answer, or else the last error, and the number of tries it took.
+
+    With neither, the request is due for another try.
+    """
 
     response: str | None
     attempts: int
@@ -22,7 +26,7 @@ class Reply(NamedTuple):
 class Caller:
     """One task's connection to a model. It may be shared by the task's threads."""
 
-    def __init__(self, model: ChatModel | ImageModel):
+    def __init__(self, model: Service):
         self._client = model.connect()
         self._request_type = model.request_type
         self._policy = model.policy
@@ -31,21 +35,26 @@ class Caller:
 
     def __call__(self, fields: dict) -> Reply:
         """Send one request until it is answered or the attempts are used up."""
-        spacing = self._spacing(fields)
-        for attempt in range(1, self._policy.max_attempts + 1):
-            self._wait_for_turn(spacing)
-            try:
-                request = self._request_type(**fields, attempt=attempt)
-                return Reply(self._client(request), attempt, None)
-            except Exception as error:
-                if attempt == self._policy.max_attempts or not getattr(error, "retryable", True):
-                    return Reply(None, attempt, f"{type(error).__name__}: {error}")
-                backoff = self._policy.backoff_seconds * 2 ** (attempt - 1)
-                time.sleep(getattr(error, "retry_after", None) or backoff * random.uniform(0.5, 1))
+        replies = (self.try_once(fields, attempt) for attempt in count(1))
+        return next(reply for reply in replies if reply.response is not None or reply.error)
+
+    def try_once(self, fields: dict, attempt: int) -> Reply:
+        """Make one attempt. If another is due, wait until it may be made."""
+        self._wait_for_turn(self._spacing(fields))
+        try:
+            request = self._request_type(**fields, attempt=attempt)
+            return Reply(self._client(request) or "", attempt, None)
+        except Exception as error:
+            if attempt >= self._policy.max_attempts or not getattr(error, "retryable", True):
+                return Reply(None, attempt, f"{type(error).__name__}: {error}")
+            backoff = self._policy.backoff_seconds * 2 ** (attempt - 1)
+            time.sleep(getattr(error, "retry_after", None) or backoff * random.uniform(0.5, 1))
+            return Reply(None, attempt, None)
 
     def _spacing(self, fields: dict) -> float:
         """The seconds of this task's share of the rate limits that a request uses up."""
         chars = sum(len(value) for value in fields.values() if isinstance(value, str))
+        chars += fields.get("history_chars", 0)
         tokens = chars / _CHARS_PER_TOKEN + fields.get("max_tokens", 0)
         minutes = max(1 / self._policy.calls_per_minute, tokens / self._policy.tokens_per_minute)
         return 60 * minutes * (self._policy.tasks or 1)

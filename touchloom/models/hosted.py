@@ -2,9 +2,10 @@
 
 import json
 import os
+import pkgutil
 import urllib.error
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,8 @@ from touchloom.models.interface import (
     CallPolicy,
     ChatModel,
     ChatRequest,
+    Fetcher,
+    FetchRequest,
     ImageModel,
     ImageRequest,
     ModelError,
@@ -21,8 +24,8 @@ from touchloom.models.interface import (
 # Client errors that pass with time: request timeout and too many requests.
 _TRANSIENT_STATUSES = (408, 429)
 
-# Leaves room for the instruction and the answer in a context of 16,000 tokens.
-_DEFAULT_INPUT_CHARS = 32_000
+# A longer history is sent as it is read, in a chunked body.
+_BUFFERED_CHARS = 4_000_000
 
 
 class NotConfiguredError(LookupError):
@@ -44,7 +47,7 @@ class Endpoint:
     timeout_seconds: float = 120.0
     open_url: Callable = urllib.request.urlopen
 
-    def connect(self) -> Callable[[dict], str]:
+    def connect(self) -> Callable[[bytes | Iterable[bytes]], str]:
         """A function that posts a JSON body. A missing key fails the job, not every single call."""
         credentials = {}
         if self.key_variable:
@@ -52,9 +55,8 @@ class Endpoint:
             is_bearer = self.key_header.lower() == "authorization"
             credentials[self.key_header] = f"Bearer {key}" if is_bearer else key
 
-        def post(body: dict) -> str:
-            content = json.dumps({"model": self.model, **body}).encode()
-            request = urllib.request.Request(self.url, content)
+        def post(body: bytes | Iterable[bytes]) -> str:
+            request = urllib.request.Request(self.url, body)
             request.add_header("Content-Type", "application/json")
             for name, value in credentials.items():
                 request.add_unredirected_header(name, value)
@@ -77,23 +79,26 @@ def _as_model_error(error: urllib.error.HTTPError) -> ModelError:
 
 
 def hosted_chat(
-    endpoint: Endpoint, policy: CallPolicy, max_input_chars: int = _DEFAULT_INPUT_CHARS
+    endpoint: Endpoint, policy: CallPolicy, in_rounds_of: int | None = None
 ) -> ChatModel:
     """A chat model at an endpoint. Customers' words go in as user content, never as orders."""
 
+    def body(request: ChatRequest) -> Iterator[bytes]:
+        system, user = {"role": "system", "content": request.instruction}, {"role": "user"}
+        fields = {"model": endpoint.model, "max_tokens": request.max_tokens}
+        frame = json.dumps(fields | {"messages": [system, user | {"content": ""}]})
+        before, _, after = frame.rpartition('""')
+        yield f'{before}"'.encode()
+        yield from (json.dumps(piece)[1:-1].encode() for piece in request.pieces)
+        yield f'"{after}'.encode()
+
     def connect() -> Callable[[ChatRequest], str]:
         post = endpoint.connect()
         return lambda request: post(
-            {
-                "messages": [
-                    {"role": "system", "content": request.instruction},
-                    {"role": "user", "content": request.history},
-                ],
-                "max_tokens": request.max_tokens,
-            }
+            body(request) if request.history_chars > _BUFFERED_CHARS else b"".join(body(request))
         )
 
-    return ChatModel(endpoint.model, connect, max_input_chars=max_input_chars, policy=policy)
+    return ChatModel(endpoint.model, connect, in_rounds_of=in_rounds_of, policy=policy)
 
 
 def hosted_image(endpoint: Endpoint, policy: CallPolicy) -> ImageModel:
@@ -101,17 +106,35 @@ def hosted_image(endpoint: Endpoint, policy: CallPolicy) -> ImageModel:
 
     def connect() -> Callable[[ImageRequest], str]:
         post = endpoint.connect()
+        fixed = {"model": endpoint.model, "n": 1, "response_format": "url"}
         return lambda request: post(
-            {"prompt": request.prompt, "size": request.size, "n": 1, "response_format": "url"}
+            json.dumps(fixed | {"prompt": request.prompt, "size": request.size}).encode()
         )
 
     return ImageModel(endpoint.model, connect, policy=policy)
 
 
+def https_fetcher(
+    policy: CallPolicy = CallPolicy(threads=4), open_url: Callable = urllib.request.urlopen
+) -> Fetcher:
+    """Downloads pictures. Addresses come from data, so any but HTTPS are refused."""
+
+    def fetch(request: FetchRequest) -> bytes:
+        if not request.address.startswith("https://"):
+            raise ModelError("Not an HTTPS address", retryable=False)
+        try:
+            with open_url(request.address, timeout=Endpoint.timeout_seconds) as response:
+                return response.read()
+        except urllib.error.HTTPError as error:
+            raise _as_model_error(error) from None
+
+    return Fetcher("https", lambda: fetch, policy)
+
+
 def configured_chat(spark: SparkSession) -> ChatModel:
     """The chat model that the ``spark.touchloom.chat.*`` settings describe."""
-    limit = spark.conf.get("spark.touchloom.chat.maxInputChars", str(_DEFAULT_INPUT_CHARS))
-    return hosted_chat(*_configured(spark, "chat"), max_input_chars=int(limit))
+    rounds = spark.conf.get("spark.touchloom.chat.inRoundsOf", None)
+    return hosted_chat(*_configured(spark, "chat"), in_rounds_of=int(rounds) if rounds else None)
 
 
 def configured_image(spark: SparkSession) -> ImageModel:
@@ -132,6 +155,7 @@ def _configured(spark: SparkSession, kind: str) -> tuple[Endpoint, CallPolicy]:
         model=spark.conf.get(f"{prefix}.model"),
         key_variable=setting("keyVariable"),
         key_header=setting("keyHeader", "Authorization"),
+        open_url=pkgutil.resolve_name(setting("transport", "urllib.request:urlopen")),
     )
     policy = CallPolicy(
         max_attempts=int(setting("maxAttempts", "3")),

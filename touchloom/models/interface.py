@@ -5,20 +5,32 @@ model's ``connect`` builds one client per Spark task, so clients themselves need
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
 
-class ChatRequest(NamedTuple):
-    """One try at a summary. Answer with ``{"choices": [{"message": {"content": ...}}]}``."""
+@dataclass
+class ChatRequest:
+    """One try at a summary. Answer with ``{"choices": [{"message": {"content": ...}}]}``.
+
+    The history comes as ``pieces`` in order. Those of a long one are fetched only as they are read,
+    and can be read once, so a client can pass on a history that would not fit into memory.
+    """
 
     instruction: str
-    history: str
+    pieces: Iterable[str]
+    history_chars: int
     max_tokens: int
     customer_id: str | None
     attempt: int
 
+    @property
+    def history(self) -> str:
+        """The whole history as one text."""
+        self.pieces = ["".join(self.pieces)]
+        return self.pieces[0]
+
 
 class ImageRequest(NamedTuple):
     """One try at a picture. Answer with ``{"data": [{"url": ...}]}``."""
@@ -28,6 +40,13 @@ class ImageRequest(NamedTuple):
     attempt: int
 
 
+class FetchRequest(NamedTuple):
+    """One try at downloading a picture. Answer with its bytes."""
+
+    address: str
+    attempt: int
+
+
 class ModelError(Exception):
     """A failed call that says whether, and after how many seconds, to try again.
 
@@ -44,9 +63,9 @@ class ModelError(Exception):
 class CallPolicy:
     """How hard a service may be pressed.
 
-    ``tasks`` fixes the number of Spark tasks that call it, each with ``threads`` calls in flight;
-    None keeps the partitions of the input. A fixed number of tasks works in waves of about
-    ``calls_per_task`` calls each, which is the most that a lost executor can cost per task.
+    A Spark task makes about ``calls_per_task`` calls, ``threads`` at a time, and that is the most
+    that a lost task can cost. ``tasks`` limits how many call the service at once, by working in
+    waves; with None the cluster runs as many as it can.
     ``calls_per_minute`` and ``tokens_per_minute`` hold for all tasks together, retries included.
     The wait before a retry starts at ``backoff_seconds`` and doubles.
     """
@@ -69,15 +88,17 @@ class CallPolicy:
 
 @dataclass(frozen=True)
 class ChatModel:
-    """A summarizing model. Histories over ``max_input_chars`` are summarized piece by piece.
+    """A summarizing model. It gets each history in one call, however long that is.
 
-    Saved answers are only reused for a model of the same ``name``.
+    For a model that cannot take that, name ``in_rounds_of``: a history of more characters is then
+    summarized in pieces, and those summaries in turn, with no call getting more. Saved answers are
+    only reused for a model of the same ``name``.
     """
 
     name: str
     connect: Callable[[], Callable[[ChatRequest], str]]
     max_tokens: int = 100
-    max_input_chars: int = 4_000_000
+    in_rounds_of: int | None = None
     policy: CallPolicy = CallPolicy()
     request_type: ClassVar[type] = ChatRequest
 
@@ -91,3 +112,16 @@ class ImageModel:
     size: str = "1024x1024"
     policy: CallPolicy = CallPolicy()
     request_type: ClassVar[type] = ImageRequest
+
+
+@dataclass(frozen=True)
+class Fetcher:
+    """A way to download pictures. It is paced and retried as a model is."""
+
+    name: str
+    connect: Callable[[], Callable[[FetchRequest], bytes]]
+    policy: CallPolicy = CallPolicy()
+    request_type: ClassVar[type] = FetchRequest
+
+
+Service = ChatModel | ImageModel | Fetcher

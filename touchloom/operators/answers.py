@@ -6,26 +6,30 @@ ever happen inside a write, and all later steps read what was written.
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, count, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchloom.functions.responses import well_formed
 from touchloom.functions.text import fingerprint
-from touchloom.models import CallPolicy, ChatModel, ImageModel
-from touchloom.models.caller import Caller, Reply
+from touchloom.models.caller import Caller
+from touchloom.models.interface import CallPolicy, Service
+from touchloom.operators.lookup import Lookup
 from touchloom.operators.ordered import first_per_group
-from touchloom.session import spill_measured
+from touchloom.session import checkpoint_measured, spill_measured
 from touchloom.sources import files
 
 OUTCOME_COLUMNS = ("outcome", "attempts", "error")
 
 _REPLY = "struct<response: string, attempts: int, error: string>"
+_ARROW_REPLY = pa.struct({"response": pa.string(), "attempts": pa.int32(), "error": pa.string()})
+_ANSWER = f"request_key binary, reply {_REPLY}, result string, outcome string, run_id string"
 
 # With this committer a task's file stays as soon as the task is done, even if its job dies.
 _COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
@@ -33,11 +37,10 @@ _COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 @dataclass(frozen=True)
 class AnswerLog:
-    """A folder that keeps every answer of a model.
+    """A folder that keeps every answer of a model, each of them once.
 
     A usable answer is reused by any run that sends the same request. An answer without a result
-    is only reused within its own run, and a call that failed is always made again. Every pass
-    also writes the answers that it reused, so those of earlier full runs may be expired.
+    is only reused within its own run, and a call that failed is always made again.
     """
 
     folder: str
@@ -46,47 +49,76 @@ class AnswerLog:
     def ask(
         self,
         rows: DataFrame,
-        model: ChatModel | ImageModel,
+        model: Service,
         result_path: str,
-        distinct_by: Sequence[str],
+        distinct_by: Sequence[Column | str] = (),
     ) -> DataFrame:
         """Replace the struct column ``request`` by ``result`` and the outcome of its call.
 
         The columns ``distinct_by`` tell apart rows whose requests are equal. ``outcome`` is 'ok',
         'no_choice' for an answer with nothing at ``result_path``, or 'error', also if the request
         is null.
+
+        A request too long for one row may come as several, numbered from 0 in ``part_no``, which
+        differ only in that and in the request's ``pieces``. They make one call and one row.
         """
-        fields = (f"request.{name}" for name in rows.schema["request"].dataType.names)
-        key = fingerprint(F.lit(model.name), *distinct_by, *fields)
+        carried = rows.drop("request", "part_no").columns
+        if "part_no" not in rows.columns:
+            rows = rows.withColumn("part_no", F.lit(None).cast("bigint"))
+        key = fingerprint(F.lit(model.name), *distinct_by, F.to_json("request"))
+        is_first = F.zeroifnull("part_no") == 0
+        measures = {"calls": F.count_if(is_first), "parts": F.count("part_no")}
+        pending, size = checkpoint_measured(rows.withColumn("request_key", key), **measures)
+        if size["parts"]:
+            pending = _with_joint_keys(pending, carried)
+
+        columns = [*carried, "result", "outcome", "reply.attempts", "reply.error"]
+        if not files.exists(rows.sparkSession, self.folder):
+            return self._call(pending, model, result_path, **size).select(*columns)
+        saved = self._saved_answers(pending.where(is_first))
+        size["calls"] -= saved.row_count
+        fresh = self._call(saved.join(pending, "anti"), model, result_path, **size)
+        reused = saved.join(pending.where(is_first), "inner")
+        return fresh.select(*columns).union(reused.select(*columns))
+
+    def _saved_answers(self, requests: DataFrame) -> Lookup:
+        """The best reusable answer to each request that has one. No other answer is shuffled."""
+        outcome = F.col("outcome")
+        reusable = (outcome == "ok") | ((outcome == "no_choice") & (F.col("run_id") == self.run_id))
+        reader = requests.sparkSession.read.schema(_ANSWER)
+        log = reader.parquet(self.folder, recursiveFileLookup=True).where(reusable)
+        wanted = Lookup(requests.select("request_key"), ["request_key"]).join(log, "semi")
+        best = first_per_group(wanted, ["request_key"], [outcome != "ok", "reply"])
+        return Lookup(best, ["request_key"])
+
+    def _call(
+        self, pending: DataFrame, model: Service, result_path: str, calls: int, parts: int
+    ) -> DataFrame:
+        """Make the calls, and return their answers as saved."""
+        folder = f"{self.folder}/pass-{uuid.uuid4().hex}"
         response = F.col("reply.response")
         result = F.get_json_object(well_formed(response), result_path)
         outcome = F.when(F.col("result").isNotNull(), "ok").when(response.isNull(), "error")
-
-        pending = self._with_saved_replies(rows.withColumn("request_key", key))
-        folder = f"{self.folder}/pass-{uuid.uuid4().hex}"
-        for wave in _waves(pending, model.policy):
-            replies = wave.mapInArrow(partial(_call, model=model), wave.drop("request").schema)
-            answers = replies.withColumn("result", result).withColumns(
-                {"outcome": outcome.otherwise("no_choice"), "run_id": F.lit(self.run_id)}
-            )
-            answers.write.mode("append").options(**_COMMIT_EACH_TASK).parquet(folder)
-
-        saved = rows.sparkSession.read.schema(answers.schema).parquet(folder)
-        carried = rows.drop("request").columns
-        return saved.select(*carried, "result", "outcome", "reply.attempts", "reply.error")
-
-    def _with_saved_replies(self, keyed: DataFrame) -> DataFrame:
-        """Add ``reply`` where one can be reused, and drop those rows' requests."""
-        spark = keyed.sparkSession
-        if not files.exists(spark, self.folder):
-            return keyed.withColumn("reply", F.lit(None).cast(_REPLY))
-        outcome = F.col("outcome")
-        reusable = (outcome == "ok") | ((outcome == "no_choice") & (F.col("run_id") == self.run_id))
-        schema = f"request_key binary, reply {_REPLY}, outcome string, run_id string"
-        saved = spark.read.schema(schema).parquet(self.folder, recursiveFileLookup=True)
-        best = first_per_group(saved.where(reusable), ["request_key"], [outcome != "ok", "reply"])
-        joined = keyed.join(best.select("request_key", "reply"), "request_key", "left")
-        return joined.withColumn("request", F.when(F.col("reply").isNull(), F.col("request")))
+        is_due_again = response.isNull() & F.col("reply.error").isNull()
+        replied = pending.drop("request", "part_no").withColumn("reply", F.lit(None).cast(_REPLY))
+        parts_last = F.isnotnull("part_no"), "request_key", "part_no"
+        for attempt in count(1):
+            for wave in _waves(pending, calls, model.policy):
+                wave = wave.sortWithinPartitions(*parts_last) if parts else wave
+                replies = wave.mapInArrow(partial(_reply, model, attempt), replied.schema)
+                answers = replies.withColumn("result", result).withColumns(
+                    {"outcome": outcome.otherwise("no_choice"), "run_id": F.lit(self.run_id)}
+                )
+                answers.write.mode("append").options(**_COMMIT_EACH_TASK).parquet(folder)
+            saved = pending.sparkSession.read.schema(answers.schema).parquet(folder)
+            if not parts:
+                return saved
+            # No task holds all parts of a request, so another try has to send them anew.
+            due = saved.where(is_due_again & (F.col("reply.attempts") == attempt))
+            again = Lookup(due.select("request_key"), ["request_key"])
+            if not again.row_count:
+                return saved.where(~is_due_again)
+            pending, calls = again.join(pending, "semi"), again.row_count
 
 
 def succeeded(answers: DataFrame) -> DataFrame:
@@ -99,39 +131,58 @@ def failed(answers: DataFrame) -> DataFrame:
     return answers.where("outcome <> 'ok'")
 
 
-def _waves(pending: DataFrame, policy: CallPolicy) -> Iterator[DataFrame]:
-    """Deal the requests out to the policy's tasks, in as many waves as keep each task short."""
-    if not policy.tasks:
-        yield pending
+def _with_joint_keys(requests: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Give all parts of a request one key, which depends on each of them and on their order."""
+    whole = F.when(F.col("part_no").isNotNull(), fingerprint(F.to_json(F.struct(*carried))))
+    requests = requests.withColumn("_whole", whole)
+    sums = (F.bit_xor(F.xxhash64(F.lit(lane), "part_no", "request_key")) for lane in range(2))
+    joint = requests.dropna(subset="_whole").groupBy("_whole")
+    joint = Lookup(joint.agg(fingerprint(F.hex("_whole"), *sums).alias("_joint")), ["_whole"])
+    keyed = joint.join(requests).withColumn("request_key", F.coalesce("_joint", "request_key"))
+    return keyed.drop("_whole", "_joint")
+
+
+def _waves(pending: DataFrame, calls: int, policy: CallPolicy) -> Iterator[DataFrame]:
+    """Deal the requests out to tasks by their number, in waves if only some tasks may run."""
+    tasks = max(1, math.ceil(calls / policy.calls_per_task))
+    if not policy.tasks or tasks <= policy.tasks:
+        yield pending.repartition(policy.tasks or tasks, "request_key")
         return
-    lots = 2**32
+    lots, waves = 2**32, math.ceil(tasks / policy.tasks)
     # Sorted by lot, the stored requests let each wave skip nearly all that is not its own.
     drawn = pending.select(F.pmod(F.xxhash64("request_key"), F.lit(lots)).alias("_lot"), "*")
-    stored, size = spill_measured(drawn.sortWithinPartitions("_lot"), calls=F.count("request"))
-    # Rows that need no call are not held back by the number of tasks.
-    yield stored.where("request IS NULL").drop("_lot")
-    requests = stored.where("request IS NOT NULL")
-    waves = math.ceil(size["calls"] / (policy.tasks * policy.calls_per_task))
+    stored, _ = spill_measured(drawn.sortWithinPartitions("_lot"), rows=F.count("*"))
     for wave in range(waves):
         own = F.col("_lot").between(lots * wave // waves, lots * (wave + 1) // waves - 1)
-        yield requests.where(own).drop("_lot").repartition(policy.tasks, "request_key")
+        yield stored.where(own).drop("_lot").repartition(policy.tasks, "request_key")
 
 
-def _call(
-    batches: Iterator[pa.RecordBatch], model: ChatModel | ImageModel
+def _reply(
+    model: Service, attempt: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Fill in the ``reply`` of every row that has none yet."""
-    caller = Caller(model)
+    """Answer a task's requests. Those in parts come last and in order, and get one ``attempt``."""
+    caller, batches = Caller(model), iter(batches)
+
+    def reply_to(request: dict | None) -> tuple:
+        return caller(request) if request else (None, 0, "A call that it builds on failed")
 
-    def reply_to(request: dict | None, saved: dict | None) -> dict:
-        if saved is not None:
-            return saved
-        reply = caller(request) if request else Reply(None, 0, "A call that it builds on failed")
-        return reply._asdict()
+    def with_replies(rows: pa.RecordBatch, replies: Iterable[tuple]) -> pa.RecordBatch:
+        rest = rows.drop_columns(["request", "part_no"])
+        return rest.append_column("reply", pa.array(list(replies), _ARROW_REPLY))
 
     with ThreadPoolExecutor(model.policy.threads) as pool:
         each = pool.map if model.policy.threads > 1 else map
         for batch in batches:
-            replies = list(each(reply_to, batch["request"].to_pylist(), batch["reply"].to_pylist()))
-            rest = batch.drop_columns(["request", "reply"])
-            yield rest.append_column("reply", pa.array(replies, batch["reply"].type))
+            whole = batch[: batch["part_no"].null_count]
+            yield with_replies(whole, each(reply_to, whole["request"].to_pylist()))
+            if len(whole) < len(batch):
+                batches = chain([batch[len(whole) :]], batches)
+                break
+
+    rows = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    for _, parts in groupby(rows, key=lambda part: part["request_key"][0].as_py()):
+        first = next(parts)
+        requests = (part["request"][0].as_py() for part in chain([first], parts))
+        pieces = chain.from_iterable(request["pieces"] for request in requests)
+        fields = first["request"][0].as_py() | {"pieces": pieces}
+        yield with_replies(first, [caller.try_once(fields, attempt)])

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchloom import schemas
-from touchloom.functions.payloads import encode_payload, parse_json_object
+from touchloom.functions.payloads import encode_payload, parse_ignoring_key_case, parse_json_object
+from touchloom.operators.lookup import Lookup
 from touchloom.operators.ordered import slice_in_order
 from touchloom.operators.packing import pack_in_order
 from touchloom.session import checkpoint, shuffle_partitions
@@ -14,14 +15,17 @@ from touchloom.session import checkpoint, shuffle_partitions
 EVENT_ORDER = ("enqueued_at", "event_id")
 
 
-def encode_touchpoints(touchpoints: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
+def encode_touchpoints(
+    touchpoints: DataFrame, headers: Sequence[str] = (), shortest: bool = False
+) -> DataFrame:
     """A JSON ``payload`` per touchpoint, beside the columns named in ``headers``."""
-    return touchpoints.select(encode_payload(schemas.TOUCHPOINT_KEYS).alias("payload"), *headers)
+    payload = encode_payload(schemas.TOUCHPOINT_KEYS, shortest)
+    return touchpoints.select(payload.alias("payload"), *headers)
 
 
-def encode_feedback(feedback: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
-    """A JSON ``payload`` per feedback row, beside the columns named in ``headers``."""
-    return feedback.select(encode_payload(schemas.FEEDBACK_KEYS).alias("payload"), *headers)
+def encode_feedback(feedback: DataFrame, shortest: bool = False) -> DataFrame:
+    """A JSON ``payload`` per feedback row."""
+    return feedback.select(encode_payload(schemas.FEEDBACK_KEYS, shortest).alias("payload"))
 
 
 def decode(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -59,6 +63,24 @@ def quarantined(decoded: DataFrame) -> DataFrame:
     return rejects.select("event_id", "enqueued_at", "reject_reason", "payload")
 
 
+def repair(rejects: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Decode quarantined events leniently, adding a column per key and the ``outcome``.
+
+    Keys may be in any case ('key_case'), and the object may be a list's only element ('unwrapped').
+    An event that still has no id is 'unrepaired', and gets no values.
+    """
+    text = F.try_validate_utf8(F.col("payload").cast("string"))
+    trimmed, record = F.btrim(text, F.lit(" \t\r\n")), F.col("_record")
+    is_list = trimmed.startswith("[") & trimmed.endswith("]")
+    inner = F.when(is_list, F.substring(trimmed, 2, F.length(trimmed) - 2)).otherwise(text)
+    parsed = F.explode_outer(F.array(parse_ignoring_key_case(F.col("_text"), keys)))
+    rows = rejects.withColumn("_text", inner).withColumn("_record", parsed)
+    lands = record["customerId"].isNotNull()
+    outcome = F.when(~lands, "unrepaired").when(is_list, "unwrapped").otherwise("key_case")
+    values = (F.when(lands, record[key]).alias(key.lower()) for key in keys)
+    return rows.select(*rejects.columns, outcome.alias("outcome"), *values)
+
+
 def once_per_event(events: DataFrame) -> DataFrame:
     """Drop redeliveries. On a stream this remembers every id, so that none can come too late."""
     return events.dropDuplicates(["event_id"])
@@ -70,15 +92,25 @@ def valid_events(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def pack_batches(events: DataFrame, max_bytes: int) -> DataFrame:
-    """Each event once, in order, with its ``size_bytes`` and its shard's ``batch_no``.
+    """Each event once, in order and without its payload, with ``size_bytes`` and ``batch_no``.
 
-    The number is null for an event that fits no batch.
+    Batches are numbered within their shard. The number is null for an event that fits no batch.
     """
-    sized = once_per_event(events).withColumn("size_bytes", F.length("payload").cast("bigint"))
+    size = F.length("payload").cast("bigint").alias("size_bytes")
+    sized = once_per_event(events.select("shard_id", *EVENT_ORDER, size))
     sliced = slice_in_order(sized, ["shard_id"], EVENT_ORDER)
     return pack_in_order(sliced, ["shard_id"], "size_bytes", max_bytes)
 
 
+def in_sending_order(events: DataFrame, packed: DataFrame) -> DataFrame:
+    """The events to which :func:`pack_batches` gave a batch, each once, sorted, with payloads."""
+    numbers = packed.where("batch_no IS NOT NULL").select("event_id", "size_bytes", "batch_no")
+    order = ["shard_id", *EVENT_ORDER]
+    # Copies meet in the sort, so dropping them takes no shuffle of its own.
+    numbered = Lookup(numbers, ["event_id"]).join(events, "inner").repartitionByRange(*order)
+    return numbered.dropDuplicates(order).sortWithinPartitions(*order)
+
+
 def fill_single_batch(events: DataFrame, max_bytes: int) -> DataFrame:
     """Tell in ``is_sent`` which events get through if each shard sends just one batch.
 

@@ -2,8 +2,9 @@
 
 from dataclasses import replace
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchloom.functions.clock import floor_div
@@ -11,56 +12,105 @@ from touchloom.functions.prompts import Wording
 from touchloom.functions.responses import CHAT_TEXT, IMAGE_URL
 from touchloom.models import ChatModel, ImageModel
 from touchloom.operators.answers import OUTCOME_COLUMNS, AnswerLog
-from touchloom.operators.histories import join_in_order
+from touchloom.operators.histories import join_in_order, split
+from touchloom.operators.lookup import Lookup
+
+# How much of a history travels in one row on its way to the model. It changes no call.
+PIECE_CHARS = 4_000_000
 
 # The columns in which the pieces and partial summaries of one history differ from each other.
 _PIECE_COLUMNS = {"piece_no", "input_count", "history", "failure", "generatedtext", "is_final"}
 
-# A generous bound on the average length of the tokens in a model's answer.
-_MAX_CHARS_PER_TOKEN = 10
+# A round that leaves more than this share of a history's text would never get to one summary.
+_LEAST_PROGRESS = 0.9
+_TOO_WORDY = {
+    "generatedtext": None,
+    "outcome": "error",
+    "attempts": 1,
+    "error": "The summaries are hardly shorter than their input",
+}
+
+
+def piece_chars(chat: ChatModel) -> int:
+    """The length of the pieces in which :func:`summarize` wants histories for a model."""
+    return chat.in_rounds_of or PIECE_CHARS
 
 
 def summarize(pieces: DataFrame, chat: ChatModel, log: AnswerLog, wording: Wording) -> DataFrame:
-    """One row per history, with its ``generatedtext`` and the outcome of its last call.
+    """One row per history, with its ``generatedtext``, the outcome, and the number of ``calls``.
 
-    A history in one piece takes one call. Longer ones are summarized piece by piece, and then
-    their summaries in groups until one is left, so the model reads all of the text and no call
-    gets more than it can take.
+    A history takes one call, whose task reads the pieces in order as the client asks for them.
+    Only a model that names ``in_rounds_of`` gets several.
     """
-    fan_in = max(2, chat.max_input_chars // (chat.max_tokens * _MAX_CHARS_PER_TOKEN))
-    finished = []
-    level = summarize_pieces(pieces, chat, log, wording, 1)
-    while not level.where("piece_no > 0").isEmpty():
-        level = mark_final(level, fan_in)
-        finished.append(level.where("is_final"))
-        merged = merge_summaries(level, fan_in)
-        level = summarize_pieces(merged, chat, log, wording, len(finished) + 1)
-    columns = [*_history_columns(level), "generatedtext", *OUTCOME_COLUMNS]
-    return reduce(DataFrame.unionByName, (rows.select(*columns) for rows in (*finished, level)))
+    if chat.in_rounds_of:
+        return _summarize_in_rounds(pieces, chat, log, wording)
+    part_no = F.when(F.length("history") < F.col("history_chars"), F.col("piece_no"))
+    request = _chat_request(chat, wording, F.col("history_chars"))
+    requests = pieces.withColumns({"request": request, "part_no": part_no})
+    answers = _at_level(log, 1).ask(requests.drop("history", "piece_no"), chat, CHAT_TEXT)
+    summaries = answers.withColumnRenamed("result", "generatedtext")
+    return summaries.withColumn("calls", F.lit(1).cast("bigint"))
+
+
+def _summarize_in_rounds(
+    pieces: DataFrame, chat: ChatModel, log: AnswerLog, wording: Wording
+) -> DataFrame:
+    """Summarize pieces, pack the summaries into pieces by length, and so on until one is left.
+
+    A history fails as a whole if one of its calls does, or if its summaries do not get shorter.
+    """
+    keys, finished = _history_columns(pieces), []
+    answer = F.struct(*_TOO_WORDY)
+    too_wordy = F.struct(*(F.lit(value).alias(name) for name, value in _TOO_WORDY.items()))
+    allowed = F.greatest(_LEAST_PROGRESS * F.sum("read"), F.lit(chat.in_rounds_of))
+    verdict = F.coalesce(
+        F.min(F.when(F.col("outcome") != "ok", answer)),
+        F.when(F.count("*") == 1, F.min(answer)),
+        F.when(F.sum(F.length("generatedtext") + 1) > allowed, too_wordy),
+    )
+    pieces = pieces.withColumn("calls", F.lit(0))
+    for level in count(1):
+        sized = pieces.withColumn("read", F.length("history"))
+        answers = summarize_pieces(sized, chat, log, wording, level)
+        calls = (F.max("calls") + F.count("*")).alias("calls")
+        histories = Lookup(answers.groupBy(*keys).agg(calls, verdict.alias("verdict")), keys)
+        decided = histories.table.where("verdict IS NOT NULL")
+        finished.append(decided.select(*keys, "verdict.*", "calls"))
+        if histories.table.where("verdict IS NULL").isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        items = histories.join(answers.drop("calls")).where("verdict IS NULL")
+        items = items.withColumn("item", F.concat("generatedtext", F.lit("\n")))
+        pieces = split(items, [*keys, "calls"], chat.in_rounds_of, ["piece_no"])
 
 
 def summarize_pieces(
     pieces: DataFrame, chat: ChatModel, log: AnswerLog, wording: Wording, level_no: int
 ) -> DataFrame:
-    """Replace each piece's ``history`` by its ``generatedtext`` and the outcome of the call.
-
-    Every level has its own part of the log, so that a small one need not search a large one's.
-    """
-    request = F.struct(
-        wording.instruction("customer").alias("instruction"),
-        "history",
-        F.lit(chat.max_tokens).alias("max_tokens"),
-        F.col("customerid").alias("customer_id"),
-    )
+    """Replace each piece's ``history`` by its own ``generatedtext`` and the outcome of the call."""
+    request = _chat_request(chat, wording, F.length("history"))
     requests = pieces.withColumn("request", F.when(F.col("history").isNotNull(), request))
-    own_log = replace(log, folder=f"{log.folder}/level-{level_no}")
-    answers = own_log.ask(requests.drop("history"), chat, CHAT_TEXT, distinct_by=["piece_no"])
+    answers = _at_level(log, level_no).ask(requests.drop("history"), chat, CHAT_TEXT, ["piece_no"])
     if "failure" in pieces.columns:
         inherited = {name: F.coalesce(f"failure.{name}", name) for name in OUTCOME_COLUMNS}
         answers = answers.withColumns(inherited).drop("failure")
     return answers.withColumnRenamed("result", "generatedtext")
 
 
+def _chat_request(chat: ChatModel, wording: Wording, history_chars: Column) -> Column:
+    return F.struct(
+        wording.instruction("customer").alias("instruction"),
+        F.array("history").alias("pieces"),
+        history_chars.alias("history_chars"),
+        F.lit(chat.max_tokens).alias("max_tokens"),
+        F.col("customerid").alias("customer_id"),
+    )
+
+
+def _at_level(log: AnswerLog, level_no: int) -> AnswerLog:
+    """Every level has its own part of the log, so a small one need not search a large one's."""
+    return replace(log, folder=f"{log.folder}/level-{level_no}")
+
+
 def mark_final(level: DataFrame, fan_in: int) -> DataFrame:
     """Add ``is_final``: whether a summary is the only one of its history."""
     siblings = Window.partitionBy(*_history_columns(level), floor_div(F.col("piece_no"), fan_in))
@@ -95,7 +145,7 @@ def illustrate(summaries: DataFrame, image: ImageModel, log: AnswerLog) -> DataF
     """Ask for one picture of each row's ``generatedtext``, adding ``imageurl`` and the outcome."""
     request = F.struct(F.col("generatedtext").alias("prompt"), F.lit(image.size).alias("size"))
     requests = summaries.withColumn("request", request)
-    answers = log.ask(requests, image, IMAGE_URL, distinct_by=summaries.columns)
+    answers = log.ask(requests, image, IMAGE_URL, summaries.drop("generatedtext").columns)
     has_no_address = F.col("result") == ""
     return answers.withColumns(
         {

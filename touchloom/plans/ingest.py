@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from touchloom import schemas
 from touchloom.functions.clock import format_entry_time, instant_or_now
 from touchloom.operators import activities as crm
-from touchloom.operators.events import encode_touchpoints
+from touchloom.plans.publish import publish_touchpoints
 from touchloom.sources.streams import EventStream
 from touchloom.sources.tables import KeyedTable, Table
 
@@ -24,11 +25,12 @@ TOUCHPOINT_CHANGE = f"{_KEY}, change_kind string, {_CONTENT}"
 
 @dataclass(frozen=True)
 class IngestReport:
-    """Rows read per channel; each was either published or rejected."""
+    """What a run has written: each row read was published, rejected or too large to publish."""
 
     read: dict[str, int]
     published: int
     rejected: int
+    oversized: int = 0
 
 
 def ingest(
@@ -40,13 +42,14 @@ def ingest(
 ) -> IngestReport:
     """Publish a touchpoint event for every linked row, and set the others aside with a reason."""
     rejects = Table(activities.sparkSession, rejects_folder, schemas.REJECTED_ACTIVITY)
-    rejects.append(crm.rejected(activities), run_id)
-    stream.publish(encode_touchpoints(crm.to_touchpoints(activities, clock)), run_id)
-
-    counts = activities.groupBy("channel").agg(F.count("*"), F.count_if(crm.is_linked())).collect()
-    read = dict.fromkeys(schemas.CHANNELS, 0) | {channel: rows for channel, rows, _ in counts}
-    published = sum(linked for _, _, linked in counts)
-    report = IngestReport(read, published, sum(read.values()) - published)
+    channels = {channel: F.col("channel") == channel for channel in schemas.CHANNELS}
+    rejects.append(crm.rejected(activities), run_id, **channels)
+    touchpoints = crm.to_touchpoints(activities, clock)
+    sent = publish_touchpoints(touchpoints, stream, run_id, ["channel"], **channels)
+
+    aside = rejects.counts(run_id)
+    read = {channel: sent[channel] + aside[channel] for channel in channels}
+    report = IngestReport(read, sent["rows"], aside["rows"], sent.get("oversized", 0))
     logger.info("Ingest %s: %s", run_id, report)
     return report
 
@@ -92,14 +95,16 @@ def ingest_changes(
     record = KeyedTable(spark, f"{state_folder}/record", TOUCHPOINT_CHANGE, crm.ACTIVITY_KEY)
     receipts = Table(spark, f"{state_folder}/receipts", "events bigint")
     stands = F.col("change_kind") != "withdrawn"
-    now = crm.to_touchpoints(crm.current_versions(activities))
-    record.upsert(crm.touchpoint_changes(record.read().where(stands), now), run_id)
 
-    receipted = {load.label for load in receipts.loads()}
-    for load in sorted(record.changes.loads()):
-        if load.kind == "add" and load.label not in receipted:
-            fresh = record.read_upsert(load.label).where(stands)
+    def publish_unreceipted() -> None:
+        for label in filterfalse(receipts.has, record.recent_upserts()):
+            fresh = record.read_upsert(label).where(stands)
             stamped = fresh.withColumn("entrytime", format_entry_time(instant_or_now(clock)))
-            stream.publish(encode_touchpoints(stamped), load.label)
-            receipts.append(fresh.agg(F.count("*").alias("events")), load.label)
+            events = publish_touchpoints(stamped, stream, label)["rows"]
+            receipts.append(spark.range(events, events + 1, numPartitions=1).toDF("events"), label)
+
+    publish_unreceipted()
+    now = crm.to_touchpoints(crm.current_versions(activities))
+    record.upsert(crm.touchpoint_changes(record.read().where(stands), now), run_id)
+    publish_unreceipted()
     return record.read_upsert(run_id)

@@ -1,42 +1,67 @@
 """Jobs around the event streams: replay, recovery, quarantine and batches for a broker."""
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchloom import schemas
 from touchloom.operators import events as event_ops
 from touchloom.operators.calls import assemble_feedback
-from touchloom.session import checkpoint_measured
+from touchloom.operators.lookup import Lookup
+from touchloom.session import checkpoint, checkpoint_measured
 from touchloom.sources.streams import EventStream
 from touchloom.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 INCOMPLETE_CALL = "call_id bigint, customer string, customerid string, reject_reason string"
+UNNAMED_FEEDBACK = f"{schemas.FEEDBACK}, reject_reason string"
 OVERSIZED_EVENT = f"{schemas.EVENT}, size_bytes bigint"
 BATCHED_EVENT = f"{OVERSIZED_EVENT}, batch_no bigint"
 
 
-def replay_touchpoints(touchpoints: DataFrame, stream: EventStream, run_id: str) -> int:
-    """Publish landed touchpoints again, exactly as they are, and return their number."""
-    return _publish_counted(event_ops.encode_touchpoints(touchpoints), stream, run_id)
+def publish_touchpoints(
+    touchpoints: DataFrame,
+    stream: EventStream,
+    label: str,
+    headers: Sequence[str] = (),
+    /,
+    **counted: Column,
+) -> dict[str, int]:
+    """Publish an event per touchpoint once per label, and return what the stream has counted."""
+    events = event_ops.encode_touchpoints(touchpoints, headers, stream.max_bytes is not None)
+    return stream.publish(events, label, **counted)
 
 
-def replay_feedback(feedback: DataFrame, stream: EventStream, run_id: str) -> int:
-    """Publish the landed feedback that has a customer name again, and return the number."""
-    named = feedback.where("customer IS NOT NULL")
-    return _publish_counted(event_ops.encode_feedback(named), stream, run_id)
+def publish_feedback(feedback: DataFrame, stream: EventStream, label: str) -> dict[str, int]:
+    """Publish an event per feedback row once per label, and return what the stream has counted."""
+    return stream.publish(event_ops.encode_feedback(feedback, stream.max_bytes is not None), label)
 
 
-def _publish_counted(events: DataFrame, stream: EventStream, run_id: str) -> int:
-    stream.publish(events, run_id)
-    published = events.count()
-    logger.info("Replay %s: %d events published", run_id, published)
-    return published
+def replay_touchpoints(touchpoints: DataFrame, stream: EventStream, run_id: str) -> int:
+    """Publish landed touchpoints again, exactly as they are, and return the number published."""
+    counts = publish_touchpoints(touchpoints, stream, run_id)
+    logger.info("Replay %s: %s", run_id, counts)
+    return counts["rows"]
+
+
+def replay_feedback(
+    feedback: DataFrame, stream: EventStream, run_id: str, rejects_folder: str | None = None
+) -> int:
+    """Publish the landed feedback that has a customer name again, and return the number published.
+
+    The rows without a name are set aside in ``rejects_folder``, if one is given.
+    """
+    if rejects_folder:
+        unnamed = feedback.where("customer IS NULL").withColumn("reject_reason", F.lit("no_name"))
+        Table(feedback.sparkSession, rejects_folder, UNNAMED_FEEDBACK).append(unnamed, run_id)
+    counts = publish_feedback(feedback.where("customer IS NOT NULL"), stream, run_id)
+    logger.info("Replay %s: %s", run_id, counts)
+    return counts["rows"]
 
 
 def publish_saved_feedback(
@@ -50,16 +75,12 @@ def publish_saved_feedback(
 
     Chat calls that lack a name, a summary or a picture are set aside with that reason.
     """
-    assembled, counts = checkpoint_measured(
-        assemble_feedback(chat_calls, image_calls),
-        published=F.count_if(F.col("reject_reason").isNull()),
-        set_aside=F.count("reject_reason"),
-    )
+    assembled = checkpoint(assemble_feedback(chat_calls, image_calls))
     rejects = Table(chat_calls.sparkSession, rejects_folder, INCOMPLETE_CALL)
     rejects.append(assembled.where("reject_reason IS NOT NULL"), run_id)
     complete = assembled.where("reject_reason IS NULL").drop("reject_reason")
-    stream.publish(event_ops.encode_feedback(complete), run_id)
-    logger.info("Saved feedback %s: %s", run_id, counts)
+    counts = publish_feedback(complete, stream, run_id)
+    logger.info("Saved feedback %s: %s, set aside: %s", run_id, counts, rejects.counts(run_id))
     return complete
 
 
@@ -79,6 +100,28 @@ def collect_quarantine(
     return table.replace(rejects.dropDuplicates(["stream_name", "event_id"]), run_id)
 
 
+def repair_quarantine(quarantine: Table, table: Table, keys: Sequence[str]) -> DataFrame:
+    """Move the events that can be repaired from a landing's quarantine to its table.
+
+    Returns every event that was in quarantine, with its ``outcome`` and values. Events land first
+    and leave the quarantine afterwards, and none lands that the table has already. So the job can
+    be stopped and repeated at will, as long as the landing itself is paused.
+    """
+    is_lost, label = F.col("outcome") == "unrepaired", f"repair-{uuid.uuid4().hex}"
+    outcomes, counts = checkpoint_measured(
+        event_ops.repair(event_ops.once_per_event(quarantine.read()), keys),
+        repaired=F.count_if(~is_lost),
+        unrepaired=F.count_if(is_lost),
+    )
+    if counts["repaired"]:
+        repaired = outcomes.where(~is_lost)
+        landed = Lookup(repaired.select("event_id"), ["event_id"]).join(table.read(), "semi")
+        table.append(repaired.join(landed, "event_id", "anti"), label)
+        quarantine.replace(outcomes.where(is_lost), label)
+    logger.info("Repair of %s: %s", quarantine.folder, counts)
+    return outcomes
+
+
 def write_batches(events: DataFrame, folder: str, run_id: str, max_bytes: int) -> DataFrame:
     """Write the tables ``batches``, sorted in sending order, and ``oversized``; return both.
 
@@ -87,13 +130,13 @@ def write_batches(events: DataFrame, folder: str, run_id: str, max_bytes: int) -
     spark = events.sparkSession
     packed = event_ops.pack_batches(events, max_bytes)
     batches = Table(spark, f"{folder}/batches", BATCHED_EVENT).append(
-        packed.where("batch_no IS NOT NULL"), run_id
+        event_ops.in_sending_order(events, packed), run_id
     )
     sized = events.withColumn("size_bytes", F.length("payload"))
-    oversized = Table(spark, f"{folder}/oversized", OVERSIZED_EVENT).append(
-        event_ops.once_per_event(sized.where(F.col("size_bytes") > max_bytes)), run_id
-    )
-    logger.info("Batches %s: %d events exceed %d bytes", run_id, oversized.count(), max_bytes)
+    aside = Table(spark, f"{folder}/oversized", OVERSIZED_EVENT)
+    too_large = sized.where(F.col("size_bytes") > max_bytes)
+    oversized = aside.append(event_ops.once_per_event(too_large), run_id)
+    logger.info("Batches %s: %d events are too large", run_id, aside.counts(run_id)["rows"])
     return batches.unionByName(oversized, allowMissingColumns=True)
 
 

@@ -1,11 +1,11 @@
 """A table of summaries that is kept current by summarizing only the names with new touchpoints."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchloom.operators.answers import succeeded
 from touchloom.operators.events import valid_events
 from touchloom.operators.histories import HISTORY_INPUT
 from touchloom.operators.lookup import Lookup
@@ -25,8 +25,8 @@ ADDED_TOUCHPOINT = "event_id bigint, regarding string, customerid string, descri
 class CurrentSummaries:
     """One summary per name over a fixed table of ``touchpoints`` and all events added since.
 
-    ``change_kind`` tells what last happened to a row: 'kept' since the start, 'inserted' or
-    'updated'.
+    ``change_kind`` is 'kept' for a name without events, 'inserted' for one that has only events,
+    and else 'updated'. A name whose call failed has no text until a later refresh gets it one.
     """
 
     def __init__(self, touchpoints: DataFrame, summarizer: Summarizer):
@@ -35,7 +35,11 @@ class CurrentSummaries:
         self.summarizer = summarizer
         self._added = Table(spark, f"{folder}/added_touchpoints", ADDED_TOUCHPOINT)
         self._table = KeyedTable(
-            spark, f"{folder}/current", f"{CURRENT_SUMMARY}, events bigint", ["regarding"]
+            spark,
+            f"{folder}/current",
+            f"{CURRENT_SUMMARY}, events bigint",
+            keys=["regarding"],
+            newest=["events"],
         )
 
     def read(self) -> DataFrame:
@@ -44,9 +48,9 @@ class CurrentSummaries:
 
     def initialize(self, run_id: str) -> DataFrame:
         """Summarize every name of the touchpoint table."""
-        summaries = succeeded(self.summarizer.summarize(self.touchpoints, run_id))
+        passes = self.summarizer.run(self.touchpoints, run_id)
         unchanged = {"change_kind": F.lit("kept"), "events": F.lit(0)}
-        self._table.upsert(summaries.withColumns(unchanged), run_id)
+        self._table.upsert(passes.outcomes().withColumns(unchanged), passes.labels[-1])
         return self.read()
 
     def refresh(self, events: DataFrame, run_id: str) -> DataFrame:
@@ -59,22 +63,28 @@ class CurrentSummaries:
         self._added.append(offered.join(self._added.read(), "event_id", "anti"), run_id)
         added = self._added.read()
 
-        stored = self._table.read().select(
-            F.col("regarding").alias("name"), F.col("events").alias("covered")
-        )
-        kind = F.when(F.col("covered").isNull(), "inserted").otherwise("updated")
+        counted = added.groupBy("regarding").agg(F.count("*").alias("events"))
+        stored = self._table.read().withColumnRenamed("events", "covered")
+        covered = F.max(F.when(F.col("generatedtext").isNotNull(), F.col("covered")))
         behind = Lookup(
-            added.groupBy("regarding")
-            .agg(F.count("*").alias("events"))
-            .join(stored, F.col("regarding").eqNullSafe(F.col("name")), "left")
+            counted.unionByName(stored, allowMissingColumns=True)
+            .groupBy("regarding")
+            .agg(F.zeroifnull(F.max("events")).alias("events"), covered.alias("covered"))
             .where("events IS DISTINCT FROM covered")
-            .select("regarding", "events", kind.alias("change_kind")),
+            .drop("covered"),
             ["regarding"],
         )
-        logger.info("Refresh %s: %d names have new touchpoints", run_id, behind.row_count)
+        logger.info("Refresh %s: %d names are behind", run_id, behind.row_count)
         if behind.row_count:
             everything = added.unionByName(self.touchpoints, allowMissingColumns=True)
             theirs = checkpoint(behind.join(everything.select(*HISTORY_INPUT), "semi"))
-            summaries = self.summarizer.summarize(theirs, run_id)
-            self._table.upsert(behind.join(succeeded(summaries), "inner"), run_id)
+            # Who is behind is decided afresh each time; the saved answers keep a restart cheap.
+            label = f"{run_id}.{uuid.uuid4().hex}"
+            kind = (
+                F.when(F.col("events") == 0, "kept")
+                .when(F.col("events") == F.col("touchpoints"), "inserted")
+                .otherwise("updated")
+            )
+            summaries = behind.join(self.summarizer.summarize(theirs, label), "inner")
+            self._table.upsert(summaries.withColumn("change_kind", kind), label)
         return self.read()

@@ -1,24 +1,25 @@
 """Summaries and pictures. Every function takes the models that it calls as arguments."""
 
 import logging
-from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchloom.analytics import usage
-from touchloom.models import ChatModel, ImageModel
+from touchloom.functions.prompts import SUMMARY_WORDS
+from touchloom.functions.text import count_tokens
+from touchloom.models import ChatModel, Fetcher, ImageModel
 from touchloom.models.hosted import NotConfiguredError, configured_chat, configured_image
-from touchloom.models.offline import OFFLINE_CHAT, OFFLINE_IMAGE, UNRELIABLE_CHAT
+from touchloom.models.offline import OFFLINE_CHAT, OFFLINE_IMAGE, UNRELIABLE_CHAT, offline_fetcher
 from touchloom.operators import calls, histories
-from touchloom.operators.answers import succeeded
-from touchloom.plans import end_to_end, summaries, upkeep
-from touchloom.plans.enrich import enrich, illustrate_stored
+from touchloom.plans import end_to_end, erasure, pictures, summaries, upkeep
+from touchloom.plans.enrich import distinct_summaries, enrich, illustrate_stored
 from touchloom.plans.refresh import CurrentSummaries
 from touchloom.plans.summaries import HistoryBuilder, Summarizer
 from touchloom.queries.defaults import CLOCK, NEXT_RUN_ID, RUN_ID
-from touchloom.session import scratch_folder
+from touchloom.session import lasting_folder, scratch_folder
 from touchloom.sources.dataset import Dataset
 from touchloom.sources.streams import FolderStream
 
@@ -70,26 +71,41 @@ def enrich_by_customer_id(
 def summarize_customers(
     spark: SparkSession, folder: str, chat: ChatModel = OFFLINE_CHAT
 ) -> DataFrame:
-    """Only the summaries of enrichment: one per name, without pictures or events."""
+    """Only the summaries of enrichment: one per name, null if its call failed."""
     outcomes = _summarizer(spark, chat).summarize(Dataset(spark, folder).touchpoints(), RUN_ID)
     summary = F.col("generatedtext").alias("generated_feedback")
-    return succeeded(outcomes).select("customerid", "customer", summary)
+    return outcomes.select("customerid", "customer", summary)
 
 
 def summarize_with_retries(
     spark: SparkSession, folder: str, chat: ChatModel = UNRELIABLE_CHAT
 ) -> DataFrame:
     """Each name's summary or failure, and the attempts that it took an unreliable model."""
-    return _summarize_all(spark, folder, chat).drop("error")
+    touchpoints = Dataset(spark, folder).touchpoints()
+    outcomes = summaries.summarize_names(touchpoints, _summarizer(spark, chat), RUN_ID)
+    return outcomes.select("regarding", "customerid", "outcome", "attempts", "generatedtext")
 
 
 def summarize_with_hosted_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each name's summary by the service in ``spark.touchloom.chat.*``, within its rate limit.
 
-    Without such a service this is a dry run, and the column ``model`` names the stand-in.
+    Answers are kept in a lasting folder, so no run pays for a history that an earlier one has paid
+    for. ``too_long`` flags a summary of over 30 words. Without such a service, no name has a
+    summary and the outcome is 'not_configured'.
     """
-    chat = _hosted_or_dry_run(spark, configured_chat, OFFLINE_CHAT)
-    return _summarize_all(spark, folder, chat).withColumn("model", F.lit(chat.name))
+    touchpoints = Dataset(spark, folder).touchpoints()
+    try:
+        chat = configured_chat(spark)
+    except NotConfiguredError as reason:
+        names = touchpoints.groupBy("regarding").agg(F.max("customerid").alias("customerid"))
+        outcomes = names.withColumns(_unanswered("generatedtext", reason))
+    else:
+        summarizer = Summarizer(chat, lasting_folder(spark, "hosted-summaries"))
+        outcomes = summarizer.summarize(touchpoints, f"{datetime.now(UTC):%Y-%m-%dT%H%M%S.%f}")
+        outcomes = outcomes.withColumn("model", F.lit(chat.name))
+    too_long = (count_tokens("generatedtext") > SUMMARY_WORDS).alias("too_long")
+    answer = "outcome", "attempts", "generatedtext", too_long, "error", "model"
+    return outcomes.select("regarding", "customerid", *answer)
 
 
 def summarize_long_histories(
@@ -137,10 +153,45 @@ def illustrate_summaries(
 def illustrate_with_hosted_model(spark: SparkSession, folder: str) -> DataFrame:
     """Those pictures by the service in ``spark.touchloom.image.*``, within its rate limit.
 
-    Without such a service this is a dry run, and the column ``model`` names the stand-in.
+    Answers are kept in a lasting folder. Addresses expire, so they are reused only under the same
+    ``spark.touchloom.image.runId``, by default the day. Without such a service, no summary has an
+    address and the outcome is 'not_configured'.
     """
-    image = _hosted_or_dry_run(spark, configured_image, OFFLINE_IMAGE)
-    return illustrate_summaries(spark, folder, image).withColumn("model", F.lit(image.name))
+    feedback = Dataset(spark, folder).feedback()
+    try:
+        image = configured_image(spark)
+    except NotConfiguredError as reason:
+        return distinct_summaries(feedback).withColumns(_unanswered("imageurl", reason))
+    run_id = spark.conf.get("spark.touchloom.image.runId", f"{datetime.now(UTC):%Y-%m-%d}")
+    drawn = illustrate_stored(feedback, lasting_folder(spark, "hosted-pictures"), run_id, image)
+    return drawn.withColumn("model", F.lit(image.name))
+
+
+def archive_images(
+    spark: SparkSession,
+    folder: str,
+    address: str = "https://archive.invalid/",
+    fetcher: Fetcher = offline_fetcher(CLOCK),
+) -> DataFrame:
+    """The feedback table after storing its pictures for good and pointing it at the copies."""
+    feedback, work = Dataset(spark, folder).feedback(), scratch_folder(spark, "archive")
+    archive = pictures.Archive(f"{work}/pictures", address)
+    return pictures.archive_images(feedback, f"{work}/feedback", work, RUN_ID, archive, fetcher)
+
+
+def erase_customers(spark: SparkSession, folder: str, chat: ChatModel = OFFLINE_CHAT) -> DataFrame:
+    """The rows of the four tables with personal data, after the requested erasures."""
+    data, output = Dataset(spark, folder), scratch_folder(spark, "erased")
+    tables = {name: data.read(name) for name in erasure.PERSONAL_TABLES}
+    report = erasure.erase_customers(data.read("erasure_requests"), tables, output, chat)
+    common = dict.fromkeys(["description", "generatedtext", "response"], "content")
+    common["regarding"] = "customer"
+    alike = (
+        rows.withColumnsRenamed(common).withColumn("table_name", F.lit(name))
+        for name, rows in report.tables.items()
+    )
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), alike)
+    return rows.select("table_name", "call_id", "customerid", "customer", "content")
 
 
 def refresh_images(
@@ -192,17 +243,8 @@ def _summarizer(spark: SparkSession, chat: ChatModel) -> Summarizer:
     return Summarizer(chat, scratch_folder(spark, "summaries"))
 
 
-def _summarize_all(spark: SparkSession, folder: str, chat: ChatModel) -> DataFrame:
-    touchpoints = Dataset(spark, folder).touchpoints()
-    outcomes = summaries.summarize_names(touchpoints, _summarizer(spark, chat), RUN_ID)
-    return outcomes.select(
-        "regarding", "customerid", "outcome", "attempts", "generatedtext", "error"
-    )
-
-
-def _hosted_or_dry_run(spark: SparkSession, configured: Callable, stand_in):
-    try:
-        return configured(spark)
-    except NotConfiguredError as reason:
-        logger.warning("Dry run with the offline stand-in, as %s", reason)
-        return stand_in
+def _unanswered(result: str, reason: NotConfiguredError) -> dict[str, Column]:
+    logger.warning("No model is called, as %s", reason)
+    nothing = F.lit(None).cast("string")
+    call = {"outcome": F.lit("not_configured"), "attempts": F.lit(0), "error": F.lit(str(reason))}
+    return {result: nothing, **call, "model": nothing}

@@ -179,3 +179,47 @@ FROM (
 )
 GROUP BY customerid, answers_to_come HAVING fruitless_calls > 0
 """
+
+ARCHIVE_IMAGES = f"""
+SELECT customer, customerid, generatedtext,
+       if(outcome = 'archived', 'https://archive.invalid/' || sha256(picture) || '.png', imageurl)
+           AS imageurl,
+       outcome, if(outcome = 'archived', octet_length(picture), NULL) AS image_bytes
+FROM (
+    SELECT *, unhex('89504E470D0A1A0A') || encode(imageurl) AS picture,
+           CASE WHEN coalesce(imageurl, '') = '' THEN 'no_image'
+                WHEN starts_with(imageurl, 'https://archive.invalid/') THEN 'kept'
+                WHEN {IMAGE_EXPIRY} <= epoch(TIMESTAMP '2024-02-26 14:37:59') THEN 'failed'
+                ELSE 'archived' END AS outcome
+    FROM generated_text
+)
+"""
+
+_IS_ERASED = """coalesce(lower(translate(customerid, '{} ', '')) IN (
+    SELECT lower(translate(customerid, '{} ', '')) FROM erasure_requests
+), false)"""
+_GOES = f"({_IS_ERASED} OR coalesce(customer IN (SELECT name FROM affected), false))"
+
+ERASE_CUSTOMERS = f"""
+WITH affected AS (
+    SELECT regarding AS name FROM activity_touchpoints WHERE {_IS_ERASED}
+    UNION SELECT customer FROM generated_text WHERE {_IS_ERASED}
+    UNION SELECT customer FROM chat_responses WHERE {_IS_ERASED}
+),
+remaining AS (SELECT * FROM activity_touchpoints WHERE NOT {_IS_ERASED})
+SELECT 'activity_touchpoints' AS table_name, NULL::BIGINT AS call_id, customerid,
+       regarding AS customer, description AS content
+FROM remaining
+UNION ALL
+SELECT 'generated_text', NULL, customerid, customer, generatedtext
+FROM generated_text WHERE NOT {_GOES}
+UNION ALL
+SELECT 'generated_text', NULL, customerid, regarding, {_SUMMARY}
+FROM {histories_by_name("remaining")} WHERE regarding IN (SELECT name FROM affected)
+UNION ALL
+SELECT 'chat_responses', call_id, customerid, customer, response
+FROM chat_responses WHERE NOT {_GOES}
+UNION ALL
+SELECT 'image_responses', call_id, NULL, NULL, response FROM image_responses
+WHERE chat_call_id NOT IN (SELECT call_id FROM chat_responses WHERE {_GOES})
+"""

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchloom import schemas
-from touchloom.operators.events import decode
+from touchloom.operators.events import decode, once_per_event, quarantined
 from touchloom.plans import publish as jobs
-from touchloom.queries.defaults import RUN_ID
+from touchloom.plans.ingest import ingest
+from touchloom.queries.defaults import CLOCK, RUN_ID
 from touchloom.session import scratch_folder
 from touchloom.sources.dataset import Dataset
-from touchloom.sources.streams import FolderStream
+from touchloom.sources.streams import OVERSIZED, FolderStream, LimitedStream
+from touchloom.sources.tables import Table
+from touchloom.streaming.landing import LANDINGS, quarantine_of
 
 BATCH_BYTES = 8192
 
@@ -50,6 +53,52 @@ def quarantine_events(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.collect_quarantine(streams, scratch_folder(spark, "quarantine"), RUN_ID)
 
 
+def repair_quarantined_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each quarantined event after landing those whose only faults are key case or a list."""
+    data = Dataset(spark, folder)
+
+    def repaired(stream_name: str) -> DataFrame:
+        work, (landed, keys) = scratch_folder(spark, stream_name), LANDINGS[stream_name]
+        rejects = quarantined(decode(data.read(f"{stream_name}_events")))
+        quarantine = quarantine_of(spark, work)
+        quarantine.append(once_per_event(rejects), RUN_ID)
+        outcomes = jobs.repair_quarantine(quarantine, landed(spark, work), keys)
+        values = dict.fromkeys(["customerid", *map(str.lower, keys)])
+        name = F.lit(stream_name).alias("stream_name")
+        return outcomes.select(name, "event_id", "outcome", *values)
+
+    return repaired("touchpoint").unionByName(repaired("feedback"), allowMissingColumns=True)
+
+
+def publish_within_limit(
+    spark: SparkSession, folder: str, touchpoint_bytes: int = 8192, feedback_bytes: int = 400
+) -> DataFrame:
+    """Publish to two streams with size limits; returns each event as published or as set aside."""
+    data, work = Dataset(spark, folder), scratch_folder(spark, "limited")
+    touchpoints, feedback = (
+        LimitedStream(FolderStream(spark, f"{work}/{name}"), limit, f"{work}/oversized_{name}")
+        for name, limit in zip(schemas.STREAMS, (touchpoint_bytes, feedback_bytes))
+    )
+    ingest(data.activities(), touchpoints, f"{work}/unlinked", RUN_ID, CLOCK)
+    jobs.replay_feedback(data.feedback(), feedback, RUN_ID, f"{work}/unnamed")
+
+    def read_back(limited: LimitedStream, name: str, customer: str, content: str) -> DataFrame:
+        sent = limited.stream.read().select("payload", F.lit("published").alias("outcome"))
+        aside = Table(spark, limited.oversized_folder, OVERSIZED).read().drop("size_bytes")
+        return decode(sent.union(aside), [customer, content]).select(
+            F.lit(name).alias("stream_name"),
+            "customerid",
+            F.col(customer.lower()).alias("customer"),
+            F.col(content.lower()).alias("content"),
+            F.length("payload").cast("bigint").alias("size_bytes"),
+            "outcome",
+        )
+
+    return read_back(touchpoints, "touchpoint", "regarding", "description").union(
+        read_back(feedback, "feedback", "Customer", "GeneratedText")
+    )
+
+
 def pack_event_batches(spark: SparkSession, folder: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Each touchpoint event's batch within its shard; null if it exceeds the limit on its own."""
     events = Dataset(spark, folder).read("touchpoint_events")

@@ -1,6 +1,7 @@
 """The results of :mod:`touchloom.queries.events`, stated in DuckDB SQL."""
 
 from touchloom.queries.common_sql import BOTH_STREAMS, CHAT_RESULTS, IMAGE_RESULTS
+from touchloom.queries.ingest_sql import INGEST_ACTIVITIES
 
 PUBLISH_FEEDBACK = """
 SELECT customer, customerid, generatedtext, imageurl FROM generated_text WHERE customer IS NOT NULL
@@ -21,6 +22,19 @@ SELECT stream_name, event_id, enqueued_at, reject_reason, payload
 FROM {BOTH_STREAMS} WHERE reject_reason IS NOT NULL
 """
 
+PUBLISH_WITHIN_LIMIT = f"""
+SELECT stream_name, customerid, customer, content, strlen(payload) AS size_bytes,
+       if(size_bytes <= max_bytes, 'published', 'too_large') AS outcome
+FROM (
+    SELECT 'touchpoint' AS stream_name, 8192 AS max_bytes, customerid, regarding AS customer,
+           description AS content, to_json(event)::VARCHAR AS payload
+    FROM ({INGEST_ACTIVITIES}) event
+    UNION ALL
+    SELECT 'feedback', 400, customerid, customer, generatedtext, to_json(event)::VARCHAR
+    FROM ({PUBLISH_FEEDBACK}) event
+)
+"""
+
 _QUEUES = """
 SELECT event_id, shard_id, octet_length(payload)::BIGINT AS size_bytes,
        row_number() OVER (PARTITION BY shard_id ORDER BY enqueued_at, event_id) AS place

@@ -48,6 +48,7 @@ IMAGE_CALL = (
 )
 
 FEEDBACK_REQUEST = "request_id bigint, requested_at timestamp, customerid string"
+ERASURE_REQUEST = FEEDBACK_REQUEST
 
 
 class MissingColumnError(ValueError):

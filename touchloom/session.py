@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+WORK_FOLDER = "spark.touchloom.workFolder"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -65,6 +67,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that a restarted application finds again, for work that must not be paid for twice.
+
+    It lies under ``spark.touchloom.workFolder``, or else under ``spark.checkpoint.dir``.
+    """
+    named = spark.conf.get(WORK_FOLDER, None) or spark.conf.get("spark.checkpoint.dir", None)
+    return f"{(named or shared_folder(spark)).rstrip('/')}/{purpose}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -74,7 +85,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def checkpoint_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows`` and evaluate the aggregates ``measures`` in the same pass."""
     observation = Observation()
-    return checkpoint(_observed(rows, observation, measures)), observation.get
+    return checkpoint(observed(rows, observation, measures)), observation.get
 
 
 def spill_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
@@ -85,9 +96,10 @@ def spill_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, d
     """
     spark, observation = rows.sparkSession, Observation()
     folder = scratch_folder(spark, "spill")
-    _observed(rows, observation, measures).write.options(**SMALL_ROW_GROUPS).parquet(folder)
+    observed(rows, observation, measures).write.options(**SMALL_ROW_GROUPS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder), observation.get
 
 
-def _observed(rows: DataFrame, into: Observation, measures: Mapping[str, Column]) -> DataFrame:
+def observed(rows: DataFrame, into: Observation, measures: Mapping[str, Column]) -> DataFrame:
+    """The same rows; the first action on them also evaluates the aggregates ``measures``."""
     return rows.observe(into, *(measure.alias(name) for name, measure in measures.items()))

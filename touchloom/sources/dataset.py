@@ -18,6 +18,7 @@ TABLES = {
     "chat_responses": schemas.CHAT_CALL,
     "image_responses": schemas.IMAGE_CALL,
     "feedback_requests": schemas.FEEDBACK_REQUEST,
+    "erasure_requests": schemas.ERASURE_REQUEST,
 }
 
 

@@ -1,13 +1,19 @@
 """Folders on any file system that Hadoop can reach. Nothing here ever deletes a file."""
 
+import json
+import os
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from urllib.parse import quote, urlparse
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from touchloom.functions.payloads import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS
 
+_COUNTS = "_counts.json"
+
 
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -29,6 +35,51 @@ def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator
     return (status.getPath().getName() for status in reversed(file_system.globStatus(path) or ()))
 
 
+def checked_label(label: str) -> str:
+    """A run id or the like, if it is safe as part of a folder's name."""
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", label) or not label.strip("."):
+        raise ValueError(f"A label takes only letters, digits, '_', '.' and '-': {label!r}")
+    return label
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken yet."""
+    file_system, path = _locate(spark, target)
+    if file_system.exists(path) or not file_system.rename(_locate(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def write_counts(spark: SparkSession, folder: str, counts: dict[str, int]) -> None:
+    """Keep what a write has counted beside its files, under a name that Spark's readers skip."""
+    file_system, path = _locate(spark, f"{folder}/{_COUNTS}")
+    stream = file_system.create(path, False)
+    stream.write(json.dumps(counts).encode())
+    stream.close()
+
+
+def read_counts(spark: SparkSession, folder: str) -> dict[str, int]:
+    """What :func:`write_counts` has kept."""
+    file_system, path = _locate(spark, f"{folder}/{_COUNTS}")
+    stream = file_system.open(path)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def for_tasks(location: str) -> tuple[fs.FileSystem, str]:
+    """A location as PyArrow reaches it, for Python code in tasks, which has no way into Hadoop."""
+    if not urlparse(location).scheme:
+        return fs.LocalFileSystem(), os.path.abspath(location)
+    return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 def write_atomically(
     spark: SparkSession,
     writer: DataFrameWriter,
@@ -47,8 +98,7 @@ def write_atomically(
     writer.save(staging)
     if check:
         check(staging)
-    if file_system.exists(target) or not file_system.rename(_locate(spark, staging)[1], target):
-        raise OSError(f"Could not move {staging} to {folder}")
+    move(spark, staging, folder)
 
 
 def write_json(rows: DataFrame, folder: str) -> None:

@@ -6,12 +6,16 @@ Consumers get the same envelope from both, :data:`touchloom.schemas.EVENT`.
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchloom import schemas
+from touchloom.session import observed
 from touchloom.sources import files
-from touchloom.sources.tables import Table
+from touchloom.sources.tables import Table, no_rows, tallies
+
+OVERSIZED = "payload binary, size_bytes bigint, reject_reason string"
 
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_SETTINGS = "spark.touchloom.kafka."
@@ -19,10 +23,16 @@ _OFFSET_BITS = 48
 
 
 class EventStream(Protocol):
-    """What jobs need from a stream."""
+    """What jobs need from a stream. ``max_bytes`` is the largest payload it takes, if limited."""
+
+    max_bytes: int | None
 
-    def publish(self, events: DataFrame, label: str) -> None:
-        """Append the binary column ``payload``. Further columns travel along as headers."""
+    def publish(self, events: DataFrame, label: str, /, **counted: Column) -> dict[str, int]:
+        """Append the binary column ``payload``. Further columns travel along as headers.
+
+        Returns how many ``rows`` were written under the label, and how many of them meet each of
+        the conditions ``counted``. The write itself counts them.
+        """
 
     def watch(self, batch_limit: int | None = None) -> DataFrame:
         """All events from the beginning, as a streaming DataFrame."""
@@ -31,43 +41,88 @@ class EventStream(Protocol):
 class FolderStream:
     """A stream kept in a folder. Each label is published exactly once, and all at once."""
 
+    max_bytes = None
+
     def __init__(self, spark: SparkSession, folder: str, shards: int = 8):
         self.spark = spark
         self.folder = folder
         self.shards = shards
 
-    def publish(self, events: DataFrame, label: str) -> None:
+    def publish(self, events: DataFrame, label: str, /, **counted: Column) -> dict[str, int]:
         """Give every event a new id, a shard and the time, and append it without a shuffle."""
-        event_id = F.monotonically_increasing_id() + F.lit(self._next_event_id())
-        enveloped = events.withColumn("event_id", event_id).withColumns(
-            {
-                "shard_id": F.pmod(F.xxhash64("event_id"), F.lit(self.shards)),
-                "enqueued_at": F.current_timestamp(),
-            }
-        )
-        Table(self.spark, self.folder, enveloped.schema.toDDL()).append(enveloped, label)
+        folder = f"{self.folder}/label={files.checked_label(label)}"
+        if not files.exists(self.spark, folder):
+            self._write(events, folder, counted)
+        return files.read_counts(self.spark, folder)
 
     def read(self, headers: str | None = None) -> DataFrame:
         """All events published so far, with the header columns declared in ``headers``."""
         schema = f"{schemas.EVENT}, {headers}" if headers else schemas.EVENT
-        return Table(self.spark, self.folder, schema).read()
+        if not files.exists(self.spark, self.folder):
+            return no_rows(self.spark, StructType.fromDDL(schema))
+        return self.spark.read.schema(schema).parquet(self.folder, recursiveFileLookup=True)
 
     def watch(self, batch_limit: int | None = None) -> DataFrame:
         """Stream the events, up to ``batch_limit`` files per micro-batch."""
         return files.watch(self.spark, self.folder, schemas.EVENT, max_files=batch_limit)
 
-    def _next_event_id(self) -> int:
-        table = Table(self.spark, self.folder, schemas.EVENT)
-        for load in table.loads():
-            greatest = table.read_load(load.label).agg(F.max("event_id")).first()[0]
-            if greatest is not None:
-                return greatest + 1
-        return 0
+    def _write(self, events: DataFrame, folder: str, counted: Mapping[str, Column]) -> None:
+        # The first unused id is the name of a folder, which moves on before the events appear.
+        ids, counts = f"{self.folder}/_next_id", Observation()
+        first_id = max(map(int, files.names_descending(self.spark, ids, "*")), default=0)
+
+        def finish(staging: str) -> None:
+            found = counts.get
+            if (last_id := found.pop("_last_id")) is not None:
+                files.make_folder(self.spark, f"{ids}/{first_id}")
+                files.move(self.spark, f"{ids}/{first_id}", f"{ids}/{last_id + 1}")
+            files.write_counts(self.spark, staging, found)
+
+        event_id = F.monotonically_increasing_id() + F.lit(first_id)
+        enveloped = events.withColumn("event_id", event_id).withColumns(
+            {
+                "shard_id": F.pmod(F.xxhash64("event_id"), F.lit(self.shards)),
+                "enqueued_at": F.current_timestamp(),
+            }
+        )
+        rows = observed(enveloped, counts, tallies(counted) | {"_last_id": F.max("event_id")})
+        files.write_atomically(self.spark, rows.write.format("parquet"), folder, finish)
+
+
+class LimitedStream:
+    """Guards a stream that takes no payload over ``max_bytes``.
+
+    Larger events go whole, with their headers, to the table in ``oversized_folder``, and are
+    counted as ``oversized``. The other counts of a publication, but ``rows``, include them.
+    """
+
+    def __init__(self, stream: EventStream, max_bytes: int, oversized_folder: str):
+        self.stream = stream
+        self.max_bytes = max_bytes
+        self.oversized_folder = oversized_folder
+
+    def publish(self, events: DataFrame, label: str, /, **counted: Column) -> dict[str, int]:
+        """Set the oversized events aside, and then publish the others."""
+        size = F.length("payload").cast("bigint")
+        reasons = {"size_bytes": size, "reject_reason": F.lit("too_large")}
+        large = events.where(size > self.max_bytes).withColumns(reasons)
+        table = Table(events.sparkSession, self.oversized_folder, large.schema.toDDL())
+        table.append(large, label, **counted)
+        aside = table.counts(label)
+        sent = self.stream.publish(events.where(size <= self.max_bytes), label, **counted)
+        both = {name: sent[name] + aside[name] for name in counted}
+        return sent | both | {"oversized": aside["rows"]}
+
+    def watch(self, batch_limit: int | None = None) -> DataFrame:
+        """The events that were published."""
+        return self.stream.watch(batch_limit)
 
 
 class KafkaStream:
     """A Kafka topic; needs Spark's Kafka connector. Publishing is at least once."""
 
+    max_bytes = None
+
     def __init__(
         self,
         spark: SparkSession,
@@ -80,10 +135,12 @@ class KafkaStream:
         settings = {"bootstrap.servers": servers, **(client_settings or {})}
         self.options = {f"kafka.{name}": value for name, value in settings.items()}
 
-    def publish(self, events: DataFrame, label: str) -> None:
+    def publish(self, events: DataFrame, label: str, /, **counted: Column) -> dict[str, int]:
         """Send the events without a key, so that a busy customer cannot fill one partition."""
-        writer = to_kafka_records(events, label).write.format("kafka")
-        writer.options(topic=self.topic, **self.options).save()
+        counts = Observation()
+        records = to_kafka_records(observed(events, counts, tallies(counted)), label)
+        records.write.format("kafka").options(topic=self.topic, **self.options).save()
+        return counts.get
 
     def watch(self, batch_limit: int | None = None) -> DataFrame:
         """Stream the topic, up to ``batch_limit`` events per micro-batch."""

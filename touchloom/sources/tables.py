@@ -1,19 +1,20 @@
 """Parquet tables to which a restarted job can write again without doubling rows.
 
 A table is a folder with one subfolder per write, called a load. Every load carries a label, such
-as a run id or a micro-batch number; writing a label that is already there does nothing. One job
-writes to a table at a time, while any number may read it.
+as a run id or a micro-batch number; writing a label that is already there does nothing. Loads that
+have been replaced, or folded into a larger one, move to ``_retired/<label>``. So any Parquet reader
+sees each row once, and the folder stays short. One job writes to a table at a time.
 """
 
-import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchloom.schemas import require_columns
+from touchloom.session import checkpoint, observed
 from touchloom.sources import files
 
 Check = Callable[[DataFrame], None]
@@ -22,16 +23,20 @@ _CHANGES = "changes"
 
 
 class Load(NamedTuple):
-    """One finished write. A load of kind 'all' replaces those before it; 'add' adds to them."""
+    """One finished write. It takes the place of the loads numbered from ``first`` up to its own."""
 
     number: int
-    kind: str
+    first: int
     label: str
     folder: str
 
 
 class Table:
-    """A table whose rows are those of all its live loads."""
+    """A table whose rows are those of all its live loads.
+
+    Whenever the newest ``fold_at`` loads stand for equally many writes, they are folded into one.
+    The number of loads then grows only with the logarithm of the number of writes.
+    """
 
     def __init__(
         self,
@@ -40,27 +45,30 @@ class Table:
         schema: str,
         partition_by: Sequence[str] = (),
         write_options: Mapping[str, str] | None = None,
+        sort_by: Sequence[str] = (),
+        fold_at: int | None = 16,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
         self.write_options = write_options or {}
+        self.sort_by = list(sort_by)
+        self.fold_at = fold_at
 
     def loads(self, labelled: str = "*") -> Iterator[Load]:
-        """The finished loads, newest first."""
-        names = files.names_descending(self.spark, self.folder, f"load={'?' * 10}-???-{labelled}")
-        for name in names:
-            number, kind, label = name.removeprefix("load=").split("-", 2)
-            yield Load(int(number), kind, label, f"{self.folder}/{name}")
+        """The loads that are not retired, newest first."""
+        pattern = f"load={'?' * 10}-{'?' * 10}-{labelled}"
+        for name in files.names_descending(self.spark, self.folder, pattern):
+            number, first, label = name.removeprefix("load=").split("-", 2)
+            yield Load(int(number), int(first), label, f"{self.folder}/{name}")
 
     def live_loads(self) -> list[Load]:
-        """The loads that make up the table now. The others are left for a retention policy."""
+        """The loads that make up the table now, even if a stop has left others lying about."""
         live = []
         for load in self.loads():
-            live.append(load)
-            if load.kind == "all":
-                break
+            if not live or load.number < live[-1].first:
+                live.append(load)
         return live
 
     def has(self, label: str) -> bool:
@@ -73,51 +81,96 @@ class Table:
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that were written under a label."""
-        load = self._find(label)
-        if load is None:
-            raise KeyError(f"{self.folder} has no load labelled {label!r}")
-        return self.scan([load]).drop("load")
+        rows = self.spark.read.schema(self.schema).parquet(self._folder_of(label))
+        return rows.select(*self.schema.names)
+
+    def counts(self, label: str) -> dict[str, int]:
+        """The number of ``rows`` written under a label, and whatever else that write counted."""
+        return files.read_counts(self.spark, self._folder_of(label))
 
     def scan(self, loads: Sequence[Load]) -> DataFrame:
         """The rows of some loads, with a column ``load`` that sorts in the order of writing."""
         schema = StructType([*self.schema.fields]).add("load", "string")
         if not loads:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*(load.folder for load in loads)).select(*schema.names)
 
-    def append(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add rows once per label, and return them as stored."""
-        return self._write(rows, "add", label)
+    def append(self, rows: DataFrame, label: str, /, **counted: Column) -> DataFrame:
+        """Add rows once per label, and return them as stored.
+
+        The write counts the rows that meet each of the conditions ``counted``.
+        """
+        if not self.has(label):
+            self._write(rows, label, counted=counted)
+        self._fold()
+        return self.read_load(label)
 
     def replace(self, rows: DataFrame, label: str, check: Check | None = None) -> DataFrame:
         """Make ``rows`` the whole table, once per label, and return them as stored.
 
-        ``check`` sees the written rows before any reader does, and refuses them by raising.
+        ``check`` sees the written rows before any reader does, and refuses them by raising. A
+        reader that is still at work on the old rows fails, and has to read the table again.
         """
-        return self._write(rows, "all", label, check)
+        if not self.has(label):
+            self._write(rows, label, first=0, check=check)
+        self._retire()
+        return self.read_load(label)
+
+    def _find(self, label: str) -> str | None:
+        if files.exists(self.spark, retired := self._retired(files.checked_label(label))):
+            return retired
+        return next((load.folder for load in self.loads(label)), None)
 
-    def _find(self, label: str) -> Load | None:
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
-            raise ValueError(f"A label takes only letters, digits, '_', '.' and '-': {label!r}")
-        return next(self.loads(label), None)
+    def _folder_of(self, label: str) -> str:
+        if (folder := self._find(label)) is None:
+            raise KeyError(f"{self.folder} has no load labelled {label!r}")
+        return folder
+
+    def _retired(self, label: str = "") -> str:
+        return f"{self.folder}/_retired/{label}"
+
+    def _retire(self) -> None:
+        for load in set(self.loads()).difference(self.live_loads()):
+            files.make_folder(self.spark, self._retired())
+            files.move(self.spark, load.folder, self._retired(load.label))
+
+    def _fold(self) -> None:
+        while self.fold_at and len(list(self.loads())) >= self.fold_at:
+            self._retire()
+            newest = self.live_loads()[: self.fold_at]
+            if len(newest) < self.fold_at or len({x.number - x.first for x in newest}) > 1:
+                return
+            rows = self.scan(newest).drop("load")
+            if self.sort_by:
+                order = [*self.partition_by, *self.sort_by, F.hash(*rows.columns)]
+                rows = rows.repartitionByRange(*order)
+            else:
+                rows = rows.hint("rebalance", *self.partition_by)
+            self._write(rows, f"folded-{newest[0].number}", first=newest[-1].first)
 
     def _write(
-        self, rows: DataFrame, kind: str, label: str, check: Check | None = None
-    ) -> DataFrame:
-        def check_staged(staging: str) -> None:
+        self,
+        rows: DataFrame,
+        label: str,
+        first: int | None = None,
+        counted: Mapping[str, Column] | None = None,
+        check: Check | None = None,
+    ) -> None:
+        def finish(staging: str) -> None:
             if check:
                 check(self.spark.read.schema(self.schema).parquet(f"{staging}/*"))
+            files.write_counts(self.spark, staging, counts.get)
 
-        if not self.has(label):
-            number = next((newest.number + 1 for newest in self.loads()), 0)
-            folder = f"{self.folder}/load={number:010d}-{kind}-{label}"
-            conforming = rows.select(*self.schema.names).to(self.schema)
-            writer = conforming.write.format("parquet").partitionBy(*self.partition_by)
-            writer = writer.options(**self.write_options)
-            files.write_atomically(self.spark, writer, folder, check_staged)
-        return self.read_load(label)
+        rows = rows.select(*self.schema.names).to(self.schema)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        counts = Observation()
+        writer = observed(rows, counts, tallies(counted or {})).write.format("parquet")
+        writer = writer.partitionBy(*self.partition_by).options(**self.write_options)
+        number = next((newest.number + 1 for newest in self.loads()), 0)
+        name = f"load={number:010d}-{number if first is None else first:010d}-{label}"
+        files.write_atomically(self.spark, writer, f"{self.folder}/{name}", finish)
 
 
 class KeyedTable:
@@ -137,7 +190,8 @@ class KeyedTable:
         newest: Sequence[str] = (),
         max_loads: int = 32,
     ):
-        self.changes = Table(spark, f"{folder}/{_CHANGES}", f"{schema}, removed boolean")
+        schema = f"{schema}, removed boolean"
+        self.changes = Table(spark, f"{folder}/{_CHANGES}", schema, fold_at=None)
         self.keys = list(keys)
         self.newest = list(newest)
         self.max_loads = max_loads
@@ -156,6 +210,10 @@ class KeyedTable:
             rows = rows.withColumn("_place", place).where("_place = 1")
         return rows.where("NOT removed").drop("_place", "load", "removed")
 
+    def recent_upserts(self) -> list[str]:
+        """The labels of the upserts since the last fold, oldest first; the newest is among them."""
+        return [load.label for load in self.changes.live_loads()[::-1] if load.first == load.number]
+
     def read_upsert(self, label: str) -> DataFrame:
         """The rows that were upserted under a label, whether or not they are still current."""
         return self.changes.read_load(label).where("NOT removed").drop("removed")
@@ -169,9 +227,22 @@ class KeyedTable:
         if remove is not None:
             removals = remove.select(*self.keys, F.lit(True).alias("removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.changes.append(changes, label)
-        if len(self.changes.live_loads()) > self.max_loads:
+        if len(self.changes.live_loads()) > self.max_loads and not self.has(label):
+            # The changes may be derived from the very loads that the fold retires.
+            changes = checkpoint(changes)
             self.changes.replace(self.read().withColumn("removed", F.lit(False)), f"{label}.folded")
+        self.changes.append(changes, label)
+
+
+def tallies(counted: Mapping[str, Column]) -> dict[str, Column]:
+    """Aggregates for the number of all ``rows``, and of those that meet each condition."""
+    return {"rows": F.count("*"), **{name: F.count_if(holds) for name, holds in counted.items()}}
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:

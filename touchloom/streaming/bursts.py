@@ -12,7 +12,7 @@ from touchloom.models import ChatModel
 from touchloom.operators.answers import AnswerLog
 from touchloom.operators.events import EVENT_ORDER, valid_events
 from touchloom.operators.histories import assemble
-from touchloom.operators.inference import summarize
+from touchloom.operators.inference import piece_chars, summarize
 from touchloom.operators.lookup import Lookup
 from touchloom.session import checkpoint
 from touchloom.sources.tables import KeyedTable
@@ -30,7 +30,8 @@ class BurstSummaries:
     """Keeps the bursts of a touchpoint stream, and their summaries, in ``<folder>/table``.
 
     A pause longer than ``gap`` ends a burst. A late event can extend a burst or join two; their
-    rows are then replaced and summarized again. ``outcome`` is null while a burst is waiting.
+    rows are then replaced and summarized again. ``outcome`` is null while a burst is waiting. One
+    whose call failed is tried again with every micro-batch.
     """
 
     def __init__(
@@ -54,16 +55,14 @@ class BurstSummaries:
         def store(batch: DataFrame, label: str) -> None:
             self._extend_bursts(self._journal.record(batch, label), label)
             silence = microseconds_between("burst_end", F.current_timestamp())
-            is_due = F.col("outcome").isNull() & (silence > microseconds(self.gap))
-            self._summarize(is_due, f"{label}.summaries")
+            self._summarize(silence > microseconds(self.gap), f"{label}.summaries")
 
         valid = valid_events(events, ["regarding", "description"])
         return StreamJob(valid, self.folder, store, self.table.read)
 
     def flush(self) -> DataFrame:
         """Summarize the bursts that are still open or whose call failed, and return the table."""
-        is_due = F.col("outcome").isNull() | (F.col("outcome") == "error")
-        self._summarize(is_due, f"flush-{uuid.uuid4().hex}")
+        self._summarize(F.lit(True), f"flush-{uuid.uuid4().hex}")
         return self.table.read()
 
     def _extend_bursts(self, new_events: DataFrame, label: str) -> None:
@@ -102,11 +101,12 @@ class BurstSummaries:
         swallowed = changed.where("NOT is_new AND burst_start <> start")
         self.table.upsert(bursts.withColumns(waiting), label, remove=swallowed)
 
-    def _summarize(self, is_due: Column, label: str) -> None:
+    def _summarize(self, is_quiet: Column, label: str) -> None:
         if self.table.has(label):
             return
         # A slot belongs to at most one burst, which turns the range join into an equi-join.
         slots = F.sequence(time_slot("burst_start", self.gap), time_slot("burst_end", self.gap))
+        is_due = is_quiet & (F.col("outcome").isNull() | (F.col("outcome") == "error"))
         due = self.table.read().where(is_due).withColumn("slot", F.explode(slots))
         first_micro = F.col("slot") * microseconds(self.gap)
         days = F.sequence(
@@ -124,7 +124,7 @@ class BurstSummaries:
         )
         details = {"burst_end": F.max("enqueued_at"), "customer": F.max("regarding")}
         items = owners.join(events, "inner").select(*_BURST_KEY, *EVENT_ORDER, "regarding", "item")
-        max_chars = self.chat.max_input_chars
+        max_chars = piece_chars(self.chat)
         pieces = assemble(checkpoint(items), _BURST_KEY, details, max_chars, EVENT_ORDER)
         log = AnswerLog(f"{self.folder}/chat_answers", label)
         self.table.upsert(summarize(pieces, self.chat, log, self.wording), label)

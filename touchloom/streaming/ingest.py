@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from touchloom import schemas
 from touchloom.operators import activities as crm
-from touchloom.operators.events import encode_touchpoints
+from touchloom.plans.publish import publish_touchpoints
 from touchloom.sources.streams import EventStream
 from touchloom.sources.tables import Table
 from touchloom.streaming.job import StreamJob
@@ -22,7 +22,7 @@ def ingest_versions(activities: DataFrame, stream: EventStream, folder: str) ->
 
     def store(versions: DataFrame, label: str) -> None:
         rejects.append(crm.rejected(versions), label)
-        stream.publish(encode_touchpoints(crm.to_touchpoints(versions), VERSION_KEY), label)
+        publish_touchpoints(crm.to_touchpoints(versions), stream, label, VERSION_KEY)
 
     needed = activities.select(*VERSION_KEY, "subject", "regardingobjectid", "description")
     return StreamJob(needed.dropDuplicates(list(VERSION_KEY)), folder, store, rejects.read)
