@@ -44,6 +44,11 @@ def words_of(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
 
 
+def shingles_of(words: list[bytes], width: int = 5) -> list[tuple]:
+    starts = range(max(len(words) - width, 0) + bool(words))
+    return [tuple(words[start : start + width]) for start in starts]
+
+
 def documents(spark, rows) -> DataFrame:
     """Documents from ``(doc_id, text)`` or ``(doc_id, text, lang)``, in several partitions."""
     return frame(spark, list(rows), DOCUMENT).repartition(3, "doc_id")

@@ -83,7 +83,8 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_is_sharp(spark):
 
 def test_the_heap_gives_the_cells_in_the_order_of_their_summed_distances():
     random = np.random.default_rng(4)
-    grid, query = Grid(random.normal(size=(7, 3)), random.normal(size=(5, 2))), random.normal(size=5)
+    grid = Grid(random.normal(size=(7, 3)), random.normal(size=(5, 2)))
+    query = random.normal(size=5)
     distances = -(grid.first @ query[:3])[:, None] - grid.second @ query[3:]
     assert list(islice(grid.traverse(query), 99)) == np.argsort(distances, axis=None).tolist()
 

@@ -10,7 +10,7 @@ from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import smallest_in_group, words_of
+from tests.llm.corpus import shingles_of, smallest_in_group, words_of
 from tests.support import bag, records
 from touchloom.llm import distribute
 from touchloom.llm.arrays import smallest_linked
@@ -25,7 +25,7 @@ def test_hashes_tell_words_and_shingles_apart_as_their_bytes_do(texts):
     assert np.diff(words.offsets).tolist() == list(map(len, split))
     for width in (1, 3):
         hashes, offsets = words.shingles(width)
-        runs = [[tuple(w[i : i + width]) for i in range(max(len(w) - width, 0) + bool(w))] for w in split]
+        runs = [shingles_of(own, width) for own in split]
         assert np.diff(offsets).tolist() == list(map(len, runs))
         flat = [run for own in runs for run in own]
         assert len(set(zip(flat, hashes))) == len(set(flat)) == len(set(hashes))

@@ -91,5 +91,6 @@ def test_a_tie_goes_to_the_first_name(spark):
 
 
 def test_without_training_every_text_is_undetermined(spark):
-    found = identify_language(documents(spark, [(1, "kaki")]), train_languages(documents(spark, [])))
+    untrained = train_languages(documents(spark, []))
+    found = identify_language(documents(spark, [(1, "kaki")]), untrained)
     assert bag(found, "lang_pred", "score") == bag([("und", 0.0)])

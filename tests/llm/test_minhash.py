@@ -11,6 +11,7 @@ from tests.llm.corpus import (
     AS_WITH_MANY_LINKS,
     ODD_TEXTS,
     documents,
+    shingles_of,
     smallest_in_group,
     with_clashes,
     words_of,
@@ -23,10 +24,7 @@ RESULT = ("doc_id", "n_shingles", "component_id", "kept")
 
 
 def by_brute_force(rows, percent: int) -> list[tuple]:
-    sets = {}
-    for doc_id, text in rows:
-        words = words_of(text)
-        sets[doc_id] = {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))}
+    sets = {doc_id: set(shingles_of(words_of(text))) for doc_id, text in rows}
     links = [
         (a, b)
         for a, b in combinations(sets, 2)
@@ -75,7 +73,8 @@ def test_halves_agree_as_often_as_the_bound_on_misses_assumes():
     for _ in range(2000):
         words = [str(chance.random()) for _ in range(44)]
         texts += [" ".join(words), " ".join(words[:38])]
-    halves = np.array(pa.concat_arrays(list(banding.sketches(pa.array(texts)))).field("halves").tolist())
+    sketches = pa.concat_arrays(list(banding.sketches(pa.array(texts))))
+    halves = np.array(sketches.field("halves").tolist())
     agreeing = (halves[::2] == halves[1::2]).sum(axis=1)
     assert agreeing.mean() == pytest.approx(banding.halves * 0.85**4, rel=0.02)
     assert agreeing.var() == pytest.approx(banding.halves * 0.85**4 * (1 - 0.85**4), rel=0.15)

@@ -14,8 +14,8 @@ from touchloom.llm.mixing import assign_rates, draw_mixture, fit_mixture, train_
 from touchloom.llm.texts import Texts
 
 CHANCE = random.Random(1)
-LANGUAGES = ["ka"] * 6 + ["lé"] * 3 + ["zы"]
-ROWS = [(n, prose(CHANCE, CHANCE.randint(1, 60), lang), lang) for n, lang in enumerate(LANGUAGES * 60)]
+LANGUAGES = (["ka"] * 6 + ["lé"] * 3 + ["zы"]) * 60
+ROWS = [(n, prose(CHANCE, CHANCE.randint(1, 60), lang), lang) for n, lang in enumerate(LANGUAGES)]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,8 @@ def classifier(docs):
 def tokens_by_domain(rows: list[dict], times: str) -> dict[str, float]:
     totals = Counter()
     for row in rows:
-        totals.update({name: share * row["n_tokens"] * row[times] for name, share in row["membership"]})
+        tokens = row["n_tokens"] * row[times]
+        totals.update({name: share * tokens for name, share in row["membership"]})
     return dict(totals)
 
 

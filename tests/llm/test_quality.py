@@ -70,7 +70,8 @@ def test_odd_rows(spark, forest):
     result = score_quality(with_clashes(documents(spark, rows), "score", "predicted"), forest)
     found = by_id(result)
     assert found[0]["score"] == found[1]["score"]
-    assert all(0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.5) for r in found.values())
+    assert all(0 <= row["score"] <= 1 for row in found.values())
+    assert all(row["predicted"] == (row["score"] >= 0.5) for row in found.values())
     assert sorted(bag(result, "doc_id", "score", "id").values()) == [1] * 9 + [2]
 
 

@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -12,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENT, words_of
+from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, with_clashes, words_of
 from tests.llm.test_minhash import by_brute_force
 from tests.llm.test_warc import PAGE
 from tests.support import arrow_table, bag, records, run_sql
@@ -125,7 +126,21 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_folder, table):
 
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"))
     expected = [(doc_id, library.encode(text).ids) for doc_id, text in kept["mixing"].items()]
-    assert bag(corpus_pipeline.tokenize(spark, docs, sample_folder), "doc_id", "ids") == bag(expected)
+    tokens = corpus_pipeline.tokenize(spark, docs, sample_folder)
+    assert bag(tokens, "doc_id", "ids") == bag(expected)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_and_leaves_their_columns_alone(spark, sample_folder, name):
+    rows = [(n, text, "en") for n, text in enumerate(ODD_TEXTS)] + [(None, "a a"), (20, "a")] * 2
+    clashes = "score", "predicted", "lang_pred", "document", "kept", "domain", "rate", "copies"
+    docs = with_clashes(documents(spark, rows), *clashes)
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_folder)
+    if name == "tokens":
+        assert bag(found.drop("ids", "n_tokens")) == bag(docs.drop("text"))
+    else:
+        assert found.dtypes == docs.dtypes
+        assert Counter() < bag(found) <= bag(docs)
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):

@@ -38,8 +38,8 @@ CASES = {
 
 
 def parsed(spark, transcripts, model=None) -> list[list[tuple]]:
-    rows = with_clashes(frame(spark, list(enumerate(transcripts)), "n int, transcript string"), "turns")
-    found = by_id(parse_transcripts(rows, model), "n")
+    rows = frame(spark, list(enumerate(transcripts)), "n int, transcript string")
+    found = by_id(parse_transcripts(with_clashes(rows, "turns"), model), "n")
     return [[tuple(turn.values()) for turn in found[n]["turns"]] for n in range(len(transcripts))]
 
 

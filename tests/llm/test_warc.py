@@ -59,7 +59,7 @@ def test_pages_come_back_whole_and_equal_ones_are_stored_once(spark, tmp_path):
 
     ids = map(warc.page_id_of, ["record_id", "refers_to"])
     found = warc.read_warc(spark, tmp_path.as_uri())
-    assert bag(found.select(*ids, "record_type", "target_uri", F.col("payload").cast("string"))) == bag(
+    assert bag(found, *ids, "record_type", "target_uri", F.col("payload").cast("string")) == bag(
         [
             (5, 3, "revisit", "https://a.invalid/%0D%0AX: y", ""),
             (3, None, "response", "about:blank", long),

@@ -160,6 +160,20 @@ def with_component(rows: DataFrame, member: str, components: Lookup) -> DataFram
     return joined.withColumn("component", F.coalesce("component", "_member")).drop("_member")
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, count: int) -> DataFrame:
+    """The at most ``size`` of ``count`` rows whose keys hash lowest.
+
+    A filter on the hash comes first, so only about twice as many rows meet to be ranked.
+    """
+    draw = uniform_draw(key)
+    return rows.where(draw * count < 2 * size + 64).orderBy(draw, key).limit(size)
+
+
+def uniform_draw(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, but depends only on the columns."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
 def distinct_labels(rows: DataFrame, column: str, limit: int) -> list[str]:
     """The sorted values of a label column without null. More than ``limit`` are an error."""
     labels = rows.select(column).dropna().distinct().orderBy(column).limit(limit + 1).collect()

@@ -30,7 +30,7 @@ from touchloom.llm.distribute import (
     with_representatives,
 )
 from touchloom.llm.texts import batch_function, struct_of
-from touchloom.llm.vectors import checked_vectors, count_and_width, rescaled, to_matrix, unit_rows
+from touchloom.llm.vectors import checked_vectors, rescaled, stage_vectors, to_matrix, unit_rows
 from touchloom.operators.lookup import Lookup
 
 _CODE = "signs_low long, signs_high long, filters array<long>"
@@ -62,8 +62,9 @@ def near_duplicate_vectors(
         raise ValueError("min_cosine and recall must lie between 0 and 1")
     hashes = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     fingerprint = F.when(F.col("vector").isNotNull(), hashes)
-    vectors = stage(checked_vectors(embeddings).withColumn("fingerprint", fingerprint))
-    filters = CapFilters.design(*count_and_width(vectors), min_cosine, recall, seed)
+    vectors = checked_vectors(embeddings).withColumn("fingerprint", fingerprint)
+    vectors, count, width = stage_vectors(vectors)
+    filters = CapFilters.design(count, width, min_cosine, recall, seed)
 
     vectors = with_representatives(vectors)
     code = batch_function(partial(_encode, filters), _CODE)("vector").alias("code")
@@ -149,7 +150,7 @@ def _between_sides(pairs: np.ndarray, sides: np.ndarray) -> np.ndarray:
 
 
 def _share_any(rows: np.ndarray, filters: np.ndarray, count: int) -> np.ndarray:
-    """For each two of ``count`` rows, whether the pairs ``(rows, filters)`` give them one filter."""
+    """For each two of ``count`` rows, whether ``rows`` and ``filters`` give them one filter."""
     columns = np.unique(filters, return_inverse=True)[1]
     width, share = columns.max(initial=-1) + 1, np.zeros((count, count), bool)
     for start in range(0, width, _FILTERS_AT_ONCE):

@@ -39,14 +39,14 @@ _PRIOR_TOKENS = 0.5
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent words, by falling count. The first ``emitted`` have symbols of their own."""
+    """The most frequent words, by falling count. The first ``emitted`` have their own symbols."""
 
     words: pd.Index
     counts: np.ndarray
     emitted: int
 
     def ranks(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's rank or -1, the offsets between texts, and the hashes of the unlisted words."""
+        """Each word's rank or -1, the offsets between texts, and the unlisted words' hashes."""
         ranks, counts, unlisted = [], [], []
         for words in map(Texts.words, texts.slices()):
             hashes = words.hashes.view(np.int64)
@@ -94,9 +94,8 @@ def train_language_model(
     repeated rows count as often as they come, and no rows give a model that knows no token.
     """
     texts = docs.select("text")
-    word_counts = stage(
-        texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    )
+    batch_counts = texts.mapInArrow(_count_words, "word long, n long")
+    word_counts = stage(batch_counts.groupBy("word").agg(F.sum("n").alias("n")))
     # Words are admitted to the lexicon by narrow bands of counts, of which there are a few hundred.
     band = F.when(F.col("word").isNotNull(), F.floor(8 * F.log2("n"))).alias("band")
     bands = word_counts.groupBy(band).agg(F.count("*"), F.sum("n")).collect()
@@ -159,7 +158,7 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scored.select("row", F.explode("unlisted").alias("word"))
         .join(model.word_counts, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("joined_words"), F.sum(F.log10(F.col("n") + 1)).alias("joined_logs"))
+        .agg(F.count("*").alias("joined_words"), F.expr("sum(log10(n + 1))").alias("joined_logs"))
     )
     n_tokens, joined_logs = F.col("words") + 1, F.zeroifnull("joined_logs")
     n_known = F.col("words") - F.size("unlisted") + F.zeroifnull("joined_words")

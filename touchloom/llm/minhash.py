@@ -97,7 +97,8 @@ class _Search:
 
         It also tells its bucket's ``first`` id, and the number of ``blocks`` that the bucket fills.
         """
-        halves = stage(sketches.select("id", "size", F.posexplode("halves").alias("slot", "bucket")))
+        each_half = F.posexplode("halves").alias("slot", "bucket")
+        halves = stage(sketches.select("id", "size", each_half))
         ends = F.min("id").alias("first"), F.max("id").alias("last")
         buckets = per_key(halves, "bucket", *ends, F.ceil(self._load()).alias("blocks"))
         entries = halves.join(buckets.where("first < last").drop("last"), "bucket")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchloom.llm.arrays import reduce_lists, softmax, to_lists
-from touchloom.llm.distribute import distinct_labels, stage, sum_over_batches
+from touchloom.llm.distribute import distinct_labels, stage, sum_over_batches, uniform_draw
 from touchloom.llm.texts import Texts, Words, batch_function, struct_of, with_fields
 
 MAX_DOMAINS = 128
@@ -71,7 +71,7 @@ class RatePath:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, with each domain's tokens as they are, as wanted, and as the rates give them."""
+    """Fitted rates, with each domain's tokens as they are, as wanted, and at these rates."""
 
     classifier: DomainClassifier
     path: RatePath
@@ -183,7 +183,7 @@ def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
             yield struct_of(n_tokens=tokens, membership=to_lists(memberships), rate=rates)
 
     rated = with_fields(docs, batch_function(rate, f"{_MEMBERSHIP}, rate double")("text"))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / 2.0**53
+    draw = uniform_draw("doc_id", "text", F.lit(seed))
     names = F.lit(classifier.domains).cast("array<string>")
     membership = F.map_from_arrays(names, "membership")
     return rated.withColumns({"membership": membership, "copies": F.floor(F.col("rate") + draw)})

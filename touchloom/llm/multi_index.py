@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchloom.llm.arrays import offsets_of, reduce_lists
-from touchloom.llm.distribute import stage
+from touchloom.llm.distribute import bounded_sample, stage
 from touchloom.llm.texts import batch_function
-from touchloom.llm.vectors import checked_vectors, count_and_width, to_matrix
+from touchloom.llm.vectors import checked_vectors, stage_vectors, to_matrix
 
 _LLOYD_STEPS = 12
 _VECTORS_AT_ONCE = 4096
@@ -25,7 +25,7 @@ _VECTORS_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class Grid:
-    """The centroids of both halves. Cell ``i * len(second) + j`` pairs centroids ``i`` and ``j``."""
+    """Both halves' centroids. Cell ``i * len(second) + j`` pairs centroids ``i`` and ``j``."""
 
     first: np.ndarray
     second: np.ndarray
@@ -93,9 +93,8 @@ def build_index(
     a row without an id. Rows that share an id are one vector. Shorter vectors are filled up with
     zeros, other columns are ignored, and no vectors give an empty index.
     """
-    vectors = stage(checked_vectors(embeddings).where("vector IS NOT NULL"))
-    count, width = count_and_width(vectors)
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(max_sample).toArrow()["vector"]
+    vectors, count, width = stage_vectors(checked_vectors(embeddings).where("vector IS NOT NULL"))
+    sample = bounded_sample(vectors, "id", max_sample, count).toArrow()["vector"]
     sample = to_matrix(sample.combine_chunks(), max(width, 2)) if count else np.zeros((1, 2))
     centroids = min(max(math.isqrt(count // cell_rows), 1), max_centroids)
     grid = Grid(*(_k_means(half, centroids) for half in np.array_split(sample, 2, axis=1)))
@@ -111,7 +110,8 @@ def build_index(
     filled = filled.append_column("start", pa.array(starts[filled["cell"].to_numpy()]))
     entries = entries.join(F.broadcast(embeddings.sparkSession.createDataFrame(filled)), "cell")
     shard = F.expr(f"(start + pmod(xxhash64(id), count)) DIV {shard_rows}").alias("shard")
-    return MultiIndex(Layout(grid, starts, shard_rows), entries.select(shard, "cell", "id", "vector"))
+    entries = entries.select(shard, "cell", "id", "vector")
+    return MultiIndex(Layout(grid, starts, shard_rows), entries)
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:

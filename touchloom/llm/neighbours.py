@@ -42,7 +42,7 @@ def calibrate(
     The truth comes from brute force over all entries, for the at most ``max_trials`` queries whose
     ids hash lowest. Clustered data needs a small part of the index, and unstructured data much.
     """
-    grid, sizes = index.layout.grid, np.diff(index.layout.starts)
+    grid = index.layout.grid
     trials = _usable(queries).orderBy(F.xxhash64("id", F.lit(1)), "id").limit(max_trials).toArrow()
     ids, vectors = trials["id"].to_numpy(), to_matrix(trials["vector"].combine_chunks(), grid.width)
 
@@ -52,16 +52,11 @@ def calibrate(
             yield shard.best(ids, vectors, vectors @ shard.vectors.T, k)
 
     truth = _top(index.entries.mapInArrow(scan, _MATCHES), k).toArrow()
-    asked, cells, depths = truth["query_id"].to_numpy(), truth["cell"].to_numpy(), [[0]]
-    for id_, vector in zip(ids, vectors):
-        missing, seen_before, seen = set(cells[asked == id_].tolist()), {}, 0
-        for cell in grid.traverse(vector):
-            if not missing:
-                break
-            missing.discard(cell)
-            seen_before[cell], seen = seen, seen + sizes[cell]
-        depths.append([seen_before[cell] for cell in cells[asked == id_]])
-    depths = np.concatenate(depths)[1 if len(truth) else 0 :]
+    if not len(truth):
+        return Effort(1, 1.0)
+    asked, cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
+    wanted = (cells[asked == id_].tolist() for id_ in ids)
+    depths = np.concatenate(list(map(partial(_entries_before, index.layout), vectors, wanted)))
     entries = int(np.quantile(depths, recall, method="higher")) + 1
     return Effort(entries, float((depths < entries).mean()))
 
@@ -69,7 +64,7 @@ def calibrate(
 def search(
     index: MultiIndex, queries: DataFrame, k: int, entries: int, block_queries: int = 4096
 ) -> DataFrame:
-    """Each query's ``k`` nearest among the ``entries`` it visits: ``query_id, rank, vec_id, score``.
+    """Each query's ``k`` nearest of the ``entries`` it visits: ``query_id, rank, vec_id, score``.
 
     ``score`` is the inner product of the original vectors in double precision. Ties go to the
     smaller id, and the entry with the query's own id is passed over. A query gets fewer than ``k``
@@ -134,12 +129,25 @@ def _usable(queries: DataFrame) -> DataFrame:
     return checked_vectors(queries).where("vector IS NOT NULL")
 
 
+def _entries_before(layout: Layout, query: np.ndarray, cells: list[int]) -> list[int]:
+    """How many entries a query has visited by the time that it gets to each of the cells."""
+    missing, before, seen = set(cells), {}, 0
+    for cell in layout.grid.traverse(query):
+        if not missing:
+            break
+        missing.discard(cell)
+        before[cell], seen = seen, seen + layout.starts[cell + 1] - layout.starts[cell]
+    return [before[cell] for cell in cells]
+
+
 def _top(matches: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return matches.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
-def _route(layout: Layout, entries: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _route(
+    layout: Layout, entries: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """For each query, one row per shard with the cells that it visits there."""
     sizes = np.diff(layout.starts).tolist()
 
@@ -167,7 +175,9 @@ def _route(layout: Layout, entries: int, batches: Iterable[pa.RecordBatch]) -> I
             yield pa.record_batch(columns, ["shard", "id", "vector", "cells"])
 
 
-def _rerank(width: int, k: int, batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _rerank(
+    width: int, k: int, batch: pa.RecordBatch, groups: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for first, stop in pairwise(groups.tolist()):
         rows = batch[first:stop]
         entries, visits = rows.filter(rows["cell"].is_valid()), rows.filter(rows["cell"].is_null())

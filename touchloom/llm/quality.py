@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from touchloom.llm.arrays import from_blobs, reduce_lists, sort_lists, to_blobs
 from touchloom.llm.boosting import Boosting, Forest, grow_forest
+from touchloom.llm.distribute import bounded_sample, stage_measured
 from touchloom.llm.texts import Texts, batch_function, hash_spans, struct_of, with_fields
 
 _BYTE_KINDS = {
@@ -70,14 +71,14 @@ def train_quality(
     ignored if it is not 0 or 1, or has no id or no document. An id is one example however often
     it is repeated, with its lowest label. With no examples every text scores one half.
     """
-    sample = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-        .join(docs.select("doc_id"), "doc_id", "semi")
+    usable, size = stage_measured(
+        labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
+        .join(docs.select("doc_id"), "doc_id", "semi"),
+        labels=F.count("*"),
     )
+    sample = bounded_sample(usable, "doc_id", max_examples, size["labels"])
     features = batch_function(lambda column: map(to_blobs, _feature_rows(column)), "binary")
     examples = (
         docs.select("doc_id", "text")

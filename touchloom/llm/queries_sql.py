@@ -11,8 +11,8 @@ WITH payloads AS (
     FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
 )
 SELECT page_id, payload_bytes,
-       array_to_string(list_transform(range(32), lambda digit: '{_CAPITALS}234567'[
-           1 + ((('0x' || substr(hash, 1 + digit // 8 * 10, 10))::BIGINT >> 35 - digit % 8 * 5) & 31)
+       array_to_string(list_transform(range(32), lambda i: '{_CAPITALS}234567'[
+           1 + ((('0x' || substr(hash, 1 + i // 8 * 10, 10))::BIGINT >> 35 - i % 8 * 5) & 31)
        ]), '') AS payload_digest,
        if(page_id = original, 'response', 'revisit') AS record_type,
        nullif(original, page_id) AS refers_to

@@ -61,7 +61,7 @@ class Lines:
     @classmethod
     def of(cls, transcripts: pa.StringArray) -> "Lines":
         """Split transcripts at LF or CR LF, with null as one blank line."""
-        lists = pc.split_pattern(pc.replace_substring(transcripts.fill_null(""), "\r\n", "\n"), "\n")
+        lists = pc.split_pattern_regex(transcripts.fill_null(""), r"\r?\n")
         text, offsets = lists.flatten(), lists.offsets.to_numpy()
         found = pc.extract_regex(text, _MARKER)
         markers = _markers(text, offsets, *found.flatten()[:3])
@@ -71,8 +71,8 @@ class Lines:
         is_blank = (lengths == 0) & (markers == Marker.NONE)
         follows_gap = np.roll(is_blank, 1)
         follows_gap[offsets[:-1]] = True
-        ending = pc.index_in(pc.utf8_slice_codeunits(content, -1), _ENDINGS).fill_null(len(_ENDINGS))
-        shape = follows_gap, np.digitize(lengths, _LENGTH_STEPS), ending.to_numpy()
+        ending = pc.index_in(pc.utf8_slice_codeunits(content, -1), _ENDINGS)
+        shape = follows_gap, np.digitize(lengths, _LENGTH_STEPS), ending.fill_null(len(_ENDINGS))
         return cls(text, unmarked, offsets, is_blank, np.column_stack([markers, *shape]))
 
 
@@ -86,7 +86,7 @@ def _markers(
     in_code &= fences < fences[offsets[1:] - 1][transcript]
     is_closed = pc.or_(pc.not_equal(after, ""), pc.ends_with(before, "# "))
     is_marked = is_closed.fill_null(False).to_numpy(zero_copy_only=False)
-    markers = np.where(is_marked, np.where(in_code, Marker.IN_CODE, Marker.OTHER_STYLE), Marker.NONE)
+    markers = np.select([~is_marked, in_code], [Marker.NONE, Marker.IN_CODE], Marker.OTHER_STYLE)
 
     line = np.flatnonzero(is_marked & ~in_code)
     opening = pc.replace_substring_regex(before.take(line), r"\d+", "0")

@@ -75,7 +75,7 @@ class RoleModel:
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is rendered as ``opening``, its role, a line feed, its text, ``closing``, a line feed."""
+    """A turn is ``opening``, its role, a line feed, its text, ``closing`` and a line feed."""
 
     opening: str = "<|im_start|>"
     closing: str = "<|im_end|>"

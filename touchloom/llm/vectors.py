@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchloom.llm.arrays import from_lists
+from touchloom.llm.distribute import stage_measured
 
 
 def checked_vectors(embeddings: DataFrame) -> DataFrame:
@@ -20,10 +21,11 @@ def checked_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.where("id IS NOT NULL").groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def count_and_width(vectors: DataFrame) -> tuple[int, int]:
-    """The number of usable vectors, and the length of the longest."""
-    count, width = vectors.agg(F.count("vector"), F.max(F.array_size("vector"))).first()
-    return count, width or 0
+def stage_vectors(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    """Stage the rows; also gives the number of usable vectors and the length of the longest."""
+    width = F.max(F.array_size("vector"))
+    staged, size = stage_measured(vectors, count=F.count("vector"), width=width)
+    return staged, size["count"], size["width"] or 0
 
 
 def to_matrix(column: pa.ListArray, width: int) -> np.ndarray:

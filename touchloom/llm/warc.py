@@ -10,6 +10,7 @@ from touchloom.llm.warc_source import COLUMNS, WarcSource
 from touchloom.operators.lookup import Lookup
 
 _PAGE_URN = "<urn:page:%d>"
+_HTML = "text/html; charset=utf-8"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The digits that Spark writes numbers to base 32 with, and those of RFC 4648.
 _SPARK_BASE32, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -80,6 +81,7 @@ def archive_pages(
         .drop("last")
     )
     is_revisit = F.coalesce(F.col("original") < F.col("page_id"), F.lit(False))
+    digest = F.concat(F.lit("sha1:"), sha1_base32("payload"))
     profile = F.create_map(F.lit("WARC-Profile"), F.lit(_REVISIT_PROFILE))
     records = Lookup(originals, ["content"]).join(pages).select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
@@ -87,10 +89,10 @@ def archive_pages(
         F.when(is_revisit, _record_id(F.col("original"))).alias("refers_to"),
         F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank")).alias("target_uri"),
         F.lit(date or datetime.now(UTC)).alias("date"),
-        F.when(is_revisit, F.concat(F.lit("sha1:"), sha1_base32("payload"))).alias("payload_digest"),
+        F.when(is_revisit, digest).alias("payload_digest"),
         F.when(is_revisit, profile).alias("headers"),
         F.lit(200).alias("http_status"),
-        F.create_map(F.lit("Content-Type"), F.lit("text/html; charset=utf-8")).alias("http_headers"),
+        F.create_map(F.lit("Content-Type"), F.lit(_HTML)).alias("http_headers"),
         F.when(~is_revisit, F.col("payload")).alias("payload"),
     )
     write_warc(records, path)

@@ -35,7 +35,7 @@ def format_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
 
 
 def format_http(status: int, headers: Mapping[str, str | None]) -> bytes:
-    """The head of an HTTP response whose body will follow as it is, whatever it once was sent as."""
+    """The head of an HTTP response whose body follows as it is, however it was once sent."""
     stale = ("content-length", "content-encoding", "transfer-encoding")
     kept = {name: value for name, value in headers.items() if name.lower() not in stale}
     return _format_head(f"HTTP/1.1 {status} {responses.get(status, '')}", kept)

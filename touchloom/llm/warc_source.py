@@ -1,7 +1,6 @@
 """A Spark data source for WARC files, on any file system that PyArrow can reach."""
 
 import io
-import os
 import posixpath
 import uuid
 import zlib
@@ -9,7 +8,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
-from urllib.parse import quote, urlparse
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,6 +25,7 @@ from touchloom.llm.warc_records import (
     read_records,
     split_http,
 )
+from touchloom.sources.files import for_tasks
 
 # The columns that are one WARC header each, as text.
 HEADER_COLUMNS = {
@@ -110,7 +109,7 @@ class WarcReader(api.DataSourceReader):
         on_file = [test for test in self.filters if _column_of(test) == "file"]
         archives = [
             archive
-            for archive in _list_archives(*_locate(self.path))
+            for archive in _list_archives(*for_tasks(self.path))
             if all(_holds(test, archive.path) for test in on_file)
         ]
         limit = min(self.max_bytes, sum(archive.size for archive in archives) / self.min_partitions)
@@ -137,7 +136,7 @@ class WarcReader(api.DataSourceReader):
     def _rows(self, path: str) -> Iterator[dict]:
         tests = [(test, _column_of(test)) for test in self.filters]
         needs_block = not _BLOCK_COLUMNS.isdisjoint(self.schema.names)
-        with io.BufferedReader(_locate(self.path)[0].open_input_file(path), 1 << 20) as file:
+        with io.BufferedReader(for_tasks(self.path)[0].open_input_file(path), 1 << 20) as file:
             try:
                 for headers, read_block in read_records(file):
                     row = _header_values(headers) | {"file": path}
@@ -164,7 +163,7 @@ class WarcWriter(api.DataSourceArrowWriter):
         self.max_bytes = int(options.get("maxFileBytes", 128 << 20))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        system, folder = _locate(self.path)
+        system, folder = for_tasks(self.path)
         system.create_dir(folder)
         parts = (part for batch in iterator for part in pa.table(batch).to_batches(256))
         records = (_as_record(row) for part in parts for row in part.to_pylist())
@@ -181,18 +180,12 @@ class WarcWriter(api.DataSourceArrowWriter):
         return _Written(names)
 
     def commit(self, messages: list[_Written]) -> None:
-        system, folder = _locate(self.path)
+        system, folder = for_tasks(self.path)
         system.create_dir(folder)
         for name in chain.from_iterable(message.names for message in messages):
             system.move(f"{folder}/_{name}", f"{folder}/{name}")
 
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    if not urlparse(location).scheme:
-        return fs.LocalFileSystem(), os.path.abspath(location)
-    return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
 def _list_archives(system: fs.FileSystem, path: str) -> list[fs.FileInfo]:
     if (info := system.get_file_info(path)).is_file:
         return [info]
