@@ -1,7 +1,9 @@
 """From raw documents to the token ids of a clean, deduplicated and balanced training corpus.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
-``sf_dir`` is the folder of the tables. All but the last return rows of ``docs`` unchanged.
+``sf_dir`` is the folder of the tables. All but the last return rows of ``docs`` unchanged, with
+whatever further columns they have. Every stage reads whole texts of any length, and gives no rows
+for none. Repeated rows share their fate, except that deduplication keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,34 +19,47 @@ MAX_BITS_PER_BYTE = 8.0
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the ``labels`` table rejects."""
+    """Drop the documents that a classifier trained on the ``labels`` table rejects.
+
+    A null text is judged as an empty one, and a score of exactly one half stays.
+    """
     forest = quality.train_quality(docs, read_table(spark, sf_dir, "labels"))
     return quality.score_quality(_boxed(docs), forest).where("predicted = 1").select("document.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that ``lang`` names."""
+    """Drop the documents that are not clearly in one of the languages that ``lang`` names.
+
+    A text that is null or has no letter goes. A null ``lang`` only keeps its row out of training.
+    """
     identified = language.identify_language(_boxed(docs), language.train_languages(docs))
     is_clear = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") < MAX_BITS_PER_BYTE)
     return identified.where(is_clear).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles agree to 0.8 or more, keep the smallest id."""
+    """Of documents whose five-word shingles agree to 0.8 or more, keep the smallest id.
+
+    Rows without an id, and texts that are null or have no words, are no one's copies and stay.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def balance_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin the larger languages until the tokens go by the square roots of their shares.
 
-    No rate exceeds 1, so no document comes back a second time after its copies were removed.
+    No rate exceeds 1, so no document comes back a second time after its copies were removed. The
+    text decides a document's language, and a null or empty one has the corpus's mixture of them.
     """
     classifier = mixing.train_domains(docs.select("text", F.col("lang").alias("domain")))
     return mixing.draw_mixture(docs, mixing.fit_mixture(docs, classifier, max_rate=1.0))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids`` and their number, in place of its text."""
+    """Each document's token ``ids`` and their number ``n_tokens``, in place of its text.
+
+    A null or empty text has none. Columns that already have these two names are replaced.
+    """
     encoded = bpe.encode(docs, word_tokenizer()).drop("text")
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
