@@ -74,6 +74,18 @@ def test_links_and_groups_equal_brute_force(spark, block_rows, values):
         assert bag(near_duplicate_vectors(rows, block_rows=block_rows)) == bag(expected)
 
 
+def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
+    first, aside = unit_rows(np.random.default_rng(7).normal(size=(2, 1000, 64)))
+    aside = unit_rows(aside - first * (aside * first).sum(axis=1, keepdims=True))
+    cosines = np.resize([0.9001, 0.8999], (1000, 1))
+    vectors = np.concatenate([first, cosines * first + np.sqrt(1 - cosines**2) * aside])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10_000}):
+        found = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())))
+        links = bag(found.selectExpr("vec_id % 2 = 0", "n_links"))
+    assert links[True, 1] >= 990
+    assert links[False, 0] == 1000
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_is_sharp(spark):
     rows = [*enumerate(UNUSABLE * 2), (None, [1.0]), (20, [1.0]), (20, [1.0]), (20, None)]
     rows += [(21, [0.900001, math.sqrt(0.19)]), (22, [0.899999, -math.sqrt(0.19)])]

@@ -107,7 +107,9 @@ def _suspects(points: DataFrame, filters: CapFilters, block_rows: int) -> DataFr
 
 
 def _screen(max_flips: int, batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[pa.RecordBatch]:
-    ids, low, high, sides = (batch[c].to_numpy() for c in ("id", "signs_low", "signs_high", "side"))
+    ids, sides = batch["id"].to_numpy(), batch["side"].to_numpy()
+    # Of a signed number, NumPy would count the bits of its absolute value.
+    low, high = (batch[name].to_numpy().view(np.uint64) for name in ("signs_low", "signs_high"))
     is_suspect = np.zeros(len(batch), bool)
     for own in map(slice, tiles[:-1].tolist(), tiles[1:].tolist()):
         flips = np.bitwise_count(low[own, None] ^ low[own])
