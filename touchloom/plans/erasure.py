@@ -1,6 +1,6 @@
 """Erasing customers from the touchpoints, the feedback and the logs of model calls.
 
-The library deletes no file. So the job writes the four tables anew, into a folder in which no file
+The library deletes no table. So the job writes the four tables anew, into a folder in which no file
 ever holds an erased row. Their owner then switches to that folder and disposes of the old tables.
 """
 

@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from touchloom.sources.files import write_temporary
+
 WORK_FOLDER = "spark.touchloom.workFolder"
 
 SETTINGS = {
@@ -95,8 +97,8 @@ def spill_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, d
     squares with every join, whereas a table is planned by its true size.
     """
     spark, observation = rows.sparkSession, Observation()
-    folder = scratch_folder(spark, "spill")
-    observed(rows, observation, measures).write.options(**SMALL_ROW_GROUPS).parquet(folder)
+    writer = observed(rows, observation, measures).write.options(**SMALL_ROW_GROUPS)
+    folder = write_temporary(spark, writer, shared_folder(spark))
     return spark.read.schema(rows.schema).parquet(folder), observation.get
 
 

@@ -1,4 +1,4 @@
-"""Folders on any file system that Hadoop can reach. Nothing here ever deletes a file."""
+"""Folders on any file system that Hadoop can reach."""
 
 import json
 import os
@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from urllib.parse import quote, urlparse
+from weakref import WeakKeyDictionary
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,10 +15,16 @@ from touchloom.functions.payloads import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS
 
 _COUNTS = "_counts.json"
 
+# By session, scheme and host. Finding a file system anew copies all of the session's settings.
+_FILE_SYSTEMS = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    known, key = _FILE_SYSTEMS.setdefault(spark, {}), urlparse(location)[:2]
+    if key not in known:
+        known[key] = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return known[key], path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -101,6 +108,15 @@ def write_atomically(
     move(spark, staging, folder)
 
 
+def write_temporary(spark: SparkSession, writer: DataFrameWriter, parent: str) -> str:
+    """Write Parquet to a new folder in ``parent``, which goes when the application ends."""
+    folder = f"{parent}/spill-{uuid.uuid4().hex}"
+    writer.mode("error").parquet(folder)
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def write_json(rows: DataFrame, folder: str) -> None:
     """Write a new folder of JSON lines in which every key is present, null or not."""
     writer = rows.write.format("json").options(**JSON_WRITE_OPTIONS)
