@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from touchloom.llm.arrays import from_blobs, run_offsets, smallest_linked, to_blobs
 from touchloom.operators.graph import connected_components
 from touchloom.operators.lookup import Lookup
-from touchloom.session import scratch_folder
+from touchloom.session import observed, shared_folder
+from touchloom.sources.files import write_temporary
 
 TILE = ("bucket", "tile")
 LINKS_PER_TASK = "spark.touchloom.linksPerTask"
@@ -25,16 +26,15 @@ _COLLECTED_BYTES = 32 << 20
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that outlives any executor."""
-    folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.option("parquet.block.size", 16 << 20).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark, writer = rows.sparkSession, rows.write.option("parquet.block.size", 16 << 20)
+    folder = write_temporary(spark, writer, shared_folder(spark))
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def stage_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`stage`, and evaluate the aggregates ``measures`` in the same pass."""
     observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return stage(observed), observation.get
+    return stage(observed(rows, observation, measures)), observation.get
 
 
 def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
