@@ -20,6 +20,8 @@ def register(spark: SparkSession) -> None:
     """Make the format ``warc`` known to a session, and let Spark push filters into it."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
+    # Spark looks a Python source up in the thread's active session, which a new thread lacks.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
 
 
 def read_warc(
