@@ -15,7 +15,7 @@ from touchloom.functions.text import or_empty
 from touchloom.models import Fetcher, FetchRequest
 from touchloom.operators.answers import AnswerLog, failed, succeeded
 from touchloom.operators.lookup import Lookup
-from touchloom.sources import files
+from touchloom.sources.files import for_tasks
 from touchloom.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ class Archive:
         """A fetcher that stores each picture, and answers with its file name and length."""
 
         def connect() -> Callable[[FetchRequest], str]:
-            fetch, (system, folder) = fetcher.connect(), files.for_tasks(self.folder)
+            fetch, (system, folder) = fetcher.connect(), for_tasks(self.folder)
             system.create_dir(folder)
 
             def fetch_and_store(request: FetchRequest) -> str:
