@@ -206,10 +206,10 @@ def test_a_long_history_fails_in_the_same_way_as_a_short_one(spark, odd_folder,
     assert bag(found) == bag(run_sql(enrichment_sql.SUMMARIZE_WITH_RETRIES, odd_folder))
 
 
-def test_in_rounds_no_call_exceeds_the_limit_even_if_summaries_are_long(spark, tmp_path, chats):
+def test_a_split_history_makes_no_call_beyond_the_limit_even_if_summaries_are_long(spark, tmp_path, chats):
     words = [f"{n:03d}" * 10 for n in range(600)]
     rows = [*(("a", "Ada", word) for word in words), ("b", "Bo", "x" * 9000), ("c", "Cy", "Hi")]
-    chat = chats.wrap(replace(OFFLINE_CHAT, in_rounds_of=4000))
+    chat = chats.wrap(replace(OFFLINE_CHAT, split_above=4000))
     found = Summarizer(chat, str(tmp_path)).summarize(touchpoints(spark, *rows), "run")
     requests = chats.take()
     assert max(len(request["history"]) for request in requests) <= 4000
@@ -269,7 +269,7 @@ def test_a_name_that_failed_at_the_start_is_made_up_for(spark, tmp_path, contact
 
 def test_a_history_fails_as_a_whole_if_one_of_its_pieces_does(spark, tmp_path, chats):
     rows = touchpoints(spark, *((i, i, f"{i}{n}") for i in "ab" for n in range(4)))
-    chat = chats.wrap(replace(OFFLINE_CHAT, in_rounds_of=12), lambda r: "a3" in r.history)
+    chat = chats.wrap(replace(OFFLINE_CHAT, split_above=12), lambda r: "a3" in r.history)
     found = Summarizer(chat, str(tmp_path)).summarize(rows, "run")
     assert bag(found, "regarding", "generatedtext", "outcome", "attempts", "error") == bag(
         [("a", None, "error", 3, "ConnectionError: no route"), ("b", "b0 b1 b2 b3", "ok", 1, None)]

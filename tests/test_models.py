@@ -151,10 +151,10 @@ def test_a_hosted_model_runs_on_executors_with_threads(spark, tmp_path):
 def test_hosted_models_come_from_session_settings(spark):
     with pytest.raises(hosted.NotConfiguredError):
         hosted.configured_chat(spark)
-    values = {"url": "https://chat.invalid", "model": "small", "tasks": 3, "inRoundsOf": 9000}
+    values = {"url": "https://chat.invalid", "model": "small", "tasks": 3, "splitAbove": 9000}
     with settings(spark, {f"spark.touchloom.chat.{name}": v for name, v in values.items()}):
         chat = hosted.configured_chat(spark)
-    assert (chat.name, chat.policy.tasks, chat.in_rounds_of) == ("small", 3, 9000)
+    assert (chat.name, chat.policy.tasks, chat.split_above) == ("small", 3, 9000)
 
 
 def test_a_history_beyond_memory_is_sent_as_it_is_read(monkeypatch):

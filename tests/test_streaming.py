@@ -101,6 +101,14 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_stored_again(spark,
     assert bag(job.drain(), "event_id") == bag([(1,), (2,), (3,)])
 
 
+def test_landed_feedback_is_sorted_by_customer_id(spark, odd_folder, tmp_path):
+    landing.land_feedback(Dataset(spark, odd_folder).watch(FEEDBACK), str(tmp_path)).drain()
+    parts = map(pq.ParquetFile, tmp_path.glob("table/*/part-*"))
+    ids = [part.read()["customerid"].to_pylist() for part in parts]
+    assert any(ids)
+    assert ids == list(map(sorted, ids))
+
+
 def test_republished_touchpoints_pass_once(spark, feed, sample_folder):
     events = feed.inbox.watch(TOUCHPOINTS)
     restarted = feed.run(lambda: landing.land_first_copies(events, feed.work))

@@ -79,7 +79,7 @@ def _as_model_error(error: urllib.error.HTTPError) -> ModelError:
 
 
 def hosted_chat(
-    endpoint: Endpoint, policy: CallPolicy, in_rounds_of: int | None = None
+    endpoint: Endpoint, policy: CallPolicy, split_above: int | None = None
 ) -> ChatModel:
     """A chat model at an endpoint. Customers' words go in as user content, never as orders."""
 
@@ -98,7 +98,7 @@ def hosted_chat(
             body(request) if request.history_chars > _BUFFERED_CHARS else b"".join(body(request))
         )
 
-    return ChatModel(endpoint.model, connect, in_rounds_of=in_rounds_of, policy=policy)
+    return ChatModel(endpoint.model, connect, split_above=split_above, policy=policy)
 
 
 def hosted_image(endpoint: Endpoint, policy: CallPolicy) -> ImageModel:
@@ -133,8 +133,8 @@ def https_fetcher(
 
 def configured_chat(spark: SparkSession) -> ChatModel:
     """The chat model that the ``spark.touchloom.chat.*`` settings describe."""
-    rounds = spark.conf.get("spark.touchloom.chat.inRoundsOf", None)
-    return hosted_chat(*_configured(spark, "chat"), in_rounds_of=int(rounds) if rounds else None)
+    limit = spark.conf.get("spark.touchloom.chat.splitAbove", None)
+    return hosted_chat(*_configured(spark, "chat"), split_above=int(limit) if limit else None)
 
 
 def configured_image(spark: SparkSession) -> ImageModel:

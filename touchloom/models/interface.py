@@ -90,7 +90,7 @@ class CallPolicy:
 class ChatModel:
     """A summarizing model. It gets each history in one call, however long that is.
 
-    For a model that cannot take that, name ``in_rounds_of``: a history of more characters is then
+    For a model that cannot take that, name ``split_above``: a history of more characters is then
     summarized in pieces, and those summaries in turn, with no call getting more. Saved answers are
     only reused for a model of the same ``name``.
     """
@@ -98,7 +98,7 @@ class ChatModel:
     name: str
     connect: Callable[[], Callable[[ChatRequest], str]]
     max_tokens: int = 100
-    in_rounds_of: int | None = None
+    split_above: int | None = None
     policy: CallPolicy = CallPolicy()
     request_type: ClassVar[type] = ChatRequest
 

@@ -76,10 +76,12 @@ class AnswerLog:
         if not files.exists(rows.sparkSession, self.folder):
             return self._call(pending, model, result_path, **size).select(*columns)
         saved = self._saved_answers(pending.where(is_first))
+        reused = saved.join(pending.where(is_first), "inner").select(*columns)
         size["calls"] -= saved.row_count
+        if not size["calls"]:
+            return reused
         fresh = self._call(saved.join(pending, "anti"), model, result_path, **size)
-        reused = saved.join(pending.where(is_first), "inner")
-        return fresh.select(*columns).union(reused.select(*columns))
+        return reused.union(fresh.select(*columns))
 
     def _saved_answers(self, requests: DataFrame) -> Lookup:
         """The best reusable answer to each request that has one. No other answer is shuffled."""

@@ -21,7 +21,7 @@ PIECE_CHARS = 4_000_000
 # The columns in which the pieces and partial summaries of one history differ from each other.
 _PIECE_COLUMNS = {"piece_no", "input_count", "history", "failure", "generatedtext", "is_final"}
 
-# A round that leaves more than this share of a history's text would never get to one summary.
+# A level that leaves more than this share of a history's text would never get to one summary.
 _LEAST_PROGRESS = 0.9
 _TOO_WORDY = {
     "generatedtext": None,
@@ -33,17 +33,17 @@ _TOO_WORDY = {
 
 def piece_chars(chat: ChatModel) -> int:
     """The length of the pieces in which :func:`summarize` wants histories for a model."""
-    return chat.in_rounds_of or PIECE_CHARS
+    return chat.split_above or PIECE_CHARS
 
 
 def summarize(pieces: DataFrame, chat: ChatModel, log: AnswerLog, wording: Wording) -> DataFrame:
     """One row per history, with its ``generatedtext``, the outcome, and the number of ``calls``.
 
     A history takes one call, whose task reads the pieces in order as the client asks for them.
-    Only a model that names ``in_rounds_of`` gets several.
+    Only a model that names ``split_above`` gets several.
     """
-    if chat.in_rounds_of:
-        return _summarize_in_rounds(pieces, chat, log, wording)
+    if chat.split_above:
+        return _summarize_by_levels(pieces, chat, log, wording)
     part_no = F.when(F.length("history") < F.col("history_chars"), F.col("piece_no"))
     request = _chat_request(chat, wording, F.col("history_chars"))
     requests = pieces.withColumns({"request": request, "part_no": part_no})
@@ -52,7 +52,7 @@ def summarize(pieces: DataFrame, chat: ChatModel, log: AnswerLog, wording: Wordi
     return summaries.withColumn("calls", F.lit(1).cast("bigint"))
 
 
-def _summarize_in_rounds(
+def _summarize_by_levels(
     pieces: DataFrame, chat: ChatModel, log: AnswerLog, wording: Wording
 ) -> DataFrame:
     """Summarize pieces, pack the summaries into pieces by length, and so on until one is left.
@@ -62,7 +62,7 @@ def _summarize_in_rounds(
     keys, finished = _history_columns(pieces), []
     answer = F.struct(*_TOO_WORDY)
     too_wordy = F.struct(*(F.lit(value).alias(name) for name, value in _TOO_WORDY.items()))
-    allowed = F.greatest(_LEAST_PROGRESS * F.sum("read"), F.lit(chat.in_rounds_of))
+    allowed = F.greatest(_LEAST_PROGRESS * F.sum("read"), F.lit(chat.split_above))
     verdict = F.coalesce(
         F.min(F.when(F.col("outcome") != "ok", answer)),
         F.when(F.count("*") == 1, F.min(answer)),
@@ -80,7 +80,7 @@ def _summarize_in_rounds(
             return reduce(DataFrame.unionByName, finished)
         items = histories.join(answers.drop("calls")).where("verdict IS NULL")
         items = items.withColumn("item", F.concat("generatedtext", F.lit("\n")))
-        pieces = split(items, [*keys, "calls"], chat.in_rounds_of, ["piece_no"])
+        pieces = split(items, [*keys, "calls"], chat.split_above, ["piece_no"])
 
 
 def summarize_pieces(
