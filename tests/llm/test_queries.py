@@ -1,6 +1,7 @@
 """The ready-made queries and the pipeline, on the sample tables and on empty ones."""
 
 import os
+import random
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -13,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, with_clashes, words_of
+from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.llm.test_minhash import by_brute_force
 from tests.llm.test_warc import PAGE
 from tests.support import arrow_table, bag, records, run_sql
@@ -143,6 +144,13 @@ def test_each_stage_takes_odd_rows_and_leaves_their_columns_alone(spark, sample_
         assert Counter() < bag(found) <= bag(docs)
 
 
+def test_texts_in_no_known_language_leave_the_pipeline(spark):
+    known = [(n, prose(random.Random(n), 50), "ka") for n in range(20)]
+    others = [(20, "kaki muto", None), (21, None), (22, "12 + 34"), (23, "未知の言葉で書かれた文")]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, known + others), "")
+    assert set(bag(kept, "doc_id")) == {(doc_id,) for doc_id in range(21)}
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     for name, schema in TABLES.items():
         pq.write_table(arrow_table([], schema), tmp_path / f"{name}.parquet")

@@ -83,12 +83,16 @@ def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 largest inner products of every twentieth embedding, and the recall measured."""
+    """The 20 largest inner products of every twentieth embedding.
+
+    ``entries_visited`` is the effort per query that gave ``trial_recall`` against brute force.
+    """
     embeddings = read_table(spark, folder, "embeddings")
     index, queries = build_index(embeddings), embeddings.where("vec_id % 20 = 0")
     effort = neighbours.calibrate(index, queries, k=20)
     found = neighbours.search(index, queries, k=20, entries=effort.entries)
-    return found.withColumn("trial_recall", F.lit(effort.recall))
+    measured = {"entries_visited": effort.entries, "trial_recall": effort.recall}
+    return found.withColumns({name: F.lit(value) for name, value in measured.items()})
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
