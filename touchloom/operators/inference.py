@@ -63,7 +63,7 @@ def _summarize_by_levels(
     answer = F.struct(*_TOO_WORDY)
     too_wordy = F.struct(*(F.lit(value).alias(name) for name, value in _TOO_WORDY.items()))
     allowed = F.greatest(_LEAST_PROGRESS * F.sum("read"), F.lit(chat.split_above))
-    verdict = F.coalesce(
+    ending = F.coalesce(
         F.min(F.when(F.col("outcome") != "ok", answer)),
         F.when(F.count("*") == 1, F.min(answer)),
         F.when(F.sum(F.length("generatedtext") + 1) > allowed, too_wordy),
@@ -73,12 +73,12 @@ def _summarize_by_levels(
         sized = pieces.withColumn("read", F.length("history"))
         answers = summarize_pieces(sized, chat, log, wording, level)
         calls = (F.max("calls") + F.count("*")).alias("calls")
-        histories = Lookup(answers.groupBy(*keys).agg(calls, verdict.alias("verdict")), keys)
-        decided = histories.table.where("verdict IS NOT NULL")
-        finished.append(decided.select(*keys, "verdict.*", "calls"))
-        if histories.table.where("verdict IS NULL").isEmpty():
+        histories = Lookup(answers.groupBy(*keys).agg(calls, ending.alias("ending")), keys)
+        decided = histories.table.where("ending IS NOT NULL")
+        finished.append(decided.select(*keys, "ending.*", "calls"))
+        if histories.table.where("ending IS NULL").isEmpty():
             return reduce(DataFrame.unionByName, finished)
-        items = histories.join(answers.drop("calls")).where("verdict IS NULL")
+        items = histories.join(answers.drop("calls")).where("ending IS NULL")
         items = items.withColumn("item", F.concat("generatedtext", F.lit("\n")))
         pieces = split(items, [*keys, "calls"], chat.split_above, ["piece_no"])
 
