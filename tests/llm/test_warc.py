@@ -6,6 +6,7 @@ All pages, addresses and damaged records in here are made up for the tests.
 import gzip
 import io
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -94,7 +95,13 @@ def test_files_of_other_writers(spark, foreign):
 def test_filters_on_headers_are_left_to_the_source(spark, foreign, condition, expected):
     found = warc.read_warc(spark, foreign, where=condition)
     assert bag(found, "record_type") == expected
-    assert "Filter " not in plan_of(found)
+    assert re.findall(r"Filter (.*)", plan_of(found)) == ["(SPARK_PARTITION_ID() >= 0)"]
+
+
+def test_any_header_can_be_a_column_to_filter_on(spark, foreign):
+    found = warc.read_warc(spark, foreign, ["record_type", "x_note"], "x_note LIKE 'one%'")
+    assert bag(found) == {("request", "one two, three"): 3}
+    assert "StartsWith(x_note#" not in plan_of(found)
 
 
 def test_one_frame_can_be_filtered_in_several_ways(spark, foreign):

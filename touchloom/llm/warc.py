@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from touchloom.llm.warc_source import COLUMNS, WarcSource
 from touchloom.operators.lookup import Lookup
+from touchloom.session import max_partition_bytes
 
 _PAGE_URN = "<urn:page:%d>"
 _HTML = "text/html; charset=utf-8"
@@ -32,17 +33,18 @@ def read_warc(
 ) -> DataFrame:
     """The given ``columns`` of the records under ``path`` for which ``where`` holds.
 
-    Comparisons of header columns in ``where`` are made before a record's block is read, and those
-    of ``file`` before a file is opened. No block is read unless a column needs it. The payload of
-    an HTTP record is its decoded body. A header that a record lacks is null, a folder without
-    archives gives no rows, and a damaged archive is an error.
+    Any header can be a column, with '_' for '-' in its name. Comparisons of header columns in
+    ``where`` are made before a record's block is read, and those of ``file`` before a file is
+    opened. No block is read unless a column needs it. The payload of an HTTP record is its decoded
+    body, of any length. A header that a record lacks is null, a folder without archives gives no
+    rows, and a damaged archive is an error.
     """
     register(spark)
     options = {
-        "maxPartitionBytes": spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
+        "maxPartitionBytes": max_partition_bytes(spark),
         "minPartitions": spark.sparkContext.defaultParallelism,
     }
-    schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
+    schema = ", ".join(f"{name} {COLUMNS.get(name, 'string')}" for name in columns)
     records = spark.read.format("warc").schema(schema).options(**options).load(path).where(where)
     # Spark 4.1 keeps one reader per loaded frame, so a filter pushed by one of its uses would hold
     # for all of them. No later filter passes a condition that Spark takes to be random.

@@ -47,7 +47,7 @@ COLUMNS = {
     "payload": "binary",
 }
 _BLOCK_COLUMNS = {"http_status", "http_headers", "payload"}
-_PUSHABLE_COLUMNS = {*HEADER_COLUMNS, "content_length", "file"}
+_UNPUSHABLE_COLUMNS = {*_BLOCK_COLUMNS, "date", "headers"}
 _TESTS = {
     api.EqualTo: lambda value, wanted: value == wanted,
     api.In: lambda value, wanted: value in wanted,
@@ -66,7 +66,8 @@ _HEADER_BYTES = 1024
 class WarcSource(api.DataSource):
     """The format ``warc``: one row per record, with the ``COLUMNS`` or any of them.
 
-    To read, ``path`` is a file, or a folder whose ``*.warc`` and ``*.warc.gz`` files are taken.
+    To read, ``path`` is a file, or a folder whose ``*.warc`` and ``*.warc.gz`` files are taken. A
+    text column of any other name, such as ``warc_ip_address``, is the header of that name.
     Whole files are packed into partitions of up to ``maxPartitionBytes``, and of less if there
     would be fewer than ``minPartitions``. To write, ``compressionLevel`` is that of gzip, or 0 for
     plain files, and a new file is begun after ``maxFileBytes``.
@@ -95,8 +96,8 @@ class WarcReader(api.DataSourceReader):
     """Tests pushed filters on a record's headers, and reads its block only if that is wanted."""
 
     def __init__(self, options: dict, schema: StructType):
-        if unknown := sorted(set(schema.names) - set(COLUMNS)):
-            raise ValueError(f"WARC records have no columns {unknown}")
+        further = (name for name in schema.names if name not in COLUMNS)
+        self.further_headers = {name: name.lower().replace("_", "-") for name in further}
         self.path, self.schema, self.filters = options["path"], to_arrow_schema(schema), []
         self.max_bytes = int(options.get("maxPartitionBytes", 128 << 20))
         self.min_partitions = int(options.get("minPartitions", 1))
@@ -139,7 +140,8 @@ class WarcReader(api.DataSourceReader):
         with io.BufferedReader(for_tasks(self.path)[0].open_input_file(path), 1 << 20) as file:
             try:
                 for headers, read_block in read_records(file):
-                    row = _header_values(headers) | {"file": path}
+                    row = {column: headers.get(key) for column, key in self.further_headers.items()}
+                    row |= _header_values(headers) | {"file": path}
                     if all(_holds(test, row[column]) for test, column in tests):
                         yield row | _block_values(row, read_block) if needs_block else row
             except (ValueError, EOFError, zlib.error) as error:
@@ -208,7 +210,7 @@ def _is_pushable(test: api.Filter) -> bool:
     if isinstance(test, api.In) and None in test.value:
         return False
     is_known = isinstance(test, (api.IsNull, api.IsNotNull, *_TESTS))
-    return is_known and _column_of(test) in _PUSHABLE_COLUMNS
+    return is_known and _column_of(test) not in _UNPUSHABLE_COLUMNS
 
 
 def _holds(test: api.Filter, value: str | int | None) -> bool | None:
