@@ -166,6 +166,8 @@ class _Search:
 
 
 def _one_per_id(texts: DataFrame, described: Column) -> DataFrame:
-    rows = texts.select("id", described.alias("own")).groupBy("id")
+    """Each id's largest set. The id is hot in a join if it is the first of a large bucket."""
+    rows = texts.select("id", described.alias("own"))
     largest = F.max_by("own", F.struct("own.size", "own.fingerprint")).alias("own")
-    return rows.agg(largest, F.count("*").alias("n_rows")).select("id", "n_rows", "own.*")
+    rows = per_key(rows, "id", largest, F.count("*").alias("n_rows"))
+    return rows.select("id", "n_rows", "own.*")
