@@ -17,12 +17,18 @@ from touchloom.llm.distribute import stage
 from touchloom.llm.embedding_dedup import near_duplicate_vectors
 from touchloom.llm.minhash import near_duplicates
 from touchloom.llm.multi_index import build_index
-from touchloom.session import scratch_folder
+from touchloom.session import max_partition_bytes, scratch_folder
+
+_LEAST_TASK_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the folder's tables."""
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    """One of the folder's tables. If a few small files would leave cores idle, it is dealt out."""
+    rows = spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    splits = max(len(rows.inputFiles()), size // max_partition_bytes(spark))
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > splits else rows
 
 
 def word_tokenizer(folder: str | None = None) -> bpe.BytePairCodec:
