@@ -21,7 +21,7 @@ _DEFAULT_LINKS_PER_TASK = 1_000_000
 _PARTIAL_SUMS = "part long, block long, values binary"
 _BLOCK_VALUES = 16_384
 _FAN_IN = 64
-_COLLECTED_BYTES = 32 << 20
+_COLLECTED_BYTES = 4 << 20
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -48,12 +48,16 @@ def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
 
 
 def sum_over_batches(
-    rows: DataFrame, size: int, add: Callable[[pa.RecordBatch, np.ndarray], None]
+    rows: DataFrame,
+    size: int,
+    add: Callable[[pa.RecordBatch, np.ndarray], None],
+    sent_as: type = np.float64,
 ) -> np.ndarray:
     """The sum of ``size`` numbers, to which ``add(batch, total)`` adds every batch's share.
 
-    Each task keeps one total. These are added up in a tree, block by block, until what remains is
-    small enough to collect. The order of additions is fixed, so a rerun gives the same bits.
+    Each task keeps one total, and sends it on in the precision ``sent_as``. The totals are added up
+    in a tree, block by block, until what remains is small enough to collect. The order of additions
+    is fixed, so a rerun gives the same bits.
     """
     edges = np.append(np.arange(0, size, _BLOCK_VALUES), size)
     blocks = np.arange(len(edges) - 1)
@@ -64,16 +68,17 @@ def sum_over_batches(
             add(batch, total)
         if total.any():
             part = np.full(len(blocks), TaskContext.get().partitionId())
-            yield pa.record_batch({"part": part, "block": blocks, "values": to_blobs(total, edges)})
+            values = to_blobs(total.astype(sent_as), edges)
+            yield pa.record_batch({"part": part, "block": blocks, "values": values})
 
     def in_order(table: pa.Table) -> np.ndarray:
         ordered = table.sort_by([("part", "ascending"), ("block", "ascending")])
-        return from_blobs(ordered["values"].combine_chunks(), np.float64)[0]
+        return from_blobs(ordered["values"].combine_chunks(), sent_as)[0].astype(np.float64)
 
     def total_of_group(group: pa.Table) -> pa.Table:
         total = in_order(group).reshape(len(group), -1).sum(axis=0, keepdims=True)
         keys = {"part": group["parent"][:1], "block": group["block"][:1]}
-        return pa.table({**keys, "values": to_blobs(total)})
+        return pa.table({**keys, "values": to_blobs(total.astype(sent_as))})
 
     partial = rows.mapInArrow(total_of_task, _PARTIAL_SUMS)
     parts = rows.rdd.getNumPartitions()

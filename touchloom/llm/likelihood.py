@@ -208,7 +208,8 @@ def _expect(sequences: DataFrame, chain: HiddenMarkovModel, span: int) -> Hidden
             own = cuts[first : stop + 1]
             chain.add_expected_counts(symbols[own[0] : own[-1]], own - own[0], as_counts(total))
 
-    return as_counts(sum_over_batches(sequences, states * (1 + states + len(chain.emissions)), add))
+    size = states * (1 + states + len(chain.emissions))
+    return as_counts(sum_over_batches(sequences, size, add, sent_as=np.float32))
 
 
 def _maximize(counts: HiddenMarkovModel, weights: np.ndarray) -> HiddenMarkovModel:
