@@ -206,7 +206,7 @@ def test_a_long_history_fails_in_the_same_way_as_a_short_one(spark, odd_folder,
     assert bag(found) == bag(run_sql(enrichment_sql.SUMMARIZE_WITH_RETRIES, odd_folder))
 
 
-def test_a_split_history_makes_no_call_beyond_the_limit_even_if_summaries_are_long(spark, tmp_path, chats):
+def test_no_call_of_a_split_history_exceeds_the_limit_despite_long_words(spark, tmp_path, chats):
     words = [f"{n:03d}" * 10 for n in range(600)]
     rows = [*(("a", "Ada", word) for word in words), ("b", "Bo", "x" * 9000), ("c", "Cy", "Hi")]
     chat = chats.wrap(replace(OFFLINE_CHAT, split_above=4000))
