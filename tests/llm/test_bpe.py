@@ -49,7 +49,8 @@ def test_every_character_of_the_first_two_planes(tokenizer):
 
 def test_long_words_and_batches_without_any(tokenizer):
     letters = "".join(random.Random(2).choices("etaoin", k=3000))
-    for texts in ([letters, "a" * 10_001, "!" * 999], ["", " "], [""], ["<|endoftext|>"]):
+    long_words = [letters, letters[:900], "a" * 10_001, "ab" * 999 + "c", "!" * 999]
+    for texts in (long_words, ["", " "], [""], ["<|endoftext|>"]):
         assert_same(tokenizer, texts)
 
 

@@ -4,6 +4,7 @@ A sequence of tokens is the byte-pair encoding of its text exactly if every toke
 and every two neighbours encode as themselves. So a guess can be proved right without merging.
 """
 
+import heapq
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,6 +14,9 @@ from touchloom.llm.arrays import owners, ranges, run_offsets
 
 _NEVER = np.iinfo(np.int32).max
 
+# Merging in lockstep takes a step per distinct merge of a word, too many for one this long.
+_LONG_WORD = 1000
+
 
 class MergeTable:
     """The merges ``(left, right, merged)`` of a vocabulary of ``size`` ids, best rank first.
@@ -48,6 +52,12 @@ class MergeTable:
         pairs = np.flatnonzero(word[:-1] == word[1:])
         failed = np.unique(word[pairs[~self.compatible(tokens[pairs], tokens[pairs + 1])]])
 
+        is_long = np.diff(offsets)[failed] > _LONG_WORD
+        if is_long.any():
+            ranks = dict(zip(self._pairs.tolist(), range(len(self._pairs))))
+            for own in map(slice, offsets[failed[is_long]], offsets[failed[is_long] + 1]):
+                token_at[own] = self._merge_by_heap(symbols[own].tolist(), ranks)
+        failed = failed[~is_long]
         lengths = np.diff(offsets)[failed]
         again = ranges(offsets[failed], lengths)
         token_at[again] = self.merge(symbols[again], np.repeat(failed, lengths))
@@ -106,6 +116,30 @@ class MergeTable:
             stale = np.concatenate([chosen - 1, chosen])
         return token_at
 
+    def _merge_by_heap(self, tokens: list[int], ranks: dict[int, int]) -> list[int]:
+        """What :meth:`merge` gives for one word, in time ``n log n``."""
+        end = len(tokens)
+        before, after, queue = list(range(-1, end)), list(range(1, end + 1)), []
+
+        def rank_at(left: int) -> int | None:
+            is_pair = left >= 0 and tokens[left] >= 0 and after[left] < end
+            return ranks.get(tokens[left] * self._size + tokens[after[left]]) if is_pair else None
+
+        def offer(*positions: int) -> None:
+            for left in positions:
+                if (rank := rank_at(left)) is not None:
+                    heapq.heappush(queue, (rank, left))
+
+        offer(*range(end))
+        while queue:
+            rank, left = heapq.heappop(queue)
+            if rank_at(left) == rank:
+                tokens[left], tokens[after[left]] = int(self._merged[rank]), -1
+                after[left] = after[after[left]]
+                before[after[left]] = left
+                offer(before[left], left)
+        return tokens
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         rank = self._pairs.get_indexer(left * self._size + right)
         return np.where(rank < 0, _NEVER, rank)
