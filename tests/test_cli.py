@@ -78,6 +78,24 @@ def test_not_found_is_a_status_but_a_failed_read_is_an_error(spark, empty_folder
         run("lookup", feedback=tmp_path / "missing", customer_id=HOT_ID)
 
 
+def test_limited_replay_repair_archive_and_erasure(spark, odd_folder, empty_folder, tmp_path):
+    table, stream = Dataset(spark, odd_folder).location, tmp_path / "stream"
+    touchpoints, work = table("activity_touchpoints"), {"folder": tmp_path, "run_id": "r1"}
+    run("replay", touchpoints=touchpoints, stream=stream, **work, max_bytes=500)
+    counts = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("stream", "oversized")]
+    assert sum(counts) == spark.read.parquet(touchpoints).count() > max(counts)
+    assert run("repair", folder=tmp_path / "landed", stream_name="touchpoint") == 0
+
+    nothing = Dataset(spark, empty_folder).location("generated_text")
+    archive = {"archive": tmp_path / "pictures", "address": "https://archive.invalid/"}
+    assert run("archive-images", feedback=nothing, output=tmp_path / "out", **work, **archive) == 0
+
+    sources = {f"{kind}_calls": table(f"{kind}_responses") for kind in ("chat", "image")}
+    sources |= {"touchpoints": touchpoints, "feedback": table("generated_text")}
+    run("erase", requests=table("erasure_requests"), **sources, output=tmp_path, chat="offline")
+    assert ("c1",) not in bag(spark.read.parquet(f"{tmp_path}/activity_touchpoints"), "customerid")
+
+
 def test_a_ready_made_query_by_name(spark, odd_folder, tmp_path):
     run("query", name="customer_rollup", data=odd_folder, output=tmp_path / "out")
     expected = run_sql(histories_sql.CUSTOMER_ROLLUP, odd_folder)

@@ -52,7 +52,7 @@ _OPTIONS = {
     "stream_name": {"choices": schemas.STREAMS, "help": "which kind of events FOLDER has landed"},
     "touchpoints": {"help": f"touchpoint table: {_TABLE_HELP}"},
     "feedback": {"help": f"feedback table: {_TABLE_HELP}, or {_CURRENT}FOLDER of keep-current"},
-    "into": {"help": f"{_SQL}TABLE to land in instead of FOLDER/table"},
+    "into": {"help": f"{_SQL}TABLE in which the feedback is to land"},
     "archive": {"help": "folder that keeps the pictures"},
     "address": {"help": "address under which that folder is served"},
     "fetcher": {"help": "module:attribute of a Fetcher to use instead of plain HTTPS"},
@@ -146,6 +146,7 @@ def enrich(
     spark, touchpoints, stream, folder, run_id, chat, image, history="by-name", max_bytes=None
 ):
     """Summarize and illustrate every customer, and publish the feedback."""
+    build = HISTORIES[history]
     report = enrich_jobs.enrich(
         _table(spark, touchpoints, schemas.TOUCHPOINT),
         _sink(spark, stream, folder, max_bytes),
@@ -153,7 +154,21 @@ def enrich(
         run_id,
         _model(spark, chat, configured_chat, OFFLINE_CHAT),
         _model(spark, image, configured_image, OFFLINE_IMAGE),
-        HISTORIES[history],
+        end_to_end.fetching_once(build) if touchpoints.startswith(_SQL) else build,
+    )
+    print(report)
+
+
+def enrich_warehouse(spark, touchpoints, into, stream, folder, run_id, chat, image, max_bytes=None):
+    """Enrich a SQL database's touchpoints, and land the feedback in that database."""
+    report = end_to_end.enrich_in_warehouse(
+        _sql_table(spark, touchpoints, schemas.TOUCHPOINT),
+        _sql_table(spark, into, schemas.FEEDBACK),
+        _sink(spark, stream, folder, max_bytes),
+        folder,
+        run_id,
+        _model(spark, chat, configured_chat, OFFLINE_CHAT),
+        _model(spark, image, configured_image, OFFLINE_IMAGE),
     )
     print(report)
 
@@ -161,7 +176,7 @@ def enrich(
 def land_feedback(spark, stream, folder, every=None, batch_limit=None, into=None):
     """Append the feedback stream to FOLDER/table, or to a database's table, exactly once."""
     events = open_stream(spark, stream).watch(batch_limit)
-    table = configured_table(spark, into.removeprefix(_SQL), schemas.FEEDBACK) if into else None
+    table = _sql_table(spark, into, schemas.FEEDBACK) if into else None
     landing.land_feedback(events, folder, table).start(every).awaitTermination()
 
 
@@ -196,11 +211,9 @@ def export(spark, feedback, output):
 
 def lookup(spark, feedback, customer_id):
     """Print the feedback row served for one customer id."""
-    if feedback.startswith(_SQL):
-        table = configured_table(spark, feedback.removeprefix(_SQL), schemas.FEEDBACK)
-    else:
-        table = _feedback(spark, feedback)
-    row = serve.look_up(table, customer_id).first()
+    in_database = feedback.startswith(_SQL)
+    table = _sql_table(spark, feedback, schemas.FEEDBACK) if in_database else None
+    row = serve.look_up(table or _feedback(spark, feedback), customer_id).first()
     print(json.dumps(dict(zip(schemas.FEEDBACK_KEYS, row))) if row else "not found")
     return 0 if row else NOT_FOUND
 
@@ -308,6 +321,7 @@ COMMANDS = (
     watch_exports,
     land_touchpoints,
     enrich,
+    enrich_warehouse,
     land_feedback,
     repair,
     keep_current,
@@ -339,9 +353,13 @@ def _sink(spark: SparkSession, stream: str, folder: str | None, limit: int | Non
     return LimitedStream(open_stream(spark, stream), limit, f"{folder}/oversized")
 
 
+def _sql_table(spark: SparkSession, location: str, schema: str) -> SqlTable:
+    return configured_table(spark, location.removeprefix(_SQL), schema)
+
+
 def _table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     if location.startswith(_SQL):
-        return configured_table(spark, location.removeprefix(_SQL), schema).read()
+        return _sql_table(spark, location, schema).read()
     return read_table(spark, location, schema)
 
 
