@@ -60,7 +60,7 @@ def test_code_lengths_equal_coding_byte_by_byte(spark, monkeypatch, order):
 
 def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
     for tree in train_languages(documents(spark, TRAINING), max_grams=200).trees.values():
-        assert sum(len(level.grams) for level in tree.levels) == 50
+        assert 25 <= sum(len(level.grams) for level in tree.levels) <= 50
         for context in (b"kak", b" ra", b"???"):
             grams = (int.from_bytes(context) << 8) + np.arange(256)
             assert np.exp2(-tree.bits(grams)).sum() == pytest.approx(1)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from touchloom.llm.arrays import from_blobs, run_offsets, smallest_linked, to_blobs
@@ -165,6 +165,17 @@ def with_component(rows: DataFrame, member: str, components: Lookup) -> DataFram
     return joined.withColumn("component", F.coalesce("component", "_member")).drop("_member")
 
 
+def most_frequent(counts: DataFrame, limit: int, group: str) -> DataFrame:
+    """Of each group, at most ``limit`` rows with the greatest ``n``, without ranking any rows.
+
+    They are admitted by narrow bands of counts, of which a group has no more than 504.
+    """
+    banded = counts.withColumn("_band", F.floor(8 * F.log2("n")))
+    filled = F.sum("count").over(Window.partitionBy(group).orderBy(F.desc("_band")))
+    bands = banded.groupBy(group, "_band").count().withColumn("fits", filled <= limit)
+    return banded.join(F.broadcast(bands.where("fits")), [group, "_band"], "semi").drop("_band")
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int, count: int) -> DataFrame:
     """The at most ``size`` of ``count`` rows whose keys hash lowest.
 

@@ -14,11 +14,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchloom.llm.arrays import run_offsets, softmax
-from touchloom.llm.distribute import distinct_labels
+from touchloom.llm.distribute import distinct_labels, most_frequent, stage
 from touchloom.llm.texts import Texts, batch_function, struct_of, with_fields
 
 UNDETERMINED = "und"
@@ -96,8 +96,8 @@ def train_languages(docs: DataFrame, order: int = 3, max_grams: int = 2_000_000)
     """Count the contexts of up to ``order`` bytes in every whole ``text`` that has a ``lang``.
 
     ``max_grams`` bounds the model, which every task holds: each of up to ``MAX_LANGUAGES``
-    languages keeps an equal number of its most frequent grams. Rows with a null language, or a null
-    or empty text, teach nothing. Repeated rows count as often as they come.
+    languages has an equal share of it for its most frequent grams. Rows with a null language, or a
+    null or empty text, teach nothing. Repeated rows count as often as they come.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be between 0 and {_MAX_ORDER}")
@@ -113,21 +113,17 @@ def train_languages(docs: DataFrame, order: int = 3, max_grams: int = 2_000_000)
                 yield from groups.aggregate([("n", "sum")]).to_batches()
 
     suffixes = [F.col("gram").bitwiseAND(_low_bytes(length + 1)) for length in range(order + 1)]
-    # A gram is never more frequent than its suffix, so pruning in this order leaves a whole tree.
-    by_frequency = Window.partitionBy("language").orderBy(F.desc("n"), "order", "gram")
-    counts = (
+    counts = stage(
         labelled.mapInArrow(count_grams, "gram long, language long, n_sum long")
         .select("language", "n_sum", F.posexplode(F.array(*suffixes)).alias("order", "gram"))
         .groupBy("language", "order", "gram")
         .agg(F.sum("n_sum").alias("n"))
-        .withColumn("rank", F.row_number().over(by_frequency))
-        .where(F.col("rank") <= max_grams // max(len(languages), 1))
-        .toArrow()
-        .to_pandas()
     )
+    # A gram is never more frequent than its suffix, so pruning by counts leaves a whole tree.
+    kept = most_frequent(counts, max_grams // max(len(languages), 1), "language").toArrow()
     trees = {
         languages[number]: ContextTree(*own[["order", "gram", "n"]].to_numpy().T)
-        for number, own in counts.sort_values("rank").groupby("language")
+        for number, own in kept.sort_by("gram").to_pandas().groupby("language")
     }
     return LanguageModels(order, trees)
 
