@@ -7,16 +7,19 @@ import gzip
 import io
 import random
 import re
+import zlib
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import EqualTo
+from pyspark.sql.types import StructType
 
 from tests.llm.corpus import with_clashes
 from tests.support import START, bag, frame, plan_of, records
-from touchloom.llm import warc
-from touchloom.llm.warc_records import digest, format_record, gzip_member, read_records
+from touchloom.llm import warc, warc_source
+from touchloom.llm.warc_records import decode_body, digest, format_record, gzip_member, read_records
 
 PAGE = "page_id long, url string, html string"
 NESTED = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
@@ -90,6 +93,10 @@ def test_files_of_other_writers(spark, foreign):
         "target_uri LIKE 'https:%' AND file LIKE '%.gz'": {("response",): 2},
         "NOT target_uri LIKE '%elsewhere%'": {("response",): 3},
         "target_uri IS NULL AND record_type <> 'request'": {("warcinfo",): 3},
+        "date BETWEEN '2024-02-01T00:00:00Z' AND '2024-02-01T01:00:00+01:00'": {("response",): 3},
+        "date > '2024-02-01T00:00:00Z'": {},
+        "http_status IN (404, 410)": {("response",): 3},
+        "http_status IS NULL AND date IS NULL": {("request",): 3, ("warcinfo",): 3},
     }.items(),
 )
 def test_filters_on_headers_are_left_to_the_source(spark, foreign, condition, expected):
@@ -125,6 +132,35 @@ def test_unwanted_payloads_are_not_even_inflated(spark, tmp_path):
         warc.read_warc(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize(
+    ("columns", "status", "rows", "decoded"),
+    [("file string", 404, 3, 0), ("payload binary", 200, 0, 0), ("payload binary", 404, 3, 3)],
+)
+def test_other_bodies_stay_encoded(spark, foreign, monkeypatch, columns, status, rows, decoded):
+    bodies = []
+    monkeypatch.setattr(warc_source, "decode_body", lambda _, body: bodies.append(body) or body)
+    schema = StructType.fromDDL(f"http_status int, {columns}")
+    reader = warc_source.WarcReader({"path": foreign}, schema)
+    assert reader.pushFilters([EqualTo(("http_status",), status)]) == []
+    assert sum(len(batch) for part in reader.partitions() for batch in reader.read(part)) == rows
+    assert len(bodies) == decoded
+
+
+@pytest.mark.parametrize(
+    ("encoding", "body"),
+    [
+        ("gzip", gzip.compress(b"one ") + gzip.compress(b"page")),
+        ("GZIP", gzip.compress(b"one page") + b"\r\n"),
+        ("deflate", zlib.compress(b"one page")),
+        ("deflate", zlib.compress(b"one page", wbits=-15)),
+        ("gzip", b"one page"),
+    ],
+    ids=["members", "trailing bytes", "framed", "bare", "not as stated"],
+)
+def test_bodies_are_decoded_whole(encoding, body):
+    assert decode_body({"content-encoding": encoding}, body) == b"one page"
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip.compress, lambda record: gzip_member(record, 6)])
 def test_a_truncated_file_is_an_error_even_if_no_block_is_read(pack):
     with pytest.raises((ValueError, EOFError)):

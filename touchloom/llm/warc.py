@@ -33,11 +33,11 @@ def read_warc(
 ) -> DataFrame:
     """The given ``columns`` of the records under ``path`` for which ``where`` holds.
 
-    Any header can be a column, with '_' for '-' in its name. Comparisons of header columns in
-    ``where`` are made before a record's block is read, and those of ``file`` before a file is
-    opened. No block is read unless a column needs it. The payload of an HTTP record is its decoded
-    body, of any length. A header that a record lacks is null, a folder without archives gives no
-    rows, and a damaged archive is an error.
+    Any header can be a column, with '_' for '-' in its name. In ``where``, comparisons of ``file``
+    are made before a file is opened, those of headers and ``date`` before a record's block is read,
+    and those of ``http_status`` before its body is decoded. Nothing is read or decoded unless a
+    column needs it. The payload of an HTTP record is its decoded body, of any length. A header that
+    a record lacks is null, a folder without archives gives no rows, and a damaged file is an error.
     """
     register(spark)
     options = {

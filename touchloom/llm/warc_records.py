@@ -8,6 +8,7 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from functools import partial
 from http.client import responses
 from typing import BinaryIO
@@ -22,6 +23,15 @@ _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 _MEMBER_HEADER = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x0c\0sl\x08\0"
 _TWO_NUMBERS_BYTES = 8
 
+# What to try for each content encoding. Servers send gzip in several members or with bytes after
+# it, and deflate with or without its frame.
+_FRAMED, _BARE = partial(zlib.decompress, wbits=47), partial(zlib.decompress, wbits=-15)
+_INFLATERS = {
+    "gzip": (gzip.decompress, _FRAMED),
+    "x-gzip": (gzip.decompress, _FRAMED),
+    "deflate": (_FRAMED, _BARE),
+}
+
 
 def digest(data: bytes) -> str:
     """A digest as WARC headers state it."""
@@ -83,11 +93,9 @@ def decode_body(headers: Headers, body: bytes) -> bytes:
     """Undo chunking, gzip and deflate. A body that is not encoded as stated stays as it is."""
     if "chunked" in headers.get("transfer-encoding", "").lower():
         body = _unchunk(body)
-    if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-        try:
-            return zlib.decompress(body, wbits=47)
-        except zlib.error:
-            return body
+    for inflate in _INFLATERS.get(headers.get("content-encoding", "").lower(), ()):
+        with suppress(zlib.error, gzip.BadGzipFile, EOFError):
+            return inflate(body)
     return body
 
 

@@ -4,7 +4,7 @@ import io
 import posixpath
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
@@ -47,7 +47,7 @@ COLUMNS = {
     "payload": "binary",
 }
 _BLOCK_COLUMNS = {"http_status", "http_headers", "payload"}
-_UNPUSHABLE_COLUMNS = {*_BLOCK_COLUMNS, "date", "headers"}
+_UNPUSHABLE_COLUMNS = {"headers", "http_headers", "payload"}
 _TESTS = {
     api.EqualTo: lambda value, wanted: value == wanted,
     api.In: lambda value, wanted: value in wanted,
@@ -93,7 +93,8 @@ class WarcSource(api.DataSource):
 
 
 class WarcReader(api.DataSourceReader):
-    """Tests pushed filters on a record's headers, and reads its block only if that is wanted."""
+    """Takes a record only as far as the filters and columns need: its headers, then its block with
+    the HTTP status, and last the decoded payload."""
 
     def __init__(self, options: dict, schema: StructType):
         further = (name for name in schema.names if name not in COLUMNS)
@@ -136,14 +137,25 @@ class WarcReader(api.DataSourceReader):
 
     def _rows(self, path: str) -> Iterator[dict]:
         tests = [(test, _column_of(test)) for test in self.filters]
+        on_headers = [(test, column) for test, column in tests if column != "http_status"]
+        on_status = [test for test, column in tests if column == "http_status"]
+        needs_payload = "payload" in self.schema.names
         needs_block = not _BLOCK_COLUMNS.isdisjoint(self.schema.names)
         with io.BufferedReader(for_tasks(self.path)[0].open_input_file(path), 1 << 20) as file:
             try:
                 for headers, read_block in read_records(file):
                     row = {column: headers.get(key) for column, key in self.further_headers.items()}
                     row |= _header_values(headers) | {"file": path}
-                    if all(_holds(test, row[column]) for test, column in tests):
-                        yield row | _block_values(row, read_block) if needs_block else row
+                    if not all(_holds(test, row[column]) for test, column in on_headers):
+                        continue
+                    if needs_block:
+                        status, fields, body = _split_block(row["content_type"], read_block())
+                        if not all(_holds(test, status) for test in on_status):
+                            continue
+                        row |= {"http_status": status, "http_headers": fields}
+                        if needs_payload:
+                            row["payload"] = decode_body(fields or {}, body)
+                    yield row
             except (ValueError, EOFError, zlib.error) as error:
                 raise ValueError(f"{path} is damaged: {error}") from error
 
@@ -213,7 +225,7 @@ def _is_pushable(test: api.Filter) -> bool:
     return is_known and _column_of(test) not in _UNPUSHABLE_COLUMNS
 
 
-def _holds(test: api.Filter, value: str | int | None) -> bool | None:
+def _holds(test: api.Filter, value: str | int | datetime | None) -> bool | None:
     """A filter's outcome as in SQL, where a comparison with null is neither true nor false."""
     if isinstance(test, api.Not):
         outcome = _holds(test.child, value)
@@ -224,20 +236,23 @@ def _holds(test: api.Filter, value: str | int | None) -> bool | None:
 
 
 def _header_values(headers: Headers) -> dict:
-    try:
-        date = datetime.fromisoformat(headers.get("warc-date", ""))
-    except ValueError:
-        date = None
     values = {column: headers.get(name.lower()) for column, name in HEADER_COLUMNS.items()}
-    length = int(headers["content-length"])
+    date, length = _instant(headers.get("warc-date", "")), int(headers["content-length"])
     return values | {"date": date, "content_length": length, "headers": headers}
 
 
-def _block_values(row: dict, read_block: Callable[[], bytes]) -> dict:
-    if not (row["content_type"] or "").lower().startswith("application/http"):
-        return {"payload": read_block()}
-    status, headers, body = split_http(read_block())
-    return {"http_status": status, "http_headers": headers, "payload": decode_body(headers, body)}
+def _instant(text: str) -> datetime | None:
+    """A date without a zone is in UTC, and one that is no date is null."""
+    try:
+        date = datetime.fromisoformat(text)
+    except ValueError:
+        return None
+    return date if date.tzinfo else date.replace(tzinfo=UTC)
+
+
+def _split_block(media_type: str | None, block: bytes) -> tuple[int | None, Headers | None, bytes]:
+    is_http = (media_type or "").lower().startswith("application/http")
+    return split_http(block) if is_http else (None, None, block)
 
 
 def _as_record(row: dict) -> bytes:
