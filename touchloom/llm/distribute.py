@@ -12,12 +12,13 @@ from touchloom.llm.arrays import from_blobs, run_offsets, smallest_linked, to_bl
 from touchloom.operators.graph import connected_components
 from touchloom.operators.lookup import Lookup
 from touchloom.session import observed, shared_folder
-from touchloom.sources.files import write_temporary
+from touchloom.sources.files import write_atomically, write_counts, write_temporary
 
 TILE = ("bucket", "tile")
 LINKS_PER_TASK = "spark.touchloom.linksPerTask"
 
 _DEFAULT_LINKS_PER_TASK = 1_000_000
+_ROW_GROUPS = {"parquet.block.size": 16 << 20}
 _PARTIAL_SUMS = "part long, block long, values binary"
 _BLOCK_VALUES = 16_384
 _FAN_IN = 64
@@ -26,7 +27,7 @@ _COLLECTED_BYTES = 4 << 20
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that outlives any executor."""
-    spark, writer = rows.sparkSession, rows.write.option("parquet.block.size", 16 << 20)
+    spark, writer = rows.sparkSession, rows.write.options(**_ROW_GROUPS)
     folder = write_temporary(spark, writer, shared_folder(spark))
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -37,6 +38,14 @@ def stage_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, d
     return stage(observed(rows, observation, measures)), observation.get
 
 
+def store(rows: DataFrame, folder: str) -> None:
+    """Write a lasting table with its count of ``rows``. It appears complete or not at all."""
+    spark, counts = rows.sparkSession, Observation()
+    writer = observed(rows, counts, {"rows": F.count("*")}).write.format("parquet")
+    writer = writer.options(**_ROW_GROUPS)
+    write_atomically(spark, writer, folder, lambda files: write_counts(spark, files, counts.get))
+
+
 def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Aggregate by ``key``, for a join back to rows in which that key may be hot.
 
