@@ -4,14 +4,23 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 ``sf_dir`` is the folder of the tables. All but the last return rows of ``docs`` unchanged, with
 whatever further columns they have. Every stage reads whole texts of any length, and gives no rows
 for none. Repeated rows share their fate, except that deduplication keeps one of them.
+
+As a job that keeps its results and can be restarted:
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchloom.llm import bpe, language, minhash, mixing, quality
-from touchloom.llm.distribute import stage
+from touchloom.llm.distribute import stage, store
 from touchloom.llm.queries import read_table, word_tokenizer
+from touchloom.session import build_session
+from touchloom.sources import files
 
 MIN_LANGUAGE_SCORE = 0.5
 # A text that no language's model compresses at all is in none of them.
@@ -81,6 +90,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Like :func:`run`, but keep each result as ``output/NAME``. Returns their numbers of rows.
+
+    A stage's folder appears only when it is complete, and such a stage is not run again. So a job
+    that was stopped goes on where it was, and other input needs another ``output``.
+    """
+    docs, kept = read_table(spark, sf_dir, "documents"), {}
+    for name, step in STAGES:
+        folder = f"{output.rstrip('/')}/{name}"
+        if not files.exists(spark, folder):
+            store(step(spark, docs, sf_dir), folder)
+        docs, kept[name] = spark.read.parquet(folder), files.read_counts(spark, folder)["rows"]
+    return kept
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run all stages that are still due, and print how many documents each has kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets one table per stage")
+    options = parser.parse_args(arguments)
+    print(json.dumps(run_into(build_session(), options.tables, options.output)))
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, which no result column can then overwrite."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
