@@ -144,6 +144,24 @@ def test_each_stage_takes_odd_rows_and_leaves_their_columns_alone(spark, sample_
         assert Counter() < bag(found) <= bag(docs)
 
 
+def test_a_stopped_pipeline_goes_on_where_it_was(spark, sample_folder, tmp_path, monkeypatch):
+    started = []
+
+    def keeping(name: str, condition: str) -> tuple:
+        return name, lambda spark, docs, folder: started.append(name) or docs.where(condition)
+
+    def run(condition: str) -> dict:
+        stages = keeping("a", "doc_id IN (1, 2, 3)"), keeping("b", condition), keeping("c", "false")
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_into(spark, sample_folder, str(tmp_path))
+
+    with pytest.raises(Exception, match="stopped midway"):
+        run("assert_true(doc_id < 3, 'stopped midway') IS NULL")
+    assert run("doc_id < 3") == run("false") == {"a": 3, "b": 2, "c": 0}
+    assert started == ["a", "b", "b", "c"]
+    assert bag(spark.read.parquet(f"{tmp_path}/b"), "doc_id") == bag([(1,), (2,)])
+
+
 def test_texts_in_no_known_language_leave_the_pipeline(spark):
     known = [(n, prose(random.Random(n), 50), "ka") for n in range(20)]
     others = [(20, "kaki muto", None), (21, None), (22, "12 + 34"), (23, "未知の言葉で書かれた文")]
