@@ -4,6 +4,7 @@ import json
 import re
 from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -195,6 +196,22 @@ def test_a_burst_whose_call_failed_is_tried_again_by_the_next_batch(spark, feed,
     assert deliver(2, is_down=False) == {("ok",): 2}
 
 
+def test_a_batch_searches_only_the_answers_that_the_table_lacks(spark, feed, tmp_path):
+    chats, log = CallRecorder(tmp_path), Path(feed.work) / "chat_answers"
+    bursts = BurstSummaries(spark, feed.work, chats.wrap(OFFLINE_CHAT))
+    rows = arrow_table([event(1, 0, {"customerId": "c1"})], schemas.EVENT)
+    pq.write_table(rows, f"{feed.inbox.location(TOUCHPOINTS)}/1.parquet")
+
+    with stopping_before(".summaries"):
+        bursts.follow(feed.inbox.watch(TOUCHPOINTS)).drain()
+    assert len(chats.take()) == 1
+    assert log.exists()
+
+    assert bag(bursts.follow(feed.inbox.watch(TOUCHPOINTS)).drain(), "outcome") == {("ok",): 1}
+    assert chats.take() == []
+    assert not log.exists()
+
+
 def test_each_activity_version_is_published_or_rejected_once(spark, feed):
     stream = FolderStream(spark, f"{feed.work}/stream")
     rejected = feed.run(

@@ -15,6 +15,7 @@ from touchloom.operators.histories import assemble
 from touchloom.operators.inference import piece_chars, summarize
 from touchloom.operators.lookup import Lookup
 from touchloom.session import checkpoint
+from touchloom.sources import files
 from touchloom.sources.tables import KeyedTable
 from touchloom.streaming.job import StreamJob
 from touchloom.streaming.journal import Journal
@@ -32,6 +33,9 @@ class BurstSummaries:
     A pause longer than ``gap`` ends a burst. A late event can extend a burst or join two; their
     rows are then replaced and summarized again. ``outcome`` is null while a burst is waiting. One
     whose call failed is tried again with every micro-batch.
+
+    Answers are only looked up until the table has them, so a micro-batch does not search those of
+    all earlier ones. They are then kept under ``<folder>/settled_answers``.
     """
 
     def __init__(
@@ -42,6 +46,7 @@ class BurstSummaries:
         gap: timedelta = timedelta(minutes=30),
         wording: Wording = DEFAULT_WORDING,
     ):
+        self.spark = spark
         self.folder = folder
         self.chat = chat
         self.gap = gap
@@ -128,3 +133,5 @@ class BurstSummaries:
         pieces = assemble(checkpoint(items), _BURST_KEY, details, max_chars, EVENT_ORDER)
         log = AnswerLog(f"{self.folder}/chat_answers", label)
         self.table.upsert(summarize(pieces, self.chat, log, self.wording), label)
+        files.make_folder(self.spark, settled := f"{self.folder}/settled_answers")
+        files.move(self.spark, log.folder, f"{settled}/{label}")
