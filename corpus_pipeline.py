@@ -23,8 +23,6 @@ from touchloom.session import build_session
 from touchloom.sources import files
 
 MIN_LANGUAGE_SCORE = 0.5
-# A text that no language's model compresses at all is in none of them.
-MAX_BITS_PER_BYTE = 8.0
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,11 +37,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the languages that ``lang`` names.
 
-    A text that is null or has no letter goes. A null ``lang`` only keeps its row out of training.
+    Each language's limit comes from the code lengths of its held-out texts. A text that is null or
+    has no letter goes. A null ``lang`` only keeps its row out of training.
     """
-    identified = language.identify_language(_boxed(docs), language.train_languages(docs))
-    is_clear = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") < MAX_BITS_PER_BYTE)
-    return identified.where(is_clear).select("document.*")
+    return language.keep_recognized(docs, MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -169,6 +169,18 @@ def test_texts_in_no_known_language_leave_the_pipeline(spark):
     assert set(bag(kept, "doc_id")) == {(doc_id,) for doc_id in range(21)}
 
 
+@pytest.mark.parametrize("label", [None, "en"])
+def test_an_unlearned_language_in_latin_script_leaves_and_clean_texts_stay(spark, table, label):
+    rows = table("documents").merge(table("labels").query("quality == 1"))
+    known = list(rows.query("lang != 'de'")[["doc_id", "text", "lang"]].itertuples(False, None))
+    short = [(-1 - n, " ".join(text.split()[:4]), None) for n, text, _ in known[:20]]
+    foreign = rows.query("lang == 'de' and n_chars > 500").head(10)
+    others = [(n, text, label) for n, text in zip(foreign["doc_id"], foreign["text"])]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, known + short + others), "")
+    assert len(others) == 10
+    assert bag(kept, "doc_id") == bag([row[:1] for row in known + short])
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     for name, schema in TABLES.items():
         pq.write_table(arrow_table([], schema), tmp_path / f"{name}.parquet")

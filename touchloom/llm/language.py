@@ -14,10 +14,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchloom.llm.arrays import run_offsets, softmax
+from touchloom.llm.arrays import offsets_of, ranges, reduce_lists, run_offsets, softmax
 from touchloom.llm.distribute import distinct_labels, most_frequent, stage
 from touchloom.llm.texts import Texts, batch_function, struct_of, with_fields
 
@@ -28,6 +28,12 @@ MAX_LANGUAGES = 512
 _TAG_BITS = 24
 _MAX_ORDER = 4
 _WINDOW_BYTES = 1 << 20
+_PASSAGE_BYTES = 128
+
+# How far a text may exceed its language's usual bits per byte: by a share of what the model saves
+# on a usual text, and by bits that shrink with the root of its length, as chance does.
+_ROOM_TO_TEACH = (1 / 32, 4)
+_ROOM_TO_STAY = (1 / 4, 8)
 
 
 @dataclass(frozen=True)
@@ -91,6 +97,16 @@ class LanguageModels:
                 total += np.bincount(rows, costs, len(texts))
         return bits.T
 
+    def mixed_bits(self, column: pa.Array) -> Iterator[pa.Array]:
+        """Each text's bits per byte with every passage in its own best language; null if empty."""
+        for texts in Texts.of(column).slices():
+            sizes = np.diff(texts.offsets)
+            passages = -(-sizes // _PASSAGE_BYTES)
+            cuts = np.repeat(texts.offsets[:-1], passages) + _PASSAGE_BYTES * ranges(0, passages)
+            bits = self.code_lengths(Texts(texts.data, np.append(cuts, len(texts.data))))
+            totals = reduce_lists(np.add, bits.min(axis=1, initial=np.inf), offsets_of(passages))
+            yield pa.array(totals / np.maximum(sizes, 1), mask=sizes == 0)
+
 
 def train_languages(docs: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> LanguageModels:
     """Count the contexts of up to ``order`` bytes in every whole ``text`` that has a ``lang``.
@@ -153,6 +169,72 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return with_fields(docs, prediction(F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))))
 
 
+def keep_recognized(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """The rows, unchanged, whose ``text`` codes about as well as is usual for some ``lang``.
+
+    ``score`` only compares the learned languages with each other, so each also gets a limit on
+    ``bits_per_byte`` from the held-out code lengths of its own texts. Foreign texts under a wrong
+    label would vouch for one another, so all rows are judged twice: the second time by models of
+    the texts that fitted their label the first time. A foreign language that fills much of a label
+    becomes part of it, and a text of a few words may be too short to tell.
+
+    A text that changes between learned languages stays. One that is null or has no letter goes. A
+    null ``lang`` only keeps its row out of training, and equal texts share their fate.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.pmod(F.xxhash64("text"), 2).alias("half"))
+    first = _identify_halves(rows, _models_for_halves(rows))
+    fits = _has_label() & (F.col("bits_per_byte") < _limit(first, *_ROOM_TO_TEACH))
+    models = _models_for_halves(first.where(fits))
+    second = _identify_halves(first, models)
+    second = second.withColumn("limit", _limit(second, *_ROOM_TO_STAY))
+    is_clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") < F.col("limit"))
+    costly = (F.col("score") >= min_score) & (F.col("bits_per_byte") >= F.col("limit"))
+    as_mixture = (
+        batch_function(own.mixed_bits, "double")(F.when(costly & is_own, F.col("row.text")))
+        for is_own, own in _with_halves(models)
+    )
+    return second.where(is_clear | (F.coalesce(*as_mixture) < F.col("limit"))).select("row.*")
+
+
+def _models_for_halves(rows: DataFrame) -> list[LanguageModels]:
+    """For each ``half`` of the texts the models of the other, where none of their copies lies.
+
+    Only a language that the other half lacks altogether takes its tree from the half itself.
+    """
+    first, second = (train_languages(rows.where(f"half = {n}").select("row.*")) for n in range(2))
+    crossed = first.trees | second.trees, second.trees | first.trees
+    return [LanguageModels(first.order, dict(sorted(trees.items()))) for trees in crossed]
+
+
+def _with_halves(models: list[LanguageModels]) -> list[tuple[Column, LanguageModels]]:
+    return [(F.col("half") == half, own) for half, own in enumerate(models)]
+
+
+def _identify_halves(rows: DataFrame, models: list[LanguageModels]) -> DataFrame:
+    docs = rows.select("row", "half", "row.text", F.octet_length("row.text").alias("bytes"))
+    halves = (identify_language(docs.where(is_own), own) for is_own, own in _with_halves(models))
+    return stage(next(halves).unionByName(next(halves)).drop("text"))
+
+
+def _has_label() -> Column:
+    return F.col("lang_pred") == F.col("row.lang").cast("string")
+
+
+def _limit(identified: DataFrame, share: float, bits: float) -> Column:
+    """The usual bits per byte of a text's language with the given room, and at most 8.
+
+    Usual is the upper quartile, which neither a few foreign texts nor many cheap near copies move.
+    """
+    own = identified.where(_has_label()).select("lang_pred", "bytes", "bits_per_byte").distinct()
+    # Rounding keeps the quartile's memory bounded, whatever the number of texts.
+    quartile = F.percentile(F.round("bits_per_byte", 2), 0.75)
+    pairs = own.groupBy("lang_pred").agg(quartile).collect()
+    by_language = F.create_map(*(F.lit(value) for pair in pairs for value in pair))
+    usual = by_language.cast("map<string, double>")[F.col("lang_pred")]
+    limit = usual + share * (8 - usual) + bits * F.pow("bytes", -0.5)
+    return F.when(limit > 8, 8.0).otherwise(limit)
+
+
 def _low_bytes(count: int) -> int:
     return (1 << 8 * count) - 1
 
