@@ -106,3 +106,19 @@ def viterbi(
         best[first : first + len(later)] += transitions.T[later]
         states[order.sources[first:stop]] = later = best[first:stop].argmax(axis=1)
     return states
+
+
+def best_passages(transitions: np.ndarray, evidence: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each sequence, the log probability of its best path from each first to each last state.
+
+    An empty sequence has no path, and so minus infinity throughout.
+    """
+    order = Lockstep.of(offsets)
+    evidence = evidence[order.sources]
+    best = np.full((len(order.sequences), *transitions.shape), -np.inf)
+    reach = np.broadcast_to(np.where(np.eye(len(transitions)), 0, -np.inf), best.shape)
+    for first, stop in pairwise(order.steps):
+        now = reach[: stop - first] + evidence[first:stop, None]
+        best[order.sequences[: stop - first]] = now
+        reach = (now[..., None] + transitions).max(axis=2)
+    return best

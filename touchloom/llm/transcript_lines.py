@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from touchloom.llm.arrays import owners
+from touchloom.llm.arrays import offsets_of, owners, ranges, to_lists
 
 
 class Marker(IntEnum):
@@ -75,6 +75,30 @@ class Lines:
         shape = follows_gap, np.digitize(lengths, _LENGTH_STEPS), ending.fill_null(len(_ENDINGS))
         return cls(text, unmarked, offsets, is_blank, np.column_stack([markers, *shape]))
 
+    @classmethod
+    def within(cls, parts: pa.StringArray, contexts: pa.StructArray) -> "Lines":
+        """The lines of each part, as seen between the lines ``before`` and ``after`` it."""
+        before, after = (pc.struct_field(contexts, x).fill_null("") for x in ("before", "after"))
+        wider = cls.of(pc.binary_join_element_wise(before, parts.fill_null(""), after, ""))
+        above, below = (pc.count_substring(lines, "\n").to_numpy() for lines in (before, after))
+        counts = np.diff(wider.offsets) - above - below
+        own = ranges(wider.offsets[:-1] + above, counts)
+        text, unmarked = wider.text.take(own), wider.unmarked.take(own)
+        return cls(text, unmarked, offsets_of(counts), wider.is_blank[own], wider.features[own])
+
+    def deciding_markers(self) -> pa.StringArray:
+        """Of each transcript, as lines, the markers that settle its style and its speakers' places.
+
+        In every style these are the first two names of each role, and of those that tell none.
+        """
+        found = pc.extract_regex(self.text, _MARKER).flatten()[:3]
+        line = np.flatnonzero(self.features[:, 0] < Marker.IN_CODE)
+        names = _marked(line, owners(self.offsets), *found).drop_duplicates(["of", "style", "name"])
+        role = names["name"].map(_KNOWN_NAMES).astype(float).fillna(-1)
+        line = names["line"][names.groupby(["of", "style", role]).cumcount() < 2].to_numpy()
+        markers = pc.binary_join_element_wise(*found, "\n", "").take(line)
+        return pc.binary_join(to_lists(markers, np.searchsorted(line, self.offsets)), "")
+
 
 def _markers(
     text: pa.Array, offsets: np.ndarray, before: pa.Array, name: pa.Array, after: pa.Array
@@ -88,15 +112,20 @@ def _markers(
     is_marked = is_closed.fill_null(False).to_numpy(zero_copy_only=False)
     markers = np.select([~is_marked, in_code], [Marker.NONE, Marker.IN_CODE], Marker.OTHER_STYLE)
 
-    line = np.flatnonzero(is_marked & ~in_code)
+    marked = _marked(np.flatnonzero(is_marked & ~in_code), transcript, before, name, after)
+    marked = marked[marked["style"] == marked.groupby("of")["style"].transform("first")]
+    markers[marked["line"]] = _speakers(marked)
+    return markers
+
+
+def _marked(
+    line: np.ndarray, transcript: np.ndarray, before: pa.Array, name: pa.Array, after: pa.Array
+) -> pd.DataFrame:
     opening = pc.replace_substring_regex(before.take(line), r"\d+", "0")
     style = pc.binary_join_element_wise(opening, pc.utf8_rtrim_whitespace(after.take(line)), " ")
     names = pc.utf8_lower(name.take(line))
     marked = pa.table({"line": line, "of": transcript[line], "style": style, "name": names})
-    marked = marked.to_pandas()
-    marked = marked[marked["style"] == marked.groupby("of")["style"].transform("first")]
-    markers[marked["line"]] = _speakers(marked)
-    return markers
+    return marked.to_pandas()
 
 
 def _speakers(marked: pd.DataFrame) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from touchloom.llm.arrays import offsets_of, owners, to_lists
 from touchloom.llm.distribute import sum_over_batches
-from touchloom.llm.markov import viterbi
+from touchloom.llm.markov import best_passages, viterbi
 from touchloom.llm.texts import batch_function, struct_of
 from touchloom.llm.transcript_lines import FEATURE_SIZES, Lines
 
@@ -59,9 +59,7 @@ class RoleModel:
     def turns(self, transcripts: pa.StringArray) -> Iterator[pa.Array]:
         """Each transcript's turns along its likeliest path of states."""
         lines = Lines.of(transcripts)
-        seen = np.flatnonzero(~lines.is_blank)
-        values = lines.features[seen] + _FEATURES - _FEATURES[0]
-        evidence, offsets = self.emissions[values].sum(axis=1), np.searchsorted(seen, lines.offsets)
+        seen, evidence, offsets = self._evidence(lines)
         states = viterbi(self.start, self.transitions, evidence, offsets)
         firsts, roles = seen[states % 2 == 0], states[states % 2 == 0] // 2
         opens = np.zeros(len(lines.text), bool)
@@ -72,6 +70,43 @@ class RoleModel:
         turns = struct_of(role=pa.array(ROLES).take(roles), text=text)
         yield to_lists(turns, np.searchsorted(firsts, lines.offsets))
 
+    def passages(self, parts: pa.StructArray) -> Iterator[pa.Array]:
+        """How likely each part of a transcript is at best, for each pair of states at its ends."""
+        lines = Lines.within(parts.field("transcript"), parts.field("context"))
+        best = best_passages(self.transitions, *self._evidence(lines)[1:])
+        yield to_lists(best.reshape(-1, _STATES**2))
+
+    def ends(self, passages: pa.ListArray) -> Iterator[pa.Array]:
+        """From the passages of all parts of each transcript, their pairs on its likeliest path."""
+        evidence = passages.flatten().flatten().to_numpy().reshape(-1, _STATES**2)
+        offsets = offsets_of(passages.value_lengths().to_numpy())
+        first, last = np.divmod(np.arange(_STATES**2), _STATES)
+        pairs = viterbi(self.start[first], self.transitions[np.ix_(last, first)], evidence, offsets)
+        yield to_lists(pairs, offsets)
+
+    def pieces(self, parts: pa.StructArray) -> Iterator[pa.Array]:
+        """Each part's untrimmed turns between its ``ends``. What precedes them has a null role."""
+        lines = Lines.within(parts.field("transcript"), parts.field("context"))
+        seen, evidence, offsets = self._evidence(lines)
+        filled = np.flatnonzero(np.diff(offsets))
+        ends = np.divmod(parts.field("ends").take(filled).to_numpy(), _STATES)
+        for line, state in zip((offsets[filled], offsets[filled + 1] - 1), ends):
+            evidence[line] += np.where(np.eye(_STATES)[state], 0, -np.inf)
+        states = viterbi(np.zeros(_STATES), self.transitions, evidence, offsets)
+        roles = np.full(len(lines.text), len(ROLES))
+        roles[seen[states % 2 == 0]] = states[states % 2 == 0] // 2
+        opens = roles < len(ROLES)
+        edges = np.union1d(np.flatnonzero(opens), lines.offsets)
+        text = pc.binary_join(to_lists(pc.if_else(opens, lines.unmarked, lines.text), edges), "\n")
+        pieces = struct_of(role=pa.array([*ROLES, None]).take(roles[edges[:-1]]), text=text)
+        yield to_lists(pieces, np.searchsorted(edges, lines.offsets))
+
+    def _evidence(self, lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The lines that are not blank, their log probabilities by state, and their offsets."""
+        seen = np.flatnonzero(~lines.is_blank)
+        values = lines.features[seen] + _FEATURES - _FEATURES[0]
+        return seen, self.emissions[values].sum(axis=1), np.searchsorted(seen, lines.offsets)
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -81,26 +116,34 @@ class ChatTemplate:
     closing: str = "<|im_end|>"
 
 
-def train_roles(labelled: DataFrame) -> RoleModel:
+def train_roles(labelled: DataFrame, in_parts: bool = False) -> RoleModel:
     """Count states and features over every ``transcript`` with its ``line_roles``.
 
     These hold one value per line: the role if the line opens a turn, else null. Lines before the
     first known role teach nothing, and neither do null rows or roles other than ``ROLES``.
-    Repeated rows count as often as they come, and no rows give the prior model.
+    Repeated rows count as often as they come, and no rows give the prior model. With ``in_parts``
+    the rows come from ``transcript_parts.with_context``, and count as their whole transcripts.
     """
     shape = (_STATES, _SECTIONS[-1])
 
     def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        lines, counts = Lines.of(batch["transcript"]), total.reshape(shape)
-        states = _labelled_states(batch["line_roles"], lines.offsets)
+        texts, counts = batch["transcript"], total.reshape(shape)
+        if in_parts:
+            lines = Lines.within(texts, batch["context"])
+            earlier = pc.struct_field(batch["context"], "state").fill_null(-1).to_numpy()
+        else:
+            lines, earlier = Lines.of(texts), np.full(len(batch), -1)
+        states = _labelled_states(batch["line_roles"], lines.offsets, earlier)
         seen = np.flatnonzero(~lines.is_blank & (states >= 0))
-        states, is_first = states[seen], np.diff(owners(lines.offsets)[seen], prepend=-1) > 0
-        later = np.flatnonzero(~is_first)
-        np.add.at(counts, (states[is_first], 0), 1.0)
-        np.add.at(counts, (states[later - 1], _NEXT_STATE + states[later]), 1.0)
+        states, row = states[seen], owners(lines.offsets)[seen]
+        previous = np.where(np.diff(row, prepend=-1) > 0, earlier[row], np.roll(states, 1))
+        later = previous >= 0
+        np.add.at(counts, (states[~later], 0), 1.0)
+        np.add.at(counts, (previous[later], _NEXT_STATE + states[later]), 1.0)
         np.add.at(counts, (states[:, None], lines.features[seen] + _FEATURES), 1.0)
 
-    counts = sum_over_batches(labelled.select("transcript", "line_roles"), np.prod(shape), add)
+    columns = ["transcript", "line_roles"] + ["context"] * in_parts
+    counts = sum_over_batches(labelled.select(columns), np.prod(shape), add)
     return RoleModel.from_counts(counts.reshape(shape) * (_prior_counts() > 0))
 
 
@@ -160,12 +203,17 @@ def _prior_counts() -> np.ndarray:
     return counts
 
 
-def _labelled_states(line_roles: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
+def _labelled_states(
+    line_roles: pa.ListArray, offsets: np.ndarray, earlier: np.ndarray
+) -> np.ndarray:
     """The state of each line by its transcript's labels, or a negative number if they give none."""
     labels, transcript = line_roles.flatten(), line_roles.value_parent_indices().to_numpy()
     line = offsets[transcript] + np.arange(len(labels)) - np.searchsorted(transcript, transcript)
     given = labels.is_valid().to_numpy(zero_copy_only=False) & (line < offsets[transcript + 1])
     roles, opens = np.full(offsets[-1], -1), np.zeros(offsets[-1], bool)
+    roles[offsets[:-1]] = earlier // 2
     roles[line[given]] = pc.index_in(labels, pa.array(ROLES)).fill_null(-1).to_numpy()[given]
-    opens[line[given]] = opens[offsets[:-1]] = True
-    return 2 * roles[opens][np.cumsum(opens) - 1] + ~opens
+    opens[line[given]] = True
+    has_role = opens.copy()
+    has_role[offsets[:-1]] = True
+    return 2 * roles[has_role][np.cumsum(has_role) - 1] + ~opens
