@@ -46,6 +46,20 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, classifier):
     assert all(0 <= row["rate"] <= 4 and abs(row["copies"] - row["rate"]) < 1 for row in rows)
 
 
+def test_a_corpus_that_is_at_its_targets_keeps_every_document(docs, classifier):
+    mixture = fit_mixture(docs, classifier, max_rate=1.0, temperature=1.0)
+    drawn = bag(draw_mixture(docs, mixture))
+    assert drawn.total() == len(ROWS)
+    assert drawn == bag(docs)
+
+
+def test_all_tokens_of_the_scarcest_domain_are_wanted(docs):
+    sharp = train_domains(docs.withColumn("domain", F.col("lang")))
+    mixture = fit_mixture(docs, sharp, max_rate=1.0)
+    assert mixture.wanted["zы"] == pytest.approx(mixture.available["zы"])
+    assert mixture.expected == pytest.approx(mixture.wanted, rel=1e-3)
+
+
 def test_a_mixed_text_belongs_to_both_of_its_domains(classifier):
     first, second = (prose(random.Random(2), 500, lang) for lang in ("ka", "lé"))
     _, shares = classifier.memberships(Texts.of(pa.array([first, second, f"{first} {second}"])))

@@ -123,7 +123,7 @@ def fit_mixture(
 
     The targets share ``total_tokens`` by ``weights``; a domain that is not named gets none. Without
     weights, the corpus's own shares are flattened by the power ``1 / temperature``. Without a
-    total, it is the corpus's, or less if that leaves some domain near ``max_rate`` on average.
+    total, it is the corpus's, or the most that asks no domain for over ``max_rate`` on average.
 
     The descent starts from equal rates and minimizes the squared miss of the targets, whitened by
     how much the domains overlap. Each step is one pass over all documents' memberships that returns
@@ -148,7 +148,7 @@ def fit_mixture(
     shares = available ** (1 / temperature) if weights is None else _by_domain(weights, domains)
     shares = shares / shares.sum()
     if total_tokens is None:
-        reachable = 0.95 * max_rate * (available[shares > 0] / shares[shares > 0]).min()
+        reachable = max_rate * (available[shares > 0] / shares[shares > 0]).min()
         total_tokens = min(available.sum(), reachable)
     wanted, path = shares * total_tokens, RatePath(total_tokens / available.sum(), max_rate)
 
