@@ -66,6 +66,13 @@ def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
             assert np.exp2(-tree.bits(grams)).sum() == pytest.approx(1)
 
 
+def test_pruning_leaves_the_other_grams_their_code_lengths(spark, models):
+    for lang, tree in train_languages(documents(spark, TRAINING), max_grams=200).trees.items():
+        for pruned, whole in zip(tree.levels, models.trees[lang].levels):
+            expected = whole.gram_bits[whole.grams.get_indexer(pruned.grams)]
+            assert pruned.gram_bits == pytest.approx(expected)
+
+
 def test_unseen_texts_are_identified_by_all_of_their_text(spark, models):
     rows = [(n, prose(CHANCE, 8, lang), lang) for n, lang in enumerate([*SYLLABLES] * 50)]
     rows.append((-1, prose(CHANCE, 3000, "ka") + prose(CHANCE, 30_000, "lé"), "lé"))

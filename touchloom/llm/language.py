@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchloom.llm.arrays import offsets_of, ranges, reduce_lists, run_offsets, softmax
@@ -52,17 +52,22 @@ class ContextTree:
     A context's escape counts as often as it has distinct bytes. After an escape those bytes are
     ruled out, which raises all that remains in the next shorter context by one common factor. That
     factor is folded into the cost of the escape, so coding needs no exclusion lists.
+
+    ``totals`` has, for each gram, the count of its whole context with the escape. So a gram keeps
+    its share of that when others are pruned, and theirs goes to the escape.
     """
 
-    def __init__(self, orders: np.ndarray, grams: np.ndarray, counts: np.ndarray):
+    def __init__(
+        self, orders: np.ndarray, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray
+    ):
         self.levels: list[_Level] = []
         for order in range(orders.max(initial=-1) + 1):
-            own, count = grams[orders == order], counts[orders == order]
-            contexts, context, distinct = np.unique(own >> 8, False, True, True)
-            total = np.bincount(context, count) + distinct
+            own, share = grams[orders == order], (counts / totals)[orders == order]
+            contexts, context = np.unique(own >> 8, return_inverse=True)
+            escape = 1 - np.bincount(context, share)
             ruled_out = np.bincount(context, np.exp2(-self.bits(own)))
-            escape_bits = np.append(-np.log2(distinct / total / (1 - ruled_out)), 0)
-            gram_bits = -np.log2(count / total[context])
+            escape_bits = np.append(-np.log2(escape / (1 - ruled_out)), 0)
+            gram_bits = -np.log2(share)
             self.levels.append(_Level(pd.Index(own), gram_bits, pd.Index(contexts), escape_bits))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
@@ -129,16 +134,19 @@ def train_languages(docs: DataFrame, order: int = 3, max_grams: int = 2_000_000)
                 yield from groups.aggregate([("n", "sum")]).to_batches()
 
     suffixes = [F.col("gram").bitwiseAND(_low_bytes(length + 1)) for length in range(order + 1)]
-    counts = stage(
+    counts = (
         labelled.mapInArrow(count_grams, "gram long, language long, n_sum long")
         .select("language", "n_sum", F.posexplode(F.array(*suffixes)).alias("order", "gram"))
         .groupBy("language", "order", "gram")
         .agg(F.sum("n_sum").alias("n"))
     )
+    # A context has at most 256 rows, and each adds one to its escape.
+    context = Window.partitionBy("language", "order", F.shiftright("gram", 8))
+    counts = stage(counts.withColumn("total", F.sum(F.col("n") + 1).over(context)))
     # A gram is never more frequent than its suffix, so pruning by counts leaves a whole tree.
     kept = most_frequent(counts, max_grams // max(len(languages), 1), "language").toArrow()
     trees = {
-        languages[number]: ContextTree(*own[["order", "gram", "n"]].to_numpy().T)
+        languages[number]: ContextTree(*own[["order", "gram", "n", "total"]].to_numpy().T)
         for number, own in kept.sort_by("gram").to_pandas().groupby("language")
     }
     return LanguageModels(order, trees)
