@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from tests.llm.corpus import shingles_of, smallest_in_group, words_of
 from tests.support import bag, records
 from touchloom.llm import distribute
 from touchloom.llm.arrays import smallest_linked
-from touchloom.llm.texts import Texts
+from touchloom.llm.texts import Texts, batch_function
 
 
 @example_settings(deadline=None)
@@ -36,6 +37,14 @@ def test_long_words_that_differ_only_in_order_or_at_the_end_get_different_hashes
     assert len(set(Texts.of(pa.array([" ".join(words)])).words().hashes)) == 4
 
 
+def test_a_batch_function_gives_back_its_working_memory_when_its_task_ends(monkeypatch):
+    pool = Mock()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    batches = [pa.array(["a", "b"]), pa.array(["c"])]
+    assert list(batch_function(lambda batch: [batch], "string").func(iter(batches))) == batches
+    pool.release_unused.assert_called_once_with()
+
+
 def test_labels_within_a_task_are_the_smallest_reachable():
     chance = random.Random(1)
     links = [(chance.randrange(300), chance.randrange(300)) for _ in range(220)]

@@ -101,3 +101,20 @@ def test_without_training_every_text_is_undetermined(spark):
     untrained = train_languages(documents(spark, []))
     found = identify_language(documents(spark, [(1, "kaki")]), untrained)
     assert bag(found, "lang_pred", "score") == bag([("und", 0.0)])
+
+
+def python_steps_in_a_row(plan) -> int:
+    children = map(plan.children().apply, range(plan.children().size()))
+    return ("Python" in plan.nodeName()) + max(map(python_steps_in_a_row, children), default=0)
+
+
+def test_mixed_texts_of_both_halves_are_judged_by_one_python_worker_per_task(spark):
+    # The texts and their languages are made up for the test.
+    chance = random.Random(2)
+    known = [(n, prose(chance, 200, lang), lang) for n, lang in enumerate(["ka", "lé"] * 20)]
+    mixed = [(n, prose(chance, 300, "ka") + " " + prose(chance, 300, "lé")) for n in range(40, 50)]
+    foreign = [(n, prose(chance, 600, "zы")) for n in range(50, 60)]
+    assert len(bag(documents(spark, mixed).selectExpr("pmod(xxhash64(text), 2)"))) == 2
+    kept = language.keep_recognized(documents(spark, known + mixed + foreign))
+    assert bag(kept) == bag(documents(spark, known + mixed))
+    assert python_steps_in_a_row(kept._jdf.queryExecution().sparkPlan()) == 1

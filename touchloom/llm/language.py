@@ -7,7 +7,7 @@ are frozen after training, and a text belongs to the language that codes it in t
 A *gram* is a context with the byte after it, packed into an integer with that byte lowest.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -197,11 +197,12 @@ def keep_recognized(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     second = second.withColumn("limit", _limit(second, *_ROOM_TO_STAY))
     is_clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") < F.col("limit"))
     costly = (F.col("score") >= min_score) & (F.col("bits_per_byte") >= F.col("limit"))
-    as_mixture = (
-        batch_function(own.mixed_bits, "double")(F.when(costly & is_own, F.col("row.text")))
-        for is_own, own in _with_halves(models)
-    )
-    return second.where(is_clear | (F.coalesce(*as_mixture) < F.col("limit"))).select("row.*")
+
+    def recognized(half: DataFrame, own: LanguageModels) -> DataFrame:
+        as_mixture = batch_function(own.mixed_bits, "double")(F.when(costly, F.col("row.text")))
+        return half.where(is_clear | (as_mixture < F.col("limit")))
+
+    return _by_halves(second, models, recognized).select("row.*")
 
 
 def _models_for_halves(rows: DataFrame) -> list[LanguageModels]:
@@ -214,14 +215,22 @@ def _models_for_halves(rows: DataFrame) -> list[LanguageModels]:
     return [LanguageModels(first.order, dict(sorted(trees.items()))) for trees in crossed]
 
 
-def _with_halves(models: list[LanguageModels]) -> list[tuple[Column, LanguageModels]]:
-    return [(F.col("half") == half, own) for half, own in enumerate(models)]
+def _by_halves(
+    rows: DataFrame,
+    models: list[LanguageModels],
+    judge: Callable[[DataFrame, LanguageModels], DataFrame],
+) -> DataFrame:
+    """Judge each ``half`` in tasks of its own, which need only one set of models.
+
+    A task for both would take two Python workers, and executors keep every worker that they start.
+    """
+    first, second = (judge(rows.where(f"half = {n}"), own) for n, own in enumerate(models))
+    return first.unionByName(second)
 
 
 def _identify_halves(rows: DataFrame, models: list[LanguageModels]) -> DataFrame:
     docs = rows.select("row", "half", "row.text", F.octet_length("row.text").alias("bytes"))
-    halves = (identify_language(docs.where(is_own), own) for is_own, own in _with_halves(models))
-    return stage(next(halves).unionByName(next(halves)).drop("text"))
+    return stage(_by_halves(docs, models, identify_language).drop("text"))
 
 
 def _has_label() -> Column:

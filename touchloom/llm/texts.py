@@ -106,6 +106,8 @@ def batch_function(
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from compute(batch)
+        # The worker outlives its task, and Arrow would hold on to the memory that it has freed.
+        pa.default_memory_pool().release_unused()
 
     # Otherwise Spark would run the function a second time for a filter on its result.
     return F.arrow_udf(over_batches, result_type).asNondeterministic()
