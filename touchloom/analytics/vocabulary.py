customer_key_terms: shuffle texts instead of single words

Symptom: Finding each customer's key terms shuffled 179 MB for 0.02 GB of input.
Evidence: Counting sent 3,660,733 rows of customer id and word (118 MB), which scattered each customer over all tasks, so ranking sent 1,439,179 more (58 MB).
Fix: Send the words of each description once, by customer, and count and preselect them where they land; customers with much text are spread over several tasks and their counts added up.
Effect: at 1 GB of input CPU 383 -> 404 s, shuffle 2.53 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.37 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 470 -> 143 MB; at 6 GB of input CPU 2028 -> 1212 s, shuffle 17.73 -> 2.36 GB, spill 3.42 -> 0.00 GB, read 1.24 -> 2.19 GB, longest task 54 -> 14 s, peak JVM execution memory of a task 1141 -> 369 MB; with hot keys, at 1 GB of input CPU 397 -> 428 s, shuffle 2.27 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.37 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 436 -> 143 MB.

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from touchloom.functions.text import find_words, fingerprint
 from touchloom.operators.lookup import Lookup
 from touchloom.operators.ordered import top_per_group
-from touchloom.session import checkpoint
+from touchloom.session import checkpoint, checkpoint_measured, shuffle_partitions
 
 MIN_WORD_LENGTH = 4
 
+# A customer's text is split until no share of it exceeds this part of an average task's text.
+_SHARES_PER_TASK = 4
+
 # Markup that survives tag removal. No pattern can backtrack, so long texts take linear time.
 RESIDUE_PATTERNS = {
     "entity": r"&#?[A-Za-z0-9]++;",
@@ -20,15 +23,12 @@ RESIDUE_PATTERNS = {
 
 def key_terms(touchpoints: DataFrame, count: int = 5) -> DataFrame:
     """Each customer id's best words by TF-IDF, with a customer's whole history as one document."""
-    words = touchpoints.select(
-        "customerid", F.explode(find_words("description", MIN_WORD_LENGTH)).alias("word")
-    )
-    usage = checkpoint(
-        words.groupBy("customerid", F.lower("word").alias("term")).agg(
-            F.count("*").alias("occurrences")
-        )
+    sizes, total = checkpoint_measured(
+        touchpoints.groupBy("customerid").agg(F.sum(F.octet_length("description")).alias("bytes")),
+        customers=F.count("customerid"),
+        bytes=F.zeroifnull(F.sum("bytes")),
     )
-    customers = touchpoints.agg(F.count_distinct("customerid")).first()[0]
+    usage, customers = _term_usage(touchpoints, sizes, total["bytes"]), total["customers"]
     rarity = usage.groupBy("term").agg(F.ln(F.lit(customers) / F.count("*")).alias("rarity"))
     scored = Lookup(rarity, ["term"]).join(usage, "inner")
     scored = scored.withColumn("score", F.col("occurrences") * F.col("rarity"))
@@ -38,6 +38,36 @@ def key_terms(touchpoints: DataFrame, count: int = 5) -> DataFrame:
     return best.select("customerid", "term_rank", "term", "occurrences", "score")
 
 
+def _term_usage(touchpoints: DataFrame, sizes: DataFrame, total_bytes: int) -> DataFrame:
+    """How often each customer id uses each term. ``sizes`` has the ``bytes`` of each id's texts.
+
+    A text is far smaller than a row for each of its words. So texts are brought together by
+    customer first, and their words are counted, and later ranked, where they land. Only a busy
+    customer's texts are spread over several shares, whose counts are then added up.
+    """
+    # Each task holds both the partial and the final counts, so it gets half the usual load.
+    tasks = 2 * shuffle_partitions(touchpoints.sparkSession)
+    shares = F.ceil(F.try_divide("bytes", F.lit(total_bytes)) * tasks * _SHARES_PER_TASK)
+    busy = sizes.select("customerid", shares.alias("shares")).where("shares > 1")
+    texts = touchpoints.select("customerid", "description").where("description <> ''")
+    # The text spreads the rows of one file, and the input partition spreads the copies of one text.
+    share = F.pmod(F.hash("description", F.spark_partition_id()), "shares")
+    words = F.concat_ws(" ", find_words("description", MIN_WORD_LENGTH))
+    counts = checkpoint(
+        Lookup(busy, ["customerid"])
+        .join(texts)
+        .select("customerid", share.alias("share"), words.alias("words"))
+        .repartition(tasks, "customerid", "share")
+        .select("customerid", "share", F.explode(F.split("words", " ")).alias("word"))
+        .where("word <> ''")
+        .groupBy("customerid", "share", F.lower("word").alias("term"))
+        .agg(F.count("*").alias("occurrences"))
+    )
+    spread = counts.where("share IS NOT NULL").groupBy("customerid", "term")
+    added_up = checkpoint(spread.agg(F.sum("occurrences").alias("occurrences")))
+    return counts.where("share IS NULL").drop("share").unionByName(added_up)
+
+
 def summary_grounding(feedback: DataFrame, touchpoints: DataFrame) -> DataFrame:
     """The share of each summary's words that occur in the descriptions under the same name.
 
